@@ -20,7 +20,10 @@ def comparable(value: ColumnOrName) -> Column:
 
 def format_2dp(value: ColumnOrName) -> Column:
     """Text with exactly two decimals, rounded half to even from the exact binary value: 2.675 gives ``2.67``."""
-    return F.call_function("format_number", as_column(value), F.lit("0.00"))
+    value = as_column(value)
+    # The formatter knows only the digits that identify a double, which from 2^45 on may stop short of the cents.
+    in_two_parts = F.concat(value.try_cast("bigint").cast("string"), _formatted(F.abs(value) % 1, "#.00"))
+    return F.coalesce(F.when(F.abs(value) >= 2.0**45, in_two_parts), _formatted(value, "0.00"))
 
 
 def round_2dp(value: ColumnOrName) -> Column:
@@ -32,3 +35,7 @@ def round_2dp(value: ColumnOrName) -> Column:
     cents = as_column(value) * 100
     is_clear = (F.abs(cents - F.rint(cents)) < 0.499) & (F.abs(cents) < 1e9)
     return F.when(is_clear, F.rint(cents) / 100).otherwise(format_2dp(value).try_cast("double"))
+
+
+def _formatted(value: Column, pattern: str) -> Column:
+    return F.call_function("format_number", value, F.lit(pattern))

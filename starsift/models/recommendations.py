@@ -36,7 +36,8 @@ def recommend(
     A like is a rating above neutral. A department is the first ``depth`` names of a product's first category path.
     """
     department = F.array_join(F.slice(F.get("categories", 0), 1, depth), PATH_SEPARATOR)
-    catalog = materialize(products.select("asin", F.shiftrightunsigned(F.xxhash64(department), 1).alias("shelf")), "catalog")
+    shelf = F.when(department.isNotNull(), F.shiftrightunsigned(F.xxhash64(department), 1))
+    catalog = materialize(products.select("asin", shelf.alias("shelf")), "catalog")
     signed = reviews.dropna(subset=["reviewerID", "asin"]).groupBy("reviewerID", "asin")
     history = materialize(
         lookup(signed.agg(F.count_if(is_good()).alias("likes")), catalog, "asin", ["reviewerID"]), "history"
@@ -49,7 +50,7 @@ def recommend(
 
 
 def _on_both_shelves(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_CATALOG))))
+    return rows.withColumn("shelf", F.explode(F.array_compact(F.array("shelf", F.lit(_WHOLE_CATALOG)))))
 
 
 def _shelve(catalog: DataFrame, history: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def _sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def _earlier_ranges(ranges: DataFrame, weight: Column) -> Column:
-    """The total weight of the ranges before a row's own. One number per range is collected."""
+    """The total weight of the ranges before a row's own. Each range is a file, and gives one number."""
+    if len(ranges.inputFiles()) == 1:
+        return F.lit(0)
     totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
     offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
     return F.get(array_literal(list(offsets), "bigint"), F.col("_range"))

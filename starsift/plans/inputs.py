@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.analysis import prepare, segments, totals
@@ -17,6 +19,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, source: Source, profile: Profile = Profile.IMPUTED) -> None:
         self._spark, self._source, self._profile = spark, source, profile
+        self._meta = cache(lambda: read_collection(spark, source, "meta"))
 
     def reviews(self, spread: bool = False) -> DataFrame:
         """The stored reviews; ``spread`` them for work that is heavy per row."""
@@ -24,7 +27,7 @@ class Inputs:
 
     def meta(self) -> DataFrame:
         """The stored catalogue rows."""
-        return read_collection(self._spark, self._source, "meta")
+        return self._meta()
 
     def lexicon(self) -> DataFrame:
         """The usual part of speech of each known word."""

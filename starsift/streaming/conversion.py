@@ -12,10 +12,10 @@ from starsift.analysis.ingest import QUARANTINE, RECORDS, meta_fields
 from starsift.sources.json_lines import typed_fields
 from starsift.sources.lines import write_lines
 from starsift.sources.literal_lines import with_json_record
-from starsift.streaming.runner import LiveResult, start
+from starsift.streaming.runner import CATCH_UP, LiveResult, Pace, start
 
 
-def convert_dumps(lines: DataFrame, output: str, interval: str | None = None) -> LiveResult:
+def convert_dumps(lines: DataFrame, output: str, pace: Pace = CATCH_UP) -> LiveResult:
     """Write each of ``(file_name, line)`` exactly once, as JSON to ``output/records`` or verbatim to the quarantine.
 
     Both have a folder per batch and source file. The result is the ledger of :func:`conversion_ledger`.
@@ -29,7 +29,7 @@ def convert_dumps(lines: DataFrame, output: str, interval: str | None = None) ->
 
     # One task unpacks a gzip file; the parsing, which costs far more, is shared out.
     shared_out = lines.select("file_name", "line").repartition(spark.sparkContext.defaultParallelism)
-    query = start(with_json_record(shared_out), output, "append", write_batch, interval)
+    query = start(with_json_record(shared_out), output, "append", write_batch, pace)
     return LiveResult([query], partial(conversion_ledger, spark, output))
 
 

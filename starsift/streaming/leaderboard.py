@@ -13,7 +13,7 @@ from starsift.functions.reviews import content_digest
 from starsift.operators.ranking import top_k
 from starsift.scratch import materialize
 from starsift.sources.keyed_table import KeyedTable
-from starsift.streaming.runner import LiveResult, start
+from starsift.streaming.runner import CATCH_UP, LiveResult, Pace, start
 
 TOTALS_SCHEMA = "brand string, reviews_count_brand bigint, ratings bigint, rating_sum double"
 LEADERBOARD_SCHEMA = "place int, brand string, reviews_count_brand bigint, overall_mean_brand double"
@@ -34,7 +34,7 @@ def first_sightings(reviews: DataFrame) -> DataFrame:
 
 
 def track_brand_leaderboard(
-    reviews: DataFrame, meta: DataFrame, output: str, n: int = SHORT_LIST, interval: str | None = None
+    reviews: DataFrame, meta: DataFrame, output: str, n: int = SHORT_LIST, pace: Pace = CATCH_UP
 ) -> LiveResult:
     """Keep the ``n`` brands with the most distinct reviews current. The catalogue is read once, at the start."""
     spark, brands = reviews.sparkSession, materialize(product_brands(meta), "brands")
@@ -49,4 +49,4 @@ def track_brand_leaderboard(
         rated = totals.read().select("brand", "reviews_count_brand", F.try_divide("rating_sum", "ratings").alias("overall_mean_brand"))
         leaderboard.replace(top_k(rated, [F.desc("reviews_count_brand"), "brand"], n), number)
 
-    return LiveResult([start(first_sightings(reviews), output, "update", add_batch, interval)], leaderboard.read)
+    return LiveResult([start(first_sightings(reviews), output, "update", add_batch, pace)], leaderboard.read)

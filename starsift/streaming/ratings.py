@@ -18,10 +18,10 @@ from starsift.functions.reviews import is_bad, is_complaint, is_good
 from starsift.operators.aggregates import mean_known
 from starsift.operators.correlation import pair_correlations
 from starsift.sources.keyed_table import KeyedTable
-from starsift.streaming.runner import LiveResult, start
+from starsift.streaming.runner import CATCH_UP, LiveResult, Pace, start
 
 
-def track_product_ratings(reviews: DataFrame, output: str, interval: str | None = None) -> LiveResult:
+def track_product_ratings(reviews: DataFrame, output: str, pace: Pace = CATCH_UP) -> LiveResult:
     """Keep every product's review count, mean rating and good and bad counts current."""
     ratings = (
         reviews.dropna(subset="asin")
@@ -33,10 +33,10 @@ def track_product_ratings(reviews: DataFrame, output: str, interval: str | None
             F.count_if(is_bad()).alias("bad_reviews"),
         )
     )
-    return _keep_current(ratings, ["asin"], output, "product_ratings", interval)
+    return _keep_current(ratings, ["asin"], output, "product_ratings", pace)
 
 
-def track_weekly_complaints(reviews: DataFrame, output: str, interval: str | None = None) -> LiveResult:
+def track_weekly_complaints(reviews: DataFrame, output: str, pace: Pace = CATCH_UP) -> LiveResult:
     """Keep the complaints of every product current by UTC week of writing. Weeks without one are not listed."""
     weeks = (
         reviews.withColumn("week_start", week_start("unixReviewTime"))
@@ -45,13 +45,13 @@ def track_weekly_complaints(reviews: DataFrame, output: str, interval: str | Non
         .agg(F.count("*").alias("review_count"), F.count_if(is_complaint()).alias("complaints"))
     )
     troubled = weeks.where(F.col("complaints") > 0).withColumn("complaint_share", F.col("complaints") / F.col("review_count"))
-    return _keep_current(troubled, ["asin", "week_start"], output, "weekly_complaints", interval)
+    return _keep_current(troubled, ["asin", "week_start"], output, "weekly_complaints", pace)
 
 
-def track_correlations(reviews: DataFrame, output: str, interval: str | None = None) -> LiveResult:
+def track_correlations(reviews: DataFrame, output: str, pace: Pace = CATCH_UP) -> LiveResult:
     """Keep the correlations between rating, helpfulness and date current. The state is a few moments per pair."""
     key, pairs = ["feature_a", "feature_b"], list(REVIEW_PAIRS.values())
-    live = _keep_current(pair_correlations(rated_and_dated(reviews), pairs), key, output, "correlations", interval)
+    live = _keep_current(pair_correlations(rated_and_dated(reviews), pairs), key, output, "correlations", pace)
 
     def every_pair() -> DataFrame:
         listed = F.array(*[F.struct(*[F.lit(name).alias(side) for name, side in zip(pair, key)]) for pair in pairs])
@@ -61,6 +61,6 @@ def track_correlations(reviews: DataFrame, output: str, interval: str | None = N
     return LiveResult(live.queries, every_pair)
 
 
-def _keep_current(aggregate: DataFrame, key: Sequence[str], output: str, name: str, interval: str | None) -> LiveResult:
+def _keep_current(aggregate: DataFrame, key: Sequence[str], output: str, name: str, pace: Pace) -> LiveResult:
     table = KeyedTable(aggregate.sparkSession, files.child(output, name), key, aggregate.schema)
-    return LiveResult([start(aggregate, output, "update", table.upsert, interval)], table.read)
+    return LiveResult([start(aggregate, output, "update", table.upsert, pace)], table.read)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,26 @@ from starsift import files, schemas
 from starsift.sources.database import Source, as_database
 
 CHECKPOINTS = "checkpoints"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_starting = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream runs.
+
+    With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without, it works off what has arrived and
+    ends. ``files_per_batch`` limits how much a batch takes in. ``state_partitions`` replaces the session's number of
+    shuffle partitions: it is fixed by the first start and paid for by every batch, so size it to the state.
+    """
+
+    interval: str | None = None
+    files_per_batch: int | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = Pace()
 
 
 @dataclass(frozen=True)
@@ -37,16 +59,16 @@ class LiveResult:
             query.stop()
 
 
-def stream_collection(spark: SparkSession, source: Source, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_collection(spark: SparkSession, source: Source, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The files in a collection's folder, those to come included, as a stream with the declared schema."""
     database = as_database(source)
     reader = spark.readStream.format(database.format).schema(schemas.COLLECTIONS[name])
-    return reader.load(**database.address(name), **_intake(files_per_batch))
+    return reader.load(**database.address(name), **_intake(pace))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """``(file_name, line)`` for the plain or gzipped text files that arrive in a folder."""
-    text = spark.readStream.options(**_intake(files_per_batch)).text(folder)
+    text = spark.readStream.options(**_intake(pace)).text(folder)
     return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
@@ -55,10 +77,10 @@ def start(
     output: str,
     mode: str,
     write_batch: Callable[[DataFrame, int], None],
-    interval: str | None,
+    pace: Pace,
     name: str = "main",
 ) -> StreamingQuery:
-    """Pass each batch to ``write_batch``: every ``interval`` for ever, or without one until the backlog is done."""
+    """Start passing each batch and its number to ``write_batch``, resuming from the checkpoint ``name``."""
 
     def computed_once(batch: DataFrame, number: int) -> None:
         # State is saved only as a batch is computed, so it is computed in full even if the writer skips a replay.
@@ -69,10 +91,24 @@ def start(
         finally:
             batch.unpersist()
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(computed_once).trigger(**trigger)
-    return writer.option("checkpointLocation", files.child(output, CHECKPOINTS, name)).start()
+    with _shuffle_partitions(stream.sparkSession, pace.state_partitions):
+        return writer.option("checkpointLocation", files.child(output, CHECKPOINTS, name)).start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need to differ only for that moment."""
+    with _starting:
+        usual = spark.conf.get(PARTITIONS_SETTING)
+        spark.conf.set(PARTITIONS_SETTING, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)
 
 
-def _intake(files_per_batch: int | None) -> dict[str, object]:
-    return {"recursiveFileLookup": True, **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
+def _intake(pace: Pace) -> dict[str, object]:
+    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    return {"recursiveFileLookup": True, **limit}
