@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analysis.keywords import REVIEW_TEXT, tokenized_listings, tokenized_reviews
+from starsift.analysis.prepare import current_products
 from starsift.functions.reviews import helpful_pos, is_complaint
 from starsift.functions.text import ascii_lower
 from starsift.operators.joins import lookup
@@ -43,9 +44,10 @@ def complaint_phrases(complaints: DataFrame, stop_words: StopWords, words: int =
     return count_terms(phrase_rows(tokenized_reviews(complaints, stop_words), ["asin"], words), ["asin"], "phrase")
 
 
-def top_complaint_phrases(complaints: DataFrame, stop_words: StopWords, n: int = 10, words: int = PHRASE_WORDS) -> DataFrame:
-    """The ``n`` most frequent phrases of each product's complaints."""
-    return top_terms(complaint_phrases(complaints, stop_words, words), n, ["asin"], "phrase")
+def top_complaint_phrases(reviews: DataFrame, meta: DataFrame, stop_words: StopWords, n: int = 10, words: int = PHRASE_WORDS) -> DataFrame:
+    """The ``n`` most frequent phrases of each catalogue product's complaints."""
+    phrases = complaint_phrases(reviews.where(is_complaint()).dropna(subset="asin"), stop_words, words)
+    return _in_catalog(top_terms(phrases, n, ["asin"], "phrase"), meta)
 
 
 def frequent_complaint_phrases(reviews: DataFrame, stop_words: StopWords, share: float, words: int = PHRASE_WORDS) -> DataFrame:
@@ -61,13 +63,20 @@ def recurring_phrases(reviews: DataFrame, stop_words: StopWords, words: int = PH
     return counted.where(F.col("occurrences") >= min_occurrences)
 
 
-def missing_feature_terms(
-    complaints: DataFrame, products: DataFrame, stop_words: StopWords, lexicon: DataFrame, n: int = 10
-) -> DataFrame:
+def missing_feature_terms(reviews: DataFrame, meta: DataFrame, stop_words: StopWords, lexicon: DataFrame, n: int = 10) -> DataFrame:
     """Per product, the ``n`` common nouns found in most complaints that its listing never mentions, in any case."""
-    mentions = distinct_token_rows(tokenized_reviews(complaints, stop_words), ["asin"])
-    nouns = filter_by_tag(tag_tokens(count_terms(mentions, ["asin"]), lexicon), COMMON_NOUNS)
-    advertised = distinct_token_rows(tokenized_listings(products, stop_words), ["asin"])
+    complaints = tokenized_reviews(reviews.where(is_complaint()).dropna(subset="asin"), stop_words)
+    nouns = filter_by_tag(tag_tokens(distinct_token_rows(complaints, ["_id", "asin"]), lexicon), COMMON_NOUNS)
+    advertised = distinct_token_rows(tokenized_listings(current_products(meta), stop_words), ["asin"])
     folded = ascii_lower("token").alias("folded")
-    missing = nouns.select("*", folded).join(advertised.select("asin", folded), ["asin", "folded"], "left_anti")
-    return top_terms(missing.select("asin", "token", "occurrences"), n, ["asin"]).withColumnRenamed("occurrences", "complaints")
+    mentioned = count_terms(nouns, ["asin"]).select("*", folded)
+    missing = mentioned.join(advertised.select("asin", folded), ["asin", "folded"], "left_anti").drop("folded")
+    return _in_catalog(top_terms(missing, n, ["asin"]), meta).withColumnRenamed("occurrences", "complaints")
+
+
+def _in_catalog(top_rows: DataFrame, meta: DataFrame) -> DataFrame:
+    """Drop unknown products last, when each has only a few rows left and no text is attached.
+
+    This is an inner join because Spark would move a semi join back down to where products are still large.
+    """
+    return top_rows.join(meta.select("asin").distinct(), "asin")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.analysis.totals import polarity_totals
+from starsift.frames import constant_table
 from starsift.functions.catalog import rank_decay
 from starsift.functions.numbers import comparable
 from starsift.operators.clustering import fit_kmeans, minmax_scale
@@ -21,6 +22,8 @@ SEED = 10
 SCALED_NAMES = {"revenue": "revenue_scaled", "good_reviews": "good_scaled", "bad_reviews": "bad_scaled"}
 COORDINATES = tuple(SCALED_NAMES.values())
 
+SWEEP_SCHEMA = "k int, products bigint, centers array<array<double>>, cost double"
+
 
 def reviewed_catalog(reviews: DataFrame, catalog: DataFrame, n: int | None = TOP_PRODUCTS) -> DataFrame:
     """Catalogue rows with their review counts: the ``n`` most reviewed, or with ``None`` the whole catalogue.
@@ -30,7 +33,7 @@ def reviewed_catalog(reviews: DataFrame, catalog: DataFrame, n: int | None = TOP
     counts = polarity_totals(reviews).select("asin", "reviews_count_product", "good_reviews", "bad_reviews")
     if n is None:
         return catalog.join(counts, "asin", "left").fillna(0, counts.columns[1:])
-    return catalog.join(counts.orderBy(F.desc("reviews_count_product"), "asin").limit(n), "asin")
+    return _described(materialize(counts.orderBy(F.desc("reviews_count_product"), "asin").limit(n), "top"), catalog)
 
 
 def with_revenue(products: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def sweep_segment_counts(scaled: DataFrame, ks: Sequence[int], seed: int = SEED)
         for k, fit in zip(ks, fit_kmeans(points, "asin", COORDINATES, ks, seed))
         if len(fit.centers) == k
     ]
-    return points.sparkSession.createDataFrame(rows, "k int, products bigint, centers array<array<double>>, cost double")
+    return constant_table(points.sparkSession, rows, SWEEP_SCHEMA)
 
 
 def products_in_set(catalog: DataFrame, keys: DataFrame | Sequence[str]) -> DataFrame:
@@ -91,4 +94,13 @@ def products_in_set(catalog: DataFrame, keys: DataFrame | Sequence[str]) -> Data
 def segment_members(segments: DataFrame, catalog: DataFrame, cluster: int | None = None) -> DataFrame:
     """``(asin, cluster, title, description)`` for one cluster, or with ``None`` for all."""
     chosen = segments if cluster is None else segments.where(F.col("cluster") == cluster)
-    return chosen.select("asin", "cluster").join(catalog.select("asin", "title", "description"), "asin")
+    return _described(chosen.select("asin", "cluster"), catalog.select("asin", "title", "description"))
+
+
+def _described(products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A stored list of products with their catalogue columns.
+
+    The semi join changes no result. If the list is short, Spark moves it ahead of the search for each product's
+    newest row, so that only these products' rows are shuffled.
+    """
+    return products.join(catalog.join(products.select("asin"), "asin", "left_semi"), "asin")

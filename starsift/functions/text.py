@@ -12,6 +12,8 @@ MARKUP = "<[^<]+?>"
 PUNCTUATION = r"\p{Punct}+"
 WHITE_SPACE = r"(?U)[\s\x1c-\x1f]+"
 
+_PRINTABLE_ASCII = r"\A[ -~]*+\z"
+
 
 def concat_text(*fields: ColumnOrName) -> Column:
     """The non-null fields joined by a space."""
@@ -20,7 +22,8 @@ def concat_text(*fields: ColumnOrName) -> Column:
 
 def strip_markup(text: ColumnOrName) -> Column:
     """The text without its tags. Entities stay as they are."""
-    return F.regexp_replace(text, MARKUP, "")
+    text = as_column(text)
+    return F.when(text.contains("<"), F.regexp_replace(text, MARKUP, "")).otherwise(text)
 
 
 def strip_punctuation(text: ColumnOrName) -> Column:
@@ -28,14 +31,17 @@ def strip_punctuation(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, PUNCTUATION, "")
 
 
-def tokenize(text: ColumnOrName) -> Column:
+def tokenize(text: ColumnOrName, separator: Column | str = WHITE_SPACE) -> Column:
     """The non-empty pieces between white space."""
-    return F.array_remove(F.split(text, WHITE_SPACE), "")
+    return F.array_remove(F.split(text, separator), "")
 
 
 def words(*fields: ColumnOrName) -> Column:
     """The tokens of the joined fields, once tags and then punctuation are gone."""
-    return tokenize(strip_punctuation(strip_markup(concat_text(*fields))))
+    text = concat_text(*fields)
+    # Most texts have no white space but the plain space, and splitting on one character needs no pattern matching.
+    separator = F.when(text.rlike(_PRINTABLE_ASCII), " ").otherwise(WHITE_SPACE)
+    return tokenize(strip_punctuation(strip_markup(text)), separator)
 
 
 def remove_stopwords(tokens: ColumnOrName, stop_words: Iterable[str]) -> Column:
@@ -44,18 +50,6 @@ def remove_stopwords(tokens: ColumnOrName, stop_words: Iterable[str]) -> Column:
     return F.filter(tokens, lambda token: ~token.isin(listed))
 
 
-def word_ngrams(tokens: ColumnOrName, n: int) -> Column:
-    """Every run of ``n`` consecutive tokens, joined by spaces.
-
-    ``tokens`` is read once per run, so pass a column that already holds them, not the expression that makes them.
-    """
-    if n < 1:
-        raise ValueError(f"A phrase needs at least one word, got {n}.")
-    runs = F.array_size(tokens) - (n - 1)
-    starts = F.when(runs > 0, F.sequence(F.lit(1), runs)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(tokens, start, n)))
-
-
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and every other letter unchanged."""
     text = as_column(text)

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from starsift.analysis.keywords import REVIEW_TEXT
 from starsift.functions.reviews import is_bad, is_good
-from starsift.functions.text import word_ngrams
+from starsift.functions.text import concat_text, words
 from starsift.models.holdout import is_held_out
-from starsift.models.terms import folded_words, hash_terms
-from starsift.scratch import materialize
+from starsift.models.terms import pair_buckets, store_examples, term_buckets
 
-HASH_BUCKETS = 1 << 17
 PENALTY = 0.003
 ITERATIONS = 20
 
@@ -20,13 +18,18 @@ ITERATIONS = 20
 def score_polarity(reviews: DataFrame) -> DataFrame:
     """``(_id, label, held_out, good_probability)`` for every review, neutral and unrated ones too."""
     label = F.when(is_good(), 1).when(is_bad(), 0)
-    worded = reviews.select("_id", label.alias("label"), is_held_out().alias("held_out"), folded_words(*REVIEW_TEXT).alias("words"))
     # Stop words stay in: pairs such as "not good" carry much of the signal.
-    hashed = hash_terms(worded, F.concat("words", word_ngrams("words", 2)), HASH_BUCKETS)
-    examples = materialize(hashed.drop("words"), "polarity-examples")
+    hashed = (
+        reviews.withColumns({"label": label, "held_out": is_held_out(), "text": F.lower(concat_text(*REVIEW_TEXT))})
+        .withColumn("words", term_buckets(words("text"), "word"))
+        .select("_id", "label", "held_out", F.concat("words", pair_buckets("words")).alias("buckets"))
+    )
+    examples = store_examples(hashed, "polarity-examples")
     training = examples.where(F.isnotnull("label") & ~F.col("held_out"))
     if training.isEmpty():
         return examples.drop("features").withColumn("good_probability", F.lit(0.5))
     regression = LogisticRegression(family="binomial", regParam=PENALTY, maxIter=ITERATIONS, standardization=False)
     scored = regression.fit(training).transform(examples)
-    return scored.select("_id", "label", "held_out", F.round(vector_to_array(scored.probability)[1], 6).alias("good_probability"))
+    # Six decimals are more than the model can tell, and hide the noise of summation order, so reruns agree.
+    probability = F.round(vector_to_array(scored.probability)[1], 6)
+    return scored.select("_id", "label", "held_out", probability.alias("good_probability"))

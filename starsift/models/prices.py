@@ -1,15 +1,14 @@
 """Estimating prices from listings: ridge regression of the log price on hashed words, brand and categories."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import known
+from starsift.functions.text import words
 from starsift.models.holdout import is_held_out
-from starsift.models.terms import folded_words, hash_terms
-from starsift.scratch import materialize
+from starsift.models.terms import store_examples, term_buckets
 
-HASH_BUCKETS = 1 << 17
 PENALTY = 0.003
 ITERATIONS = 30
 
@@ -20,16 +19,21 @@ def impute_prices(products: DataFrame) -> DataFrame:
     On the log scale a few very dear products cannot drag the rest up, and the estimate is near the typical price of
     similar products. Estimates stay within the range of the prices that were learned from.
     """
-    terms = F.concat(
-        _marked("title", folded_words("title")),
-        _marked("description", folded_words("description")),
-        _marked("brand", F.array(F.lower(F.trim("brand")))),
-        _marked("category", F.flatten(F.array_compact("categories"))),
+    buckets = F.concat(
+        term_buckets(words("title"), "title"),
+        term_buckets(words("description"), "description"),
+        term_buckets(F.array(F.trim("brand")), "brand"),
+        term_buckets(F.flatten(F.array_compact("categories")), "category"),
     )
-    price = F.col("price")
-    listed = products.withColumns({"price": known("price"), "held_out": is_held_out()})
-    labelled = listed.withColumn("label", F.when(~F.col("held_out") & (price >= 0), F.log1p(price)))
-    examples = materialize(hash_terms(labelled, terms, HASH_BUCKETS).select("asin", "price", "held_out", "label", "features"), "price-examples")
+    price = known("price")
+    hashed = products.withColumns({name: F.lower(name) for name in ("title", "description", "brand")}).select(
+        "asin",
+        price.alias("price"),
+        is_held_out().alias("held_out"),
+        F.when(~is_held_out() & (price >= 0), F.log1p(price)).alias("label"),
+        buckets.alias("buckets"),
+    )
+    examples = store_examples(hashed, "price-examples")
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         scored, estimate = examples, F.lit(lowest or 0.0)
@@ -39,9 +43,3 @@ def impute_prices(products: DataFrame) -> DataFrame:
         estimate = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     predicted = scored.select("asin", "price", "held_out", F.round(F.expm1(estimate), 2).alias("predicted_price"))
     return predicted.withColumn("filled_price", F.coalesce("price", "predicted_price"))
-
-
-def _marked(field: str, values: Column) -> Column:
-    """The non-null values prefixed with their field, so that a word in the title weighs on its own."""
-    present = F.coalesce(F.array_compact(values), F.array())
-    return F.transform(present, lambda value: F.concat(F.lit(f"{field}="), value))

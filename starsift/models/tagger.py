@@ -1,17 +1,16 @@
 """A part-of-speech tagger that reads a word's spelling and its neighbours.
 
-It is naive Bayes over the most common such cues. Training is counting, so it takes two passes and always gives the
-same model; tagging needs no shuffle.
+It is naive Bayes over the most common such cues. Training is one counting pass, so it always gives the same model,
+and tagging needs no shuffle.
 """
 
-from __future__ import annotations
-
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,45 +19,60 @@ from starsift.functions.text import guessed_tag
 from starsift.models.holdout import is_held_out_sentence
 from starsift.scratch import materialize
 
-MAX_TAGS = 128
-MAX_CUES = 1 << 17
+# Tasks receive these functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Together these bound the model at 64 MB. The Penn Treebank has 45 tags.
+MAX_TAGS = 64
+MAX_CUES = 1 << 18
+
 MIN_CUE_COUNT = 3
 SMOOTHING = 0.01
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained tagger. One that had nothing to learn from guesses from the first character."""
+    """A trained tagger: for each cue hash, in ascending order, the log-likelihood of that cue under each tag."""
 
     tags: list[str]
-    model: PipelineModel | None
+    cues: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def train(cls, sentences: DataFrame) -> Tagger:
+    def train(cls, sentences: DataFrame) -> "Tagger":
         """Learn from the sentences whose ``pos_tags`` are as long as their ``tokens``."""
-        labelled = sentences.where(F.array_size("tokens") == F.array_size("pos_tags"))
-        windows = labelled.select(F.inline(_windows(F.col("pos_tags").alias("tag")))).dropna(subset=["token", "tag"])
-        examples = materialize(windows.select("tag", _cues().alias("cues")), "tagger-examples")
-        common = examples.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(MAX_TAGS).collect()
-        tags, tokens = [row.tag for row in common], sum(row["count"] for row in common)
-        if not tags:
-            return cls(tags, None)
-        training = examples.withColumn("label", F.array_position(array_literal(tags, "string"), F.col("tag")) - 1)
-        training = training.where(F.col("label") >= 0)
-        vocabulary = CountVectorizer(
-            inputCol="cues", outputCol="features", vocabSize=MAX_CUES, minDF=min(MIN_CUE_COUNT, tokens)
-        ).fit(training)
-        return cls(tags, PipelineModel([vocabulary, NaiveBayes(smoothing=SMOOTHING).fit(vocabulary.transform(training))]))
+        labelled = _in_context(sentences.where(F.array_size("tokens") == F.array_size("pos_tags")), ["pos_tags"])
+        sightings = labelled.select(F.get("pos_tags", "pos").alias("tag"), F.explode(_cues()).alias("cue")).dropna()
+        counts = materialize(sightings.groupBy("cue", "tag").count(), "cue-counts")
+        is_prior = F.col("cue") == 0
+        totals = dict(counts.where(is_prior).orderBy(F.desc("count"), "tag").select("tag", "count").take(MAX_TAGS))
+        by_tag = [F.sum(F.when(F.col("tag") == tag, F.col("count")).otherwise(0)) for tag in totals]
+        per_cue = counts.groupBy("cue").agg(F.sum("count").alias("count"), F.array(*by_tag).cast("array<bigint>").alias("by_tag"))
+        common = per_cue.where(is_prior | (F.col("count") >= MIN_CUE_COUNT)).orderBy(F.desc("count"), "cue")
+        table = common.limit(MAX_CUES).toArrow().sort_by("cue")
+
+        cues = table["cue"].to_numpy()
+        seen = table["by_tag"].combine_chunks().flatten().to_numpy().reshape(len(cues), len(totals))
+        # Every token has cue 0, whose row is therefore left as the tags' own frequencies.
+        weights = np.log(seen + SMOOTHING) - np.outer(cues != 0, np.log(list(totals.values())))
+        return cls(list(totals), cues, weights.astype(np.float32))
 
     def tag(self, sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One ``(*keep, pos, token, pos_tag)`` row per non-null element of the ``tokens`` of each sentence."""
-        positioned = sentences.select(*keep, F.posexplode(_windows()).alias("pos", "window"))
-        windows = positioned.select(*keep, "pos", "window.*").dropna(subset="token")
-        if self.model is None:
-            return windows.select(*keep, "pos", "token", guessed_tag("token").alias("pos_tag"))
-        predicted = self.model.transform(windows.withColumn("cues", _cues()))
-        tag = F.get(array_literal(self.tags, "string"), F.col("prediction").cast("int"))
-        return predicted.select(*keep, "pos", "token", tag.alias("pos_tag"))
+        """One ``(*keep, pos, token, pos_tag)`` row per non-null element of the ``tokens`` of each sentence.
+
+        A tagger that had nothing to learn from guesses from the first character.
+        """
+        tag = guessed_tag("token")
+        if self.tags:
+            model = sentences.sparkSession.sparkContext.broadcast((self.cues, self.weights))
+
+            @F.arrow_udf("int")
+            def likeliest(cues: pa.Array) -> pa.Array:
+                return _likeliest_tags(cues, *model.value)
+
+            # It is deterministic, but saying otherwise stops a filter on the tag from running it a second time.
+            tag = F.get(array_literal(self.tags, "string"), likeliest.asNondeterministic()(_cues()))
+        return _in_context(sentences, keep).select(*keep, "pos", "token", tag.alias("pos_tag"))
 
 
 def tag_all_sentences(sentences: DataFrame) -> DataFrame:
@@ -68,27 +82,33 @@ def tag_all_sentences(sentences: DataFrame) -> DataFrame:
     return tagged.select("sentence_id", "pos", "token", "held_out", F.col("pos_tag").alias("predicted_tag"))
 
 
-def _windows(*aligned: Column) -> Column:
-    """Each token with its two neighbours, null at the ends of the sentence, and its element of any aligned array."""
-    tokens, length = F.col("tokens"), F.array_size("tokens")
-    before = F.slice(F.array_prepend(tokens, F.lit(None)), 1, length)
-    return F.arrays_zip(before.alias("before"), tokens.alias("token"), F.slice(tokens, 2, length).alias("after"), *aligned)
+def _in_context(sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each token with its shape, and with itself and its two neighbours in lower case."""
+    tokens = sentences.select(*keep, "tokens", F.posexplode_outer("tokens").alias("pos", "token")).dropna(subset="token")
+    offsets = {"before": -1, "word": 0, "after": 1}
+    context = [F.lower(F.get("tokens", F.col("pos") + offset)).alias(name) for name, offset in offsets.items()]
+    return tokens.select(*keep, "pos", "token", guessed_tag("token").alias("shape"), *context)
 
 
 def _cues() -> Column:
-    word, before, after = (F.lower(name) for name in ("token", "before", "after"))
-    shape, ending = guessed_tag("token"), F.substring(word, -1, 1)
-    cues = {
-        "any": [],
-        "word": [word],
-        "shape": [shape, F.isnull("before").cast("string")],
-        "ending1": [shape, ending],
-        "ending2": [shape, F.substring(word, -2, 2)],
-        "ending3": [shape, F.substring(word, -3, 3)],
-        "before": [before],
-        "after": [after],
-        "before+ending": [before, shape, ending],
-        "before+word": [before, word],
-        "word+after": [word, after],
-    }
-    return F.array(*[F.concat_ws(" ", F.lit(name), *parts) for name, parts in cues.items()])
+    endings = [F.substring("word", -length, length) for length in (1, 2, 3)]
+    cues = [
+        ("word",),
+        ("shape", F.isnull("before")),
+        *(("shape", ending) for ending in endings),
+        ("before",),
+        ("after",),
+        ("before", "shape", endings[0]),
+        ("before", "word"),
+        ("word", "after"),
+    ]
+    return F.array(F.lit(0).cast("bigint"), *[F.xxhash64(F.lit(kind), *parts) for kind, parts in enumerate(cues)])
+
+
+def _likeliest_tags(cues: pa.Array, known_cues: np.ndarray, weights: np.ndarray) -> pa.Array:
+    """The best tag for each list of cues. A cue that the model does not know counts for no tag."""
+    scores = np.zeros((len(cues), weights.shape[1]), np.float32)
+    for hashes in cues.flatten().to_numpy().reshape(len(cues), -1).T:
+        rows = np.searchsorted(known_cues, hashes) % len(known_cues)
+        scores += weights[rows] * (known_cues[rows] == hashes)[:, None]
+    return pa.array(scores.argmax(axis=1), pa.int32())

@@ -1,19 +1,45 @@
-"""Text as model input."""
+"""Text as hashed model input, so that no vocabulary has to be built or shipped."""
 
-from pyspark.ml.feature import HashingTF
+from __future__ import annotations
+
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from starsift.functions import text
 from starsift.functions.columns import ColumnOrName
+from starsift.scratch import materialize
+
+HASH_BUCKETS = 1 << 17
+
+
+def term_buckets(terms: ColumnOrName, field: str) -> Column:
+    """The hash bucket of each term. The same term gets another bucket in another ``field``."""
+    return F.coalesce(F.transform(terms, lambda term: _bucket(F.lit(field), term)), F.array())
+
+
+def pair_buckets(buckets: ColumnOrName) -> Column:
+    """A hash bucket for each two neighbouring terms, from the buckets of the terms."""
+    following = F.slice(buckets, 2, F.array_size(buckets))
+    return F.transform(following, lambda bucket, index: _bucket(F.get(buckets, index), bucket))
+
 
+def store_examples(df: DataFrame, label: str) -> DataFrame:
+    """Store rows with their ``buckets`` array turned into ``features``, a sparse vector of ones.
 
-def folded_words(*fields: ColumnOrName) -> Column:
-    """The words of the joined fields in lower case."""
-    return text.words(F.lower(text.concat_text(*fields)))
+    The vectors are written in MLlib's storage layout and read back as vectors. That keeps hashing in column
+    expressions, which is several times faster than passing every term through ``HashingTF``.
+    """
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(HASH_BUCKETS).alias("size"),
+        F.col("buckets").alias("indices"),
+        F.array_repeat(F.lit(1.0), F.array_size("buckets")).alias("values"),
+    )
+    others = df.drop("buckets").schema
+    laid_out = df.withColumn("buckets", F.sort_array(F.array_distinct("buckets"))).select(*others.names, sparse.alias("features"))
+    return materialize(laid_out, label, StructType([*others, StructField("features", VectorUDT())]))
 
 
-def hash_terms(df: DataFrame, terms: Column, buckets: int) -> DataFrame:
-    """Add ``features``, which marks the hash buckets of ``terms``. No vocabulary has to be built or shipped."""
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True)
-    return hashing.transform(df.withColumn("_terms", terms)).drop("_terms")
+def _bucket(*parts: Column) -> Column:
+    return F.hash(*parts).bitwiseAND(HASH_BUCKETS - 1)

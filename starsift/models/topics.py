@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.analysis.keywords import REVIEW_TEXT
+from starsift.frames import constant_table
 from starsift.functions.columns import array_literal
 from starsift.functions.text import concat_text
 from starsift.operators.terms import count_terms, top_terms
@@ -27,8 +28,9 @@ MAX_TERM_SHARE = 0.25
 COMPLAINTS_PER_PARTITION = 100_000
 MIN_PARTITIONS = 8
 
-# Training goes through the complaints in mini-batches, about five times over.
-BATCHES, BATCH_SHARE = 20, 0.25
+# Training goes through a large collection once in this many mini-batches, and through a small one several times.
+BATCHES = 20
+MIN_BATCH_SIZE = 1_500
 
 SCHEMA = "topic int, terms string, asin string, complaints bigint, product_share double"
 
@@ -47,13 +49,14 @@ def complaint_topics(complaints: DataFrame, stop_words: StopWords, topics: int =
     telling = usage.where(F.col("occurrences").between(2, max(MAX_TERM_SHARE * total, 2)))
     vocabulary = [row.token for row in top_terms(telling, VOCABULARY_SIZE).collect()]
     if not vocabulary:
-        return complaints.sparkSession.createDataFrame([], SCHEMA)
+        return constant_table(complaints.sparkSession, [], SCHEMA)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
     # Mini-batches are drawn per partition, so the layout must follow from the data alone for reruns to agree.
     partitions = max(MIN_PARTITIONS, math.ceil(total / COMPLAINTS_PER_PARTITION))
     vectors = counter.transform(documents).drop("tokens")
-    lda = LDA(k=topics, seed=seed, maxIter=BATCHES, subsamplingRate=BATCH_SHARE, learningOffset=1.0, optimizeDocConcentration=False)
+    batch_share = min(max(1 / BATCHES, MIN_BATCH_SIZE / total), 1.0)
+    lda = LDA(k=topics, seed=seed, maxIter=BATCHES, subsamplingRate=batch_share, learningOffset=1.0, optimizeDocConcentration=False)
     model = lda.fit(vectors.repartition(partitions, "_id").sortWithinPartitions("_id"))
 
     described = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())

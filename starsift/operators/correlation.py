@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.frames import constant_table
 from starsift.functions.columns import array_literal
 
 Pair = tuple[str, str]
@@ -30,7 +31,7 @@ def pair_correlations(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     Each row is unfolded into its pairs inside the task and aggregated by pair. One small aggregate compiles well,
     where one aggregate per pair would outgrow code generation, and each task shuffles only a row per pair.
     """
-    xs, ys = (F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in side))) for side in zip(*pairs))
+    xs, ys = map(_doubles, zip(*pairs))
     unfolded = df.select(xs.alias("xs"), ys.alias("ys")).select(F.posexplode_outer("xs").alias("pair", "x"), "ys")
     points = unfolded.select("pair", "x", F.get("ys", "pair").alias("y"))
     if not df.isStreaming:
@@ -43,9 +44,30 @@ def pair_correlations(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every column against every column, as ``(feature_a, feature_b, coefficient)``. Only one half is computed."""
-    half = pair_correlations(df, list(combinations_with_replacement(columns, 2)))
-    first, second, coefficient = F.col("feature_a"), F.col("feature_b"), F.col("coefficient")
-    cells = F.array(F.struct(first, second), F.struct(second.alias("feature_a"), first.alias("feature_b")))
-    exact_diagonal = F.when((first == second) & coefficient.isNotNull(), 1.0).otherwise(coefficient)
-    return half.select(F.inline(F.array_distinct(cells)), exact_diagonal.alias("coefficient"))
+    """Every column against every column, as ``(feature_a, feature_b, coefficient)``; null where one is constant.
+
+    Seen as a ring, each column is paired with itself and the next half of the ring, which covers every pair. One
+    pass gives those covariances, a row per column, and the matrix is filled in from them.
+    """
+    size, steps = len(columns), range(len(columns) // 2 + 1)
+    values = df.select(_doubles(columns).alias("values")).select("values", F.posexplode_outer("values").alias("column", "x"))
+    ring = values.select("column", "x", *[F.get("values", (F.col("column") + step) % size).alias(f"y{step}") for step in steps])
+    moments = ring.groupBy("column").agg(F.min("x") < F.max("x"), *[F.covar_pop("x", f"y{step}") for step in steps])
+
+    spreads, covariances = {}, {}
+    for a, varies, *ahead in moments.collect():
+        spreads[a] = math.sqrt(ahead[0]) if varies else 0.0
+        covariances.update({frozenset((a, (a + step) % size)): ahead[step] for step in steps})
+
+    def coefficient(a: int, b: int) -> float | None:
+        scale = spreads.get(a, 0.0) * spreads.get(b, 0.0)
+        if not scale:
+            return None
+        return 1.0 if a == b else min(max(covariances[frozenset((a, b))] / scale, -1.0), 1.0)
+
+    cells = [(columns[a], columns[b], coefficient(a, b)) for a in range(size) for b in range(size)]
+    return constant_table(df.sparkSession, cells, "feature_a string, feature_b string, coefficient double")
+
+
+def _doubles(columns: Sequence[str]) -> Column:
+    return F.array(*[F.col(name).cast("double") for name in columns])

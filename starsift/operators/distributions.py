@@ -7,14 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.frames import constant_table
 from starsift.functions.columns import array_literal
 
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size takes about 400 kB and is within 0.02% in rank, 99 times in 100.
+SKETCH_SIZE = 16_384
+SKETCH_SHARDS = 512
 
 
 def stack_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,10 +83,20 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
     ).agg(F.sum("_rows").alias("observations"))
 
 
+def sketch_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
+    """For each column, values that it takes at the given levels from 0 to 1; nothing if there are no rows.
+
+    Each task builds a sketch per column. They are merged in shards first, so that no task receives all of them.
+    """
+    shard = F.pmod(F.spark_partition_id(), F.lit(SKETCH_SHARDS)).alias("shard")
+    sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")
+    shards = stack_values(df, columns).select("*", shard).groupBy("column", "shard").agg(sketch)
+    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), array_literal(levels, "double"))
+    return {columns[column]: values for column, values in shards.groupBy("column").agg(quantiles).collect()}
+
+
 def approximate_quantiles(df: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
-    """``(feature, percentile, estimate)`` from one mergeable sketch per column, within 0.01% in rank."""
-    levels = array_literal([percentile / 100 for percentile in percentiles], "double")
-    sketches = [F.percentile_approx(F.col(name).cast("double"), levels, QUANTILE_ACCURACY).alias(name) for name in columns]
-    listed = F.posexplode(array_literal(percentiles, "int")).alias("_level", "percentile")
-    estimates = df.agg(*sketches).unpivot([], list(columns), "feature", "_estimates").select("*", listed)
-    return estimates.select("feature", "percentile", F.get("_estimates", "_level").alias("estimate"))
+    """``(feature, percentile, estimate)`` for every column and percentile; estimates are null if there are no rows."""
+    found = sketch_quantiles(df, columns, [percentile / 100 for percentile in percentiles])
+    estimates = [(name, *estimate) for name in columns for estimate in zip_longest(percentiles, found.get(name, ()))]
+    return constant_table(df.sparkSession, estimates, "feature string, percentile int, estimate double")

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import array_literal
-from starsift.operators.distributions import stack_values
+from starsift.operators.distributions import sketch_quantiles, stack_values
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import running_count
 from starsift.scratch import materialize_split
 
 QUANTILE_STEPS = 1_000
-QUANTILE_ACCURACY = 5_000
 
 
 @dataclass(frozen=True)
@@ -55,24 +53,15 @@ def approximate_ranks(df: DataFrame, columns: Sequence[str], steps: int = QUANTI
     A value's rank is its mean position among ``steps`` evenly spaced quantiles. A frequent value fills many of them,
     so ties come out as they do in an exact ranking.
     """
-    levels = array_literal(((np.arange(steps) + 0.5) / steps).tolist(), "double")
-    numbers = df.select(*[(F.col(name).cast("double") + 0.0).alias(name) for name in columns])
-    sketch = numbers.agg(*[F.percentile_approx(name, levels, QUANTILE_ACCURACY) for name in columns]).first()
-    if sketch[0] is None:
-        return numbers
-    splits, ranks = zip(*(_rank_steps(np.array(quantiles)) for quantiles in sketch))
-    buckets = [f"_bucket_{name}" for name in columns]
-    bucketed = Bucketizer(splitsArray=list(splits), inputCols=list(columns), outputCols=buckets).transform(numbers)
-    return bucketed.select(
-        *[
-            F.get(array_literal(rank, "double"), F.col(bucket).cast("int")).alias(name)
-            for name, bucket, rank in zip(columns, buckets, ranks)
-        ]
-    )
-
-
-def _rank_steps(quantiles: np.ndarray) -> tuple[list[float], list[float]]:
-    """Bucket edges that isolate each quantile value from the gaps around it, and the rank of each bucket."""
-    edges = np.unique(np.concatenate([[-np.inf, np.inf], quantiles, np.nextafter(quantiles, np.inf)]))
-    below = np.searchsorted(quantiles, edges)
-    return edges.tolist(), ((below[:-1] + below[1:]) / (2 * len(quantiles))).tolist()
+    quantiles = sketch_quantiles(df, columns, [(step + 0.5) / steps for step in range(steps)])
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranks = {}
+            for name, marks in quantiles.items():
+                below, through = (np.searchsorted(marks, batch[name].to_numpy(), side) for side in ("left", "right"))
+                ranks[name] = (below + through) / (2 * steps)
+            yield pa.record_batch(ranks).select(batch.schema.names)
+
+    numbers = df.select(*[F.col(name).cast("double") for name in columns])
+    return numbers.mapInArrow(rank, numbers.schema)

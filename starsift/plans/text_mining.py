@@ -77,8 +77,7 @@ def product_complaint_phrases(spark: SparkSession, source: Source, asin: str | N
 def complaint_phrases_by_product(spark: SparkSession, source: Source, n: int = 10, words: int = PHRASE_WORDS) -> DataFrame:
     """The most frequent complaint phrases of every product."""
     inputs = Inputs(spark, source)
-    listed = complaints.catalog_complaints(inputs.reviews(spread=True), inputs.meta())
-    return complaints.top_complaint_phrases(listed, inputs.stop_words(), n, words)
+    return complaints.top_complaint_phrases(inputs.reviews(spread=True), inputs.meta(), inputs.stop_words(), n, words)
 
 
 def approx_frequent_complaints(spark: SparkSession, source: Source, share: float = 1e-4) -> DataFrame:
@@ -96,5 +95,4 @@ def review_five_gram_counts(spark: SparkSession, source: Source, min_occurrences
 def missing_feature_terms(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """For every product, the nouns that its critics mention and its own listing does not."""
     inputs = Inputs(spark, source)
-    listed = complaints.catalog_complaints(inputs.reviews(spread=True), inputs.meta())
-    return complaints.missing_feature_terms(listed, inputs.products(), inputs.stop_words(), inputs.lexicon(), n)
+    return complaints.missing_feature_terms(inputs.reviews(spread=True), inputs.meta(), inputs.stop_words(), inputs.lexicon(), n)

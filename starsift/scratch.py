@@ -11,8 +11,10 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starsift import files
+from starsift.frames import constant_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,22 +43,26 @@ def new_path(spark: SparkSession, label: str) -> str:
         return files.child(_own_folders[application], f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
-    """Compute ``df`` once and return it as a scan of the written result."""
+def materialize(df: DataFrame, label: str = "table", read_as: StructType | None = None) -> DataFrame:
+    """Compute ``df`` once and return it as a scan of the written result, under its own schema or ``read_as``."""
     path = new_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(read_as or df.schema).parquet(path)
 
 
 def materialize_split(df: DataFrame, column: str, parts: int, label: str = "table") -> list[DataFrame]:
     """Compute ``df`` once as ``parts`` tables, one for each value 0, 1, ... of ``column``, each with its own size."""
     spark, path = df.sparkSession, new_path(df.sparkSession, label)
     df.write.partitionBy(column).parquet(path)
-    schema, written = df.drop(column).schema, files.list_names(spark, path)
-    return [
-        spark.read.schema(schema).parquet(files.child(path, name)) if name in written else spark.createDataFrame([], schema)
-        for name in (f"{column}={part}" for part in range(parts))
-    ]
+    schema = df.drop(column).schema
+
+    def read(part: int) -> DataFrame:
+        folder = files.child(path, f"{column}={part}")
+        if not files.exists(spark, folder):
+            return constant_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(folder)
+
+    return [read(part) for part in range(parts)]
 
 
 def release(spark: SparkSession) -> None:

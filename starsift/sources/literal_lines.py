@@ -6,6 +6,7 @@ Spark's JSON reader cannot stand in: it rejects ``None``, ``u'..'`` and tuples,
 import ast
 import json
 import math
+import re
 import sys
 import warnings
 
@@ -20,16 +21,29 @@ from starsift.sources.json_lines import typed_fields
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What may stand between the strings of a simple line. Python's parser refuses more than 200 levels of brackets.
+_ONLY_NUMBERS_AND_BRACKETS = re.compile(r"(?:[\[{][-0-9.,: \]}]*){1,200}")
+
 
 def literal_to_json(line: str) -> str | None:
     """The dictionary on a line as strict JSON, or ``None`` if the line holds anything that JSON cannot express."""
     try:
-        root = ast.parse(line.lstrip(" \t"), mode="eval").body
-        return json.dumps(_plain_value(root)) if isinstance(root, ast.Dict) else None
+        record = _simple_value(line) or _plain_value(ast.parse(line.lstrip(" \t"), mode="eval").body)
+        return json.dumps(record) if isinstance(record, dict) else None
     except (SyntaxError, ValueError, MemoryError, RecursionError):
         return None
 
 
+def _simple_value(line: str) -> object:
+    """A shortcut for the many lines that differ from JSON only in their quotes; ``None`` for any other line."""
+    if '"' in line or "\\" in line or not _ONLY_NUMBERS_AND_BRACKETS.fullmatch("".join(line.split("'")[::2])):
+        return None
+    try:
+        return json.loads(line.replace("'", '"'), parse_float=lambda digits: _plain_value(ast.Constant(float(digits))))
+    except ValueError:
+        return None
+
+
 def _plain_value(node: ast.AST | None) -> object:
     match node:
         case ast.Constant(value=str() | int() | None as value):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift import files
 from starsift.analysis.ingest import QUARANTINE, RECORDS, meta_fields
+from starsift.frames import constant_table
 from starsift.sources.json_lines import typed_fields
 from starsift.sources.lines import write_lines
 from starsift.sources.literal_lines import with_json_record
@@ -38,7 +39,8 @@ def conversion_ledger(spark: SparkSession, output: str) -> DataFrame:
 
     def written(name: str) -> DataFrame:
         folder, schema = files.child(output, name), "value string, batch bigint, file_name string"
-        rows = spark.read.schema(schema).text(folder) if files.exists(spark, folder) else spark.createDataFrame([], schema)
+        is_written = files.exists(spark, folder)
+        rows = spark.read.schema(schema).text(folder) if is_written else constant_table(spark, [], schema)
         # An empty name is stored in the folder that Spark reads back as null.
         return rows.fillna({"file_name": ""}).withColumn("outcome", F.lit(name))
 

@@ -85,13 +85,6 @@ def test_stop_words_are_case_sensitive_and_repeats_stay(spark):
     assert evaluate(spark, "array<string>", tokens, text.remove_stopwords("x", [])) == tokens
 
 
-@pytest.mark.parametrize("n", [1, 2, 5])
-def test_ngrams_are_all_runs_of_consecutive_tokens(spark, n):
-    texts = [list("abcdefg"[:length]) for length in range(8)]
-    expected = [[" ".join(tokens[start : start + n]) for start in range(len(tokens) - n + 1)] for tokens in texts]
-    assert evaluate(spark, "array<string>", [*texts, None], text.word_ngrams("x", n)) == [*expected, []]
-
-
 def test_only_ascii_letters_are_folded_or_count_as_capitals(spark):
     assert evaluate(spark, "string", ["TENT", "ÉTUI"], text.ascii_lower("x")) == ["tent", "Étui"]
     assert evaluate(spark, "string", ["3rd", "Tent", "Étui", "tent"], text.guessed_tag("x")) == ["CD", "NNP", "NN", "NN"]

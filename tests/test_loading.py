@@ -56,6 +56,14 @@ def test_any_plain_dictionary_survives_conversion(record):
     assert json.loads(literal_to_json(repr(record))) == record == json.loads(literal_to_json(ascii(record)))
 
 
+@settings(deadline=None, database=None, max_examples=2_000)
+@given(st.lists(st.sampled_from([*"'{}[],: .-01\t", "'a'", "'b': ", "null", "None", "9" * 400]), max_size=8))
+def test_the_shortcut_for_simple_lines_agrees_with_the_parser(pieces):
+    # A u prefix changes no value, but rules the shortcut out.
+    body = "".join(pieces)
+    assert literal_to_json(f"{{'k': {body}}}") == literal_to_json(f"{{u'k': {body}}}")
+
+
 @pytest.mark.parametrize("line", REJECTED_LITERALS, ids=lambda line: line[:24])
 def test_anything_else_is_rejected(line):
     assert literal_to_json(line) is None

@@ -16,7 +16,7 @@ from starsift.operators.ranking import GROUP_LIMIT_SETTING, number_rows, running
 from starsift.operators.ranks import MeanRanks, approximate_ranks
 from starsift.operators.sampling import digest_sample
 from starsift.operators.terms import frequent_terms
-from starsift.operators.tokens import StopWords, with_tokens
+from starsift.operators.tokens import StopWords, phrase_rows, with_tokens
 from starsift.scratch import materialize
 from starsift.sources.database import read_collection
 from tests.comparison import assert_same_rows, rows
@@ -140,6 +140,18 @@ def test_frequent_terms_keep_their_bounds_when_sketches_overflow(spark):
     assert found
 
 
+@pytest.mark.parametrize("n", [1, 2, 5])
+def test_phrases_are_all_runs_of_consecutive_tokens(spark, n):
+    texts = {length: list("abcdefg"[:length]) for length in range(8)}
+    expected = [
+        (length, start, " ".join(tokens[start : start + n]))
+        for length, tokens in texts.items()
+        for start in range(length - n + 1)
+    ]
+    documents = spark.createDataFrame([*texts.items(), (-1, None)], "id int, tokens array<string>")
+    assert_same_rows(rows(phrase_rows(documents, ["id"], n)), expected)
+
+
 def test_a_stop_list_too_long_to_inline_gives_the_same_tokens(spark, unruly_shop, as_if_large):
     reviews = read_collection(spark, unruly_shop, "reviews").select("_id", "summary", "reviewText")
     words = read_collection(spark, unruly_shop, "stop_words")
