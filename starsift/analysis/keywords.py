@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starsift.analysis.prepare import has_brand
 from starsift.analysis.segments import segment_members
 from starsift.functions.reviews import is_bad, is_good
-from starsift.operators.terms import count_terms, term_weights, top_terms
+from starsift.functions.text import sentences, words_and_marks
+from starsift.operators.terms import collocations, count_terms, term_weights, top_terms
 from starsift.operators.tokens import (
     ADJECTIVES,
     COMMON_NOUNS,
@@ -18,6 +19,7 @@ from starsift.operators.tokens import (
     StopWords,
     distinct_token_rows,
     filter_by_tag,
+    phrase_rows,
     tag_tokens,
     token_rows,
     with_tokens,
@@ -53,6 +55,11 @@ def review_word_cloud(reviews: DataFrame, stop_words: StopWords, lexicon: DataFr
     return term_weights(count_by_word_class(tokenized_reviews(reviews, stop_words), lexicon, NOUNS), n)
 
 
+def review_collocations(reviews: DataFrame, stop_words: StopWords, n: int = CLOUD_SIZE) -> DataFrame:
+    """The word pairs of all reviews that belong together most clearly, to be shown as one term in a word cloud."""
+    return collocations(phrase_rows(tokenized_reviews(reviews, stop_words), [], 2), n)
+
+
 def cluster_keywords(
     segments: DataFrame,
     catalog: DataFrame,
@@ -92,6 +99,17 @@ def product_feature_terms(
     return terms.select("asin", "place", "token", "occurrences", weighted.alias("weighted_occurrences"))
 
 
+def feature_terms_in_context(products: DataFrame, stop_words: StopWords, tag: Callable[[DataFrame, Sequence[str]], DataFrame], n: int = 10) -> DataFrame:
+    """Each product's ``n`` most frequent common nouns and adjectives, as a sentence tagger ``tag`` sees them.
+
+    Unlike a lexicon it tells the noun "grips" from the verb. It needs whole sentences, so stop words go afterwards.
+    """
+    split = products.select("asin", F.explode(sentences(*LISTING_TEXT)).alias("sentence"))
+    tagged = tag(split.select("asin", words_and_marks("sentence").alias("tokens")), ["asin"])
+    kept = stop_words.plus(FILLER_WORDS).remove_from(filter_by_tag(tagged, COMMON_NOUNS + ADJECTIVES))
+    return top_terms(count_terms(kept, ["asin"]), n, ["asin"])
+
+
 def polarity_term_contrast(reviews: DataFrame, stop_words: StopWords, min_reviews: int = 10) -> DataFrame:
     """How many good and bad reviews use each token, and its smoothed ``bad_lift``: above 1, it leans to bad ones."""
     decided = reviews.where(is_good() | is_bad()).select("_id", is_good().alias("is_good"), *REVIEW_TEXT)

@@ -12,13 +12,16 @@ from starsift.frames import constant_table
 from starsift.functions.catalog import rank_decay
 from starsift.functions.numbers import comparable
 from starsift.operators.clustering import fit_kmeans, minmax_scale
-from starsift.operators.ranking import number_rows
+from starsift.operators.ranking import number_rows, top_k
 from starsift.scratch import materialize
 
 TOP_PRODUCTS = 100
 SEGMENTS = 5
 SEED = 10
 
+# The standard normal quantile of a two-sided 95% interval.
+CONFIDENCE_Z = 1.96
+
 SCALED_NAMES = {"revenue": "revenue_scaled", "good_reviews": "good_scaled", "bad_reviews": "bad_scaled"}
 COORDINATES = tuple(SCALED_NAMES.values())
 
@@ -83,6 +86,32 @@ def sweep_segment_counts(scaled: DataFrame, ks: Sequence[int], seed: int = SEED)
     return constant_table(points.sparkSession, rows, SWEEP_SCHEMA)
 
 
+def segment_profiles(segments: DataFrame, scored: DataFrame) -> DataFrame:
+    """What each cluster is like in unscaled terms, with its highest-scoring product, to help pick one to examine."""
+    return (
+        scored.join(segments.select("asin", "cluster"), "asin")
+        .groupBy("cluster")
+        .agg(
+            F.count("*").alias("products"),
+            *[F.avg(name).alias(f"{name}_mean") for name in ("price", "sales_rank", *SCALED_NAMES)],
+            F.min_by("asin", F.struct(-comparable("revenue"), "asin")).alias("top_asin"),
+        )
+    )
+
+
+def improvement_candidates(scored: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
+    """The ``n`` products with the most ``revenue_at_risk``: their revenue score times their share of bad reviews.
+
+    ``bad_share`` is the lower end of its Wilson interval, so one angry review does not outrank a hundred.
+    """
+    decided = F.col("good_reviews") + F.col("bad_reviews")
+    share, slack = F.try_divide("bad_reviews", decided), F.try_divide(F.lit(CONFIDENCE_Z**2), decided)
+    lower_end = (share + slack / 2 - F.sqrt(slack * (share * (1 - share) + slack / 4))) / (1 + slack)
+    criticised = scored.where(F.col("bad_reviews") > 0).select("asin", *SCALED_NAMES, lower_end.alias("bad_share"))
+    at_risk = criticised.withColumn("revenue_at_risk", F.col("revenue") * F.col("bad_share"))
+    return top_k(at_risk, [comparable("revenue_at_risk").desc_nulls_last(), "asin"], n)
+
+
 def products_in_set(catalog: DataFrame, keys: DataFrame | Sequence[str]) -> DataFrame:
     """``(asin, title, description)`` of the products named by a table's ``asin`` column or by a list."""
     listings = catalog.select("asin", "title", "description")

@@ -12,6 +12,11 @@ MARKUP = "<[^<]+?>"
 PUNCTUATION = r"\p{Punct}+"
 WHITE_SPACE = r"(?U)[\s\x1c-\x1f]+"
 
+# The gap between two sentences, an HTML entity, and a word or a mark that a tagger takes as a token.
+SENTENCE_END = r"(?U)(?<=[.!?])\s+|\n"
+ENTITY = r"&#?\w+;"
+WORD_OR_MARK = r"(?U)\w[\w'-]*|[.,:;!?]"
+
 _PRINTABLE_ASCII = r"\A[ -~]*+\z"
 
 
@@ -44,6 +49,17 @@ def words(*fields: ColumnOrName) -> Column:
     return tokenize(strip_punctuation(strip_markup(text)), separator)
 
 
+def sentences(*fields: ColumnOrName) -> Column:
+    """The sentences of the fields, without tags. One ends with its field, its line, or a closing mark and a space."""
+    visible = F.regexp_replace(F.concat_ws("\n", *fields), MARKUP, " ")
+    return F.array_remove(F.split(visible, SENTENCE_END), "")
+
+
+def words_and_marks(sentence: ColumnOrName) -> Column:
+    """A sentence as a tagger reads it: every word whole, and punctuation as tokens of its own."""
+    return F.regexp_extract_all(F.regexp_replace(sentence, ENTITY, " "), F.lit(WORD_OR_MARK), 0)
+
+
 def remove_stopwords(tokens: ColumnOrName, stop_words: Iterable[str]) -> Column:
     """The tokens that are not stop words, in order and with repeats."""
     listed = sorted(set(stop_words))

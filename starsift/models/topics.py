@@ -1,31 +1,35 @@
-"""Recurring themes in complaints, found by latent Dirichlet allocation."""
+"""Recurring themes in complaints, found by latent Dirichlet allocation.
+
+A complaint often lists several faults, but each of its sentences is about one, so the model reads sentences. It sees
+only words that lean towards bad reviews; otherwise the themes would be kinds of product and not kinds of trouble.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.analysis.keywords import REVIEW_TEXT
+from starsift.analysis.complaints import catalog_complaints
+from starsift.analysis.keywords import REVIEW_TEXT, polarity_term_contrast
 from starsift.frames import constant_table
 from starsift.functions.columns import array_literal
-from starsift.functions.text import concat_text
-from starsift.operators.terms import count_terms, top_terms
-from starsift.operators.tokens import StopWords, distinct_token_rows, with_tokens
+from starsift.functions.text import sentences, words
+from starsift.operators.tokens import StopWords
 from starsift.scratch import materialize
 
 TOPICS = 8
-TERMS_PER_TOPIC = 8
+TERMS_PER_TOPIC = 6
 SEED = 10
 
 VOCABULARY_SIZE = 5_000
-MAX_TERM_SHARE = 0.25
+MIN_BAD_LIFT = 1.5
 
-COMPLAINTS_PER_PARTITION = 100_000
+SENTENCES_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
 
 # Training goes through a large collection once in this many mini-batches, and through a small one several times.
@@ -35,35 +39,48 @@ MIN_BATCH_SIZE = 1_500
 SCHEMA = "topic int, terms string, asin string, complaints bigint, product_share double"
 
 
-def complaint_topics(complaints: DataFrame, stop_words: StopWords, topics: int = TOPICS, seed: int = SEED) -> DataFrame:
-    """One row per theme and affected product.
+def complaint_topics(
+    reviews: DataFrame, meta: DataFrame, stop_words: StopWords, topics: int = TOPICS, seed: int = SEED
+) -> DataFrame:
+    """One row per theme and catalogue product that it affects.
 
-    ``terms`` are the theme's most telling words. Each complaint counts towards its strongest theme, and
-    ``product_share`` is that theme's part of the product's complaints. Words used only once or by a large share of
-    all complaints say nothing about themes, and a complaint with no other words is left out.
+    ``terms`` are the theme's most telling words, ``complaints`` counts the product's complaints that raise it, and
+    ``product_share`` is their part of all the product's complaints. One complaint may raise several themes.
     """
-    lowered = complaints.select("_id", "asin", F.lower(concat_text(*REVIEW_TEXT)).alias("text"))
-    documents = materialize(with_tokens(lowered, "_id", ["text"], stop_words), "complaints")
-    total = documents.count()
-    usage = count_terms(distinct_token_rows(documents, []))
-    telling = usage.where(F.col("occurrences").between(2, max(MAX_TERM_SHARE * total, 2)))
-    vocabulary = [row.token for row in top_terms(telling, VOCABULARY_SIZE).collect()]
-    if not vocabulary:
-        return constant_table(complaints.sparkSession, [], SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-    # Mini-batches are drawn per partition, so the layout must follow from the data alone for reruns to agree.
-    partitions = max(MIN_PARTITIONS, math.ceil(total / COMPLAINTS_PER_PARTITION))
-    vectors = counter.transform(documents).drop("tokens")
-    batch_share = min(max(1 / BATCHES, MIN_BATCH_SIZE / total), 1.0)
-    lda = LDA(k=topics, seed=seed, maxIter=BATCHES, subsamplingRate=batch_share, learningOffset=1.0, optimizeDocConcentration=False)
-    model = lda.fit(vectors.repartition(partitions, "_id").sortWithinPartitions("_id"))
+    reviews = reviews.withColumns({name: F.lower(name) for name in REVIEW_TEXT})
+    leaning = polarity_term_contrast(reviews, stop_words).where(F.col("bad_lift") >= MIN_BAD_LIFT)
+    vocabulary = [row.token for row in leaning.orderBy(F.desc("bad_reviews"), "token").take(VOCABULARY_SIZE)]
 
+    split = catalog_complaints(reviews, meta).select("_id", "asin", F.posexplode_outer(sentences(*REVIEW_TEXT)).alias("pos", "text"))
+    telling = F.filter(words("text"), lambda word: word.isin(vocabulary))
+    parts = materialize(split.withColumn("tokens", telling).drop("text"), "complaint-sentences")
+    usable = parts.where(F.array_size("tokens") > 0)
+    total = usable.count()
+    if not total:
+        return constant_table(reviews.sparkSession, [], SCHEMA)
+
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True).transform(usable)
+    model = _fit(vectors, total, topics, seed)
     described = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    labels = [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
-    mixtures = model.transform(vectors).select("asin", vector_to_array(F.col("topicDistribution")).alias("mixture"))
-    strongest = F.when(F.array_max("mixture") > 0, F.array_position("mixture", F.array_max("mixture")) - 1)
-    counts = materialize(mixtures.groupBy(strongest.cast("int").alias("topic"), "asin").agg(F.count("*").alias("complaints")), "topics")
-    share = F.col("complaints") / F.sum("complaints").over(Window.partitionBy("asin"))
-    terms = F.get(array_literal(labels, "string"), "topic")
-    return counts.dropna(subset="topic").select("topic", terms.alias("terms"), "asin", "complaints", share.alias("product_share"))
+    labels = array_literal([" ".join(vocabulary[index] for index in row.termIndices) for row in described], "string")
+
+    mixtures = model.transform(vectors).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
+    strongest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
+    raised = mixtures.groupBy(strongest.alias("topic"), "asin").agg(F.count_distinct("_id").alias("complaints"))
+    per_product = parts.groupBy("asin").agg(F.count_distinct("_id").alias("all_complaints"))
+    share = F.col("complaints") / F.col("all_complaints")
+    return raised.join(per_product, "asin").select("topic", F.get(labels, "topic").alias("terms"), "asin", "complaints", share.alias("product_share"))
+
+
+def _fit(vectors: DataFrame, total: int, topics: int, seed: int) -> LDAModel:
+    # Mini-batches are drawn per partition, so the layout must follow from the data alone for reruns to agree.
+    partitions = max(MIN_PARTITIONS, math.ceil(total / SENTENCES_PER_PARTITION))
+    lda = LDA(
+        k=topics,
+        seed=seed,
+        maxIter=BATCHES,
+        subsamplingRate=min(max(1 / BATCHES, MIN_BATCH_SIZE / total), 1.0),
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+    )
+    return lda.fit(vectors.repartition(partitions, "_id").sortWithinPartitions("_id", "pos"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.numbers import comparable
+from starsift.operators.joins import lookup
 from starsift.operators.ranking import top_k, top_k_per_group
 from starsift.scratch import materialize
 
@@ -34,6 +36,33 @@ def term_weights(counts: DataFrame, n: int, by: Sequence[str] = (), term: str =
     return top_terms(counts, n, by, term).withColumn("weight", F.col("occurrences") / highest)
 
 
+def collocations(pairs: DataFrame, n: int) -> DataFrame:
+    """``(place, phrase, occurrences, score)`` for the ``n`` two-word phrases that most exceed chance.
+
+    The score is the log-likelihood ratio of the pair's two-by-two table (Dunning, "Accurate methods for the
+    statistics of surprise and coincidence", 1993), which does not overrate rare words.
+    """
+    sides = {"first": F.substring_index("phrase", " ", 1), "second": F.substring_index("phrase", " ", -1)}
+    counts = materialize(count_terms(pairs, term="phrase").withColumns(sides), "word-pairs")
+    table = counts.withColumn("all", counts.agg(F.sum("occurrences").cast("double")).scalar())
+    for side in sides:
+        uses = counts.groupBy(side).agg(F.sum("occurrences").cast("double").alias(f"as_{side}"))
+        table = lookup(table, uses, side, ["phrase"], counted_in=f"as_{side}")
+    both, first, second, total = map(F.col, ("occurrences", "as_first", "as_second", "all"))
+
+    def surprise(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(F.try_divide(observed * total, row * column))).otherwise(0.0)
+
+    score = 2 * (
+        surprise(both, first, second)
+        + surprise(first - both, first, total - second)
+        + surprise(second - both, total - first, second)
+        + surprise(total - first - second + both, total - first, total - second)
+    )
+    attracted = table.where(both * total > first * second).select("phrase", "occurrences", score.alias("score"))
+    return top_k(attracted, [comparable("score").desc(), "phrase"], n)
+
+
 def frequent_terms(rows: DataFrame, term: str, share: float) -> DataFrame:
     """``(term, occurrences, total)`` for the terms that make up ``share`` of all rows, without counting the rest.
 

@@ -45,6 +45,13 @@ class StopWords:
         """This list and some more words."""
         return StopWords(self.inline | frozenset(words), self.table)
 
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``token`` is not a stop word."""
+        kept = rows.where(~F.col("token").isin(sorted(self.inline)))
+        if self.table is None:
+            return kept
+        return lookup(kept, self.table.toDF("token"), "token", rows.columns, "left_anti").select(*rows.columns)
+
 
 def with_tokens(documents: DataFrame, key: str, fields: Sequence[str], stop_words: StopWords) -> DataFrame:
     """Replace the text ``fields`` by ``tokens``, the array of their words less stop words. ``key`` must be unique."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.analysis.complaints import catalog_complaints
+from starsift.analysis.keywords import feature_terms_in_context
 from starsift.models import adjusted_ratings, helpfulness, polarity, prices, recommendations, tagger, topics
 from starsift.models.holdout import is_held_out
 from starsift.plans.inputs import Inputs
@@ -19,6 +19,12 @@ def context_tagger(spark: SparkSession, source: Source) -> DataFrame:
     return tagger.tag_all_sentences(read_collection(spark, source, "tagged_sentences", spread=True))
 
 
+def context_feature_terms(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
+    """Every product's advertised features, with word classes from the learned tagger instead of the lexicon."""
+    inputs, trained = Inputs(spark, source), tagger.Tagger.train(read_collection(spark, source, "tagged_sentences", spread=True))
+    return feature_terms_in_context(inputs.products(), inputs.stop_words(), trained.tag, n)
+
+
 def review_polarity_model(spark: SparkSession, source: Source) -> DataFrame:
     """Learn from text alone whether a review is good or bad, and score all reviews."""
     return polarity.score_polarity(Inputs(spark, source).reviews(spread=True))
@@ -44,4 +50,4 @@ def product_recommendations(spark: SparkSession, source: Source, n: int = 10, ho
 def complaint_topics(spark: SparkSession, source: Source, k: int = topics.TOPICS) -> DataFrame:
     """Discover recurring themes in helpful negative reviews, and which products each affects."""
     inputs = Inputs(spark, source)
-    return topics.complaint_topics(catalog_complaints(inputs.reviews(spread=True), inputs.meta()), inputs.stop_words(), k)
+    return topics.complaint_topics(inputs.reviews(spread=True), inputs.meta(), inputs.stop_words(), k)

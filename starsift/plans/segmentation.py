@@ -41,3 +41,14 @@ def segment_count_sweep(spark: SparkSession, source: Source, min_k: int = 2, max
     """The centres and cost of clustering the whole catalogue for every ``k`` in a range, to help choose one."""
     scaled = segments.scaled_features(Inputs(spark, source).scored_products(None))
     return segments.sweep_segment_counts(scaled, range(min_k, max_k + 1), seed)
+
+
+def segment_profiles(spark: SparkSession, source: Source, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+    """The size, mean price, rank, revenue score and review counts of each segment of the whole catalogue."""
+    scored = Inputs(spark, source).scored_products(None)
+    return segments.segment_profiles(segments.assign_segments(segments.scaled_features(scored), k, seed), scored)
+
+
+def products_to_improve(spark: SparkSession, source: Source, n: int = TOP_PRODUCTS) -> DataFrame:
+    """The products whose complaints are most worth reading: a high revenue score and many bad reviews."""
+    return segments.improvement_candidates(Inputs(spark, source).scored_products(None), n)

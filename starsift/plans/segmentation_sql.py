@@ -1,6 +1,6 @@
 """What the revenue scores and the clustering input are, in DuckDB SQL."""
 
-from starsift.plans.shared_sql import TABLES
+from starsift.plans.shared_sql import TABLES, ranked
 
 TOP_PRODUCTS = """
     filled JOIN (FROM per_product ORDER BY reviews_count_product DESC, asin NULLS FIRST LIMIT 100) USING (asin)"""
@@ -34,3 +34,13 @@ CATALOG_REVENUE_SCORES = f"""{TABLES}
 SELECT asin, price, sales_rank, revenue, revenue / nullif(sum(revenue) OVER (), 0) AS revenue_share,
        row_number() OVER (ORDER BY round(revenue, 6) DESC NULLS LAST, asin) AS place
 FROM {scored("filled")}"""
+
+PRODUCTS_TO_IMPROVE = TABLES + ranked(
+    f"""SELECT asin, revenue, good_reviews, bad_reviews,
+               (bad_reviews + 1.96 ^ 2 / 2 - 1.96 * sqrt(bad_reviews * good_reviews / decided + 1.96 ^ 2 / 4))
+                   / (decided + 1.96 ^ 2) AS bad_share,
+               revenue * bad_share AS revenue_at_risk
+        FROM (SELECT *, good_reviews + bad_reviews AS decided FROM {scored(ALL_PRODUCTS)}) WHERE bad_reviews > 0""",
+    "round(revenue_at_risk, 6) DESC NULLS LAST, asin",
+    100,
+)

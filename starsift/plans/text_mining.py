@@ -35,6 +35,12 @@ def review_word_cloud(spark: SparkSession, source: Source, n: int = CLOUD_SIZE)
     return keywords.review_word_cloud(inputs.reviews(spread=True), inputs.stop_words(), inputs.lexicon(), n)
 
 
+def review_collocations(spark: SparkSession, source: Source, n: int = CLOUD_SIZE) -> DataFrame:
+    """The word pairs in reviews that go together far more often than by chance."""
+    inputs = Inputs(spark, source)
+    return keywords.review_collocations(inputs.reviews(spread=True), inputs.stop_words(), n)
+
+
 def segment_keywords(spark: SparkSession, source: Source, cluster: int | None = None, n: int = CLOUD_SIZE) -> DataFrame:
     """The most frequent nouns in the listings of each segment of the most-reviewed products, or of one."""
     inputs, segments = Inputs(spark, source), top_product_segments(spark, source)

@@ -82,3 +82,19 @@ MISSING_FEATURE_TERMS = TABLES + ranked(
     10,
     per="asin",
 )
+
+_WORD_PAIRS = f"""
+    SELECT token || ' ' || following AS phrase, count(*) AS a, sum(count(*)) OVER (PARTITION BY token) - a AS b,
+           sum(count(*)) OVER (PARTITION BY following) - a AS c, sum(count(*)) OVER () AS n
+    FROM (SELECT token, lead(token) OVER (PARTITION BY _id ORDER BY pos) AS following FROM {REVIEW_TOKEN_ROWS})
+    WHERE following IS NOT NULL GROUP BY token, following"""
+REVIEW_COLLOCATIONS = TABLES + ranked(
+    f"""SELECT phrase, a AS occurrences, 2 * sum(observed * ln(observed * n / margins)) AS score
+        FROM (
+            SELECT *, unnest([a, b, c, d]) AS observed,
+                   unnest([(a + b) * (a + c), (a + b) * (b + d), (c + d) * (a + c), (c + d) * (b + d)]) AS margins
+            FROM (SELECT *, n - a - b - c AS d FROM ({_WORD_PAIRS})) WHERE a * d > b * c
+        ) WHERE observed > 0 GROUP BY phrase, a""",
+    "round(score, 6) DESC, phrase",
+    100,
+)

@@ -19,7 +19,7 @@ from starsift.operators.tokens import StopWords
 from starsift.plans import learning
 from starsift.sources.database import read_collection
 from tests.comparison import assert_same_rows, connect, rows
-from tests.samples import collection
+from tests.samples import collection, write_database
 
 
 def test_adjusted_ratings_solve_the_ridge_regression(spark, unruly_shop, as_if_large):
@@ -58,6 +58,21 @@ def test_tagger_uses_context_and_learns_only_from_sound_training_sentences(spark
     assert "XX" not in tags.values()
 
 
+def test_feature_terms_in_context_count_a_word_only_where_it_is_a_noun(spark, tmp_path):
+    examples = [("the firm grips .", "DT JJ NNS ."), ("it grips well .", "PRP VBZ RB ."), ("the other rope .", "DT JJ NN .")]
+    shop = write_database(
+        tmp_path,
+        tagged_sentences=[{"tokens": words.split(), "pos_tags": tags.split()} for words, tags in examples * 5],
+        meta=[
+            {"asin": "A", "title": "The firm grips", "description": "<p>It grips well.</p><p>The other grips &amp;.</p>"},
+            {"asin": "B", "title": "It grips well"},
+            {"asin": "C"},
+        ],
+        stop_words=[{"word": "other"}],
+    )
+    assert_same_rows(rows(learning.context_feature_terms(spark, shop)), [("A", 1, "grips", 2), ("A", 2, "firm", 1)])
+
+
 def test_polarity_separates_held_out_reviews(spark, small_shop):
     scored = learning.review_polarity_model(spark, small_shop).toPandas()
     held_out = scored[scored["held_out"]].dropna(subset="label")
@@ -149,12 +164,16 @@ def test_recommendations_hit_more_often_than_the_most_liked_products(spark, larg
 
 
 def test_topics_recover_planted_themes(spark):
-    # The complaints are made up: each draws its words from one theme, and each product suffers from one.
+    # The reviews are made up: each complaint draws its words from its product's one theme.
     chance = np.random.default_rng(4)
-    themes = {asin: [f"{stem}{n}" for n in range(12)] for asin, stem in (("tent", "leak"), ("knife", "rust"), ("pump", "crack"))}
-    records = [{"asin": asin, "reviewText": " ".join(chance.choice(words, 6))} for asin, words in themes.items() for _ in range(150)]
-    complaints = collection(spark, "reviews", [*records, {"asin": "silent"}, {"asin": "odd", "summary": "unique"}])
-    first, second = (complaint_topics(layout, StopWords(frozenset()), topics=3).collect() for layout in (complaints, complaints.repartition(5)))
+    faults = {"tent": "leak", "knife": "rust", "pump": "crack"}
+    themes = {asin: [f"{fault}{n}" for n in range(12)] for asin, fault in faults.items()}
+    complaint = {"overall": 1.0, "helpful": [1, 1], "summary": "My gear"}
+    records = [{**complaint, "asin": asin, "reviewText": " ".join(chance.choice(themes[asin], 6))} for asin in [*themes] * 150]
+    records += [{"asin": asin, "overall": 5.0, "summary": "My gear"} for asin in [*themes] * 150]
+    records += [{**complaint, "asin": "tent", "summary": None}, {**complaint, "asin": "unlisted", "summary": "leak1"}]
+    reviews, meta = collection(spark, "reviews", records), collection(spark, "meta", [{"asin": asin} for asin in themes])
+    first, second = (complaint_topics(layout, meta, StopWords(frozenset()), topics=3).collect() for layout in (reviews, reviews.repartition(5)))
     main = {row.asin: row for row in first if row.product_share > 0.9}
     assert sorted(first) == sorted(second)
     assert main.keys() == themes.keys() and len({row.topic for row in main.values()}) == 3

@@ -158,6 +158,8 @@ def test_a_stop_list_too_long_to_inline_gives_the_same_tokens(spark, unruly_shop
     inline, joined = StopWords.from_table(words), StopWords.from_table(words, max_inline=2)
     assert inline.table is None and joined.table is not None
     assert_same_rows(*[rows(with_tokens(reviews, "_id", reviews.columns[1:], stop.plus(["No"]))) for stop in (inline, joined)])
+    tokens = spark.createDataFrame([("the",), ("The",), ("rope",)], "token string")
+    assert sorted(rows(joined.remove_from(tokens))) == rows(inline.remove_from(tokens)) == [("The",), ("rope",)]
 
 
 def test_the_built_in_stop_list_is_english(spark):

@@ -6,7 +6,8 @@ import pytest
 from starsift.analysis.segments import COORDINATES, assign_segments, products_in_set, sweep_segment_counts
 from starsift.plans import segmentation, text_mining
 from starsift.plans.inputs import Inputs
-from starsift.plans.segmentation_sql import TOP_PRODUCT_FEATURES
+from starsift.plans.segmentation_sql import ALL_PRODUCTS, TOP_PRODUCT_FEATURES, scored
+from starsift.plans.shared_sql import TABLES
 from starsift.plans.steps import scoring, wording
 from starsift.plans.steps.scoring_sql import SCALED_CLUSTER_FEATURES
 from starsift.plans.text_mining_sql import KEYWORDS_OF_GIVEN_SEGMENTS
@@ -86,3 +87,13 @@ def test_one_cluster_of_the_catalog_can_be_examined_alone(spark, unruly_shop):
     assert_matches_sql(wording.cluster_keywords(spark, unruly_shop, cluster=1), connection, KEYWORDS_OF_GIVEN_SEGMENTS)
     listings = products_in_set(Inputs(spark, unruly_shop).catalog(), list(chosen["asin"]))
     assert_same_rows(rows(scoring.cluster_members(spark, unruly_shop, cluster=1).drop("cluster")), rows(listings))
+
+
+def test_profiles_summarise_the_catalog_segments(spark, unruly_shop):
+    connection = connect(unruly_shop)
+    connection.register("segments", segmentation.catalog_segments(spark, unruly_shop).toPandas())
+    means = ", ".join(f"avg({name}) AS {name}_mean" for name in ("price", "sales_rank", "revenue", "good_reviews", "bad_reviews"))
+    expected = f"""{TABLES}
+        SELECT cluster, count(*) AS products, {means}, first(asin ORDER BY round(revenue, 6) DESC, asin) AS top_asin
+        FROM {scored(ALL_PRODUCTS)} JOIN segments USING (asin) GROUP BY cluster"""
+    assert_matches_sql(segmentation.segment_profiles(spark, unruly_shop), connection, expected)
