@@ -11,7 +11,14 @@ from starsift.functions.reviews import helpful_pos, is_complaint
 from starsift.functions.text import ascii_lower
 from starsift.operators.joins import lookup
 from starsift.operators.terms import count_terms, frequent_terms, top_terms
-from starsift.operators.tokens import COMMON_NOUNS, StopWords, distinct_token_rows, filter_by_tag, phrase_rows, tag_tokens
+from starsift.operators.tokens import (
+    COMMON_NOUNS,
+    StopWords,
+    distinct_token_rows,
+    filter_by_tag,
+    phrase_rows,
+    tag_tokens,
+)
 
 PHRASE_WORDS = 5
 
@@ -44,33 +51,44 @@ def complaint_phrases(complaints: DataFrame, stop_words: StopWords, words: int =
     return count_terms(phrase_rows(tokenized_reviews(complaints, stop_words), ["asin"], words), ["asin"], "phrase")
 
 
-def top_complaint_phrases(reviews: DataFrame, meta: DataFrame, stop_words: StopWords, n: int = 10, words: int = PHRASE_WORDS) -> DataFrame:
+def top_complaint_phrases(
+    reviews: DataFrame, meta: DataFrame, stop_words: StopWords, n: int = 10, words: int = PHRASE_WORDS
+) -> DataFrame:
     """The ``n`` most frequent phrases of each catalogue product's complaints."""
     phrases = complaint_phrases(reviews.where(is_complaint()).dropna(subset="asin"), stop_words, words)
     return _in_catalog(top_terms(phrases, n, ["asin"], "phrase"), meta)
 
 
-def frequent_complaint_phrases(reviews: DataFrame, stop_words: StopWords, share: float, words: int = PHRASE_WORDS) -> DataFrame:
+def frequent_complaint_phrases(
+    reviews: DataFrame, stop_words: StopWords, share: float, words: int = PHRASE_WORDS
+) -> DataFrame:
     """The phrases that make up at least ``share`` of all complaint phrases, with estimated counts."""
     phrases = phrase_rows(tokenized_reviews(reviews.where(is_complaint()), stop_words), [], words)
     return frequent_terms(phrases, "phrase", share).withColumnRenamed("total", "total_phrases")
 
 
-def recurring_phrases(reviews: DataFrame, stop_words: StopWords, words: int = PHRASE_WORDS, min_occurrences: int = 2) -> DataFrame:
+def recurring_phrases(
+    reviews: DataFrame, stop_words: StopWords, words: int = PHRASE_WORDS, min_occurrences: int = 2
+) -> DataFrame:
     """The phrases that recur anywhere in the reviews, with the number of different ``products`` they are said of."""
     phrases = phrase_rows(tokenized_reviews(reviews, stop_words), ["asin"], words).groupBy("phrase")
     counted = phrases.agg(F.count("*").alias("occurrences"), F.count_distinct("asin").alias("products"))
     return counted.where(F.col("occurrences") >= min_occurrences)
 
 
-def missing_feature_terms(reviews: DataFrame, meta: DataFrame, stop_words: StopWords, lexicon: DataFrame, n: int = 10) -> DataFrame:
+def missing_feature_terms(
+    reviews: DataFrame, meta: DataFrame, stop_words: StopWords, lexicon: DataFrame, n: int = 10
+) -> DataFrame:
     """Per product, the ``n`` common nouns found in most complaints that its listing never mentions, in any case."""
     complaints = tokenized_reviews(reviews.where(is_complaint()).dropna(subset="asin"), stop_words)
     nouns = filter_by_tag(tag_tokens(distinct_token_rows(complaints, ["_id", "asin"]), lexicon), COMMON_NOUNS)
     advertised = distinct_token_rows(tokenized_listings(current_products(meta), stop_words), ["asin"])
     folded = ascii_lower("token").alias("folded")
     mentioned = count_terms(nouns, ["asin"]).select("*", folded)
-    missing = mentioned.join(advertised.select("asin", folded), ["asin", "folded"], "left_anti").drop("folded")
+    # Spark's size estimate does not see the listings being unfolded into tokens, so a broadcast is ruled out.
+    missing = mentioned.join(
+        advertised.select("asin", folded).hint("merge"), ["asin", "folded"], "left_anti"
+    ).drop("folded")
     return _in_catalog(top_terms(missing, n, ["asin"]), meta).withColumnRenamed("occurrences", "complaints")
 
 

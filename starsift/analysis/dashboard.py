@@ -29,7 +29,8 @@ def sheets(reports: DataFrame, min_rank: float | None = None, max_rank: float |
     sheet, first, second = F.col("sheet"), comparable("measure_1"), comparable("measure_2")
     bars = summarize(reports.withColumnRenamed("report", "sheet"), ["sheet", "entity"], ["measure_1", "measure_2"])
     shown = bars.where((sheet != RANGE_FILTERED_SHEET) | within("measure_1", min_rank, max_rank))
-    height = F.when(sheet.isin(*SORTED_BY_SECOND_MEASURE), -second).when(sheet.isin(*LOWEST_ON_TOP), first).otherwise(-first)
+    measure = F.when(sheet.isin(*SORTED_BY_SECOND_MEASURE), second).otherwise(first)
+    height = F.when(sheet.isin(*LOWEST_ON_TOP), measure).otherwise(-measure)
     place = F.row_number().over(Window.partitionBy("sheet").orderBy(height.asc_nulls_last(), "entity"))
     return shown.select("sheet", place.alias("place"), "entity", "measure_1", "measure_2", "records")
 

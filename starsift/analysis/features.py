@@ -77,8 +77,8 @@ class FeatureTable:
 
     def rows(self) -> DataFrame:
         """``_id`` and the nine features."""
-        joined = lookup(self.reviews, self.products, "asin", ["_id"], counted_in="complete_reviews")
-        return joined.select("_id", *FEATURES)
+        counts = self.products.select("asin", "complete_reviews")
+        return lookup(self.reviews, self.products, "asin", ["_id"], counts=counts).select("_id", *FEATURES)
 
     def stored_values(self) -> DataFrame:
         """The nine features as a stored table, for statistics that take more than one pass."""
@@ -105,7 +105,7 @@ def spearman_matrix(features: FeatureTable) -> DataFrame:
 
 
 def brand_correlations(reviews: DataFrame, brands: DataFrame, min_reviews: int = 30) -> DataFrame:
-    """The correlations of ``REVIEW_PAIRS`` within each brand that has enough reviews. ``brands`` is ``(asin, brand)``."""
+    """The correlations of ``REVIEW_PAIRS`` in each brand with enough reviews. ``brands`` is ``(asin, brand)``."""
     coefficients = [pearson(*pair).alias(name) for name, pair in REVIEW_PAIRS.items()]
     per_brand = reviews_with_products(rated_and_dated(reviews), brands).groupBy("brand")
     return per_brand.agg(F.count("*").alias("observations"), *coefficients).where(F.col("observations") >= min_reviews)

@@ -44,7 +44,9 @@ def tokenized_listings(products: DataFrame, stop_words: StopWords) -> DataFrame:
     return with_tokens(products, "asin", LISTING_TEXT, stop_words.plus(FILLER_WORDS))
 
 
-def count_by_word_class(tokenized: DataFrame, lexicon: DataFrame, tags: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def count_by_word_class(
+    tokenized: DataFrame, lexicon: DataFrame, tags: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """``occurrences`` of each token that has one of ``tags``. Counting comes first, so fewer rows meet the lexicon."""
     counts = count_terms(token_rows(tokenized, by), by)
     return filter_by_tag(tag_tokens(counts, lexicon), tags).drop("pos_tag")
@@ -86,7 +88,12 @@ def brand_keywords(products: DataFrame, stop_words: StopWords, lexicon: DataFram
 
 
 def product_feature_terms(
-    reviews: DataFrame, catalog: DataFrame, stop_words: StopWords, lexicon: DataFrame, asin: str | None, n: int = CLOUD_SIZE
+    reviews: DataFrame,
+    catalog: DataFrame,
+    stop_words: StopWords,
+    lexicon: DataFrame,
+    asin: str | None,
+    n: int = CLOUD_SIZE,
 ) -> DataFrame:
     """What one product advertises: the common nouns and adjectives of its listing.
 
@@ -99,7 +106,9 @@ def product_feature_terms(
     return terms.select("asin", "place", "token", "occurrences", weighted.alias("weighted_occurrences"))
 
 
-def feature_terms_in_context(products: DataFrame, stop_words: StopWords, tag: Callable[[DataFrame, Sequence[str]], DataFrame], n: int = 10) -> DataFrame:
+def feature_terms_in_context(
+    products: DataFrame, stop_words: StopWords, tag: Callable[[DataFrame, Sequence[str]], DataFrame], n: int = 10
+) -> DataFrame:
     """Each product's ``n`` most frequent common nouns and adjectives, as a sentence tagger ``tag`` sees them.
 
     Unlike a lexicon it tells the noun "grips" from the verb. It needs whole sentences, so stop words go afterwards.

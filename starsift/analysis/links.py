@@ -42,5 +42,6 @@ def families(products: DataFrame, totals: DataFrame, relation: str = "bought_tog
         F.count("*").alias("family_size"),
         sum_or_zero("reviews_count_product").alias("family_reviews"),
     )
-    described = lookup(members, materialize(summary, "families"), "component", ["asin"], counted_in="family_size")
-    return described.drop("component")
+    summary = materialize(summary, "families")
+    sizes = summary.select("component", "family_size")
+    return lookup(members, summary, "component", ["asin"], counts=sizes).drop("component")

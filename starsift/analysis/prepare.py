@@ -81,7 +81,8 @@ def brand_codes(catalog: DataFrame) -> DataFrame:
 
 def encode_brand(catalog: DataFrame) -> DataFrame:
     """Add each product's ``brand_cat``. The catalogue is read twice, and ``No Brand`` is usually a hot key."""
-    coded = lookup(catalog, brand_codes(catalog), "brand", ["asin"], counted_in="products")
+    codes = brand_codes(catalog)
+    coded = lookup(catalog, codes.drop("products"), "brand", ["asin"], counts=codes.select("brand", "products"))
     return coded.select(*catalog.columns, "brand_cat")
 
 

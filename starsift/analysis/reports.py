@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starsift import files
 from starsift.analysis import totals
 from starsift.analysis.prepare import Profile, clean_catalog
+from starsift.frames import constant_table
 from starsift.functions.numbers import comparable, format_2dp, round_2dp
 from starsift.operators.ranking import number_rows, top_k
 from starsift.scratch import materialize
@@ -103,7 +104,9 @@ def least_helpful_reviewers(reviewers: DataFrame, n: int = LONG_LIST) -> DataFra
 
 def best_selling_products(catalog: DataFrame, n: int = LONG_LIST, profile: Profile = Profile.IMPUTED) -> DataFrame:
     """The products of a cleaned catalogue with the lowest sales rank. Filled ranks compete like the others."""
-    report = top_k(_complete(catalog.select("asin", "sales_rank"), profile), [F.asc_nulls_last("sales_rank"), "asin"], n)
+    report = top_k(
+        _complete(catalog.select("asin", "sales_rank"), profile), [F.asc_nulls_last("sales_rank"), "asin"], n
+    )
     return report if profile == Profile.IMPUTED else report.withColumnRenamed("sales_rank", "sales_rank_sports_etc")
 
 
@@ -124,12 +127,15 @@ def product_rating_ranking(products: DataFrame) -> DataFrame:
 
 
 def all_reports(reviews: DataFrame, meta: DataFrame, profile: Profile = Profile.IMPUTED) -> dict[str, DataFrame]:
-    """The ten reports by published name, on top of four stored totals that are each computed once."""
-    catalog = clean_catalog(meta, profile).select("asin", "brand", "price", "sales_rank")
+    """The ten reports by published name, computed from four shared totals and held as constant tables.
+
+    Each has at most 100 rows, and can then be exported, shown and stacked without being computed again.
+    """
+    spark, catalog = reviews.sparkSession, clean_catalog(meta, profile).select("asin", "brand", "price", "sales_rank")
     shared = [totals.product_totals(reviews), totals.reviewer_totals(reviews, profile), catalog]
-    products, reviewers, catalog = run_concurrently(reviews.sparkSession, materialize, shared)
+    products, reviewers, catalog = run_concurrently(spark, materialize, shared)
     brands = materialize(totals.brand_totals(products, catalog, profile).drop("top_asin"))
-    return {
+    planned = {
         "df_1": most_reviewed_products(products),
         "df_2": most_active_reviewers(reviewers),
         "df_3": most_reviewed_brands(brands),
@@ -141,6 +147,8 @@ def all_reports(reviews: DataFrame, meta: DataFrame, profile: Profile = Profile.
         "df_9": best_selling_products(catalog, profile=profile),
         "df_10": best_selling_brands(brands, profile=profile),
     }
+    computed = run_concurrently(spark, lambda top: constant_table(spark, top.collect(), top.schema), planned.values())
+    return dict(zip(planned, computed))
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:

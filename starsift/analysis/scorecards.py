@@ -48,7 +48,7 @@ def reviewer_scorecard(reviews: DataFrame, brands: DataFrame) -> DataFrame:
         "rate_sum": rate,
         "helpful_pos": helpful_pos(),
     }
-    signed = reviews.where(F.col("reviewerID").isNotNull()).withColumns(parts).select("_id", "reviewerID", "asin", *parts)
+    signed = reviews.dropna(subset="reviewerID").withColumns(parts).select("_id", "reviewerID", "asin", *parts)
     branded = lookup(signed, brands, "asin", ["_id"], "left")
     per_product = branded.groupBy("reviewerID", "brand", "asin").agg(*[F.sum(name).alias(name) for name in parts])
     return per_product.groupBy("reviewerID").agg(

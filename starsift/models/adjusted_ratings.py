@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import RepeatedLookup
+from starsift.operators.joins import JoinWith, repeated_lookup
 from starsift.scratch import materialize
 
 PENALTY = 10.0
@@ -22,32 +22,41 @@ MAX_STEPS = 500
 def adjusted_ratings(reviews: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE) -> DataFrame:
     """``(asin, ratings, overall_mean, adjusted_rating)``, each within a relative ``tolerance`` of the exact fit."""
     rated = reviews.dropna(subset=["asin", "reviewerID", "overall"])
-    pairs = materialize(rated.groupBy("asin", "reviewerID").agg(F.count("*").alias("n"), F.sum("overall").alias("stars")), "ratings")
+    pairs = materialize(
+        rated.groupBy("asin", "reviewerID").agg(F.count("*").alias("n"), F.sum("overall").alias("stars")), "ratings"
+    )
     mean = pairs.agg(F.try_divide(F.sum("stars"), F.sum("n"))).first()[0] or 0.0
     with (
-        RepeatedLookup(pairs, "asin", ["reviewerID"]) as by_product,
-        RepeatedLookup(pairs, "reviewerID", ["asin"]) as by_author,
+        repeated_lookup(pairs, "asin", ["reviewerID"]) as by_product,
+        repeated_lookup(pairs, "reviewerID", ["asin"]) as by_author,
     ):
         state = _initial_state(pairs, by_author, mean, penalty)
         for _ in range(MAX_STEPS):
             state = materialize(_with_response(state, by_product, by_author, penalty), "effects")
             sums = state.agg(*_step_sums(mean)).first()
             if (sums.error or 0.0) <= tolerance:
-                return state.select("asin", "ratings", "overall_mean", (mean + F.col("effect")).alias("adjusted_rating"))
+                return state.select(
+                    "asin", "ratings", "overall_mean", (mean + F.col("effect")).alias("adjusted_rating")
+                )
             step = sums.rr / sums.pq
             # The next residual's norm follows from this state's sums, so a step needs a single pass.
             carry = max(1 - (2 * step * sums.rq - step * step * sums.qq) / sums.rr, 0.0)
-            moved = {"effect": F.col("effect") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("response")}
-            state = state.withColumns(moved).withColumn("direction", _preconditioned("residual") + carry * F.col("direction"))
+            moved = {
+                "effect": F.col("effect") + step * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("response"),
+            }
+            state = state.withColumns(moved).withColumn(
+                "direction", _preconditioned("residual") + carry * F.col("direction")
+            )
     raise RuntimeError(f"The effects did not settle in {MAX_STEPS} steps; use a larger penalty or tolerance.")
 
 
-def _initial_state(pairs: DataFrame, by_author: RepeatedLookup, mean: float, penalty: float) -> DataFrame:
+def _initial_state(pairs: DataFrame, by_author: JoinWith, mean: float, penalty: float) -> DataFrame:
     """Per product at effect 0: the residual of its equation, and that equation's diagonal and row sum."""
     n, excess = F.col("n"), F.col("stars") - mean * F.col("n")
     authors = pairs.groupBy("reviewerID").agg((F.sum(n) + penalty).alias("mass"), F.sum(excess).alias("author_excess"))
     influence = n / F.col("mass")
-    state = by_author.join(authors).groupBy("asin").agg(
+    state = by_author(authors).groupBy("asin").agg(
         F.sum(n).alias("ratings"),
         (F.sum("stars") / F.sum(n)).alias("overall_mean"),
         F.sum(excess - influence * F.col("author_excess")).alias("residual"),
@@ -57,12 +66,12 @@ def _initial_state(pairs: DataFrame, by_author: RepeatedLookup, mean: float, pen
     return materialize(state, "effects").withColumns({"effect": F.lit(0.0), "direction": _preconditioned("residual")})
 
 
-def _with_response(state: DataFrame, by_product: RepeatedLookup, by_author: RepeatedLookup, penalty: float) -> DataFrame:
+def _with_response(state: DataFrame, by_product: JoinWith, by_author: JoinWith, penalty: float) -> DataFrame:
     """Add ``response``, the system's matrix times ``direction``: out to the authors and back to the products."""
     n = F.col("n")
-    felt = by_product.join(state.select("asin", "direction")).groupBy("reviewerID")
+    felt = by_product(state.select("asin", "direction")).groupBy("reviewerID")
     shifts = felt.agg((F.sum(n * F.col("direction")) / (F.sum(n) + penalty)).alias("shift"))
-    returned = by_author.join(shifts).groupBy("asin").agg(F.sum(n * F.col("shift")).alias("returned"))
+    returned = by_author(shifts).groupBy("asin").agg(F.sum(n * F.col("shift")).alias("returned"))
     response = (F.col("ratings") + penalty) * F.col("direction") - F.col("returned")
     return returned.join(state, "asin").withColumn("response", response).drop("returned")
 

@@ -49,8 +49,11 @@ def predict_helpfulness(reviews: DataFrame) -> DataFrame:
 def _with_track_record(rows: DataFrame, examples: DataFrame, key: str, mean: float, prior: int) -> DataFrame:
     """Add how far the key's *other* training reviews lie above the mean; a review must not see its own outcome."""
     excess = F.col("label") - mean
-    records = examples.dropna(subset=[key, "label"]).groupBy(key).agg(F.sum(excess).alias("_excess"), F.count("*").alias("_reviews"))
-    joined = lookup(rows, records, key, ["_id"], "left").fillna(0, ["_excess", "_reviews"])
+    records = examples.dropna(subset=[key, "label"]).groupBy(key).agg(
+        F.sum(excess).alias("_excess"), F.count("*").alias("_reviews")
+    )
+    found = lookup(rows, records, key, ["_id"], "left", counts=examples.groupBy(key).count())
+    joined = found.fillna(0, ["_excess", "_reviews"])
     others = F.col("_reviews") - F.isnotnull("label").cast("int")
     record = (F.col("_excess") - F.coalesce(excess, F.lit(0.0))) / (others + prior)
     return joined.select(*rows.columns, record.alias(f"{key}_record"))

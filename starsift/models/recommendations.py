@@ -29,7 +29,11 @@ _WHOLE_CATALOG = -1
 
 
 def recommend(
-    reviews: DataFrame, products: DataFrame, n: int = 10, prior_reviews: float = PRIOR_REVIEWS, depth: int = DEPARTMENT_DEPTH
+    reviews: DataFrame,
+    products: DataFrame,
+    n: int = 10,
+    prior_reviews: float = PRIOR_REVIEWS,
+    depth: int = DEPARTMENT_DEPTH,
 ) -> DataFrame:
     """``(reviewerID, place, asin)``: the ``n`` best unreviewed products for everyone who has liked a known product.
 
@@ -38,10 +42,9 @@ def recommend(
     department = F.array_join(F.slice(F.get("categories", 0), 1, depth), PATH_SEPARATOR)
     shelf = F.when(department.isNotNull(), F.shiftrightunsigned(F.xxhash64(department), 1))
     catalog = materialize(products.select("asin", shelf.alias("shelf")), "catalog")
-    signed = reviews.dropna(subset=["reviewerID", "asin"]).groupBy("reviewerID", "asin")
-    history = materialize(
-        lookup(signed.agg(F.count_if(is_good()).alias("likes")), catalog, "asin", ["reviewerID"]), "history"
-    )
+    signed = reviews.dropna(subset=["reviewerID", "asin"]).select("_id", "reviewerID", "asin", "overall")
+    reviewed = lookup(signed, catalog, "asin", ["_id"]).groupBy("reviewerID", "asin", "shelf")
+    history = materialize(reviewed.agg(F.count_if(is_good()).alias("likes")), "history")
     slots = _shelve(catalog, history)
     offers = lookup(_slots_to_consider(history, slots, n, prior_reviews), slots.drop("shelf"), "slot", ["reviewerID"])
     scored = offers.groupBy("reviewerID", "asin").agg(F.max(F.col("likes") * F.col("boost")).alias("score"))
@@ -55,20 +58,28 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
 
 def _shelve(catalog: DataFrame, history: DataFrame) -> DataFrame:
     """``(asin, shelf, likes, slot)``: all shelves laid end to end, each with its most liked products first."""
-    liked = catalog.join(history.groupBy("asin").agg(F.sum("likes").alias("likes")), "asin", "left").fillna({"likes": 0})
+    liked = catalog.join(
+        history.groupBy("asin").agg(F.sum("likes").alias("likes")), "asin", "left"
+    ).fillna({"likes": 0})
     return number_rows(_on_both_shelves(liked), ["shelf", F.desc("likes"), "asin"], "slot")
 
 
 def _slots_to_consider(history: DataFrame, slots: DataFrame, n: int, prior_reviews: float) -> DataFrame:
     """``(reviewerID, slot, boost)``, reaching far enough along each shelf to pass all that the person has reviewed."""
-    shelves = slots.groupBy("shelf").agg(F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("likes").alias("shelf_likes"))
-    share = (F.col("shelf_likes") + 1) / (history.agg(F.sum("likes")).scalar() + 1)
+    share = (F.sum("likes") + 1) / (history.agg(F.coalesce(F.sum("likes"), F.lit(0))).first()[0] + 1)
+    shelves = slots.groupBy("shelf").agg(
+        F.min("slot").alias("first"), F.max("slot").alias("last"), share.alias("share")
+    )
     activity = _on_both_shelves(history).groupBy("reviewerID", "shelf").agg(F.count("*").alias("reviewed"))
     likers = history.where(F.col("likes") > 0).select("reviewerID").distinct()
-    visits = lookup(lookup(activity, likers, "reviewerID", ["shelf"]), shelves.withColumn("share", share), "shelf", ["reviewerID"])
-    boost = F.when(F.col("shelf") == _WHOLE_CATALOG, 1.0).otherwise(1 + F.col("reviewed") / (prior_reviews * F.col("share")))
-    reach = visits.select("reviewerID", boost.alias("boost"), "first", F.least("last", F.col("first") + F.col("reviewed") + n - 1).alias("last"))
+    visits = lookup(activity.join(likers, "reviewerID"), materialize(shelves, "shelves"), "shelf", ["reviewerID"])
+
+    affinity = F.col("reviewed") / (prior_reviews * F.col("share"))
+    boost = F.when(F.col("shelf") == _WHOLE_CATALOG, 1.0).otherwise(1 + affinity)
+    last = F.least("last", F.col("first") + F.col("reviewed") + n - 1)
     # A prolific author's long range is cut into stretches and dealt out before it is unfolded.
-    stretches = reach.withColumn("first", F.explode(F.sequence("first", "last", F.lit(SLOTS_PER_ROW))))
-    slot = F.explode(F.sequence("first", F.least("last", F.col("first") + SLOTS_PER_ROW - 1)))
-    return stretches.repartition("reviewerID", "first").select("reviewerID", "boost", slot.alias("slot"))
+    starts = F.explode(F.sequence("first", last, F.lit(SLOTS_PER_ROW)))
+    stretches = visits.select("reviewerID", boost.alias("boost"), starts.alias("start"), last.alias("last"))
+    slot = F.explode(F.sequence("start", F.least("last", F.col("start") + SLOTS_PER_ROW - 1)))
+    dealt_out = materialize(stretches.repartition("reviewerID", "start"), "stretches")
+    return dealt_out.select("reviewerID", "boost", slot.alias("slot"))

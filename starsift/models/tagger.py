@@ -47,7 +47,9 @@ class Tagger:
         is_prior = F.col("cue") == 0
         totals = dict(counts.where(is_prior).orderBy(F.desc("count"), "tag").select("tag", "count").take(MAX_TAGS))
         by_tag = [F.sum(F.when(F.col("tag") == tag, F.col("count")).otherwise(0)) for tag in totals]
-        per_cue = counts.groupBy("cue").agg(F.sum("count").alias("count"), F.array(*by_tag).cast("array<bigint>").alias("by_tag"))
+        per_cue = counts.groupBy("cue").agg(
+            F.sum("count").alias("count"), F.array(*by_tag).cast("array<bigint>").alias("by_tag")
+        )
         common = per_cue.where(is_prior | (F.col("count") >= MIN_CUE_COUNT)).orderBy(F.desc("count"), "cue")
         table = common.limit(MAX_CUES).toArrow().sort_by("cue")
 
@@ -84,7 +86,9 @@ def tag_all_sentences(sentences: DataFrame) -> DataFrame:
 
 def _in_context(sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each token with its shape, and with itself and its two neighbours in lower case."""
-    tokens = sentences.select(*keep, "tokens", F.posexplode_outer("tokens").alias("pos", "token")).dropna(subset="token")
+    tokens = sentences.select(
+        *keep, "tokens", F.posexplode_outer("tokens").alias("pos", "token")
+    ).dropna(subset="token")
     offsets = {"before": -1, "word": 0, "after": 1}
     context = [F.lower(F.get("tokens", F.col("pos") + offset)).alias(name) for name, offset in offsets.items()]
     return tokens.select(*keep, "pos", "token", guessed_tag("token").alias("shape"), *context)

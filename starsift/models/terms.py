@@ -37,7 +37,8 @@ def store_examples(df: DataFrame, label: str) -> DataFrame:
         F.array_repeat(F.lit(1.0), F.array_size("buckets")).alias("values"),
     )
     others = df.drop("buckets").schema
-    laid_out = df.withColumn("buckets", F.sort_array(F.array_distinct("buckets"))).select(*others.names, sparse.alias("features"))
+    ordered = df.withColumn("buckets", F.sort_array(F.array_distinct("buckets")))
+    laid_out = ordered.select(*others.names, sparse.alias("features"))
     return materialize(laid_out, label, StructType([*others, StructField("features", VectorUDT())]))
 
 

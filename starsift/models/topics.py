@@ -6,8 +6,6 @@ only words that lean towards bad reviews; otherwise the themes would be kinds of
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +17,7 @@ from starsift.analysis.keywords import REVIEW_TEXT, polarity_term_contrast
 from starsift.frames import constant_table
 from starsift.functions.columns import array_literal
 from starsift.functions.text import sentences, words
+from starsift.operators.sampling import repeatable_layout
 from starsift.operators.tokens import StopWords
 from starsift.scratch import materialize
 
@@ -29,9 +28,6 @@ SEED = 10
 VOCABULARY_SIZE = 5_000
 MIN_BAD_LIFT = 1.5
 
-SENTENCES_PER_PARTITION = 500_000
-MIN_PARTITIONS = 8
-
 # Training goes through a large collection once in this many mini-batches, and through a small one several times.
 BATCHES = 20
 MIN_BATCH_SIZE = 1_500
@@ -51,7 +47,9 @@ def complaint_topics(
     leaning = polarity_term_contrast(reviews, stop_words).where(F.col("bad_lift") >= MIN_BAD_LIFT)
     vocabulary = [row.token for row in leaning.orderBy(F.desc("bad_reviews"), "token").take(VOCABULARY_SIZE)]
 
-    split = catalog_complaints(reviews, meta).select("_id", "asin", F.posexplode_outer(sentences(*REVIEW_TEXT)).alias("pos", "text"))
+    split = catalog_complaints(reviews, meta).select(
+        "_id", "asin", F.posexplode_outer(sentences(*REVIEW_TEXT)).alias("pos", "text")
+    )
     telling = F.filter(words("text"), lambda word: word.isin(vocabulary))
     parts = materialize(split.withColumn("tokens", telling).drop("text"), "complaint-sentences")
     usable = parts.where(F.array_size("tokens") > 0)
@@ -69,12 +67,12 @@ def complaint_topics(
     raised = mixtures.groupBy(strongest.alias("topic"), "asin").agg(F.count_distinct("_id").alias("complaints"))
     per_product = parts.groupBy("asin").agg(F.count_distinct("_id").alias("all_complaints"))
     share = F.col("complaints") / F.col("all_complaints")
-    return raised.join(per_product, "asin").select("topic", F.get(labels, "topic").alias("terms"), "asin", "complaints", share.alias("product_share"))
+    return raised.join(per_product, "asin").select(
+        "topic", F.get(labels, "topic").alias("terms"), "asin", "complaints", share.alias("product_share")
+    )
 
 
 def _fit(vectors: DataFrame, total: int, topics: int, seed: int) -> LDAModel:
-    # Mini-batches are drawn per partition, so the layout must follow from the data alone for reruns to agree.
-    partitions = max(MIN_PARTITIONS, math.ceil(total / SENTENCES_PER_PARTITION))
     lda = LDA(
         k=topics,
         seed=seed,
@@ -83,4 +81,4 @@ def _fit(vectors: DataFrame, total: int, topics: int, seed: int) -> LDAModel:
         learningOffset=1.0,
         optimizeDocConcentration=False,
     )
-    return lda.fit(vectors.repartition(partitions, "_id").sortWithinPartitions("_id", "pos"))
+    return lda.fit(repeatable_layout(vectors, ["_id", "pos"], total))

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import array_literal
+from starsift.operators.sampling import repeatable_layout
 from starsift.session import run_concurrently
 
-POINTS_PER_PARTITION = 500_000
 MAX_ITERATIONS = 500
 SETTLED_MOVE = 1e-5
 MAX_STARTS = 5
@@ -50,11 +50,9 @@ class Clustering:
 def fit_kmeans(points: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int) -> list[Clustering]:
     """One clustering for each ``k``, with fewer than ``k`` clusters only where there are fewer distinct points.
 
-    Seeded sampling depends on how rows are laid out, so the points are arranged by ``key`` into a number of
-    partitions that follows from their count alone. All fits run side by side on that one cached copy.
+    The points, each with a unique ``key``, are arranged once, and all fits start from them side by side.
     """
-    partitions = max(1, math.ceil(points.count() / POINTS_PER_PARTITION))
-    arranged = points.repartition(partitions, key).sortWithinPartitions(key).select(_point(columns).alias("point"))
+    arranged = repeatable_layout(points, [key], points.count()).select(_point(columns).alias("point"))
     arranged.persist()
     try:
         distinct = [tuple(row.point) for row in arranged.distinct().limit(max(ks) + 1).collect()]

@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     kind = edges.schema["a"].dataType.simpleString()
     levels = []
     while True:
-        both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        both_ways = edges.select(
+            F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+        )
         neighbourhoods = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
         contract = partial(_contract, level=len(levels), edges_in_memory=edges_in_memory)
         memberships = neighbourhoods.mapInArrow(contract, f"node {kind}, group {kind}")
@@ -48,13 +50,17 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         bridges = groups.where(F.size("groups") > 1)
         if bridges.isEmpty():
             break
-        edges = bridges.select(F.array_min("groups").alias("a"), F.explode("groups").alias("b")).where("a != b").distinct()
+        edges = bridges.select(
+            F.array_min("groups").alias("a"), F.explode("groups").alias("b")
+        ).where("a != b").distinct()
 
     resolved = levels.pop()
     for level in reversed(levels):
         merged_into = resolved.select(F.col("node").alias("component"), F.col("component").alias("merged"))
         renamed = lookup(level, merged_into, "component", ["node"], "left")
-        resolved = materialize(renamed.select("node", F.coalesce("merged", "component").alias("component")), "components")
+        resolved = materialize(
+            renamed.select("node", F.coalesce("merged", "component").alias("component")), "components"
+        )
     return resolved
 
 

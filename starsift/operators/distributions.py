@@ -77,7 +77,9 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
         {"feature_a": columns[a], "feature_b": columns[b], "a": a, "b": b}
         for a, b in combinations(range(len(columns)), 2)
     ]
-    unfolded = cells.select("*", F.inline(array_literal(pairs, "struct<feature_a:string,feature_b:string,a:int,b:int>")))
+    unfolded = cells.select(
+        "*", F.inline(array_literal(pairs, "struct<feature_a:string,feature_b:string,a:int,b:int>"))
+    )
     return unfolded.groupBy(
         "feature_a", "feature_b", F.get("_cell", "a").alias("bin_a"), F.get("_cell", "b").alias("bin_b")
     ).agg(F.sum("_rows").alias("observations"))
@@ -91,7 +93,9 @@ def sketch_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[flo
     shard = F.pmod(F.spark_partition_id(), F.lit(SKETCH_SHARDS)).alias("shard")
     sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")
     shards = stack_values(df, columns).select("*", shard).groupBy("column", "shard").agg(sketch)
-    quantiles = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", SKETCH_SIZE), array_literal(levels, "double"))
+    quantiles = F.kll_sketch_get_quantile_double(
+        F.kll_merge_agg_double("sketch", SKETCH_SIZE), array_literal(levels, "double")
+    )
     return {columns[column]: values for column, values in shards.groupBy("column").agg(quantiles).collect()}
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from starsift.scratch import materialize
 
+JoinWith = Callable[[DataFrame], DataFrame]
+
 SALT = "_salt"
 
 # Hot keys are cut into pieces of at most a quarter of an average shuffle partition.
@@ -30,23 +33,23 @@ class HotKeys:
     pieces: DataFrame
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
-        """Find the hot keys in a table of rows per key.
+    def from_counts(cls, counts: DataFrame, key: str) -> HotKeys:
+        """Find the hot keys in a two-column table of each key and its number of rows.
 
         A key is hot if it has more than one of ``slots`` equal shares of all rows. Fewer than ``slots`` keys can,
         however large the data is, which is why they may be broadcast.
         """
-        spark = counts.sparkSession
+        spark, counts = counts.sparkSession, counts.toDF("_hot_key", "_rows")
         partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
         slots = PIECES_PER_PARTITION * partitions
-        share = F.try_divide(count, counts.agg(F.sum(count)).scalar())
-        pieces = counts.select(F.col(key).alias("_hot_key"), F.ceil(share * slots).cast("int").alias("_pieces"))
+        share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
+        pieces = counts.select("_hot_key", F.ceil(share * slots).cast("int").alias("_pieces"))
         return cls(key, materialize(pieces.where(F.col("_pieces") > 1), "hot-keys"))
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Find the hot keys with one pass over the key column."""
-        return cls.from_counts(rows.groupBy(key).agg(F.count("*").alias("_rows")), key, "_rows")
+        """Find the hot keys by counting the key column."""
+        return cls.from_counts(rows.groupBy(key).count(), key)
 
     def scatter(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Assign each row to one piece of its key. The choice is a hash, so a retried task repeats it."""
@@ -72,42 +75,44 @@ def lookup(
     key: str,
     spread_by: Sequence[str],
     how: str = "inner",
-    counted_in: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
     A table that passes the size check is broadcast. Any other is joined by a shuffle in which hot keys are spread
     by ``spread_by``, columns that tell the rows of one key apart. Spark's own skew handling is not enough here: it
-    does not apply when the table comes straight from an aggregate. If a column of the table already counts the rows
-    of each key, naming it in ``counted_in`` saves the pass that finds the hot keys.
+    does not apply when the table comes straight from an aggregate. Hot keys are found by counting ``rows``,
+    unless ``counts`` offers the rows per key more cheaply.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = HotKeys.from_counts(table, key, counted_in) if counted_in else HotKeys.measure(rows, key)
+    hot = HotKeys.measure(rows, key) if counts is None else HotKeys.from_counts(counts, key)
     return hot.join(hot.scatter(rows, spread_by), table, how)
 
 
-class RepeatedLookup:
-    """:func:`lookup` for iterative jobs, which join the same stored ``rows`` to a new table at every step.
+@contextmanager
+def partitioned_once(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
+    """Stored ``rows`` arranged for an iterative job that joins them on ``key`` at every step.
 
-    Large rows are salted, partitioned and cached once, so that each step shuffles only the table. If a cached
-    partition is lost, it is rebuilt from the stored rows. Use it in a ``with`` block, which frees the cache.
+    Large rows are partitioned, sorted and cached, so that a step shuffles only the other side. A cached partition
+    that is lost is rebuilt from the stored rows. Small rows are cheaper to read afresh.
     """
-
-    def __init__(self, rows: DataFrame, key: str, spread_by: Sequence[str]) -> None:
-        self._key, self._rows, self._hot = key, rows, None
-        if not fits_broadcast(rows):
-            self._hot = HotKeys.measure(rows, key)
-            scattered = self._hot.scatter(rows, spread_by)
-            self._rows = scattered.repartition(key, SALT).sortWithinPartitions(key, SALT).persist()
-
-    def __enter__(self) -> RepeatedLookup:
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        if self._hot:
-            self._rows.unpersist()
-
-    def join(self, table: DataFrame) -> DataFrame:
-        """The inner join with a table that has one row per key."""
-        return self._hot.join(self._rows, table) if self._hot else self._rows.join(table, self._key)
+    if fits_broadcast(rows):
+        yield rows
+        return
+    arranged = rows.repartition(*key).sortWithinPartitions(*key).persist()
+    try:
+        yield arranged
+    finally:
+        arranged.unpersist()
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str, spread_by: Sequence[str]) -> Iterator[JoinWith]:
+    """:func:`lookup` for iterative jobs: a function that joins the same stored ``rows`` to one table after another."""
+    if fits_broadcast(rows):
+        yield lambda table: rows.join(table, key)
+        return
+    hot = HotKeys.measure(rows, key)
+    with partitioned_once(hot.scatter(rows, spread_by), key, SALT) as scattered:
+        yield lambda table: hot.join(scattered, table)

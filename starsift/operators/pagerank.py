@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import partitioned_once
 from starsift.scratch import materialize
 
 STEPS_PER_CHECKPOINT = 8
@@ -22,27 +23,31 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     solution, so they are ignored while iterating and the scores are normalised once at the end. A step is then one
     join and one sum, with no global total, and the sum is combined in each task before it reaches a popular target.
     """
+    with partitioned_once(links, "source") as by_source:
+        weights = _settle(by_source, damping, tolerance / _error_per_change(nodes.count(), damping))
+    total = nodes.agg(F.count("*")).scalar() + F.coalesce(weights.agg(F.sum(F.col("weight") - 1)).scalar(), F.lit(0))
+    scored = nodes.join(weights, "node", "left").fillna({"in_links": 0, "weight": 1.0})
+    return scored.select("node", "in_links", (F.col("weight") / total).alias("score"))
+
+
+def _settle(links: DataFrame, damping: float, max_change: float) -> DataFrame:
+    """Step until no weight grows by more than a relative ``max_change`` from one checkpoint to the next."""
     weights = materialize(_step(links, None, damping), "pagerank")
-    settled = tolerance / _error_per_change(nodes.count(), damping)
     for _ in range(MAX_CHECKPOINTS):
         previous = weights.select("node", F.col("weight").alias("previous"))
         for _ in range(STEPS_PER_CHECKPOINT):
             weights = _step(links, weights, damping)
         weights = materialize(weights.join(previous.hint("merge"), "node"), "pagerank")
-        if weights.where(F.col("weight") - F.col("previous") > settled * F.col("weight")).isEmpty():
-            break
-    else:
-        raise RuntimeError("PageRank did not converge; use a lower damping factor or a wider tolerance.")
-    total = nodes.agg(F.count("*")).scalar() + F.coalesce(weights.agg(F.sum(F.col("weight") - 1)).scalar(), F.lit(0))
-    scored = nodes.join(weights, "node", "left").fillna({"in_links": 0, "weight": 1.0})
-    return scored.select("node", "in_links", (F.col("weight") / total).alias("score"))
+        if weights.where(F.col("weight") - F.col("previous") > max_change * F.col("weight")).isEmpty():
+            return weights
+    raise RuntimeError("PageRank did not converge; use a lower damping factor or a wider tolerance.")
 
 
 def _step(links: DataFrame, weights: DataFrame | None, damping: float) -> DataFrame:
     """The next weights of the nodes that are linked to. Every other node has weight 1."""
     carried = F.col("share")
     if weights is not None:
-        # With a merge join, all steps between two checkpoints reuse one shuffle of the links.
+        # A merge join reuses the partitioning of both sides, which leaves one shuffle per step.
         links = links.join(weights.select(F.col("node").alias("source"), "weight").hint("merge"), "source", "left")
         carried = carried * F.coalesce("weight", F.lit(1.0))
     received = links.groupBy(F.col("target").alias("node"))

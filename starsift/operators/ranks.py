@@ -20,7 +20,7 @@ QUANTILE_STEPS = 1_000
 
 @dataclass(frozen=True)
 class MeanRanks:
-    """For each column, a stored table of its distinct values with their number of rows and their mean rank."""
+    """For each column, a stored table of its distinct values with their mean rank."""
 
     tables: dict[str, DataFrame]
 
@@ -35,16 +35,21 @@ class MeanRanks:
         # The running count goes on from one column to the next, and every column has the same number of rows.
         rows = counted.where(F.col("column") == 0).agg(F.sum("_rows")).scalar()
         rank = F.col("_through") - F.col("column") * rows - (F.col("_rows") - 1) / 2
-        ranked = counted.select("column", F.col("value").alias("_value"), "_rows", rank.alias("_rank"))
+        ranked = counted.select("column", F.col("value").alias("_value"), rank.alias("_rank"))
         return cls(dict(zip(columns, materialize_split(ranked, "column", len(columns), "ranks"))))
 
     def apply(self, df: DataFrame, columns: Sequence[str], row_key: Sequence[str]) -> DataFrame:
-        """Replace ``columns`` by their ranks; rows with a value that was not ranked are dropped."""
+        """Replace ``columns`` by their ranks, dropping rows with a value that was not ranked.
+
+        ``row_key`` spreads the rows of a frequent value where its table is too large to broadcast.
+        """
+        ranked = df
         for name in columns:
-            # ``row_key`` spreads the rows of a frequent value if its table is too large to broadcast.
-            matched = lookup(df.withColumn("_value", F.col(name).cast("double")), self.tables[name], "_value", row_key)
-            df = matched.withColumn(name, F.col("_rank")).select(*df.columns)
-        return df
+            value = F.col(name).cast("double")
+            keyed, counts = ranked.withColumn("_value", value), df.groupBy(value).count()
+            matched = lookup(keyed, self.tables[name], "_value", row_key, counts=counts)
+            ranked = matched.withColumn(name, F.col("_rank")).select(*df.columns)
+        return ranked
 
 
 def approximate_ranks(df: DataFrame, columns: Sequence[str], steps: int = QUANTILE_STEPS) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Repeatable samples of an exact size."""
+"""Random choices that come out the same on every run and every cluster."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,15 @@ from starsift.operators.ranking import top_k
 _DIGEST_VALUES = 16**64
 
 
+def repeatable_layout(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
+    """The ``rows`` of ``df`` in partitions and an order that follow from their unique ``key`` and number alone.
+
+    Seeded algorithms draw per partition, so this makes them repeatable. The number of partitions grows with the
+    square root of the rows: one for a hundred, about thirty for a million, about a thousand for a billion.
+    """
+    return df.repartition(1 + math.isqrt(rows) // 32, *key).sortWithinPartitions(*key)
+
+
 def digest_sample(df: DataFrame, key: str, n: int, population: int) -> DataFrame:
     """The ``n`` rows whose unique ``key`` has the smallest SHA-256 digest, with their ``place`` in that order.
 

@@ -47,7 +47,7 @@ def collocations(pairs: DataFrame, n: int) -> DataFrame:
     table = counts.withColumn("all", counts.agg(F.sum("occurrences").cast("double")).scalar())
     for side in sides:
         uses = counts.groupBy(side).agg(F.sum("occurrences").cast("double").alias(f"as_{side}"))
-        table = lookup(table, uses, side, ["phrase"], counted_in=f"as_{side}")
+        table = lookup(table, uses, side, ["phrase"], counts=uses)
     both, first, second, total = map(F.col, ("occurrences", "as_first", "as_second", "all"))
 
     def surprise(observed: Column, row: Column, column: Column) -> Column:
@@ -78,6 +78,7 @@ def frequent_terms(rows: DataFrame, term: str, share: float) -> DataFrame:
     sketch = F.call_function("approx_top_k", F.col(term), F.lit(tracked), F.lit(tracked))
     sharded = rows.select(term, F.pmod(F.spark_partition_id(), F.lit(SKETCH_SHARDS)).alias("shard"))
     shards = materialize(sharded.groupBy("shard").agg(sketch.alias("found"), F.count("*").alias("rows")), "sketches")
-    merged = shards.select(F.inline("found")).groupBy(F.col("item").alias(term)).agg(F.sum("count").alias("occurrences"))
+    found = shards.select(F.inline("found").alias(term, "count"))
+    merged = found.groupBy(term).agg(F.sum("count").alias("occurrences"))
     estimates = merged.withColumn("total", shards.agg(F.sum("rows")).scalar())
     return estimates.where(F.col("occurrences") >= F.col("total") * (share / 2 + error))

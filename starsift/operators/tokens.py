@@ -83,7 +83,9 @@ def phrase_rows(tokenized: DataFrame, keep: Sequence[str], n: int) -> DataFrame:
         raise ValueError(f"A phrase needs at least one word, got {n}.")
     # Unfolding the start positions keeps the work in generated code; a lambda over the array is five times slower.
     last_start = F.array_size("tokens") - n
-    starts = tokenized.select(*keep, "tokens", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))).alias("pos"))
+    starts = tokenized.select(
+        *keep, "tokens", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))).alias("pos")
+    )
     phrase = F.concat_ws(" ", *[F.get("tokens", F.col("pos") + offset) for offset in range(n)])
     return starts.select(*keep, "pos", phrase.alias("phrase"))
 

@@ -32,9 +32,13 @@ def collection_quality_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def reviews_with_products(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Save every review of a known product, with that product's cleaned fields, as one wide table."""
-    reviews = read_collection(spark, source, "reviews").select("_id", "asin", "reviewerID", "overall", "summary", "reviewText")
+    reviews = read_collection(spark, source, "reviews").select(
+        "_id", "asin", "reviewerID", "overall", "summary", "reviewText"
+    )
     catalog = prepare.clean_catalog(read_collection(spark, source, "meta")).drop("description")
-    return save_table(prepare.reviews_with_products(reviews, catalog), output or new_path(spark, "wide"), "reviews_with_products")
+    return save_table(
+        prepare.reviews_with_products(reviews, catalog), output or new_path(spark, "wide"), "reviews_with_products"
+    )
 
 
 def trial_databases(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ _FAILURES = {
     "review_unknown_product": "asin IS NOT NULL AND NOT EXISTS (FROM meta WHERE meta.asin = audited.asin)",
     "review_bad_rating": "(overall IN (1, 2, 3, 4, 5)) IS NOT TRUE",
     "review_bad_votes": "(len(helpful) = 2 AND helpful[1] BETWEEN 0 AND helpful[2]) IS NOT TRUE",
-    "review_repeated": "_id NOT IN (SELECT kept FROM (SELECT * EXCLUDE (_id), min(_id) AS kept FROM reviews GROUP BY ALL))",
+    "review_repeated": "_id NOT IN (SELECT id FROM (SELECT * EXCLUDE (_id), min(_id) AS id FROM reviews GROUP BY ALL))",
     "product_null_asin": "asin IS NULL",
     "product_repeated": "asin IS NOT NULL AND _id NOT IN (SELECT max(_id) FROM meta GROUP BY asin)",
     "product_missing_price": "price IS NULL OR isnan(price)",

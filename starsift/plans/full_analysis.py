@@ -38,7 +38,9 @@ STAGES = (
 _OWNER_PREFIX = "_run-"
 
 
-def full_analysis_run(spark: SparkSession, source: Source, output: str | None = None, asin: str | None = None) -> DataFrame:
+def full_analysis_run(
+    spark: SparkSession, source: Source, output: str | None = None, asin: str | None = None
+) -> DataFrame:
     """Save cleaning, reports, correlations, segments and text mining as thirteen tables, and count their rows.
 
     ``output`` stands for one run. Starting again on the same folder skips the finished tables and rewrites any
@@ -62,7 +64,9 @@ class _Run:
     def claim_folder(self, *parameters: str | None) -> None:
         """Refuse to resume from tables that were made with other parameters."""
         owner = _OWNER_PREFIX + hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]
-        if any(name.startswith(_OWNER_PREFIX) and name != owner for name in files.list_names(self._spark, self._folder)):
+        if any(
+            name.startswith(_OWNER_PREFIX) and name != owner for name in files.list_names(self._spark, self._folder)
+        ):
             raise ValueError(f"{self._folder} holds a run with another source or product; choose a new folder.")
         files.mark_complete(self._spark, files.child(self._folder, owner))
 
@@ -94,7 +98,9 @@ class _Run:
         inputs, catalog = self._inputs, self.catalog()
 
         def clustered() -> DataFrame:
-            return segments.assign_segments(segments.scaled_features(segments.scored_products(inputs.reviews(), catalog)))
+            return segments.assign_segments(
+                segments.scaled_features(segments.scored_products(inputs.reviews(), catalog))
+            )
 
         def described() -> DataFrame:
             found = keywords.cluster_keywords(saved_segments, catalog, inputs.stop_words(), inputs.lexicon())
@@ -111,7 +117,9 @@ class _Run:
             return keywords.product_feature_terms(reviews, self.catalog(), stop_words(), inputs.lexicon(), chosen())
 
         def criticised() -> DataFrame:
-            return complaints.complaint_phrases(complaints.product_complaints(reviews, inputs.meta(), chosen()), stop_words())
+            return complaints.complaint_phrases(
+                complaints.product_complaints(reviews, inputs.meta(), chosen()), stop_words()
+            )
 
         self._stage("product_feature_terms", advertised)
         self._stage("product_complaint_phrases", criticised)

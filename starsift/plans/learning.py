@@ -9,7 +9,9 @@ from starsift.plans.inputs import Inputs
 from starsift.sources.database import Source, read_collection
 
 
-def reviewer_adjusted_ratings(spark: SparkSession, source: Source, penalty: float = adjusted_ratings.PENALTY) -> DataFrame:
+def reviewer_adjusted_ratings(
+    spark: SparkSession, source: Source, penalty: float = adjusted_ratings.PENALTY
+) -> DataFrame:
     """Product ratings after allowing for harsh or generous authors and for small review counts."""
     return adjusted_ratings.adjusted_ratings(Inputs(spark, source).reviews(), penalty)
 
@@ -21,7 +23,9 @@ def context_tagger(spark: SparkSession, source: Source) -> DataFrame:
 
 def context_feature_terms(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """Every product's advertised features, with word classes from the learned tagger instead of the lexicon."""
-    inputs, trained = Inputs(spark, source), tagger.Tagger.train(read_collection(spark, source, "tagged_sentences", spread=True))
+    inputs, trained = Inputs(spark, source), tagger.Tagger.train(
+        read_collection(spark, source, "tagged_sentences", spread=True)
+    )
     return feature_terms_in_context(inputs.products(), inputs.stop_words(), trained.tag, n)
 
 

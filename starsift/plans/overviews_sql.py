@@ -14,7 +14,8 @@ SELECT asin, price, sales_rank, count(_id) AS review_count, count(DISTINCT revie
 FROM filled LEFT JOIN rated USING (asin) GROUP BY asin, price, sales_rank"""
 
 BRAND_SCORECARD = f"""{TABLES}
-SELECT brand, products, sales_rank_mean, coalesce(reviews, 0) AS reviews_count_brand, overall_mean_brand, price_mean, top_asin
+SELECT brand, products, sales_rank_mean, coalesce(reviews, 0) AS reviews_count_brand,
+       overall_mean_brand, price_mean, top_asin
 FROM (
     SELECT brand, count(*) AS products, avg(sales_rank) AS sales_rank_mean,
            first(asin ORDER BY reviews_count_product DESC, asin) FILTER (reviews_count_product > 0) AS top_asin
@@ -47,7 +48,9 @@ WINDOW by_known AS (ORDER BY round(known_mean, 6) NULLS LAST, brand),
        by_filled AS (ORDER BY round(filled_mean, 6) NULLS LAST, brand)"""
 
 _CATEGORY_RANKS = """
-    FROM (SELECT asin, unnest(map_keys(salesRank)) AS category, unnest(map_values(salesRank)) AS sales_rank FROM products)
+    FROM (
+        SELECT asin, unnest(map_keys(salesRank)) AS category, unnest(map_values(salesRank)) AS sales_rank FROM products
+    )
     WHERE sales_rank IS NOT NULL"""
 
 CATEGORY_BEST_SELLERS = f"""{TABLES}
@@ -57,7 +60,10 @@ FROM ({ranked(_CATEGORY_RANKS, "sales_rank, asin", 100, per="category")}) LEFT J
 
 CATEGORY_RATING_ROLLUP = f"""{TABLES}, nodes AS (
     SELECT DISTINCT asin, array_to_string(path[1:depth], ' > ') AS category_path, depth::INT AS depth
-    FROM (SELECT *, unnest(generate_series(1, len(path))) AS depth FROM (SELECT asin, unnest(categories) AS path FROM products))
+    FROM (
+        SELECT *, unnest(generate_series(1, len(path))) AS depth
+        FROM (SELECT asin, unnest(categories) AS path FROM products)
+    )
     WHERE list_count(path[1:depth]) = depth
 )
 SELECT category_path, depth, count(DISTINCT asin) AS products, count(_id) AS review_count, avg(rating) AS overall_mean

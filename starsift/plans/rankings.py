@@ -13,8 +13,7 @@ from starsift.analysis.prepare import Profile
 from starsift.analysis.reports import LONG_LIST, SHORT_LIST
 from starsift.analysis.totals import brand_ranks
 from starsift.plans.inputs import Inputs
-from starsift.scratch import materialize, new_path
-from starsift.session import run_concurrently
+from starsift.scratch import new_path
 from starsift.sources.database import Source
 
 COMPLETE_CASE = Profile.COMPLETE_CASE
@@ -130,11 +129,10 @@ def complete_case_reports_run(spark: SparkSession, source: Source) -> DataFrame:
     reviews, meta = inputs.reviews(), inputs.meta()
     reviews.printSchema()
     meta.printSchema()
-    planned = reports.all_reports(reviews, meta, COMPLETE_CASE)
-    computed = dict(zip(planned, run_concurrently(spark, materialize, planned.values())))
+    computed = reports.all_reports(reviews, meta, COMPLETE_CASE)
     for name, report in computed.items():
         print(name)
-        report.orderBy("place").show(reports.LAYOUTS[name].rows, truncate=False)
+        report.show(reports.LAYOUTS[name].rows, truncate=False)
     return reports.stack_reports(computed)
 
 
@@ -151,6 +149,8 @@ def dashboard_sheets(
     return dashboard.sheets(dashboard.read_reports(spark, folder), min_rank, max_rank)
 
 
-def brand_rank_range(spark: SparkSession, source: Source, low: float | None = 1_000, high: float | None = 100_000) -> DataFrame:
+def brand_rank_range(
+    spark: SparkSession, source: Source, low: float | None = 1_000, high: float | None = 100_000
+) -> DataFrame:
     """All brands whose mean sales rank lies between two optional bounds."""
     return dashboard.brand_rank_range(Inputs(spark, source).catalog(), low, high)

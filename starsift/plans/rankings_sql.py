@@ -17,7 +17,8 @@ def _helpful(rate: str, direction: str) -> str:
 def _stacked(*reports: tuple[str, str, str, str]) -> str:
     return " UNION ALL ".join(
         f"""
-        SELECT 'df_{number}' AS report, place, {entity} AS entity, {first}::DOUBLE AS measure_1, {second}::DOUBLE AS measure_2
+        SELECT 'df_{number}' AS report, place, {entity} AS entity,
+               {first}::DOUBLE AS measure_1, {second}::DOUBLE AS measure_2
         FROM ({statement})"""
         for number, (statement, entity, first, second) in enumerate(reports, start=1)
     )
@@ -32,7 +33,9 @@ MOST_ACTIVE_REVIEWERS = ranked(
     100,
 )
 MOST_REVIEWED_BRANDS = TABLES + ranked(
-    f"SELECT brand, count(*) AS reviews_count_brand FROM {_BRANDED} GROUP BY brand", "reviews_count_brand DESC, brand", 50
+    f"SELECT brand, count(*) AS reviews_count_brand FROM {_BRANDED} GROUP BY brand",
+    "reviews_count_brand DESC, brand",
+    50,
 )
 PRICIEST_BRANDS = TABLES + ranked(
     f"SELECT brand, avg(price) AS price_mean FROM {_BRANDED} GROUP BY brand",
@@ -95,7 +98,9 @@ FROM ({ranked(_KNOWN_BRAND_RANKS, "round(mean, 6), brand", 50)})"""
 
 PRODUCT_RATING_RANKING = f"""{TABLES}
 SELECT asin,
-       row_number() OVER (ORDER BY round(overall_mean_product, 6) DESC NULLS LAST, reviews_count_product DESC, asin) AS place,
+       row_number() OVER (
+           ORDER BY round(overall_mean_product, 6) DESC NULLS LAST, reviews_count_product DESC, asin
+       ) AS place,
        overall_mean_product, reviews_count_product
 FROM per_product WHERE asin IS NOT NULL"""
 

@@ -22,7 +22,9 @@ def top_product_features(spark: SparkSession, source: Source, n: int = TOP_PRODU
     return segments.scaled_features(Inputs(spark, source).scored_products(n))
 
 
-def top_product_segments(spark: SparkSession, source: Source, n: int = TOP_PRODUCTS, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+def top_product_segments(
+    spark: SparkSession, source: Source, n: int = TOP_PRODUCTS, k: int = SEGMENTS, seed: int = SEED
+) -> DataFrame:
     """The most-reviewed products in ``k`` segments."""
     return segments.assign_segments(top_product_features(spark, source, n), k, seed)
 
@@ -37,7 +39,9 @@ def catalog_segments(spark: SparkSession, source: Source, k: int = SEGMENTS, see
     return segments.assign_segments(segments.scaled_features(Inputs(spark, source).scored_products(None)), k, seed)
 
 
-def segment_count_sweep(spark: SparkSession, source: Source, min_k: int = 2, max_k: int = 10, seed: int = SEED) -> DataFrame:
+def segment_count_sweep(
+    spark: SparkSession, source: Source, min_k: int = 2, max_k: int = 10, seed: int = SEED
+) -> DataFrame:
     """The centres and cost of clustering the whole catalogue for every ``k`` in a range, to help choose one."""
     scaled = segments.scaled_features(Inputs(spark, source).scored_products(None))
     return segments.sweep_segment_counts(scaled, range(min_k, max_k + 1), seed)

@@ -58,7 +58,8 @@ WITH RECURSIVE rated AS (
 def ranked(rows: str, order: str, n: int, per: str | None = None) -> str:
     """A statement for the first ``n`` of ``rows``, overall or ``per`` group, with their ``place``."""
     partition = f"PARTITION BY {per}" if per else ""
-    return f"SELECT (row_number() OVER ({partition} ORDER BY {order}))::INT AS place, * FROM ({rows}) QUALIFY place <= {n}"
+    place = f"row_number() OVER ({partition} ORDER BY {order})"
+    return f"SELECT ({place})::INT AS place, * FROM ({rows}) QUALIFY place <= {n}"
 
 
 def two_decimals(value: str) -> str:
@@ -91,7 +92,10 @@ def tokenized(rows: str, fields: str) -> str:
     text = words(f"concat_ws(' ', {fields})")
     return f"""(
         SELECT *, list_filter({text}, lambda word: NOT list_contains(stopped, word)) AS tokens
-        FROM (SELECT *, (SELECT list_concat(list(word), ['No', 'Brand', 'Description']) FROM stop_words) AS stopped FROM {rows})
+        FROM (
+            SELECT *, (SELECT list_concat(list(word), ['No', 'Brand', 'Description']) FROM stop_words) AS stopped
+            FROM {rows}
+        )
     )"""
 
 
@@ -102,7 +106,8 @@ def token_rows(rows: str, fields: str, keep: str) -> str:
             WHEN regexp_matches(token, '^[0-9]') THEN 'CD' WHEN regexp_matches(token, '^[A-Z]') THEN 'NNP' ELSE 'NN'
         END) AS pos_tag
         FROM (
-            SELECT {keep}, unnest(range(len(tokens)))::INT AS pos, unnest(tokens) AS token FROM {tokenized(rows, fields)}
+            SELECT {keep}, unnest(range(len(tokens)))::INT AS pos, unnest(tokens) AS token
+            FROM {tokenized(rows, fields)}
         ) LEFT JOIN tag_lexicon USING (token)
     )"""
 

@@ -10,14 +10,18 @@ _CELLS = f"""{TABLES}, cells AS (
            rank() OVER (whole ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mean_rank
     FROM cells WINDOW whole AS (PARTITION BY feature)
 ), binned AS (
-    SELECT *, (CASE WHEN span = 0 THEN 10 ELSE least(1 + floor(10 * (value - low) / span), 10) END)::INT AS bin FROM placed
+    SELECT *, (CASE WHEN span = 0 THEN 10 ELSE least(1 + floor(10 * (value - low) / span), 10) END)::INT AS bin
+    FROM placed
 )"""
 
 
 def _matrix(column: str) -> str:
     return f"""{_CELLS}
     SELECT feature_a, feature_b, coefficient, coalesce(observations, 0) AS observations
-    FROM (SELECT feature_a, unnest({list(FEATURE_NAMES)}) AS feature_b FROM unnest({list(FEATURE_NAMES)}) AS listed(feature_a))
+    FROM (
+        SELECT feature_a, unnest({list(FEATURE_NAMES)}) AS feature_b
+        FROM unnest({list(FEATURE_NAMES)}) AS listed(feature_a)
+    )
     LEFT JOIN (
         SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS observations,
                {pearson(f"a.{column}", f"b.{column}")} AS coefficient
@@ -29,7 +33,8 @@ REVIEW_FEATURE_TABLE = f"{TABLES} FROM features"
 
 PAIR_CORRELATIONS = f"""
 FROM ({_matrix("value")}) WHERE feature_a || '/' || feature_b IN (
-    'price/overall_mean_product', 'brand_cat/overall_mean_product', 'helpful_rate/overall', 'unixReviewTime/helpful_rate',
+    'price/overall_mean_product', 'brand_cat/overall_mean_product',
+    'helpful_rate/overall', 'unixReviewTime/helpful_rate',
     'unixReviewTime/overall', 'sales_rank/overall', 'reviews_count_product/sales_rank', 'sales_rank/price'
 )"""
 

@@ -18,13 +18,17 @@ def grouped_count(spark: SparkSession, source: Source, key: str = "asin") -> Dat
     return Inputs(spark, source).reviews().groupBy(key).agg(F.count("*").alias("reviews"))
 
 
-def grouped_mean(spark: SparkSession, source: Source, key: str = "reviewerID", measure: str = "helpful_rate") -> DataFrame:
+def grouped_mean(
+    spark: SparkSession, source: Source, key: str = "reviewerID", measure: str = "helpful_rate"
+) -> DataFrame:
     """The mean of a column of the prepared reviews per value of another."""
     prepared = prepare_reviews(Inputs(spark, source).reviews())
     return prepared.groupBy(key).agg(aggregates.mean_known(measure).alias(f"{measure}_mean"))
 
 
-def grouped_nonzero_sum(spark: SparkSession, source: Source, key: str = "reviewerID", measure: str = "helpful_pos") -> DataFrame:
+def grouped_nonzero_sum(
+    spark: SparkSession, source: Source, key: str = "reviewerID", measure: str = "helpful_pos"
+) -> DataFrame:
     """The sum of a column of the prepared reviews per value of another, leaving out groups that have only zeros."""
     prepared, total = prepare_reviews(Inputs(spark, source).reviews()), f"{measure}_sum"
     return prepared.groupBy(key).agg(aggregates.nonzero_sum(measure).alias(total)).dropna(subset=total)
@@ -48,13 +52,15 @@ def null_profile(spark: SparkSession, source: Source, name: str = "reviews") ->
 
 
 def report_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """A chart of review volume by brand: the reviews, the ``records`` (products) summed, and the product if only one."""
+    """A chart of review volume by brand, with the number of products summed and the product if there is only one."""
     inputs = Inputs(spark, source)
     branded = inputs.product_totals().join(inputs.product_brands(), "asin")
     return aggregates.summarize(branded, ["brand"], ["reviews_count_product"], ["asin"])
 
 
-def filter_measure_range(spark: SparkSession, source: Source, low: float | None = 10, high: float | None = None) -> DataFrame:
+def filter_measure_range(
+    spark: SparkSession, source: Source, low: float | None = 10, high: float | None = None
+) -> DataFrame:
     """The bars of :func:`report_summary` whose review volume lies between two optional bounds."""
     return report_summary(spark, source).where(aggregates.within("reviews_count_product", low, high))
 
@@ -66,7 +72,8 @@ def sort_by_measure(spark: SparkSession, source: Source, ascending: bool = False
 
 def sort_by_measures(spark: SparkSession, source: Source, ascending: bool = False) -> DataFrame:
     """All authors with a helpful vote in order of their mean helpfulness and then their helpful votes."""
-    authors = Inputs(spark, source).reviewer_totals().drop("reviews_count_reviewer").dropna(subset=["reviewerID", "helpful_pos_sum"])
+    totals = Inputs(spark, source).reviewer_totals().drop("reviews_count_reviewer")
+    authors = totals.dropna(subset=["reviewerID", "helpful_pos_sum"])
     direction = F.asc_nulls_last if ascending else F.desc_nulls_last
     return authors.orderBy(direction(comparable("helpful_rate_mean")), direction("helpful_pos_sum"), "reviewerID")
 

@@ -4,7 +4,8 @@ from starsift.plans.shared_sql import REAL_BRAND, TABLES, ranked
 
 REVIEWS_PER_PRODUCT = "SELECT asin, count(*) AS reviews FROM reviews GROUP BY asin"
 
-MEAN_RATE_PER_AUTHOR = f"{TABLES} SELECT reviewerID, avg(helpful_rate) AS helpful_rate_mean FROM rated GROUP BY reviewerID"
+MEAN_RATE_PER_AUTHOR = f"""{TABLES}
+SELECT reviewerID, avg(helpful_rate) AS helpful_rate_mean FROM rated GROUP BY reviewerID"""
 
 HELPFUL_VOTES_PER_AUTHOR = """
 SELECT reviewerID, sum(helpful[1])::BIGINT AS helpful_pos_sum FROM reviews WHERE helpful[1] <> 0 GROUP BY reviewerID"""
@@ -29,4 +30,6 @@ AUTHORS_BY_HELPFULNESS = f"""
 FROM ({MEAN_RATE_PER_AUTHOR}) JOIN ({HELPFUL_VOTES_PER_AUTHOR}) USING (reviewerID)
 ORDER BY round(helpful_rate_mean, 6) DESC NULLS LAST, helpful_pos_sum DESC, reviewerID"""
 
-MOST_VOTED_REVIEWS = ranked("SELECT _id, asin, helpful[1] AS helpful_pos FROM reviews", "helpful_pos DESC NULLS LAST, _id", 100)
+MOST_VOTED_REVIEWS = ranked(
+    "SELECT _id, asin, helpful[1] AS helpful_pos FROM reviews", "helpful_pos DESC NULLS LAST, _id", 100
+)

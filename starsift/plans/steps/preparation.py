@@ -72,9 +72,12 @@ def prepare_meta(spark: SparkSession, source: Source, profile: Profile = Profile
     return prepare.encode_brand(inputs.catalog()) if profile == Profile.IMPUTED else inputs.catalog()
 
 
-def filter_by_polarity(spark: SparkSession, source: Source, polarity: str = "bad", neutral: float = reviews.NEUTRAL_RATING) -> DataFrame:
+def filter_by_polarity(
+    spark: SparkSession, source: Source, polarity: str = "bad", neutral: float = reviews.NEUTRAL_RATING
+) -> DataFrame:
     """The ``good`` or the ``bad`` reviews."""
-    return Inputs(spark, source).reviews().where(POLARITIES[polarity](neutral)).select("_id", "asin", "reviewerID", "overall")
+    kept = Inputs(spark, source).reviews().where(POLARITIES[polarity](neutral))
+    return kept.select("_id", "asin", "reviewerID", "overall")
 
 
 def filter_product(spark: SparkSession, source: Source, asin: str | None = None) -> DataFrame:

@@ -19,14 +19,17 @@ from starsift.sources.database import Source
 
 def assemble_features(spark: SparkSession, source: Source) -> DataFrame:
     """The nine features of every review packed into one vector, shown as an array."""
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(Inputs(spark, source).features().rows())
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="vector")
+    assembled = assembler.transform(Inputs(spark, source).features().rows())
     return assembled.select("_id", vector_to_array(F.col("vector")).alias("features"))
 
 
 def most_reviewed_catalog(spark: SparkSession, source: Source, n: int = TOP_PRODUCTS) -> DataFrame:
     """The cleaned catalogue rows of the most-reviewed products."""
     inputs = Inputs(spark, source)
-    return segments.reviewed_catalog(inputs.reviews(), inputs.catalog(), n).select(*CATALOG_COLUMNS, "reviews_count_product")
+    return segments.reviewed_catalog(inputs.reviews(), inputs.catalog(), n).select(
+        *CATALOG_COLUMNS, "reviews_count_product"
+    )
 
 
 def products_in_set(spark: SparkSession, source: Source) -> DataFrame:

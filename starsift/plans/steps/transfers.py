@@ -27,7 +27,9 @@ def ingest_literal_lines(spark: SparkSession, source: Source) -> DataFrame:
     return parsed.withColumn("salesRank", category_rank()).withColumnRenamed("salesRank", "sales_rank")
 
 
-def write_json_lines(spark: SparkSession, source: Source, name: str = "reviews", output: str | None = None) -> DataFrame:
+def write_json_lines(
+    spark: SparkSession, source: Source, name: str = "reviews", output: str | None = None
+) -> DataFrame:
     """Export a collection as strict JSON lines, and read the export back."""
     path = files.child(output or new_path(spark, "export"), f"{name}.json")
     lines.write_json_lines(database.read_collection(spark, source, name), path)

@@ -7,7 +7,9 @@ _TEXT = "concat_ws(' ', summary, reviewText)"
 
 
 def _most_frequent(token_rows: str) -> str:
-    return ranked(f"SELECT token, count(*) AS occurrences FROM {token_rows} GROUP BY token", "occurrences DESC, token", 100)
+    return ranked(
+        f"SELECT token, count(*) AS occurrences FROM {token_rows} GROUP BY token", "occurrences DESC, token", 100
+    )
 
 
 REVIEW_TEXTS = f"SELECT _id, {_TEXT} AS text FROM reviews"

@@ -54,7 +54,9 @@ def brand_keywords(spark: SparkSession, source: Source, n: int = 10) -> DataFram
     return keywords.brand_keywords(inputs.products(), inputs.stop_words(), inputs.lexicon(), n)
 
 
-def product_feature_terms(spark: SparkSession, source: Source, asin: str | None = None, n: int = CLOUD_SIZE) -> DataFrame:
+def product_feature_terms(
+    spark: SparkSession, source: Source, asin: str | None = None, n: int = CLOUD_SIZE
+) -> DataFrame:
     """A product's advertised features: the most frequent nouns and adjectives of its listing."""
     inputs = Inputs(spark, source)
     return keywords.product_feature_terms(
@@ -74,13 +76,17 @@ def helpful_negative_reviews(spark: SparkSession, source: Source, asin: str | No
     return complaints.product_complaints(inputs.reviews(), inputs.meta(), inputs.chosen_product(asin))
 
 
-def product_complaint_phrases(spark: SparkSession, source: Source, asin: str | None = None, words: int = PHRASE_WORDS) -> DataFrame:
+def product_complaint_phrases(
+    spark: SparkSession, source: Source, asin: str | None = None, words: int = PHRASE_WORDS
+) -> DataFrame:
     """A product's issues: the phrases of its helpful negative reviews, counted."""
     stop_words = Inputs(spark, source).stop_words()
     return complaints.complaint_phrases(helpful_negative_reviews(spark, source, asin), stop_words, words)
 
 
-def complaint_phrases_by_product(spark: SparkSession, source: Source, n: int = 10, words: int = PHRASE_WORDS) -> DataFrame:
+def complaint_phrases_by_product(
+    spark: SparkSession, source: Source, n: int = 10, words: int = PHRASE_WORDS
+) -> DataFrame:
     """The most frequent complaint phrases of every product."""
     inputs = Inputs(spark, source)
     return complaints.top_complaint_phrases(inputs.reviews(spread=True), inputs.meta(), inputs.stop_words(), n, words)
@@ -101,4 +107,6 @@ def review_five_gram_counts(spark: SparkSession, source: Source, min_occurrences
 def missing_feature_terms(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """For every product, the nouns that its critics mention and its own listing does not."""
     inputs = Inputs(spark, source)
-    return complaints.missing_feature_terms(inputs.reviews(spread=True), inputs.meta(), inputs.stop_words(), inputs.lexicon(), n)
+    return complaints.missing_feature_terms(
+        inputs.reviews(spread=True), inputs.meta(), inputs.stop_words(), inputs.lexicon(), n
+    )

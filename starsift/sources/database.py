@@ -60,7 +60,9 @@ def read_collection(spark: SparkSession, source: Source, name: str, spread: bool
     structs = {}
     if maps and database.format in SELF_DESCRIBING_FORMATS:
         stored = reader.load().schema
-        structs = {entry.name: entry for entry in stored if entry.name in maps and isinstance(entry.dataType, StructType)}
+        structs = {
+            entry.name: entry for entry in stored if entry.name in maps and isinstance(entry.dataType, StructType)
+        }
     collection = reader.schema(StructType([structs.get(entry.name, entry) for entry in declared])).load()
     for column in structs:
         collection = struct_to_map(collection, column, maps[column])

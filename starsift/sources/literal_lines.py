@@ -69,8 +69,8 @@ def _convert_batch(lines: pd.Series) -> pd.Series:
 
 
 def with_json_record(lines: DataFrame) -> DataFrame:
-    """Add ``record``: the ``line`` as strict JSON, or null if it is rejected."""
-    return lines.withColumn("record", F.pandas_udf(_convert_batch, StringType())("line"))
+    """Add ``record``: the ``line`` as strict JSON, or null if it is rejected or is not even UTF-8."""
+    return lines.withColumn("record", F.pandas_udf(_convert_batch, StringType())(F.try_validate_utf8("line")))
 
 
 def parse_literal_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -16,7 +16,7 @@ CSV_DIALECT = {
 }
 
 # An unquoted empty field is always read as null. Naming another null marker keeps a quoted one an empty string.
-_UNUSED_NULL_MARKER = "￿￾"
+_UNUSED_NULL_MARKER = "\uffff\ufffe"
 
 
 def write_report_csv(report: DataFrame, path: str, n: int) -> None:

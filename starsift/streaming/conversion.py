@@ -15,42 +15,41 @@ from starsift.sources.lines import write_lines
 from starsift.sources.literal_lines import with_json_record
 from starsift.streaming.runner import CATCH_UP, LiveResult, Pace, start
 
+LEDGER = "ledger"
+LEDGER_SCHEMA = "file_name string, asin string, accepted bigint, rejected bigint"
+
 
 def convert_dumps(lines: DataFrame, output: str, pace: Pace = CATCH_UP) -> LiveResult:
     """Write each of ``(file_name, line)`` exactly once, as JSON to ``output/records`` or verbatim to the quarantine.
 
-    Both have a folder per batch and source file. The result is the ledger of :func:`conversion_ledger`.
+    Both have a folder per batch, which a replay of that batch replaces. Once its lines are out, a batch enters them
+    in a ledger, so that the result, :func:`converted_files`, never has to read the records again.
     """
     spark = lines.sparkSession
 
     def write_batch(converted: DataFrame, number: int) -> None:
         accepted, batch = F.isnotnull("record"), f"batch={number}"
-        write_lines(converted.where(accepted), "record", files.child(output, RECORDS, batch), by_file=True)
-        write_lines(converted.where(~accepted), "line", files.child(output, QUARANTINE, batch), by_file=True)
+        write_lines(converted.where(accepted), "record", files.child(output, RECORDS, batch))
+        write_lines(converted.where(~accepted), "line", files.child(output, QUARANTINE, batch))
+        per_product = typed_fields(converted, "record", meta_fields("asin")).groupBy("file_name", "asin")
+        entries = per_product.agg(F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected"))
+        entries.write.parquet(files.child(output, LEDGER, batch), mode="overwrite")
 
     # One task unpacks a gzip file; the parsing, which costs far more, is shared out.
     shared_out = lines.select("file_name", "line").repartition(spark.sparkContext.defaultParallelism)
     query = start(with_json_record(shared_out), output, "append", write_batch, pace)
-    return LiveResult([query], partial(conversion_ledger, spark, output))
-
-
-def conversion_ledger(spark: SparkSession, output: str) -> DataFrame:
-    """Per source file, counted from the written output: ``accepted`` and ``rejected`` lines, and distinct ``products``."""
-
-    def written(name: str) -> DataFrame:
-        folder, schema = files.child(output, name), "value string, batch bigint, file_name string"
-        is_written = files.exists(spark, folder)
-        rows = spark.read.schema(schema).text(folder) if is_written else constant_table(spark, [], schema)
-        # An empty name is stored in the folder that Spark reads back as null.
-        return rows.fillna({"file_name": ""}).withColumn("outcome", F.lit(name))
-
-    records = typed_fields(written(RECORDS), "value", meta_fields("asin"))
-    return (
-        records.unionByName(written(QUARANTINE), allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.count_if(F.col("outcome") == RECORDS).alias("accepted"),
-            F.count_if(F.col("outcome") == QUARANTINE).alias("rejected"),
-            F.count_distinct("asin").alias("products"),
-        )
+    return LiveResult([query], partial(converted_files, spark, output))
+
+
+def converted_files(spark: SparkSession, output: str) -> DataFrame:
+    """Per source file so far: its ``accepted`` and ``rejected`` lines, and the distinct ``products`` accepted."""
+    folder = files.child(output, LEDGER)
+    if files.exists(spark, folder):
+        entries = spark.read.schema(LEDGER_SCHEMA).parquet(folder)
+    else:
+        entries = constant_table(spark, [], LEDGER_SCHEMA)
+    return entries.groupBy("file_name").agg(
+        F.sum("accepted").alias("accepted"),
+        F.sum("rejected").alias("rejected"),
+        F.count_distinct("asin").alias("products"),
     )

@@ -26,7 +26,9 @@ def first_sightings(reviews: DataFrame) -> DataFrame:
     send all copies of a review to one task, whereas an aggregate combines them before the shuffle. A batch has one
     timestamp, also when it is replayed, so a review is new exactly if its first and last sighting coincide.
     """
-    sightings = reviews.select(content_digest().alias("digest"), "asin", "overall", F.current_timestamp().alias("batch"))
+    sightings = reviews.select(
+        content_digest().alias("digest"), "asin", "overall", F.current_timestamp().alias("batch")
+    )
     seen = sightings.groupBy("digest", "asin").agg(
         F.max("overall").alias("overall"), (F.min("batch") == F.max("batch")).alias("is_new")
     )
@@ -43,10 +45,14 @@ def track_brand_leaderboard(
 
     def add_batch(new_reviews: DataFrame, number: int) -> None:
         earlier = totals.read(before=number)
-        added = product_totals(new_reviews).join(brands, "asin").withColumnRenamed("reviews_count_product", "reviews_count_brand")
+        added = product_totals(new_reviews).join(brands, "asin").withColumnRenamed(
+            "reviews_count_product", "reviews_count_brand"
+        )
         combined = added.select(*earlier.columns).union(earlier).groupBy("brand")
         totals.replace(combined.agg(*[F.sum(name).alias(name) for name in earlier.columns[1:]]), number)
-        rated = totals.read().select("brand", "reviews_count_brand", F.try_divide("rating_sum", "ratings").alias("overall_mean_brand"))
+        rated = totals.read().select(
+            "brand", "reviews_count_brand", F.try_divide("rating_sum", "ratings").alias("overall_mean_brand")
+        )
         leaderboard.replace(top_k(rated, [F.desc("reviews_count_brand"), "brand"], n), number)
 
     return LiveResult([start(first_sightings(reviews), output, "update", add_batch, pace)], leaderboard.read)

@@ -44,7 +44,9 @@ def track_weekly_complaints(reviews: DataFrame, output: str, pace: Pace = CATCH_
         .groupBy("asin", "week_start")
         .agg(F.count("*").alias("review_count"), F.count_if(is_complaint()).alias("complaints"))
     )
-    troubled = weeks.where(F.col("complaints") > 0).withColumn("complaint_share", F.col("complaints") / F.col("review_count"))
+    troubled = weeks.where(F.col("complaints") > 0).withColumn(
+        "complaint_share", F.col("complaints") / F.col("review_count")
+    )
     return _keep_current(troubled, ["asin", "week_start"], output, "weekly_complaints", pace)
 
 

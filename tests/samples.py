@@ -21,20 +21,24 @@ Record = Mapping[str, object]
 STOP_WORDS = [{"word": word} for word in ("the", "a", "not", "is", "don't", "the", "no")]
 LEXICON = [
     {"token": token, "pos_tag": tag}
-    for token, tag in {"blade": "NN", "clips": "NNS", "sharp": "JJ", "broke": "VBD", "The": "DT", "Alps": "NNPS"}.items()
+    for token, tag in {
+        "blade": "NN", "clips": "NNS", "sharp": "JJ", "broke": "VBD", "The": "DT", "Alps": "NNPS"
+    }.items()
+]
+BROKEN_REVIEW_LINES = [
+    "", "null", "[1]", '{"_id": 5}', '{"_id": "x", "overall": "4"}', '{"_id": "x", "helpful": [1.5]}', '{"_id": "x"'
 ]
-BROKEN_REVIEW_LINES = ["", "null", "[1]", '{"_id": 5}', '{"_id": "x", "overall": "4"}', '{"_id": "x", "helpful": [1.5]}', '{"_id": "x"']
 
 _FRAGMENTS = (
     *"blade Blade BLADE clips sharp broke The Alps the a not is don't No Brand Description hinge rope 3rd".split(),
     *("<b>", "</b>", "<", ">", "<3", "<a\nhref='x'>", "&amp;", "re-made", "...", "\\", "\x00"),
-    *("étui", "Étui", "étui", "\U0001f3d5", "～", "​", "“hinge”"),
+    *("étui", "Étui", "e\u0301tui", "\U0001f3d5", "\uff5e", "\u200b", "\u201chinge\u201d"),
     *["the hinge broke after two short days"] * 4,
 )
-_GAPS = (" ",) * 12 + ("", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", "　")
+_GAPS = (" ",) * 12 + ("", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u3000")
 _BRANDS = (
     *(None, "", " ", "No Brand", "Acme", "Acme", "Acme", "acme", " Acme ", "007", "#1", "null", "B &amp; C"),
-    *('Say "hi", Ltd.', "back\\", "two\nlines", "car\rriage", "both\r\nends", "～Wave", "\U0001f3d5Camp"),
+    *('Say "hi", Ltd.', "back\\", "two\nlines", "car\rriage", "both\r\nends", "\uff5eWave", "\U0001f3d5Camp"),
 )
 _VOTES = (
     *([0, 0], [0, 0], [1, 1], [1, 2], [1, 32], [2, 3], [107, 4000], [0, 4], [9, 10], [5, 3], [3, 0], [-1, 2]),
@@ -42,7 +46,17 @@ _VOTES = (
 )
 _RATINGS = (1.0, 1.0, 2.0, 2.0, 3.0, 4.0, 4.0, 5.0, 5.0, 5.0, 2.5, 0.0, -1.0, 12.0, None, math.nan)
 _ODD_TIMES = (None, 0, -1, 345_599, 345_600, 1_706_745_599, 1_706_745_600, 253_402_300_799, 253_402_300_800)
-_PATHS = (["Gear", "Camp", "Tent"], ["Gear", "Camp"], ["Gear", "Water"], ["Gear > Camp"], ["Gear", None, "Tent"], [""], [], [None], None)
+_PATHS = (
+    ["Gear", "Camp", "Tent"],
+    ["Gear", "Camp"],
+    ["Gear", "Water"],
+    ["Gear > Camp"],
+    ["Gear", None, "Tent"],
+    [""],
+    [],
+    [None],
+    None,
+)
 
 
 def with_ids(records: Iterable[Record]) -> list[dict]:
@@ -77,7 +91,7 @@ def unruly_collections() -> dict[str, list]:
     """A shop with every kind of dirt, in which one product, one author and one group of copies are hot."""
     chance = random.Random(7)
     pick = chance.choice
-    asins = [f"P{number:03d}" for number in range(110)] + ["0012", "12", "", " ", "p001", "～", "\U0001f3d5"]
+    asins = [f"P{number:03d}" for number in range(110)] + ["0012", "12", "", " ", "p001", "\uff5e", "\U0001f3d5"]
     authors = [f"U{number}" for number in range(130)] + [None, "", " U1"] * 4
 
     def text() -> str | None:
@@ -94,7 +108,9 @@ def unruly_collections() -> dict[str, list]:
             "brand": pick(_BRANDS),
             "description": text(),
             "price": pick([None, math.nan, 0.0, 1_017.5] + [chance.randrange(1, 4_000) / 8] * 5),
-            "salesRank": pick([None, {}, {"Sports & Outdoors": 3}] + [{MAIN_CATEGORY: rank, "Toys": pick([None, 2, 9])}] * 6),
+            "salesRank": pick(
+                [None, {}, {"Sports & Outdoors": 3}] + [{MAIN_CATEGORY: rank, "Toys": pick([None, 2, 9])}] * 6
+            ),
             "categories": pick([None] + [chance.choices(_PATHS, k=chance.randrange(4))] * 5),
             "related": pick([None, {}] + [{"also_bought": links(7), "bought_together": links(3)}] * 6),
         }
@@ -112,9 +128,14 @@ def unruly_collections() -> dict[str, list]:
         }
 
     reviews = [review() for _ in range(900)]
-    reviews += reviews[:30] + [{**reviews[0], "asin": "P001", "reviewerID": "U1", "overall": 1.0, "helpful": [1, 2]}] * 200
+    reviews += reviews[:30] + [
+        {**reviews[0], "asin": "P001", "reviewerID": "U1", "overall": 1.0, "helpful": [1, 2]}
+    ] * 200
     chance.shuffle(reviews)
-    updates = [{"_id": f"{chance.randrange(1_090, 1_170):024x}", **review(), "overall": pick([1, 4.5, None])} for _ in range(150)]
+    updates = [
+        {"_id": f"{chance.randrange(1_090, 1_170):024x}", **review(), "overall": pick([1, 4.5, None])}
+        for _ in range(150)
+    ]
     return {
         "reviews": reviews,
         "meta": [product() for _ in range(190)] + [{**product(), "asin": "P000", "title": "sharp blade, Blade clips"}],

@@ -19,20 +19,27 @@ def features(small_shop):
 
 
 def test_brand_reach_is_exact_for_small_brands(spark, unruly_shop):
-    assert_matches_sql(overviews.approx_brand_reach(spark, unruly_shop), connect(unruly_shop), overviews_sql.EXACT_BRAND_REACH)
+    assert_matches_sql(
+        overviews.approx_brand_reach(spark, unruly_shop), connect(unruly_shop), overviews_sql.EXACT_BRAND_REACH
+    )
 
 
 def test_reach_of_a_large_brand_is_close_and_ignores_repeats(spark):
     authors = F.col("id").cast("string")
     reviews = spark.range(200_000).select(authors.alias("_id"), F.lit("A").alias("asin"), authors.alias("reviewerID"))
     brands = spark.createDataFrame([("A", "Acme")], "asin string, brand string")
-    estimates = {brand_reach(rows_in, brands).first().reviewers for rows_in in (reviews.coalesce(1), reviews.union(reviews).repartition(5))}
+    estimates = {
+        brand_reach(rows_in, brands).first().reviewers
+        for rows_in in (reviews.coalesce(1), reviews.union(reviews).repartition(5))
+    }
     assert list(estimates) == [pytest.approx(200_000, rel=0.04)]
 
 
 def test_quantiles_are_values_within_a_thousandth_in_rank(spark, small_shop, features):
     estimates = rows(statistics.approx_feature_quantiles(spark, small_shop))
-    assert sorted(row[:2] for row in estimates) == sorted((name, level) for name in FEATURES for level in statistics.PERCENTILES)
+    assert sorted(row[:2] for row in estimates) == sorted(
+        (name, level) for name in FEATURES for level in statistics.PERCENTILES
+    )
     for name, percentile, estimate in estimates:
         values = features[name].to_numpy(dtype=float)
         is_estimate = np.isclose(values, estimate, rtol=1e-12, atol=0)
@@ -48,7 +55,9 @@ def test_approximate_spearman_is_right_to_two_decimals(spark, small_shop):
 
 
 def test_pair_plot_sample_is_repeatable_and_representative(spark, small_shop, features):
-    first, second = (statistics.pair_plot_sample(spark, small_shop, n=3_000).toPandas().set_index("_id") for _ in range(2))
+    first, second = (
+        statistics.pair_plot_sample(spark, small_shop, n=3_000).toPandas().set_index("_id") for _ in range(2)
+    )
     assert len(first) == 3_000 and first.index.is_unique and list(first.index) == list(second.index)
     np.testing.assert_allclose(first, features.loc[first.index, first.columns].astype(float))
     for name in FEATURES:
@@ -74,4 +83,6 @@ def test_trials_are_nested_databases_with_all_reviews_of_their_products(spark, u
     for trial, asins in chosen.items():
         database = Database(str(tmp_path), trial)
         assert_same_rows(rows(read_collection(spark, database, "meta")), [newest[asin] for asin in asins])
-        assert_same_rows(rows(read_collection(spark, database, "reviews")), rows(reviews.where(F.col("asin").isin(asins))))
+        assert_same_rows(
+            rows(read_collection(spark, database, "reviews")), rows(reviews.where(F.col("asin").isin(asins)))
+        )

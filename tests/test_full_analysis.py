@@ -39,7 +39,9 @@ def test_a_stopped_run_resumes_to_the_same_tables(spark, small_shop, unruly_shop
     for stage, statement in EXACT_STAGES.items():
         assert_matches_sql(tables[stage], connection, statement)
     connection.register("segments", tables["top_product_segments"].toPandas())
-    assert_matches_sql(tables["segment_keywords"].drop("members"), connection, text_mining_sql.KEYWORDS_OF_GIVEN_SEGMENTS)
+    assert_matches_sql(
+        tables["segment_keywords"].drop("members"), connection, text_mining_sql.KEYWORDS_OF_GIVEN_SEGMENTS
+    )
 
     with pytest.raises(ValueError, match="another source"):
         full_analysis_run(spark, unruly_shop, str(tmp_path))

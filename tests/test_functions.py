@@ -71,7 +71,7 @@ def test_rank_decay_is_null_on_a_zero_scale(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text("abZé9\U0001f3d5​᠎<<<>>>" + string.punctuation + SPACES, max_size=30), min_size=40))
+@given(st.lists(st.text("abZé9\U0001f3d5\u200b\u180e<<<>>>" + string.punctuation + SPACES, max_size=30), min_size=40))
 def test_words_equal_those_of_python_string_functions(spark, texts):
     texts = [*texts, "a".join(SPACES), "<" + "x" * 50_000, "<" * 20_000 + ">"]
     visible = (re.sub(text.MARKUP, "", value) for value in texts)
@@ -87,4 +87,5 @@ def test_stop_words_are_case_sensitive_and_repeats_stay(spark):
 
 def test_only_ascii_letters_are_folded_or_count_as_capitals(spark):
     assert evaluate(spark, "string", ["TENT", "ÉTUI"], text.ascii_lower("x")) == ["tent", "Étui"]
-    assert evaluate(spark, "string", ["3rd", "Tent", "Étui", "tent"], text.guessed_tag("x")) == ["CD", "NNP", "NN", "NN"]
+    tags = {"3rd": "CD", "Tent": "NNP", "Étui": "NN", "tent": "NN"}
+    assert evaluate(spark, "string", tags, text.guessed_tag("x")) == list(tags.values())

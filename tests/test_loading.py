@@ -22,14 +22,30 @@ from tests.samples import as_lines, collection, write_database
 
 ACCEPTED_LITERALS = {
     "{'asin': '0123', 'price': 25}": {"asin": "0123", "price": 25},
-    r"{u'asin': u'X5', 'title': 'caf\xe9 &amp; \d', 'brand': None,}": {"asin": "X5", "title": "café &amp; \\d", "brand": None},
+    r"{u'asin': u'X5', 'title': 'caf\xe9 &amp; \d', 'brand': None,}": {
+        "asin": "X5", "title": "café &amp; \\d", "brand": None
+    },
     '  {"asin": 7, "title": "it\'s", "price": "9"}': {"asin": 7, "title": "it's", "price": "9"},
     "{'box': (1, -2.5, [True]), 'price': True, 'a': {}}": {"box": [1, -2.5, [True]], "price": True, "a": {}},
     "{}": {},
 }
 REJECTED_LITERALS = [
-    *("", "  ", "...", "['a']", "{'asin': 'X7',", "{'a': 1} {'a': 2}", "{'a': 1},", "{1: 2}", "{'a': {None: 1}}", "{**{}}"),
-    *(f"{{'a': {value}}}" for value in ("str(1)", "nan", "null", "true", "1 + 1", "'ab' * 3", "1e999", "-1e999", "--1")),
+    *(
+        "",
+        "  ",
+        "...",
+        "['a']",
+        "{'asin': 'X7',",
+        "{'a': 1} {'a': 2}",
+        "{'a': 1},",
+        "{1: 2}",
+        "{'a': {None: 1}}",
+        "{**{}}",
+    ),
+    *(
+        f"{{'a': {value}}}"
+        for value in ("str(1)", "nan", "null", "true", "1 + 1", "'ab' * 3", "1e999", "-1e999", "--1")
+    ),
     *(f"{{'a': {value}}}" for value in ("-True", "b'x'", "1j", "{1}", "f'x'", "...", "[" * 500 + "]" * 500)),
     "{'a': str(1), 'a': 1}",
 ]
@@ -81,22 +97,46 @@ def test_dump_conversion_accounts_for_every_line_and_runs_none(spark, tmp_path):
     assert Counter(row.line for row in result) == Counter([*ACCEPTED_LITERALS] * 2 + rejected)
     assert {row.line: json.loads(row.record) for row in result if row.accepted} == ACCEPTED_LITERALS
     assert {row[2:] for row in result if not row.accepted} == {(None,) * 5}
-    assert {row[3:] for row in result} == {("0123", None, None, 25.0), ("X5", "café &amp; \\d", None, None), (None, "it's", None, None), (None,) * 4}
+    assert {row[3:] for row in result} == {
+        ("0123", None, None, 25.0), ("X5", "café &amp; \\d", None, None), (None, "it's", None, None), (None,) * 4
+    }
     assert text_lines(tmp_path / "out" / "records") == Counter(row.record for row in result if row.accepted)
     assert text_lines(tmp_path / "out" / "quarantine") == Counter(rejected)
 
 
+def test_bytes_that_are_not_text_are_quarantined_verbatim(spark, tmp_path):
+    good, bad = b'{"_id": "a"}\n', b'{"_id": "caf\xe9"}\n'
+    (tmp_path / "lines").write_bytes(good + bad)
+    assert rows(loading.infer_collection_schema(spark, str(tmp_path / "lines"))) == [("_id", "string", 1)]
+    for job in (loading.convert_catalog_dump, loading.load_review_collection):
+        job(spark, str(tmp_path / "lines"), str(tmp_path / job.__name__))
+        assert b"".join(file.read_bytes() for file in tmp_path.glob(f"{job.__name__}/quarantine/part-*")) == bad
+
+
 def test_loading_takes_only_strict_well_typed_objects(spark, tmp_path):
     valid = {
         ' {"_id": "a", "overall": 5, "helpful": [1, null], "extra": {"x": [1]}} ': ("a", None, 5.0, [1, None], None),
         '{"_id": "", "asin": "\\u00e9\\n", "overall": 45e-1, "helpful": []}': ("", "é\n", 4.5, [], None),
-        '{"_id": "b", "asin": null, "ASIN": 1, "unixReviewTime": 9223372036854775807}': ("b", None, None, None, 2**63 - 1),
+        f'{{"_id": "b", "asin": null, "ASIN": 1, "unixReviewTime": {2**63 - 1}}}': ("b", None, None, None, 2**63 - 1),
         '{"_id": "old", "_id": "c", "_seal": "x", "overall": 0.1}': ("c", None, 0.1, None, None),
     }
     wrong_fields = ['"asin": 1', '"asin": {}', '"overall": "4"', '"overall": true', '"x": NaN', '"x": 01', '"x": "\t"']
-    wrong_fields += [f'"helpful": {votes}' for votes in ('"[1]"', "{}", "1", "[1.0]", '["1"]', "[[1]]", "[true]", f"[{2**63}]")]
+    wrong_fields += [
+        f'"helpful": {votes}' for votes in ('"[1]"', "{}", "1", "[1.0]", '["1"]', "[[1]]", "[true]", f"[{2**63}]")
+    ]
     wrong_fields += ['"unixReviewTime": 1.0', '"unixReviewTime": 1e3']
-    invalid = ["", "null", "7", "{}", '{"_id": null}', '{"_id": 1}', "{'_id': 'x'}", '[{"_id": "x"}]', '{"_id": "x"', '{"_id": "x",}']
+    invalid = [
+        "",
+        "null",
+        "7",
+        "{}",
+        '{"_id": null}',
+        '{"_id": 1}',
+        "{'_id': 'x'}",
+        '[{"_id": "x"}]',
+        '{"_id": "x"',
+        '{"_id": "x",}',
+    ]
     invalid += ['{"_id": "x"}' + tail for tail in (" y", ",", "]", '{"_id": "y"}', ',{"_seal": 1}]', " // note")]
     invalid += [f'{{"_id": "x", {field}}}' for field in wrong_fields]
     (tmp_path / "reviews.json").write_text("".join(f"{line}\n" for line in [*valid, *invalid, *valid]))
@@ -109,7 +149,15 @@ def test_loading_takes_only_strict_well_typed_objects(spark, tmp_path):
 
 def test_inferred_types_merge_across_documents(spark):
     documents = [
-        {"n": 1, "N": True, "paid": 1, "none": None, "mixed": {"hidden": {"deep": 1}}, "empty": [], "grid": [[1], [2.5]]},
+        {
+            "n": 1,
+            "N": True,
+            "paid": 1,
+            "none": None,
+            "mixed": {"hidden": {"deep": 1}},
+            "empty": [],
+            "grid": [[1], [2.5]],
+        },
         {"n": 10**30, "paid": 2.0, "mixed": [1], "photos": [{"url": "a", "w": None}, {"url": "b"}, None]},
         {"n": None, "photos": [], "tags": [1, "x"], "nulls": [None]},
     ]
@@ -144,7 +192,9 @@ def dump_products(spark, database):
 
 
 def test_dump_lines_parse_as_python_parses_them(spark, small_shop):
-    expected = [(*fields, None) if fields else (None,) * 6 + (line,) for line, fields in dump_products(spark, small_shop)]
+    expected = [
+        (*fields, None) if fields else (None,) * 6 + (line,) for line, fields in dump_products(spark, small_shop)
+    ]
     assert_same_rows(rows(ingest_literal_lines(spark, small_shop)), expected)
 
 
@@ -157,7 +207,9 @@ def test_catalog_merge_equals_dictionary_updates_and_can_be_repeated(spark, smal
 
     result = loading.catalog_dump_upsert(spark, small_shop, str(tmp_path))
     assert_same_rows(rows(result), [(asin, actions.get(asin, "kept"), *row[1:]) for asin, row in merged.items()])
-    assert text_lines(tmp_path / "catalog-quarantine") == Counter(line for line, fields in dump if not fields or fields[0] is None)
+    assert text_lines(tmp_path / "catalog-quarantine") == Counter(
+        line for line, fields in dump if not fields or fields[0] is None
+    )
 
     again = loading.catalog_dump_upsert(spark, small_shop, str(tmp_path))
     assert again.where("action = 'inserted'").isEmpty()
@@ -165,9 +217,14 @@ def test_catalog_merge_equals_dictionary_updates_and_can_be_repeated(spark, smal
 
 
 def test_merges_from_files_follow_file_and_line_order(spark, tmp_path):
-    shop = write_database(tmp_path / "shop", reviews=[{"_id": "a", "summary": "stored"}], meta=[{"asin": "A", "title": "stored"}])
+    shop = write_database(
+        tmp_path / "shop", reviews=[{"_id": "a", "summary": "stored"}], meta=[{"asin": "A", "title": "stored"}]
+    )
     for file, values in (("2.gz", (3, 4)), ("1.gz", (5, 6, 7))):
-        write_gzip(tmp_path / "lines" / file, [json.dumps({"_id": "a", "asin": "A", "overall": n, "price": n}) for n in values])
+        write_gzip(
+            tmp_path / "lines" / file, [json.dumps({"_id": "a", "asin": "A", "overall": n, "price": n}) for n in values]
+        )
     reviews = loading.review_lines_upsert(spark, shop, delivery=str(tmp_path / "lines"))
     catalog = loading.catalog_dump_upsert(spark, shop, delivery=str(tmp_path / "lines"))
-    assert rows(reviews, "overall", "summary", "action") == rows(catalog, "price", "title", "action") == [(4.0, None, "replaced")]
+    assert rows(reviews, "overall", "summary", "action") == [(4.0, None, "replaced")]
+    assert rows(catalog, "price", "title", "action") == [(4.0, None, "replaced")]

@@ -31,7 +31,9 @@ def test_adjusted_ratings_solve_the_ridge_regression(spark, unruly_shop, as_if_l
 
     result = learning.reviewer_adjusted_ratings(spark, unruly_shop)
     assert dict(rows(result, "asin", "adjusted_rating")) == pytest.approx(dict(zip(products, mean + effects)), rel=5e-4)
-    assert_same_rows(rows(result.drop("adjusted_rating")), ratings.groupby("asin")["overall"].agg(["size", "mean"]).itertuples())
+    assert_same_rows(
+        rows(result.drop("adjusted_rating")), ratings.groupby("asin")["overall"].agg(["size", "mean"]).itertuples()
+    )
 
 
 def test_tagger_makes_far_fewer_errors_than_the_most_frequent_tag(spark, large_shop):
@@ -53,18 +55,26 @@ def test_tagger_uses_context_and_learns_only_from_sound_training_sentences(spark
     spoiled = F.when(is_held_out_sentence(), F.transform("tokens", lambda _: F.lit("XX"))).otherwise(F.col("pos_tags"))
     tagged = tag_all_sentences(collection(spark, "tagged_sentences", records).withColumn("pos_tags", spoiled))
     tags = {(sentence, pos): tag for sentence, pos, tag in rows(tagged, "sentence_id", "pos", "predicted_tag")}
-    assert set(tags) == {(n, pos) for n, (tokens, _) in enumerate(examples) for pos, token in enumerate(tokens or ()) if token}
+    assert set(tags) == {
+        (n, pos) for n, (tokens, _) in enumerate(examples) for pos, token in enumerate(tokens or ()) if token
+    }
     assert [tags[n, 1] for n in range(20)] == ["NN", "VBP"] * 10
     assert "XX" not in tags.values()
 
 
 def test_feature_terms_in_context_count_a_word_only_where_it_is_a_noun(spark, tmp_path):
-    examples = [("the firm grips .", "DT JJ NNS ."), ("it grips well .", "PRP VBZ RB ."), ("the other rope .", "DT JJ NN .")]
+    examples = [
+        ("the firm grips .", "DT JJ NNS ."), ("it grips well .", "PRP VBZ RB ."), ("the other rope .", "DT JJ NN .")
+    ]
     shop = write_database(
         tmp_path,
         tagged_sentences=[{"tokens": words.split(), "pos_tags": tags.split()} for words, tags in examples * 5],
         meta=[
-            {"asin": "A", "title": "The firm grips", "description": "<p>It grips well.</p><p>The other grips &amp;.</p>"},
+            {
+                "asin": "A",
+                "title": "The firm grips",
+                "description": "<p>It grips well.</p><p>The other grips &amp;.</p>",
+            },
             {"asin": "B", "title": "It grips well"},
             {"asin": "C"},
         ],
@@ -87,7 +97,9 @@ def test_helpfulness_beats_the_mean_on_held_out_reviews(spark, large_shop):
     scored = learning.helpfulness_model(spark, large_shop).toPandas()
     held_out = scored[scored["held_out"]].dropna(subset="observed_rate")
     mean = scored.loc[~scored["held_out"], "observed_rate"].mean()
-    error, baseline = (((held_out["observed_rate"] - guess) ** 2).mean() for guess in (held_out["predicted_rate"], mean))
+    error, baseline = (
+        ((held_out["observed_rate"] - guess) ** 2).mean() for guess in (held_out["predicted_rate"], mean)
+    )
     assert scored["predicted_rate"].between(0, 100).all()
     assert len(held_out) >= 2_000 and error <= 0.98 * baseline
 
@@ -111,9 +123,13 @@ def test_prices_beat_the_mean_on_held_out_products(spark, large_shop):
     ],
     ids=["polarity", "helpfulness", "prices"],
 )
-def test_predictions_ignore_held_out_answers_and_row_layout(spark, unruly_shop, model, name, answer, wrong_answer, prediction):
+def test_predictions_ignore_held_out_answers_and_row_layout(
+    spark, unruly_shop, model, name, answer, wrong_answer, prediction
+):
     stored = read_collection(spark, unruly_shop, name)
-    spoiled = stored.withColumn(answer, F.when(is_held_out(), F.lit(wrong_answer)).otherwise(F.col(answer))).repartition(3)
+    spoiled = stored.withColumn(
+        answer, F.when(is_held_out(), F.lit(wrong_answer)).otherwise(F.col(answer))
+    ).repartition(3)
     first, second = (dict(rows(scored, scored.columns[0], prediction)) for scored in (model(stored), model(spoiled)))
     assert np.isfinite(list(first.values())).all()
     assert first == pytest.approx(second, abs=1e-5)
@@ -123,7 +139,10 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, unruly_
     def department(paths):
         return None if not paths or paths[0] is None else " > ".join(name for name in paths[0][:2] if name is not None)
 
-    departments = {row.asin: department(row.categories) for row in current_products(read_collection(spark, unruly_shop, "meta")).collect()}
+    departments = {
+        row.asin: department(row.categories)
+        for row in current_products(read_collection(spark, unruly_shop, "meta")).collect()
+    }
     seen, likes, likers = defaultdict(set), Counter(), set()
     for review in read_collection(spark, unruly_shop, "reviews").collect():
         if review.reviewerID is not None and review.asin in departments and review["_id"][-1] not in "012":
@@ -142,7 +161,9 @@ def test_recommendations_equal_scoring_every_product_for_everyone(spark, unruly_
     expected = [
         (author, place, asin)
         for author in likers
-        for place, (_, asin) in enumerate(sorted((-score(author, asin), asin) for asin in departments.keys() - seen[author])[:10], 1)
+        for place, (_, asin) in enumerate(
+            sorted((-score(author, asin), asin) for asin in departments.keys() - seen[author])[:10], 1
+        )
     ]
     assert_same_rows(rows(learning.product_recommendations(spark, unruly_shop)), expected)
 
@@ -158,8 +179,13 @@ def test_recommendations_hit_more_often_than_the_most_liked_products(spark, larg
             wanted[author].add(asin)
     popular = sorted(likes, key=lambda asin: (-likes[asin], asin))
     lists = learning.product_recommendations(spark, large_shop).toPandas().groupby("reviewerID")["asin"].agg(set)
-    baseline = {author: [asin for asin in popular[: 10 + len(seen[author])] if asin not in seen[author]][:10] for author in lists.index}
-    hits, baseline_hits = (sum(not wanted[author].isdisjoint(listed) for author, listed in given.items()) for given in (lists, baseline))
+    baseline = {
+        author: [asin for asin in popular[: 10 + len(seen[author])] if asin not in seen[author]][:10]
+        for author in lists.index
+    }
+    hits, baseline_hits = (
+        sum(not wanted[author].isdisjoint(listed) for author, listed in given.items()) for given in (lists, baseline)
+    )
     assert hits > baseline_hits
 
 
@@ -169,11 +195,18 @@ def test_topics_recover_planted_themes(spark):
     faults = {"tent": "leak", "knife": "rust", "pump": "crack"}
     themes = {asin: [f"{fault}{n}" for n in range(12)] for asin, fault in faults.items()}
     complaint = {"overall": 1.0, "helpful": [1, 1], "summary": "My gear"}
-    records = [{**complaint, "asin": asin, "reviewText": " ".join(chance.choice(themes[asin], 6))} for asin in [*themes] * 150]
+    records = [
+        {**complaint, "asin": asin, "reviewText": " ".join(chance.choice(themes[asin], 6))} for asin in [*themes] * 150
+    ]
     records += [{"asin": asin, "overall": 5.0, "summary": "My gear"} for asin in [*themes] * 150]
     records += [{**complaint, "asin": "tent", "summary": None}, {**complaint, "asin": "unlisted", "summary": "leak1"}]
-    reviews, meta = collection(spark, "reviews", records), collection(spark, "meta", [{"asin": asin} for asin in themes])
-    first, second = (complaint_topics(layout, meta, StopWords(frozenset()), topics=3).collect() for layout in (reviews, reviews.repartition(5)))
+    reviews, meta = collection(spark, "reviews", records), collection(
+        spark, "meta", [{"asin": asin} for asin in themes]
+    )
+    first, second = (
+        complaint_topics(layout, meta, StopWords(frozenset()), topics=3).collect()
+        for layout in (reviews, reviews.repartition(5))
+    )
     main = {row.asin: row for row in first if row.product_share > 0.9}
     assert sorted(first) == sorted(second)
     assert main.keys() == themes.keys() and len({row.topic for row in main.values()}) == 3

@@ -31,11 +31,15 @@ def skewed(spark):
 
 
 def test_latest_row_wins_as_a_whole(spark):
-    versions = spark.createDataFrame([("a", 2, None), ("a", 1, "old"), ("b", 1, "only")], "key string, version int, x string")
+    versions = spark.createDataFrame(
+        [("a", 2, None), ("a", 1, "old"), ("b", 1, "only")], "key string, version int, x string"
+    )
     assert_same_rows(rows(latest_per_key(versions, ["key"], "version")), [("a", 2, None), ("b", 1, "only")])
 
 
-@pytest.mark.parametrize(("known", "fill"), [([1, 4, 6], 3), ([-1, -4, -6], -3), ([2**63 - 1, 2**63 - 3], 2**63 - 2), ([], None)])
+@pytest.mark.parametrize(
+    ("known", "fill"), [([1, 4, 6], 3), ([-1, -4, -6], -3), ([2**63 - 1, 2**63 - 3], 2**63 - 2), ([], None)]
+)
 def test_integer_fill_is_the_exact_mean_truncated(spark, known, fill):
     values = spark.createDataFrame([(value,) for value in [None, *known]], "x bigint")
     assert [row.x for row in fill_with_mean(values, ["x"]).collect()] == [fill, *known]
@@ -157,7 +161,9 @@ def test_a_stop_list_too_long_to_inline_gives_the_same_tokens(spark, unruly_shop
     words = read_collection(spark, unruly_shop, "stop_words")
     inline, joined = StopWords.from_table(words), StopWords.from_table(words, max_inline=2)
     assert inline.table is None and joined.table is not None
-    assert_same_rows(*[rows(with_tokens(reviews, "_id", reviews.columns[1:], stop.plus(["No"]))) for stop in (inline, joined)])
+    assert_same_rows(
+        *[rows(with_tokens(reviews, "_id", reviews.columns[1:], stop.plus(["No"]))) for stop in (inline, joined)]
+    )
     tokens = spark.createDataFrame([("the",), ("The",), ("rope",)], "token string")
     assert sorted(rows(joined.remove_from(tokens))) == rows(inline.remove_from(tokens)) == [("The",), ("rope",)]
 

@@ -44,7 +44,12 @@ def test_shared_totals_are_pruned_to_what_a_report_needs(plan_of):
 
 @pytest.mark.parametrize(
     "job",
-    [text_mining.review_tokens, text_mining.review_word_cloud, text_mining.review_five_gram_counts, text_mining.polarity_term_contrast],
+    [
+        text_mining.review_tokens,
+        text_mining.review_word_cloud,
+        text_mining.review_five_gram_counts,
+        text_mining.polarity_term_contrast,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_text_is_tokenised_once(plan_of, job):
@@ -60,7 +65,9 @@ def test_groups_are_cut_before_the_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))
 
 
-@pytest.mark.parametrize("job", [preparation.filter_product, text_mining.helpful_negative_reviews], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [preparation.filter_product, text_mining.helpful_negative_reviews], ids=lambda job: job.__name__
+)
 def test_the_chosen_product_reaches_the_scan(plan_of, job):
     assert re.search(r"PushedFilters: .*EqualTo\(asin,", plan_of(job))
 

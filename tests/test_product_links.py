@@ -16,7 +16,9 @@ from tests.samples import write_database
 def read_links(spark, database, relation):
     newest = {row.asin: row.related for row in read_collection(spark, database, "meta").orderBy("_id").collect()}
     newest.pop(None, None)
-    return {asin: (set((related or {}).get(relation) or ()) & newest.keys()) - {asin} for asin, related in newest.items()}
+    return {
+        asin: (set((related or {}).get(relation) or ()) & newest.keys()) - {asin} for asin, related in newest.items()
+    }
 
 
 def search_components(nodes, edges):
@@ -53,7 +55,9 @@ def test_pagerank_of_dirty_links(spark, unruly_shop, as_if_large):
 
 
 def test_pagerank_carries_a_hub_down_a_chain_into_a_cycle(spark, tmp_path):
-    links = {f"fan{n}": "step0" for n in range(300)} | {f"step{n}": f"step{n + 1}" for n in range(12)} | {"step12": "step11"}
+    links = {f"fan{n}": "step0" for n in range(300)} | {
+        f"step{n}": f"step{n + 1}" for n in range(12)
+    } | {"step12": "step11"}
     meta = [{"asin": source, "related": {"also_bought": [target]}} for source, target in links.items()]
     assert_solves_pagerank(spark, write_database(tmp_path, meta=meta))
 

@@ -23,17 +23,24 @@ def spread(points):
 
 
 def as_products(spark, points):
-    return spark.createDataFrame([(f"P{number:04d}", *map(float, point)) for number, point in enumerate(points)], ["asin", *COORDINATES])
+    return spark.createDataFrame(
+        [(f"P{number:04d}", *map(float, point)) for number, point in enumerate(points)], ["asin", *COORDINATES]
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "features"),
-    [(segmentation.top_product_segments, TOP_PRODUCT_FEATURES), (segmentation.catalog_segments, SCALED_CLUSTER_FEATURES)],
+    [
+        (segmentation.top_product_segments, TOP_PRODUCT_FEATURES),
+        (segmentation.catalog_segments, SCALED_CLUSTER_FEATURES),
+    ],
     ids=["top-products", "catalog"],
 )
 def test_segments_are_settled_tight_and_numbered_by_revenue(spark, small_shop, job, features):
     segments = job(spark, small_shop)
-    assert_matches_sql(segments.drop("cluster"), connect(small_shop), f"SELECT asin, {', '.join(COORDINATES)} FROM ({features})")
+    assert_matches_sql(
+        segments.drop("cluster"), connect(small_shop), f"SELECT asin, {', '.join(COORDINATES)} FROM ({features})"
+    )
     table = segments.toPandas()
     points, means = table[list(COORDINATES)].to_numpy(), table.groupby("cluster")[list(COORDINATES)].mean()
     to_means = distances(points, means)
@@ -56,7 +63,8 @@ def test_separate_groups_are_recovered_however_the_rows_are_laid_out(spark):
 def test_there_are_no_more_clusters_than_distinct_points(spark):
     products = as_products(spark, [(1, 0, 0)] + [(0.5, 0, 0)] * 300 + [(0.499, 0, 0), (0, 1, 1)])
     assert {row.cluster for row in assign_segments(products).collect()} == {0, 1, 2, 3}
-    assert [(row.k, len(row.centers)) for row in sweep_segment_counts(products, range(2, 7)).collect()] == [(2, 2), (3, 3), (4, 4)]
+    sweep = sweep_segment_counts(products, range(2, 7)).collect()
+    assert [(row.k, len(row.centers)) for row in sweep] == [(2, 2), (3, 3), (4, 4)]
 
 
 def test_sweep_reports_settled_centers_and_their_true_cost(spark, small_shop):
@@ -92,7 +100,9 @@ def test_one_cluster_of_the_catalog_can_be_examined_alone(spark, unruly_shop):
 def test_profiles_summarise_the_catalog_segments(spark, unruly_shop):
     connection = connect(unruly_shop)
     connection.register("segments", segmentation.catalog_segments(spark, unruly_shop).toPandas())
-    means = ", ".join(f"avg({name}) AS {name}_mean" for name in ("price", "sales_rank", "revenue", "good_reviews", "bad_reviews"))
+    means = ", ".join(
+        f"avg({name}) AS {name}_mean" for name in ("price", "sales_rank", "revenue", "good_reviews", "bad_reviews")
+    )
     expected = f"""{TABLES}
         SELECT cluster, count(*) AS products, {means}, first(asin ORDER BY round(revenue, 6) DESC, asin) AS top_asin
         FROM {scored(ALL_PRODUCTS)} JOIN segments USING (asin) GROUP BY cluster"""

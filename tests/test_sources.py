@@ -32,14 +32,18 @@ def test_sales_ranks_may_be_stored_as_a_struct(spark, unruly_shop, tmp_path):
     meta = read_collection(spark, unruly_shop, "meta")
     as_struct = F.struct(*[F.try_element_at("salesRank", F.lit(name)).alias(name) for name in ("Toys", MAIN_CATEGORY)])
     write_collection(meta.withColumn("salesRank", as_struct), tmp_path, "meta")
-    assert_same_rows(rows(cleaning.prepare_catalog(spark, tmp_path)), rows(cleaning.prepare_catalog(spark, unruly_shop)))
+    assert_same_rows(
+        rows(cleaning.prepare_catalog(spark, tmp_path)), rows(cleaning.prepare_catalog(spark, unruly_shop))
+    )
 
 
 def test_document_store_options_are_passed_on_but_not_printed():
     # The address and password are made up for this test.
     uri = "mongodb://user:secret@db.invalid"
     database = Database(uri, "shop", "mongodb", {"partitioner": "p"})
-    assert database.address("meta") == {"partitioner": "p", "connection.uri": uri, "database": "shop", "collection": "meta"}
+    assert database.address("meta") == {
+        "partitioner": "p", "connection.uri": uri, "database": "shop", "collection": "meta"
+    }
     assert "secret" not in repr(database)
 
 
@@ -51,8 +55,26 @@ def test_json_lines_keep_null_fields_and_replace_earlier_output(spark, tmp_path)
 
 
 def test_report_csv_is_one_ordered_file_that_any_reader_gets_back_intact(spark, tmp_path):
-    brands = ["007", " padded ", "a,b", 'say "hi"', '"', '""', "back\\", "#1", "x\ny", "x\r\ny", "x\ry", "null", "é\U0001f3d5", "", None]
-    report = spark.createDataFrame(list(enumerate(brands, 1))[::-1], "place int, brand string").withColumn("n", F.lit(1))
+    brands = [
+        "007",
+        " padded ",
+        "a,b",
+        'say "hi"',
+        '"',
+        '""',
+        "back\\",
+        "#1",
+        "x\ny",
+        "x\r\ny",
+        "x\ry",
+        "null",
+        "é\U0001f3d5",
+        "",
+        None,
+    ]
+    report = spark.createDataFrame(
+        list(enumerate(brands, 1))[::-1], "place int, brand string"
+    ).withColumn("n", F.lit(1))
     path = tmp_path / "report"
     write_report_csv(report, str(path), 2)
     write_report_csv(report, str(path), len(brands))

@@ -1,4 +1,4 @@
-"""Streams are fed in several deliveries, stopped, made to replay a batch and resumed; results must equal a batch run."""
+"""Streams are fed in several deliveries, crashed and resumed; their results must equal those of one batch."""
 
 import gzip
 import json
@@ -83,7 +83,9 @@ def test_product_ratings(run_with_crash, reviews):
 def test_weekly_complaints(run_with_crash, reviews):
     is_complaint = ((reviews["rating"] < 3) & (reviews["helpful_pos"] > 0)).fillna(False)
     weeks = is_complaint.groupby([reviews["asin"], reviews["week"]]).agg(["size", "sum", "mean"])
-    result = run_with_crash(streams.stream_weekly_complaints, "reviews").withColumn("week_start", F.col("week_start").cast("string"))
+    result = run_with_crash(streams.stream_weekly_complaints, "reviews").withColumn(
+        "week_start", F.col("week_start").cast("string")
+    )
     assert_same_rows(rows(result), listed(weeks[weeks["sum"] > 0]))
 
 
@@ -97,12 +99,18 @@ def test_review_correlations(run_with_crash, reviews):
 def test_brand_leaderboard_counts_copies_once(run_with_crash, reviews, unruly_shop):
     distinct = reviews.drop(columns="_id").drop_duplicates()
     brands = listed(distinct[distinct["brand"] != "No Brand"].groupby("brand")["rating"].agg(["size", "mean"]))
-    expected = [(place, *row) for place, row in enumerate(sorted(brands, key=lambda row: (-row[1], row[0]))[:8], start=1)]
-    assert_same_rows(rows(run_with_crash(streams.stream_brand_leaderboard, "reviews", catalog=unruly_shop, n=8)), expected)
+    expected = [
+        (place, *row) for place, row in enumerate(sorted(brands, key=lambda row: (-row[1], row[0]))[:8], start=1)
+    ]
+    assert_same_rows(
+        rows(run_with_crash(streams.stream_brand_leaderboard, "reviews", catalog=unruly_shop, n=8)), expected
+    )
 
 
 def test_helpfulness_counts_only_the_newest_version_of_each_review(spark, run_with_crash, unruly_shop, tmp_path):
-    newest = connect(unruly_shop).sql(f"SELECT reviewerID, {RATE} AS rate, helpful[1] AS votes FROM ({LATEST_REVIEW_LINES})").df()
+    newest = connect(unruly_shop).sql(
+        f"SELECT reviewerID, {RATE} AS rate, helpful[1] AS votes FROM ({LATEST_REVIEW_LINES})"
+    ).df()
     expected = newest.groupby("reviewerID").agg(reviews=("rate", "size"), rate=("rate", "mean"), votes=("votes", "sum"))
     assert_same_rows(rows(run_with_crash(streams.stream_reviewer_helpfulness, "review_lines")), listed(expected))
     quarantined = spark.read.text(str(tmp_path / "output" / "quarantine"))
@@ -118,7 +126,9 @@ def test_dump_files_are_converted_exactly_once(spark, tmp_path, monkeypatch):
         streams.stream_dump_files(spark, str(inbox), output, PACE)
     (inbox / "010").write_text("{'asin': str(1)}\n")
 
-    assert_same_rows(rows(streams.stream_dump_files(spark, str(inbox), output, PACE)), [("007.gz", 3, 1, 1), ("010", 0, 1, 0)])
+    assert_same_rows(
+        rows(streams.stream_dump_files(spark, str(inbox), output, PACE)), [("007.gz", 3, 1, 1), ("010", 0, 1, 0)]
+    )
     records = [json.loads(row.value) for row in spark.read.text(f"{output}/records").collect()]
     assert sorted(records, key=str) == [{"asin": "A"}, {"asin": "A"}, {"asin": 5}]
 
