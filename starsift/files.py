@@ -15,7 +15,7 @@ def child(folder: str, *names: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -39,6 +39,27 @@ def total_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(location) or [])
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Reserve ``path`` for output that a rerun may replace, and return it.
+
+    A hidden marker beside the path records the claim. Anything that is there without one was not written by this
+    library, and is never overwritten.
+    """
+    system, location = resolve(spark, path)
+    _, marker = resolve(spark, child(location.getParent().toString() or ".", f".{location.getName()}.starsift"))
+    if not system.exists(marker):
+        if system.exists(location):
+            raise FileExistsError(f"{path} was not written by starsift; choose another output folder.")
+        system.create(marker).close()
+    return path
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also between file systems."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    copy(*resolve(spark, source), *resolve(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` was written in full."""
     system, location = resolve(spark, child(folder, COMPLETE_MARKER))

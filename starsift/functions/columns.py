@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,17 @@ def as_column(value: ColumnOrName) -> Column:
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array, sent to the JVM in one call; ``lit`` would make one call per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
+def one_of(operand: str, strings: Iterable[str]) -> str:
+    """SQL for ``operand IN strings``, which Spark turns into a hash lookup.
+
+    ``isin`` would make several calls to the JVM per string. Written in hex, no string needs escaping.
+    """
+    listed = ", ".join(f"string(X'{string.encode().hex()}')" for string in sorted(set(strings)))
+    return f"{operand} IN ({listed})" if listed else "false"

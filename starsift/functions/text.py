@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import ColumnOrName, as_column
+from starsift.functions.columns import ColumnOrName, as_column, one_of, quoted
 
 # An HTML or XML tag, the 32 ASCII punctuation marks, and Unicode white space with the four ASCII separators.
 MARKUP = "<[^<]+?>"
@@ -60,10 +60,14 @@ def words_and_marks(sentence: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.regexp_replace(sentence, ENTITY, " "), F.lit(WORD_OR_MARK), 0)
 
 
-def remove_stopwords(tokens: ColumnOrName, stop_words: Iterable[str]) -> Column:
-    """The tokens that are not stop words, in order and with repeats."""
-    listed = sorted(set(stop_words))
-    return F.filter(tokens, lambda token: ~token.isin(listed))
+def remove_stopwords(tokens: str, stop_words: Iterable[str]) -> Column:
+    """The elements of the named array column that are not stop words, in order and with repeats."""
+    return F.expr(f"filter({quoted(tokens)}, token -> NOT {one_of('token', stop_words)})")
+
+
+def keep_words(tokens: str, vocabulary: Iterable[str]) -> Column:
+    """The elements of the named array column that are in the vocabulary, in order and with repeats."""
+    return F.expr(f"filter({quoted(tokens)}, token -> {one_of('token', vocabulary)})")
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

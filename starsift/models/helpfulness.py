@@ -42,7 +42,7 @@ def predict_helpfulness(reviews: DataFrame) -> DataFrame:
         materialize(featured.drop(*PRIOR_REVIEWS), "helpfulness-features")
     )
     model = LinearRegression(solver="normal", regParam=PENALTY).fit(assembled.dropna(subset="label"))
-    predicted = F.round(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(100.0)), 4)
+    predicted = F.round(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(100.0)), 2)
     return model.transform(assembled).select("_id", "observed_rate", "held_out", predicted.alias("predicted_rate"))
 
 

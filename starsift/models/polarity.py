@@ -1,7 +1,6 @@
 """Telling good reviews from bad ones by their text: logistic regression on hashed words and word pairs."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +8,7 @@ from starsift.analysis.keywords import REVIEW_TEXT
 from starsift.functions.reviews import is_bad, is_good
 from starsift.functions.text import concat_text, words
 from starsift.models.holdout import is_held_out
-from starsift.models.terms import pair_buckets, store_examples, term_buckets
+from starsift.models.terms import linear_score, pair_buckets, store_examples, term_buckets
 
 PENALTY = 0.003
 ITERATIONS = 20
@@ -26,10 +25,6 @@ def score_polarity(reviews: DataFrame) -> DataFrame:
     )
     examples = store_examples(hashed, "polarity-examples")
     training = examples.where(F.isnotnull("label") & ~F.col("held_out"))
-    if training.isEmpty():
-        return examples.drop("features").withColumn("good_probability", F.lit(0.5))
     regression = LogisticRegression(family="binomial", regParam=PENALTY, maxIter=ITERATIONS, standardization=False)
-    scored = regression.fit(training).transform(examples)
-    # Six decimals are more than the model can tell, and hide the noise of summation order, so reruns agree.
-    probability = F.round(vector_to_array(scored.probability)[1], 6)
-    return scored.select("_id", "label", "held_out", probability.alias("good_probability"))
+    log_odds = F.lit(0.0) if training.isEmpty() else linear_score(examples, regression.fit(training))
+    return examples.select("_id", "label", "held_out", (1 / (1 + F.exp(-log_odds))).alias("good_probability"))

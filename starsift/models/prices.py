@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import known
 from starsift.functions.text import words
 from starsift.models.holdout import is_held_out
-from starsift.models.terms import store_examples, term_buckets
+from starsift.models.terms import linear_score, store_examples, term_buckets
 
 PENALTY = 0.003
 ITERATIONS = 30
@@ -36,10 +36,10 @@ def impute_prices(products: DataFrame) -> DataFrame:
     examples = store_examples(hashed, "price-examples")
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        scored, estimate = examples, F.lit(lowest or 0.0)
+        estimate = F.lit(lowest or 0.0)
     else:
         regression = LinearRegression(regParam=PENALTY, maxIter=ITERATIONS, standardization=False)
-        scored = regression.fit(examples.dropna(subset="label")).transform(examples)
-        estimate = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    predicted = scored.select("asin", "price", "held_out", F.round(F.expm1(estimate), 2).alias("predicted_price"))
+        score = linear_score(examples, regression.fit(examples.dropna(subset="label")))
+        estimate = F.least(F.greatest(score, F.lit(lowest)), F.lit(highest))
+    predicted = examples.select("asin", "price", "held_out", F.round(F.expm1(estimate), 2).alias("predicted_price"))
     return predicted.withColumn("filled_price", F.coalesce("price", "predicted_price"))

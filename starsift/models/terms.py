@@ -1,8 +1,10 @@
 """Text as hashed model input, so that no vocabulary has to be built or shipped."""
 
-from __future__ import annotations
-
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -11,6 +13,7 @@ from starsift.functions.columns import ColumnOrName
 from starsift.scratch import materialize
 
 HASH_BUCKETS = 1 << 17
+WEIGHT_DECIMALS = 4
 
 
 def term_buckets(terms: ColumnOrName, field: str) -> Column:
@@ -42,5 +45,21 @@ def store_examples(df: DataFrame, label: str) -> DataFrame:
     return materialize(laid_out, label, StructType([*others, StructField("features", VectorUDT())]))
 
 
+def linear_score(examples: DataFrame, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model's intercept plus the weights of an example's buckets.
+
+    The last digits of a weight depend on the order in which tasks finished. Dropping them makes reruns agree exactly.
+    """
+    weights = examples.sparkSession.sparkContext.broadcast(model.coefficients.toArray().round(WEIGHT_DECIMALS))
+
+    @F.arrow_udf("double")
+    def total_weight(buckets: pa.Array) -> pa.Array:
+        row_of_bucket = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy())
+        totals = np.bincount(row_of_bucket, weights.value[buckets.flatten().to_numpy()], len(buckets))
+        return pa.array(totals, pa.float64())
+
+    return total_weight(F.unwrap_udt(examples["features"])["indices"]) + round(model.intercept, WEIGHT_DECIMALS)
+
+
 def _bucket(*parts: Column) -> Column:
     return F.hash(*parts).bitwiseAND(HASH_BUCKETS - 1)

@@ -16,7 +16,7 @@ from starsift.analysis.complaints import catalog_complaints
 from starsift.analysis.keywords import REVIEW_TEXT, polarity_term_contrast
 from starsift.frames import constant_table
 from starsift.functions.columns import array_literal
-from starsift.functions.text import sentences, words
+from starsift.functions.text import keep_words, sentences, words
 from starsift.operators.sampling import repeatable_layout
 from starsift.operators.tokens import StopWords
 from starsift.scratch import materialize
@@ -50,8 +50,8 @@ def complaint_topics(
     split = catalog_complaints(reviews, meta).select(
         "_id", "asin", F.posexplode_outer(sentences(*REVIEW_TEXT)).alias("pos", "text")
     )
-    telling = F.filter(words("text"), lambda word: word.isin(vocabulary))
-    parts = materialize(split.withColumn("tokens", telling).drop("text"), "complaint-sentences")
+    worded = split.select("_id", "asin", "pos", words("text").alias("tokens"))
+    parts = materialize(worded.withColumn("tokens", keep_words("tokens", vocabulary)), "complaint-sentences")
     usable = parts.where(F.array_size("tokens") > 0)
     total = usable.count()
     if not total:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, MapType, StructType
 
+from starsift.functions.columns import quoted
 from starsift.functions.numbers import known
 
 
@@ -17,11 +18,8 @@ def latest_per_key(df: DataFrame, key: Sequence[str], version: str) -> DataFrame
     This is an aggregate, so each task reduces a hot key to one row before the shuffle, and there is one aggregate
     per column, so columns that the caller never uses are pruned from the scan.
     """
-    newest = [
-        (F.max(name) if name == version else F.max_by(name, version)).alias(name)
-        for name in df.columns
-        if name not in key
-    ]
+    values = [quoted(name) for name in df.columns if name not in key]
+    newest = [F.expr(f"max_by({value}, {quoted(version)}) AS {value}") for value in values]
     return df.groupBy(*key).agg(*newest).select(*df.columns)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import text
+from starsift.functions.columns import one_of
 from starsift.operators.joins import lookup
 
 MAX_INLINE_STOP_WORDS = 10_000
@@ -47,7 +48,7 @@ class StopWords:
 
     def remove_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``token`` is not a stop word."""
-        kept = rows.where(~F.col("token").isin(sorted(self.inline)))
+        kept = rows.where(~F.expr(one_of("token", self.inline)))
         if self.table is None:
             return kept
         return lookup(kept, self.table.toDF("token"), "token", rows.columns, "left_anti").select(*rows.columns)
@@ -55,8 +56,8 @@ class StopWords:
 
 def with_tokens(documents: DataFrame, key: str, fields: Sequence[str], stop_words: StopWords) -> DataFrame:
     """Replace the text ``fields`` by ``tokens``, the array of their words less stop words. ``key`` must be unique."""
-    tokens = text.remove_stopwords(text.words(*fields), stop_words.inline)
-    tokenized = documents.withColumn("tokens", tokens).drop(*fields)
+    worded = documents.withColumn("tokens", text.words(*fields)).drop(*fields)
+    tokenized = worded.withColumn("tokens", text.remove_stopwords("tokens", stop_words.inline))
     if stop_words.table is None:
         return tokenized
     used = tokenized.select(key, F.explode(F.array_distinct("tokens")).alias("word"))

@@ -73,8 +73,11 @@ def read_collection(spark: SparkSession, source: Source, name: str, spread: bool
 
 
 def write_collection(df: DataFrame, target: Source, name: str) -> None:
-    """Store ``df`` as a collection that :func:`read_collection` can read, replacing an earlier one."""
+    """Store ``df`` as a collection in a file format, replacing one that was stored this way before."""
     database = as_database(target)
+    if database.format == DOCUMENT_STORE:
+        raise ValueError("The document store is only read, never written.")
+    files.claim(df.sparkSession, database.address(name)["path"])
     df.write.format(database.format).options(**database.address(name)).mode("overwrite").save()
 
 

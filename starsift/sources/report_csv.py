@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsift import files
+from starsift.scratch import new_path
+
 # RFC 4180 quoting, as spreadsheets and dashboards expect. Spark's defaults trim spaces and escape with a backslash.
 CSV_DIALECT = {
     "header": "true",
@@ -20,12 +23,15 @@ _UNUSED_NULL_MARKER = "\uffff\ufffe"
 
 
 def write_report_csv(report: DataFrame, path: str, n: int) -> None:
-    """Write the first ``n`` rows by ``place`` as the single CSV file in the folder ``path``, replacing the last.
+    """Write the first ``n`` rows by ``place`` as the plain file ``path``, which a dashboard can open by name.
 
-    Line order carries the ranking, so ``place`` itself is not written.
+    Line order carries the ranking, so ``place`` itself is not written. An earlier export is replaced only once the
+    new one has been computed in full.
     """
-    rows = report.orderBy("place").limit(n).drop("place")
-    rows.coalesce(1).write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    spark, draft = report.sparkSession, new_path(report.sparkSession, "report")
+    report.orderBy("place").limit(n).drop("place").coalesce(1).write.options(**CSV_DIALECT).csv(draft)
+    (part,) = (name for name in files.list_names(spark, draft) if name.endswith(".csv"))
+    files.copy_file(spark, files.child(draft, part), files.claim(spark, path))
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -132,7 +132,7 @@ def test_predictions_ignore_held_out_answers_and_row_layout(
     ).repartition(3)
     first, second = (dict(rows(scored, scored.columns[0], prediction)) for scored in (model(stored), model(spoiled)))
     assert np.isfinite(list(first.values())).all()
-    assert first == pytest.approx(second, abs=1e-5)
+    assert first == second
 
 
 def test_recommendations_equal_scoring_every_product_for_everyone(spark, unruly_shop, as_if_large):

@@ -54,6 +54,15 @@ def test_json_lines_keep_null_fields_and_replace_earlier_output(spark, tmp_path)
     assert written == [{"asin": "0123", "price": None}]
 
 
+def test_files_that_someone_else_wrote_are_never_replaced(spark, tmp_path):
+    (tmp_path / "reviews.parquet").write_text("precious")
+    with pytest.raises(FileExistsError):
+        write_collection(spark.range(1), tmp_path, "reviews")
+    with pytest.raises(FileExistsError):
+        write_json_lines(spark.range(1), str(tmp_path))
+    assert (tmp_path / "reviews.parquet").read_text() == "precious"
+
+
 def test_report_csv_is_one_ordered_file_that_any_reader_gets_back_intact(spark, tmp_path):
     brands = [
         "007",
@@ -75,12 +84,11 @@ def test_report_csv_is_one_ordered_file_that_any_reader_gets_back_intact(spark,
     report = spark.createDataFrame(
         list(enumerate(brands, 1))[::-1], "place int, brand string"
     ).withColumn("n", F.lit(1))
-    path = tmp_path / "report"
+    path = tmp_path / "report.csv"
     write_report_csv(report, str(path), 2)
     write_report_csv(report, str(path), len(brands))
     assert [row.brand for row in read_report_csv(spark, str(path), "brand string, n int").collect()] == brands
-    (file,) = path.glob("*.csv")
-    with file.open(newline="", encoding="utf-8") as lines:
+    with path.open(newline="", encoding="utf-8") as lines:
         assert list(csv.reader(lines)) == [["brand", "n"], *([brand or "", "1"] for brand in brands)]
 
 

@@ -101,6 +101,6 @@ def test_range_filters_include_their_bounds(spark, shop):
 
 def test_export_writes_one_file_per_report(spark, shop, tmp_path):
     rankings.ranking_reports_export(spark, shop, str(tmp_path))
-    assert sorted(file.parent.name for file in tmp_path.glob("*/*.csv")) == sorted(f"df_{n}.csv" for n in range(1, 11))
-    (file,) = tmp_path.glob("df_6.csv/*.csv")
-    assert file.read_text() == "brand,overall_mean_brand,reviews_count_brand\nB &amp; C,5.0,1\nAcme,3.25,4\n"
+    assert {file.name for file in tmp_path.glob("*.csv")} == {f"df_{n}.csv" for n in range(1, 11)}
+    expected = "brand,overall_mean_brand,reviews_count_brand\nB &amp; C,5.0,1\nAcme,3.25,4\n"
+    assert (tmp_path / "df_6.csv").read_text() == expected
