@@ -21,7 +21,7 @@ from starsift.operators.tokens import (
     filter_by_tag,
     phrase_rows,
     tag_tokens,
-    token_rows,
+    unnumbered_token_rows,
     with_tokens,
 )
 
@@ -44,17 +44,24 @@ def tokenized_listings(products: DataFrame, stop_words: StopWords) -> DataFrame:
     return with_tokens(products, "asin", LISTING_TEXT, stop_words.plus(FILLER_WORDS))
 
 
-def count_by_word_class(
-    tokenized: DataFrame, lexicon: DataFrame, tags: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """``occurrences`` of each token that has one of ``tags``. Counting comes first, so fewer rows meet the lexicon."""
-    counts = count_terms(token_rows(tokenized, by), by)
+def review_term_counts(reviews: DataFrame, stop_words: StopWords) -> DataFrame:
+    """``occurrences`` of each token in the reviews."""
+    return count_terms(unnumbered_token_rows(reviews, ["_id"], REVIEW_TEXT, stop_words.plus(FILLER_WORDS)))
+
+
+def listing_term_counts(products: DataFrame, stop_words: StopWords, by: Sequence[str] = ()) -> DataFrame:
+    """``occurrences`` of each token in the listings, overall or per group of products."""
+    return count_terms(unnumbered_token_rows(products, ["asin", *by], LISTING_TEXT, stop_words.plus(FILLER_WORDS)), by)
+
+
+def of_word_class(counts: DataFrame, lexicon: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """The counts of the tokens that have one of ``tags``."""
     return filter_by_tag(tag_tokens(counts, lexicon), tags).drop("pos_tag")
 
 
 def review_word_cloud(reviews: DataFrame, stop_words: StopWords, lexicon: DataFrame, n: int = CLOUD_SIZE) -> DataFrame:
     """The most frequent nouns of all reviews, weighted for a word cloud."""
-    return term_weights(count_by_word_class(tokenized_reviews(reviews, stop_words), lexicon, NOUNS), n)
+    return term_weights(of_word_class(review_term_counts(reviews, stop_words), lexicon, NOUNS), n)
 
 
 def review_collocations(reviews: DataFrame, stop_words: StopWords, n: int = CLOUD_SIZE) -> DataFrame:
@@ -64,15 +71,15 @@ def review_collocations(reviews: DataFrame, stop_words: StopWords, n: int = CLOU
 
 def cluster_keywords(
     segments: DataFrame,
-    catalog: DataFrame,
+    meta: DataFrame,
     stop_words: StopWords,
     lexicon: DataFrame,
     cluster: int | None = None,
     n: int = CLOUD_SIZE,
 ) -> DataFrame:
     """The most frequent nouns in the listings of one cluster, or of each, weighted for a word cloud."""
-    listings = tokenized_listings(segment_members(segments, catalog, cluster), stop_words)
-    return term_weights(count_by_word_class(listings, lexicon, NOUNS, ["cluster"]), n, ["cluster"])
+    counts = listing_term_counts(segment_members(segments, meta, cluster), stop_words, ["cluster"])
+    return term_weights(of_word_class(counts, lexicon, NOUNS), n, ["cluster"])
 
 
 def with_member_lists(keywords: DataFrame, top_segments: DataFrame) -> DataFrame:
@@ -83,8 +90,8 @@ def with_member_lists(keywords: DataFrame, top_segments: DataFrame) -> DataFrame
 
 def brand_keywords(products: DataFrame, stop_words: StopWords, lexicon: DataFrame, n: int = 10) -> DataFrame:
     """The most frequent nouns in the listings of each real brand."""
-    listings = tokenized_listings(products.where(has_brand()), stop_words)
-    return top_terms(count_by_word_class(listings, lexicon, NOUNS, ["brand"]), n, ["brand"])
+    counts = listing_term_counts(products.where(has_brand()), stop_words, ["brand"])
+    return top_terms(of_word_class(counts, lexicon, NOUNS), n, ["brand"])
 
 
 def product_feature_terms(
@@ -100,8 +107,8 @@ def product_feature_terms(
     ``weighted_occurrences`` counts the listing once per review, a measure of how many buyers met each term.
     """
     is_chosen = F.col("asin") == F.lit(asin)
-    listing = tokenized_listings(catalog.where(is_chosen), stop_words)
-    terms = top_terms(count_by_word_class(listing, lexicon, COMMON_NOUNS + ADJECTIVES, ["asin"]), n)
+    counts = listing_term_counts(catalog.where(is_chosen), stop_words).withColumn("asin", F.lit(asin).cast("string"))
+    terms = top_terms(of_word_class(counts, lexicon, COMMON_NOUNS + ADJECTIVES), n)
     weighted = F.col("occurrences") * reviews.where(is_chosen).agg(F.count("*")).scalar()
     return terms.select("asin", "place", "token", "occurrences", weighted.alias("weighted_occurrences"))
 

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.analysis.prepare import clean_products, current_products
 from starsift.analysis.totals import polarity_totals
 from starsift.frames import constant_table
 from starsift.functions.catalog import rank_decay
 from starsift.functions.numbers import comparable
 from starsift.operators.clustering import fit_kmeans, minmax_scale
+from starsift.operators.joins import fits_broadcast
 from starsift.operators.ranking import number_rows, top_k
 from starsift.scratch import materialize
 
@@ -36,7 +38,7 @@ def reviewed_catalog(reviews: DataFrame, catalog: DataFrame, n: int | None = TOP
     counts = polarity_totals(reviews).select("asin", "reviews_count_product", "good_reviews", "bad_reviews")
     if n is None:
         return catalog.join(counts, "asin", "left").fillna(0, counts.columns[1:])
-    return _described(materialize(counts.orderBy(F.desc("reviews_count_product"), "asin").limit(n), "top"), catalog)
+    return catalog.join(counts.orderBy(F.desc("reviews_count_product"), "asin").limit(n), "asin")
 
 
 def with_revenue(products: DataFrame) -> DataFrame:
@@ -112,24 +114,22 @@ def improvement_candidates(scored: DataFrame, n: int = TOP_PRODUCTS) -> DataFram
     return top_k(at_risk, [comparable("revenue_at_risk").desc_nulls_last(), "asin"], n)
 
 
-def products_in_set(catalog: DataFrame, keys: DataFrame | Sequence[str]) -> DataFrame:
-    """``(asin, title, description)`` of the products named by a table's ``asin`` column or by a list."""
-    listings = catalog.select("asin", "title", "description")
-    if isinstance(keys, DataFrame):
-        return listings.join(keys.select("asin").distinct(), "asin", "left_semi")
-    return listings.where(F.col("asin").isin(list(keys)))
+def products_in_set(meta: DataFrame, keys: DataFrame | Sequence[str]) -> DataFrame:
+    """The cleaned ``(asin, title, description)`` of the products named by a table's ``asin`` column or by a list."""
+    if not isinstance(keys, DataFrame):
+        return _listings(meta.where(F.col("asin").isin(list(keys))))
+    keys = keys.select("asin").distinct()
+    if fits_broadcast(keys):
+        # Picking the rows out at the scan keeps the text of all other products out of the shuffle.
+        return _listings(meta.join(F.broadcast(keys), "asin", "left_semi"))
+    return _listings(meta).join(keys, "asin", "left_semi")
 
 
-def segment_members(segments: DataFrame, catalog: DataFrame, cluster: int | None = None) -> DataFrame:
+def segment_members(segments: DataFrame, meta: DataFrame, cluster: int | None = None) -> DataFrame:
     """``(asin, cluster, title, description)`` for one cluster, or with ``None`` for all."""
     chosen = segments if cluster is None else segments.where(F.col("cluster") == cluster)
-    return _described(chosen.select("asin", "cluster"), catalog.select("asin", "title", "description"))
+    return chosen.select("asin", "cluster").join(products_in_set(meta, chosen), "asin")
 
 
-def _described(products: DataFrame, catalog: DataFrame) -> DataFrame:
-    """A stored list of products with their catalogue columns.
-
-    The semi join changes no result. If the list is short, Spark moves it ahead of the search for each product's
-    newest row, so that only these products' rows are shuffled.
-    """
-    return products.join(catalog.join(products.select("asin"), "asin", "left_semi"), "asin")
+def _listings(meta: DataFrame) -> DataFrame:
+    return clean_products(current_products(meta).select("asin", "title", "description"))

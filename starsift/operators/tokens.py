@@ -73,6 +73,16 @@ def token_rows(tokenized: DataFrame, keep: Sequence[str]) -> DataFrame:
     return rows.where(F.col("token").isNotNull())
 
 
+def unnumbered_token_rows(
+    documents: DataFrame, keep: Sequence[str], fields: Sequence[str], stop_words: StopWords
+) -> DataFrame:
+    """One ``(*keep, token)`` row per token of the text ``fields``; ``keep`` should include the documents' key.
+
+    Without positions to keep, stop words can be dropped as rows in generated code, which saves a third of the time.
+    """
+    return stop_words.remove_from(documents.select(*keep, F.explode(text.words(*fields)).alias("token")))
+
+
 def distinct_token_rows(tokenized: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One ``(*keep, token)`` row per document and different token in it."""
     return tokenized.select(*keep, F.explode(F.array_distinct("tokens")).alias("token"))

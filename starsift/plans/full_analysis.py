@@ -103,7 +103,7 @@ class _Run:
             )
 
         def described() -> DataFrame:
-            found = keywords.cluster_keywords(saved_segments, catalog, inputs.stop_words(), inputs.lexicon())
+            found = keywords.cluster_keywords(saved_segments, inputs.meta(), inputs.stop_words(), inputs.lexicon())
             return keywords.with_member_lists(found, saved_segments)
 
         saved_segments = self._stage("top_product_segments", clustered)
@@ -137,6 +137,6 @@ class _Run:
         """The stage's table, computed only if no earlier attempt finished it."""
         path = files.child(self._folder, name)
         if not files.is_complete(self._spark, path):
-            compute().write.parquet(path, mode="overwrite")
+            compute().write.parquet(files.claim(self._spark, path), mode="overwrite")
             files.mark_complete(self._spark, path)
         return self._spark.read.parquet(path)

@@ -67,7 +67,7 @@ class Inputs:
 
     def scored_products(self, n: int | None) -> DataFrame:
         """The ``n`` most reviewed products, or all, with review counts and a revenue score."""
-        return segments.scored_products(self.reviews(), self.catalog(), n)
+        return segments.scored_products(self.reviews(), prepare.numeric_catalog(self.meta()), n)
 
     def chosen_product(self, asin: str | None) -> str | None:
         """The product asked for, or else the most reviewed one."""

@@ -35,7 +35,7 @@ def most_reviewed_catalog(spark: SparkSession, source: Source, n: int = TOP_PROD
 def products_in_set(spark: SparkSession, source: Source) -> DataFrame:
     """The listings of all products that have drawn a complaint."""
     inputs = Inputs(spark, source)
-    return segments.products_in_set(inputs.catalog(), inputs.reviews().where(is_complaint()))
+    return segments.products_in_set(inputs.meta(), inputs.reviews().where(is_complaint()))
 
 
 def rank_decay(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,4 +65,4 @@ def kmeans_clusters(spark: SparkSession, source: Source, k: int = SEGMENTS) -> D
 
 def cluster_members(spark: SparkSession, source: Source, cluster: int | None = None) -> DataFrame:
     """The listings in one cluster of the whole catalogue, or in each."""
-    return segments.segment_members(kmeans_clusters(spark, source), Inputs(spark, source).catalog(), cluster)
+    return segments.segment_members(kmeans_clusters(spark, source), Inputs(spark, source).meta(), cluster)

@@ -11,7 +11,7 @@ from starsift.functions import text
 from starsift.operators import terms, tokens
 from starsift.plans.inputs import Inputs
 from starsift.plans.steps.scoring import kmeans_clusters
-from starsift.plans.text_mining import review_tokens, tagged_product_tokens
+from starsift.plans.text_mining import tagged_product_tokens
 from starsift.sources.database import Source
 
 
@@ -54,7 +54,9 @@ def clean_tokens(spark: SparkSession, source: Source) -> DataFrame:
 
 def tag_tokens(spark: SparkSession, source: Source) -> DataFrame:
     """The vocabulary of the reviews, with each word's count and part of speech."""
-    return tokens.tag_tokens(terms.count_terms(review_tokens(spark, source)), Inputs(spark, source).lexicon())
+    inputs = Inputs(spark, source)
+    counts = keywords.review_term_counts(inputs.reviews(spread=True), inputs.stop_words())
+    return tokens.tag_tokens(counts, inputs.lexicon())
 
 
 def filter_by_tag(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,15 +66,17 @@ def filter_by_tag(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_terms(spark: SparkSession, source: Source, n: int = CLOUD_SIZE) -> DataFrame:
     """The most frequent tokens in all reviews, of any word class."""
-    return terms.top_terms(terms.count_terms(review_tokens(spark, source)), n)
+    inputs = Inputs(spark, source)
+    return terms.top_terms(keywords.review_term_counts(inputs.reviews(spread=True), inputs.stop_words()), n)
 
 
 def term_weights(spark: SparkSession, source: Source, n: int = CLOUD_SIZE) -> DataFrame:
     """A word cloud of all listings."""
-    return terms.term_weights(terms.count_terms(clean_tokens(spark, source)), n)
+    inputs = Inputs(spark, source)
+    return terms.term_weights(keywords.listing_term_counts(inputs.catalog(), inputs.stop_words()), n)
 
 
 def cluster_keywords(spark: SparkSession, source: Source, cluster: int | None = None, n: int = CLOUD_SIZE) -> DataFrame:
     """The most frequent nouns in one cluster of the whole catalogue, or in each."""
     inputs, segments = Inputs(spark, source), kmeans_clusters(spark, source)
-    return keywords.cluster_keywords(segments, inputs.catalog(), inputs.stop_words(), inputs.lexicon(), cluster, n)
+    return keywords.cluster_keywords(segments, inputs.meta(), inputs.stop_words(), inputs.lexicon(), cluster, n)

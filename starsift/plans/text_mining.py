@@ -44,7 +44,7 @@ def review_collocations(spark: SparkSession, source: Source, n: int = CLOUD_SIZE
 def segment_keywords(spark: SparkSession, source: Source, cluster: int | None = None, n: int = CLOUD_SIZE) -> DataFrame:
     """The most frequent nouns in the listings of each segment of the most-reviewed products, or of one."""
     inputs, segments = Inputs(spark, source), top_product_segments(spark, source)
-    found = keywords.cluster_keywords(segments, inputs.catalog(), inputs.stop_words(), inputs.lexicon(), cluster, n)
+    found = keywords.cluster_keywords(segments, inputs.meta(), inputs.stop_words(), inputs.lexicon(), cluster, n)
     return keywords.with_member_lists(found, segments)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starsift import files
 from starsift.plans import cleaning_sql, full_analysis, rankings_sql, statistics_sql, text_mining_sql
 from starsift.plans.full_analysis import STAGES, full_analysis_run
 from tests.comparison import assert_matches_sql, connect, rows
@@ -23,7 +24,7 @@ EXACT_STAGES = {
 
 def test_a_stopped_run_resumes_to_the_same_tables(spark, small_shop, unruly_shop, tmp_path, monkeypatch):
     def stop_half_way(*_):
-        spark.range(3).write.parquet(str(tmp_path / "pearson_matrix"))
+        spark.range(3).write.parquet(files.claim(spark, str(tmp_path / "pearson_matrix")))
         raise RuntimeError("simulated crash")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):

@@ -93,7 +93,7 @@ def test_one_cluster_of_the_catalog_can_be_examined_alone(spark, unruly_shop):
     chosen = segments[segments["cluster"] == 1]
     connection.register("segments", chosen)
     assert_matches_sql(wording.cluster_keywords(spark, unruly_shop, cluster=1), connection, KEYWORDS_OF_GIVEN_SEGMENTS)
-    listings = products_in_set(Inputs(spark, unruly_shop).catalog(), list(chosen["asin"]))
+    listings = products_in_set(Inputs(spark, unruly_shop).meta(), list(chosen["asin"]))
     assert_same_rows(rows(scoring.cluster_members(spark, unruly_shop, cluster=1).drop("cluster")), rows(listings))
 
 

@@ -1,6 +1,7 @@
 """Databases, report files, keyed tables and the scratch folder."""
 
 import csv
+import dataclasses
 import json
 from pathlib import Path
 from types import SimpleNamespace
@@ -109,6 +110,15 @@ def test_upserts_equal_dictionary_updates_across_snapshots(spark, table):
     assert_same_rows(rows(table.read(before=1)), [(0, "v0"), (10, None)])
 
 
+def test_a_writer_expires_only_its_own_superseded_versions(spark, table):
+    table.upsert(spark.createDataFrame([(0, "earlier run")], table.schema))
+    writer = dataclasses.replace(table, max_changes=1, history=2)
+    for step in range(1, 7):
+        writer.upsert(spark.range(1).select(F.lit(step).alias("key"), F.lit("new").alias("value")))
+    assert sorted(int(folder.name[:12]) for folder in Path(table.path).iterdir()) == [0, 4, 5, 6]
+    assert (writer.read(before=6).count(), writer.read().count()) == (6, 7)
+
+
 def test_a_failed_write_is_invisible_and_a_replayed_one_is_skipped(spark, table):
     table.upsert(spark.createDataFrame([(1, "first")], table.schema), version=0)
     failing = spark.range(1).select(F.lit(1).alias("key"), F.raise_error("stopped").cast("string").alias("value"))
