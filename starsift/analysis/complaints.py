@@ -86,9 +86,8 @@ def missing_feature_terms(
     folded = ascii_lower("token").alias("folded")
     mentioned = count_terms(nouns, ["asin"]).select("*", folded)
     # Spark's size estimate does not see the listings being unfolded into tokens, so a broadcast is ruled out.
-    missing = mentioned.join(
-        advertised.select("asin", folded).hint("merge"), ["asin", "folded"], "left_anti"
-    ).drop("folded")
+    listed = advertised.select("asin", folded).hint("merge")
+    missing = mentioned.join(listed, ["asin", "folded"], "left_anti").drop("folded")
     return _in_catalog(top_terms(missing, n, ["asin"]), meta).withColumnRenamed("occurrences", "complaints")
 
 

@@ -56,8 +56,11 @@ def attach_sales_rank(meta: DataFrame, category: str = MAIN_CATEGORY) -> DataFra
 
 
 def current_products(meta: DataFrame, category: str = MAIN_CATEGORY) -> DataFrame:
-    """One row per product: the catalogue row that was loaded last, with its ``sales_rank``. Nothing is filled."""
-    return latest_per_key(attach_sales_rank(meta, category), ["asin"], "_id")
+    """One row per product: the catalogue row that was loaded last, with its ``sales_rank``. Nothing is filled.
+
+    Rows without an ``_id``, as in a dump that never went through the store, count as the oldest.
+    """
+    return latest_per_key(attach_sales_rank(meta, category).fillna("", "_id"), ["asin"], "_id")
 
 
 def clean_products(products: DataFrame, profile: Profile = Profile.IMPUTED) -> DataFrame:

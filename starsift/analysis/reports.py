@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift import files
 from starsift.analysis import totals
-from starsift.analysis.prepare import Profile, clean_catalog
+from starsift.analysis.prepare import Profile
 from starsift.frames import constant_table
 from starsift.functions.numbers import comparable, format_2dp, round_2dp
 from starsift.operators.ranking import number_rows, top_k
@@ -126,12 +126,13 @@ def product_rating_ranking(products: DataFrame) -> DataFrame:
     return number_rows(rated, _rating_order("asin", *measures, Profile.IMPUTED)).select("asin", "place", *measures)
 
 
-def all_reports(reviews: DataFrame, meta: DataFrame, profile: Profile = Profile.IMPUTED) -> dict[str, DataFrame]:
+def all_reports(reviews: DataFrame, catalog: DataFrame, profile: Profile = Profile.IMPUTED) -> dict[str, DataFrame]:
     """The ten reports by published name, computed from four shared totals and held as constant tables.
 
-    Each has at most 100 rows, and can then be exported, shown and stacked without being computed again.
+    Each has at most 100 rows, and can then be exported, shown and stacked without being computed again. ``catalog``
+    must have been cleaned by the same profile.
     """
-    spark, catalog = reviews.sparkSession, clean_catalog(meta, profile).select("asin", "brand", "price", "sales_rank")
+    spark, catalog = reviews.sparkSession, catalog.select("asin", "brand", "price", "sales_rank")
     shared = [totals.product_totals(reviews), totals.reviewer_totals(reviews, profile), catalog]
     products, reviewers, catalog = run_concurrently(spark, materialize, shared)
     brands = materialize(totals.brand_totals(products, catalog, profile).drop("top_asin"))

@@ -70,19 +70,19 @@ def scaled_features(scored: DataFrame) -> DataFrame:
     return minmax_scale(cluster_features(scored), SCALED_NAMES)
 
 
-def assign_segments(scaled: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+def assign_segments(scaled: DataFrame, k: int = SEGMENTS, seed: int = SEED, starts: int = 1) -> DataFrame:
     """Each product's scaled features and k-means ``cluster``; cluster 0 has the highest mean revenue."""
     points = materialize(scaled.select("asin", *COORDINATES), "points")
-    (clustering,) = fit_kmeans(points, "asin", COORDINATES, [k], seed)
+    (clustering,) = fit_kmeans(points, "asin", COORDINATES, [k], seed, starts)
     return points.withColumn("cluster", clustering.nearest())
 
 
-def sweep_segment_counts(scaled: DataFrame, ks: Sequence[int], seed: int = SEED) -> DataFrame:
+def sweep_segment_counts(scaled: DataFrame, ks: Sequence[int], seed: int = SEED, starts: int = 1) -> DataFrame:
     """``(k, products, centers, cost)`` for each ``k`` that the data allows; look for the bend in ``cost``."""
     points = materialize(scaled.select("asin", *COORDINATES), "points")
     rows = [
         (k, sum(fit.sizes), [list(center) for center in fit.centers], fit.cost)
-        for k, fit in zip(ks, fit_kmeans(points, "asin", COORDINATES, ks, seed))
+        for k, fit in zip(ks, fit_kmeans(points, "asin", COORDINATES, ks, seed, starts))
         if len(fit.centers) == k
     ]
     return constant_table(points.sparkSession, rows, SWEEP_SCHEMA)

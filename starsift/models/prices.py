@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import known
 from starsift.functions.text import words
 from starsift.models.holdout import is_held_out
-from starsift.models.terms import linear_score, store_examples, term_buckets
+from starsift.models.terms import FIT_SETTINGS, linear_score, store_examples, term_buckets
 
 PENALTY = 0.003
 ITERATIONS = 30
@@ -38,7 +38,7 @@ def impute_prices(products: DataFrame) -> DataFrame:
     if lowest == highest:
         estimate = F.lit(lowest or 0.0)
     else:
-        regression = LinearRegression(regParam=PENALTY, maxIter=ITERATIONS, standardization=False)
+        regression = LinearRegression(regParam=PENALTY, maxIter=ITERATIONS, **FIT_SETTINGS)
         score = linear_score(examples, regression.fit(examples.dropna(subset="label")))
         estimate = F.least(F.greatest(score, F.lit(lowest)), F.lit(highest))
     predicted = examples.select("asin", "price", "held_out", F.round(F.expm1(estimate), 2).alias("predicted_price"))

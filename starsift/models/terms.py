@@ -15,6 +15,9 @@ from starsift.scratch import materialize
 HASH_BUCKETS = 1 << 17
 WEIGHT_DECIMALS = 4
 
+# Terms are all ones, so they need no standardising. Three levels of merging keep gradients from piling up in one place.
+FIT_SETTINGS = {"standardization": False, "aggregationDepth": 3}
+
 
 def term_buckets(terms: ColumnOrName, field: str) -> Column:
     """The hash bucket of each term. The same term gets another bucket in another ``field``."""

@@ -13,7 +13,7 @@ from starsift.functions.numbers import known
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The row with the greatest ``version`` for each key. Versions must be unique within a key.
+    """The row with the greatest ``version`` for each key. Versions must not be null; a tie goes to either row.
 
     This is an aggregate, so each task reduces a hot key to one row before the shuffle, and there is one aggregate
     per column, so columns that the caller never uses are pruned from the scan.

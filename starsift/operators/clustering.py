@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -17,7 +18,7 @@ from starsift.session import run_concurrently
 
 MAX_ITERATIONS = 500
 SETTLED_MOVE = 1e-5
-MAX_STARTS = 5
+MAX_FAILED_STARTS = 10
 
 Center = tuple[float, ...]
 
@@ -47,10 +48,13 @@ class Clustering:
         return _position_of_least(_squared_distances(_point(self.columns), self.centers))
 
 
-def fit_kmeans(points: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int) -> list[Clustering]:
+def fit_kmeans(
+    points: DataFrame, key: str, columns: Sequence[str], ks: Sequence[int], seed: int, starts: int = 1
+) -> list[Clustering]:
     """One clustering for each ``k``, with fewer than ``k`` clusters only where there are fewer distinct points.
 
-    The points, each with a unique ``key``, are arranged once, and all fits start from them side by side.
+    The points, each with a unique ``key``, are arranged once, and all fits start from them side by side. K-means
+    finds only a local optimum; with several ``starts``, the one with the lowest cost is kept.
     """
     arranged = repeatable_layout(points, [key], points.count()).select(_point(columns).alias("point"))
     arranged.persist()
@@ -60,23 +64,26 @@ def fit_kmeans(points: DataFrame, key: str, columns: Sequence[str], ks: Sequence
         def fit(k: int) -> Clustering:
             if len(distinct) <= k:
                 return _measured(arranged, columns, distinct)
-            return _fit_without_empty_clusters(arranged, columns, k, seed)
+            return min(islice(_full_clusterings(arranged, columns, k, seed), starts), key=lambda found: found.cost)
 
         return run_concurrently(points.sparkSession, fit, ks)
     finally:
         arranged.unpersist()
 
 
-def _fit_without_empty_clusters(arranged: DataFrame, columns: Sequence[str], k: int, seed: int) -> Clustering:
-    """The random start can find fewer than ``k`` useful centres; if so, start again and search for longer."""
-    vectors = arranged.select(array_to_vector(F.col("point")).alias("features"))
-    for start in range(MAX_STARTS):
-        kmeans = KMeans(k=k, seed=seed + start, initSteps=2 + start * k, tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS)
+def _full_clusterings(arranged: DataFrame, columns: Sequence[str], k: int, seed: int) -> Iterator[Clustering]:
+    """Fits from one seed after another. A start that finds too few useful centres makes the next search longer."""
+    vectors, failures = arranged.select(array_to_vector(F.col("point")).alias("features")), 0
+    while failures < MAX_FAILED_STARTS:
+        kmeans = KMeans(k=k, seed=seed, initSteps=2 + failures * k, tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS)
         centers = [tuple(center.tolist()) for center in kmeans.fit(vectors).clusterCenters()]
         clustering = _measured(arranged, columns, centers)
         if len(centers) == k and all(clustering.sizes):
-            return clustering
-    raise RuntimeError(f"No start out of {MAX_STARTS} gave {k} non-empty clusters.")
+            yield clustering
+        else:
+            failures += 1
+        seed += 1
+    raise RuntimeError(f"{MAX_FAILED_STARTS} starts gave fewer than {k} non-empty clusters.")
 
 
 def _measured(arranged: DataFrame, columns: Sequence[str], centers: Sequence[Center]) -> Clustering:

@@ -42,8 +42,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
             F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
         )
         neighbourhoods = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
-        contract = partial(_contract, level=len(levels), edges_in_memory=edges_in_memory)
-        memberships = neighbourhoods.mapInArrow(contract, f"node {kind}, group {kind}")
+        merge = partial(_merge_locally, level=len(levels), edges_in_memory=edges_in_memory)
+        memberships = neighbourhoods.mapInArrow(merge, f"node {kind}, group {kind}")
         # A node is in at most one group per chunk of edges, which keeps these sets small.
         groups = materialize(memberships.groupBy("node").agg(F.collect_set("group").alias("groups")), "components")
         levels.append(groups.select("node", F.array_min("groups").alias("component")))
@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     return resolved
 
 
-def _contract(batches: Iterator[pa.RecordBatch], level: int, edges_in_memory: int) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterator[pa.RecordBatch], level: int, edges_in_memory: int) -> Iterator[pa.RecordBatch]:
     held, edges = [], 0
     for batch in batches:
         held.append(batch)

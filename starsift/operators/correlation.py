@@ -50,12 +50,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pass gives those covariances, a row per column, and the matrix is filled in from them.
     """
     size, steps = len(columns), range(len(columns) // 2 + 1)
-    values = df.select(_doubles(columns).alias("values")).select(
-        "values", F.posexplode_outer("values").alias("column", "x")
-    )
-    ring = values.select(
-        "column", "x", *[F.get("values", (F.col("column") + step) % size).alias(f"y{step}") for step in steps]
-    )
+    rows = df.select(_doubles(columns).alias("values"))
+    partners = {f"y{step}": F.get("values", (F.col("column") + step) % size) for step in steps}
+    ring = rows.select("values", F.posexplode_outer("values").alias("column", "x")).withColumns(partners)
     moments = ring.groupBy("column").agg(F.min("x") < F.max("x"), *[F.covar_pop("x", f"y{step}") for step in steps])
 
     spreads, covariances = {}, {}

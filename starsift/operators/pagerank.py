@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.operators.joins import partitioned_once
 from starsift.scratch import materialize
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 6
 MAX_CHECKPOINTS = 200
 
 
@@ -23,6 +23,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     solution, so they are ignored while iterating and the scores are normalised once at the end. A step is then one
     join and one sum, with no global total, and the sum is combined in each task before it reaches a popular target.
     """
+    if not 0 < damping < 1:
+        raise ValueError(f"The damping factor must lie strictly between 0 and 1, got {damping}.")
     with partitioned_once(links, "source") as by_source:
         weights = _settle(by_source, damping, tolerance / _error_per_change(nodes.count(), damping))
     total = nodes.agg(F.count("*")).scalar() + F.coalesce(weights.agg(F.sum(F.col("weight") - 1)).scalar(), F.lit(0))
@@ -31,13 +33,13 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
 
 
 def _settle(links: DataFrame, damping: float, max_change: float) -> DataFrame:
-    """Step until no weight grows by more than a relative ``max_change`` from one checkpoint to the next."""
-    weights = materialize(_step(links, None, damping), "pagerank")
+    """Step until no weight grew by more than a relative ``max_change`` in the step before a checkpoint."""
+    weights = None
     for _ in range(MAX_CHECKPOINTS):
-        previous = weights.select("node", F.col("weight").alias("previous"))
-        for _ in range(STEPS_PER_CHECKPOINT):
+        for _ in range(STEPS_PER_CHECKPOINT - 1):
             weights = _step(links, weights, damping)
-        weights = materialize(weights.join(previous.hint("merge"), "node"), "pagerank")
+        previous = weights.select("node", F.col("weight").alias("previous"))
+        weights = materialize(_step(links, weights, damping).join(previous.hint("merge"), "node"), "pagerank")
         if weights.where(F.col("weight") - F.col("previous") > max_change * F.col("weight")).isEmpty():
             return weights
     raise RuntimeError("PageRank did not converge; use a lower damping factor or a wider tolerance.")
@@ -55,10 +57,9 @@ def _step(links: DataFrame, weights: DataFrame | None, damping: float) -> DataFr
 
 
 def _error_per_change(nodes: int, damping: float) -> float:
-    """How many times the last relative change between checkpoints a weight may still grow.
+    """How many times its last relative change a weight may still grow.
 
-    What is still to come is the last change carried along paths of every length, once per checkpoint that fits in
-    the path. Paths of length ``t`` bring a node at most ``nodes * damping ** t``, which bounds their mean length.
+    What is still to come is the last change carried along paths of every length, once per link of the path. Paths of
+    length ``t`` bring a node at most ``nodes * damping ** t``, which bounds their mean length.
     """
-    mean_path = math.log(max(nodes, 1)) / -math.log(damping) + 1 / (1 - damping)
-    return mean_path / STEPS_PER_CHECKPOINT
+    return math.log(max(nodes, 1)) / -math.log(damping) + 1 / (1 - damping)

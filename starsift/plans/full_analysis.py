@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Callable
 from functools import cache, reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +21,8 @@ from starsift.scratch import new_path
 from starsift.session import run_concurrently
 from starsift.sources.database import Source, as_database
 
-STAGES = (
-    "prepare_reviews",
-    "prepare_catalog",
-    "catalog_null_profile",
-    "ranking_reports_export",
-    "feature_histograms",
-    "feature_pair_density",
-    "pair_correlations",
-    "pearson_matrix",
-    "spearman_matrix",
-    "top_product_segments",
-    "segment_keywords",
-    "product_feature_terms",
-    "product_complaint_phrases",
-)
+Value = TypeVar("Value")
+Table = Callable[[], DataFrame]
 
 _OWNER_PREFIX = "_run-"
 
@@ -43,100 +32,99 @@ def full_analysis_run(
 ) -> DataFrame:
     """Save cleaning, reports, correlations, segments and text mining as thirteen tables, and count their rows.
 
-    ``output`` stands for one run. Starting again on the same folder skips the finished tables and rewrites any
-    half-written one, so a new run over changed data needs a new folder.
+    ``source`` carries the format, location and name of the database. ``output`` stands for one run: starting again
+    on the same folder skips the finished tables and rewrites any half-written one, so a new run over changed data
+    needs a new folder.
     """
-    run = _Run(spark, Inputs(spark, source), output or new_path(spark, "analysis"), asin)
-    database = as_database(source)
-    run.claim_folder(database.format, database.location, database.name, asin)
-    branches = (run.clean_and_rank, run.correlate, run.segment, run.examine_product)
-    run.catalog()
-    run_concurrently(spark, lambda branch: branch(), branches)
-    return run.row_counts()
-
-
-class _Run:
-    """The stages, in branches that depend on nothing but the cleaned catalogue."""
-
-    def __init__(self, spark: SparkSession, inputs: Inputs, folder: str, asin: str | None) -> None:
-        self._spark, self._inputs, self._folder, self._asin = spark, inputs, folder, asin
-
-    def claim_folder(self, *parameters: str | None) -> None:
-        """Refuse to resume from tables that were made with other parameters."""
-        owner = _OWNER_PREFIX + hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]
-        if any(
-            name.startswith(_OWNER_PREFIX) and name != owner for name in files.list_names(self._spark, self._folder)
-        ):
-            raise ValueError(f"{self._folder} holds a run with another source or product; choose a new folder.")
-        files.mark_complete(self._spark, files.child(self._folder, owner))
-
-    def catalog(self) -> DataFrame:
-        return self._stage("prepare_catalog", lambda: prepare.prepare_catalog(self._inputs.meta()))
-
-    def clean_and_rank(self) -> None:
-        reviews, meta = self._inputs.reviews(), self._inputs.meta()
-
-        def exported_reports() -> DataFrame:
-            published = reports.all_reports(reviews, meta)
-            reports.export_reports(published, files.child(self._folder, "csv"))
-            return reports.stack_reports(published)
-
-        self._stage("prepare_reviews", lambda: prepare.prepare_reviews(reviews))
-        self._stage("catalog_null_profile", lambda: quality.catalog_null_profile(prepare.current_products(meta)))
-        self._stage("ranking_reports_export", exported_reports)
-
-    def correlate(self) -> None:
-        features = cache(lambda: FeatureTable.build(self._inputs.reviews(), self.catalog()))
-        values = cache(lambda: features().stored_values())
-        self._stage("feature_histograms", lambda: histograms(values(), FEATURES))
-        self._stage("feature_pair_density", lambda: pair_density(values(), FEATURES))
-        self._stage("pair_correlations", lambda: pair_correlations(values(), KEY_PAIRS))
-        self._stage("pearson_matrix", lambda: correlation_matrix(values(), FEATURES))
-        self._stage("spearman_matrix", lambda: spearman_matrix(features()))
-
-    def segment(self) -> None:
-        inputs, catalog = self._inputs, self.catalog()
-
-        def clustered() -> DataFrame:
-            return segments.assign_segments(
-                segments.scaled_features(segments.scored_products(inputs.reviews(), catalog))
-            )
-
-        def described() -> DataFrame:
-            found = keywords.cluster_keywords(saved_segments, inputs.meta(), inputs.stop_words(), inputs.lexicon())
-            return keywords.with_member_lists(found, saved_segments)
-
-        saved_segments = self._stage("top_product_segments", clustered)
-        self._stage("segment_keywords", described)
-
-    def examine_product(self) -> None:
-        inputs, reviews = self._inputs, self._inputs.reviews()
-        chosen, stop_words = cache(lambda: inputs.chosen_product(self._asin)), cache(inputs.stop_words)
-
-        def advertised() -> DataFrame:
-            return keywords.product_feature_terms(reviews, self.catalog(), stop_words(), inputs.lexicon(), chosen())
-
-        def criticised() -> DataFrame:
-            return complaints.complaint_phrases(
-                complaints.product_complaints(reviews, inputs.meta(), chosen()), stop_words()
-            )
-
-        self._stage("product_feature_terms", advertised)
-        self._stage("product_complaint_phrases", criticised)
-
-    def row_counts(self) -> DataFrame:
-        counts = (
-            self._spark.read.parquet(files.child(self._folder, stage)).select(
-                F.lit(stage).alias("stage"), F.lit(number).alias("stage_number"), F.count("*").alias("row_count")
-            )
-            for number, stage in enumerate(STAGES, start=1)
-        )
-        return reduce(DataFrame.union, counts)
-
-    def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The stage's table, computed only if no earlier attempt finished it."""
-        path = files.child(self._folder, name)
-        if not files.is_complete(self._spark, path):
-            compute().write.parquet(files.claim(self._spark, path), mode="overwrite")
-            files.mark_complete(self._spark, path)
-        return self._spark.read.parquet(path)
+    folder, database = output or new_path(spark, "analysis"), as_database(source)
+    _reserve(spark, folder, database.format, database.location, database.name, asin)
+    stages = _stages(spark, Inputs(spark, source), folder, asin)
+    tables = run_concurrently(spark, lambda table: table(), stages.values())
+    counts = (
+        table.select(F.lit(stage).alias("stage"), F.lit(number).alias("stage_number"), F.count("*").alias("row_count"))
+        for number, (stage, table) in enumerate(zip(stages, tables), start=1)
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def _stages(spark: SparkSession, inputs: Inputs, folder: str, asin: str | None) -> dict[str, Table]:
+    """Each stage's saved table. Nothing runs until a table is asked for, and what stages share runs once."""
+    reviews, meta = inputs.reviews(), inputs.meta()
+
+    def catalog() -> DataFrame:
+        return saved["prepare_catalog"]()
+
+    features = _once(lambda: FeatureTable.build(reviews, catalog()))
+    values = _once(lambda: features().stored_values())
+    product = _once(lambda: inputs.chosen_product(asin))
+    stop_words = _once(inputs.stop_words)
+
+    def exported_reports() -> DataFrame:
+        published = reports.all_reports(reviews, catalog())
+        reports.export_reports(published, files.child(folder, "csv"))
+        return reports.stack_reports(published)
+
+    def top_segments() -> DataFrame:
+        return segments.assign_segments(segments.scaled_features(segments.scored_products(reviews, catalog())))
+
+    def segment_keywords() -> DataFrame:
+        clusters = saved["top_product_segments"]()
+        found = keywords.cluster_keywords(clusters, meta, stop_words(), inputs.lexicon())
+        return keywords.with_member_lists(found, clusters)
+
+    def feature_terms() -> DataFrame:
+        return keywords.product_feature_terms(reviews, catalog(), stop_words(), inputs.lexicon(), product())
+
+    def complaint_phrases() -> DataFrame:
+        return complaints.complaint_phrases(complaints.product_complaints(reviews, meta, product()), stop_words())
+
+    computations = {
+        "prepare_reviews": lambda: prepare.prepare_reviews(reviews),
+        "prepare_catalog": lambda: prepare.prepare_catalog(meta),
+        "catalog_null_profile": lambda: quality.catalog_null_profile(prepare.current_products(meta)),
+        "ranking_reports_export": exported_reports,
+        "feature_histograms": lambda: histograms(values(), FEATURES),
+        "feature_pair_density": lambda: pair_density(values(), FEATURES),
+        "pair_correlations": lambda: pair_correlations(values(), KEY_PAIRS),
+        "pearson_matrix": lambda: correlation_matrix(values(), FEATURES),
+        "spearman_matrix": lambda: spearman_matrix(features()),
+        "top_product_segments": top_segments,
+        "segment_keywords": segment_keywords,
+        "product_feature_terms": feature_terms,
+        "product_complaint_phrases": complaint_phrases,
+    }
+    saved = {name: _saved(spark, files.child(folder, name), compute) for name, compute in computations.items()}
+    return saved
+
+
+def _saved(spark: SparkSession, path: str, compute: Table) -> Table:
+    """The table at ``path``, computed only if no earlier attempt finished it."""
+
+    def table() -> DataFrame:
+        if files.is_complete(spark, path):
+            return spark.read.parquet(path)
+        rows = compute()
+        rows.write.parquet(files.claim(spark, path), mode="overwrite")
+        files.mark_complete(spark, path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return _once(table)
+
+
+def _once(compute: Callable[[], Value]) -> Callable[[], Value]:
+    """``compute``, run by the first thread that needs it while the others wait for its result."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def value() -> Value:
+        with lock:
+            return remembered()
+
+    return value
+
+
+def _reserve(spark: SparkSession, folder: str, *parameters: str | None) -> None:
+    """Refuse to resume from tables that were made with other parameters."""
+    owner = _OWNER_PREFIX + hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]
+    if any(name.startswith(_OWNER_PREFIX) and name != owner for name in files.list_names(spark, folder)):
+        raise ValueError(f"{folder} holds a run with another source or product; choose a new folder.")
+    files.mark_complete(spark, files.child(folder, owner))

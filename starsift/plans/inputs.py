@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,12 @@ from starsift.analysis import prepare, segments, totals
 from starsift.analysis.complaints import most_reviewed_asin
 from starsift.analysis.features import FeatureTable
 from starsift.analysis.prepare import Profile
+from starsift.frames import constant_table
 from starsift.operators.tokens import StopWords
-from starsift.sources.database import Source, read_collection
+from starsift.schemas import TAG_LEXICON
+from starsift.sources.database import Source, has_collection, read_collection
+
+_log = logging.getLogger(__name__)
 
 
 class Inputs:
@@ -30,12 +35,18 @@ class Inputs:
         return self._meta()
 
     def lexicon(self) -> DataFrame:
-        """The usual part of speech of each known word."""
-        return read_collection(self._spark, self._source, "tag_lexicon")
+        """The usual part of speech of each known word. Without a stored lexicon, every word's is guessed."""
+        if has_collection(self._spark, self._source, "tag_lexicon"):
+            return read_collection(self._spark, self._source, "tag_lexicon")
+        _log.warning("The database has no tag_lexicon, so every word but a number counts as a noun.")
+        return constant_table(self._spark, [], TAG_LEXICON)
 
     def stop_words(self) -> StopWords:
-        """The stored stop list."""
-        return StopWords.from_table(read_collection(self._spark, self._source, "stop_words"))
+        """The stored stop list, or else the built-in English one."""
+        if has_collection(self._spark, self._source, "stop_words"):
+            return StopWords.from_table(read_collection(self._spark, self._source, "stop_words"))
+        _log.warning("The database has no stop_words, so the built-in English list is used.")
+        return StopWords.english()
 
     def products(self) -> DataFrame:
         """The newest catalogue row of each product."""

@@ -118,18 +118,17 @@ def product_rating_ranking(spark: SparkSession, source: Source) -> DataFrame:
 def ranking_reports_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Compute the ten reports, export each as a CSV file, and return them as one table."""
     inputs = Inputs(spark, source)
-    published = reports.all_reports(inputs.reviews(), inputs.meta())
+    published = reports.all_reports(inputs.reviews(), inputs.catalog())
     reports.export_reports(published, output or new_path(spark, "reports"))
     return reports.stack_reports(published)
 
 
 def complete_case_reports_run(spark: SparkSession, source: Source) -> DataFrame:
     """Print both schemas and the ten complete-case reports, and return the reports as one table."""
-    inputs = Inputs(spark, source)
-    reviews, meta = inputs.reviews(), inputs.meta()
-    reviews.printSchema()
-    meta.printSchema()
-    computed = reports.all_reports(reviews, meta, COMPLETE_CASE)
+    inputs = Inputs(spark, source, COMPLETE_CASE)
+    inputs.reviews().printSchema()
+    inputs.meta().printSchema()
+    computed = reports.all_reports(inputs.reviews(), inputs.catalog(), COMPLETE_CASE)
     for name, report in computed.items():
         print(name)
         report.show(reports.LAYOUTS[name].rows, truncate=False)

@@ -1,4 +1,7 @@
-"""Revenue scores and k-means segments, for the most-reviewed products or the whole catalogue."""
+"""Revenue scores and k-means segments, for the most-reviewed products or the whole catalogue.
+
+Clustering jobs take a ``seed``, and a number of random ``starts`` of which the tightest result is kept.
+"""
 
 from __future__ import annotations
 
@@ -23,10 +26,10 @@ def top_product_features(spark: SparkSession, source: Source, n: int = TOP_PRODU
 
 
 def top_product_segments(
-    spark: SparkSession, source: Source, n: int = TOP_PRODUCTS, k: int = SEGMENTS, seed: int = SEED
+    spark: SparkSession, source: Source, n: int = TOP_PRODUCTS, k: int = SEGMENTS, seed: int = SEED, starts: int = 1
 ) -> DataFrame:
     """The most-reviewed products in ``k`` segments."""
-    return segments.assign_segments(top_product_features(spark, source, n), k, seed)
+    return segments.assign_segments(top_product_features(spark, source, n), k, seed, starts)
 
 
 def catalog_revenue_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,23 +37,29 @@ def catalog_revenue_scores(spark: SparkSession, source: Source) -> DataFrame:
     return segments.revenue_ranking(numeric_catalog(Inputs(spark, source).meta()))
 
 
-def catalog_segments(spark: SparkSession, source: Source, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+def catalog_segments(
+    spark: SparkSession, source: Source, k: int = SEGMENTS, seed: int = SEED, starts: int = 1
+) -> DataFrame:
     """All products that have good and bad reviews, in ``k`` segments."""
-    return segments.assign_segments(segments.scaled_features(Inputs(spark, source).scored_products(None)), k, seed)
+    scaled = segments.scaled_features(Inputs(spark, source).scored_products(None))
+    return segments.assign_segments(scaled, k, seed, starts)
 
 
 def segment_count_sweep(
-    spark: SparkSession, source: Source, min_k: int = 2, max_k: int = 10, seed: int = SEED
+    spark: SparkSession, source: Source, min_k: int = 2, max_k: int = 10, seed: int = SEED, starts: int = 1
 ) -> DataFrame:
     """The centres and cost of clustering the whole catalogue for every ``k`` in a range, to help choose one."""
     scaled = segments.scaled_features(Inputs(spark, source).scored_products(None))
-    return segments.sweep_segment_counts(scaled, range(min_k, max_k + 1), seed)
+    return segments.sweep_segment_counts(scaled, range(min_k, max_k + 1), seed, starts)
 
 
-def segment_profiles(spark: SparkSession, source: Source, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+def segment_profiles(
+    spark: SparkSession, source: Source, k: int = SEGMENTS, seed: int = SEED, starts: int = 1
+) -> DataFrame:
     """The size, mean price, rank, revenue score and review counts of each segment of the whole catalogue."""
     scored = Inputs(spark, source).scored_products(None)
-    return segments.segment_profiles(segments.assign_segments(segments.scaled_features(scored), k, seed), scored)
+    assigned = segments.assign_segments(segments.scaled_features(scored), k, seed, starts)
+    return segments.segment_profiles(assigned, scored)
 
 
 def products_to_improve(spark: SparkSession, source: Source, n: int = TOP_PRODUCTS) -> DataFrame:

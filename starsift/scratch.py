@@ -6,9 +6,11 @@ survives the loss of any executor, and gives the optimiser a measured size where
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import threading
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
+    temporary = tempfile.TemporaryDirectory(prefix="starsift-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(Path(temporary.name).as_uri())
     return context.getCheckpointDir()
 
 

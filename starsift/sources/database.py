@@ -72,6 +72,14 @@ def read_collection(spark: SparkSession, source: Source, name: str, spread: bool
     return collection
 
 
+def has_collection(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether the database has this collection. The document store cannot tell a missing one from an empty one."""
+    database = as_database(source)
+    if database.format == DOCUMENT_STORE:
+        return not read_collection(spark, database, name).isEmpty()
+    return files.exists(spark, database.address(name)["path"])
+
+
 def write_collection(df: DataFrame, target: Source, name: str) -> None:
     """Store ``df`` as a collection in a file format, replacing one that was stored this way before."""
     database = as_database(target)

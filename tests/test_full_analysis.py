@@ -4,10 +4,11 @@ import pytest
 
 from starsift import files
 from starsift.plans import cleaning_sql, full_analysis, rankings_sql, statistics_sql, text_mining_sql
-from starsift.plans.full_analysis import STAGES, full_analysis_run
+from starsift.plans.full_analysis import full_analysis_run
 from tests.comparison import assert_matches_sql, connect, rows
 
-EXACT_STAGES = {
+# Every stage in order, with the statement that its table must match where there is one.
+STAGES = {
     "prepare_reviews": cleaning_sql.PREPARED_REVIEWS,
     "prepare_catalog": cleaning_sql.PREPARED_CATALOG,
     "catalog_null_profile": cleaning_sql.CATALOG_NULL_PROFILE,
@@ -17,6 +18,8 @@ EXACT_STAGES = {
     "pair_correlations": statistics_sql.PAIR_CORRELATIONS,
     "pearson_matrix": statistics_sql.PEARSON_MATRIX,
     "spearman_matrix": statistics_sql.SPEARMAN_MATRIX,
+    "top_product_segments": None,
+    "segment_keywords": None,
     "product_feature_terms": text_mining_sql.PRODUCT_FEATURE_TERMS,
     "product_complaint_phrases": text_mining_sql.PRODUCT_COMPLAINT_PHRASES,
 }
@@ -37,8 +40,9 @@ def test_a_stopped_run_resumes_to_the_same_tables(spark, small_shop, unruly_shop
     tables, connection = {stage: spark.read.parquet(str(tmp_path / stage)) for stage in STAGES}, connect(small_shop)
     assert summary == [(stage, number, table.count()) for number, (stage, table) in enumerate(tables.items(), start=1)]
     assert finished_files and sorted(tmp_path.glob("prepare_*/*.parquet")) == finished_files
-    for stage, statement in EXACT_STAGES.items():
-        assert_matches_sql(tables[stage], connection, statement)
+    for stage, statement in STAGES.items():
+        if statement:
+            assert_matches_sql(tables[stage], connection, statement)
     connection.register("segments", tables["top_product_segments"].toPandas())
     assert_matches_sql(
         tables["segment_keywords"].drop("members"), connection, text_mining_sql.KEYWORDS_OF_GIVEN_SEGMENTS

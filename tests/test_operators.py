@@ -7,6 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import fill_with_mean, latest_per_key
@@ -72,6 +73,19 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert_same_rows(rows(lookup(skewed, table, "key", ["id"], how)), rows(skewed.join(table, "key", how)))
 
 
+def test_joining_and_numbering_survive_tasks_that_die_half_way(spark, skewed, as_if_large):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch.slice(0, 100)
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
+                raise RuntimeError("simulated loss")
+            yield batch.slice(100)
+
+    keys = spark.range(500).toDF("key")
+    numbered = number_rows(lookup(skewed.mapInArrow(dying_once, skewed.schema), keys, "key", ["id"]), ["id"])
+    assert_same_rows(rows(numbered, "place", "id"), enumerate((n for n in range(6_000) if n % 3 < 2), start=1))
+
+
 def test_hot_keys_null_included_are_cut_into_small_pieces(skewed):
     pieces = HotKeys.measure(skewed, "key").scatter(skewed, ["id"]).groupBy("key", SALT).count()
     assert pieces.agg(F.max("count")).first()[0] < skewed.count() / 20

@@ -67,6 +67,13 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
     assert [(row.k, len(row.centers)) for row in sweep] == [(2, 2), (3, 3), (4, 4)]
 
 
+def test_the_best_of_several_starts_is_kept(spark):
+    products = as_products(spark, np.random.default_rng(6).random((60, 3)))
+    single = [sweep_segment_counts(products, [6], seed).first().cost for seed in (1, 2)]
+    assert single[0] != single[1]
+    assert sweep_segment_counts(products, [6], seed=1, starts=2).first().cost == min(single)
+
+
 def test_sweep_reports_settled_centers_and_their_true_cost(spark, small_shop):
     points = connect(small_shop).sql(SCALED_CLUSTER_FEATURES).df()[list(COORDINATES)].to_numpy()
     sweep = segmentation.segment_count_sweep(spark, small_shop).collect()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starsift import Database, scratch
 from starsift.functions.catalog import MAIN_CATEGORY
-from starsift.plans import cleaning
+from starsift.plans import cleaning, text_mining
 from starsift.sources.database import read_collection, write_collection
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.lines import write_json_lines
@@ -38,6 +38,14 @@ def test_sales_ranks_may_be_stored_as_a_struct(spark, unruly_shop, tmp_path):
     )
 
 
+def test_two_plain_json_files_without_ids_or_word_lists_are_enough(spark, tmp_path, caplog):
+    (tmp_path / "meta.json").write_text('{"asin": "007", "title": "the rope and the Rope", "salesRank": {"Toys": 1}}')
+    (tmp_path / "reviews.json").write_text('{"asin": "007", "overall": 5}\n{"asin": "007", "overall": 1}')
+    terms = text_mining.product_feature_terms(spark, Database(str(tmp_path), format="json"))
+    assert rows(terms) == [("007", 1, "rope", 1, 2)]
+    assert "stop_words" in caplog.text and "tag_lexicon" in caplog.text
+
+
 def test_document_store_options_are_passed_on_but_not_printed():
     # The address and password are made up for this test.
     uri = "mongodb://user:secret@db.invalid"
