@@ -8,7 +8,7 @@ very case that matters, one author rating one product a great many times.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import JoinWith, repeated_lookup
@@ -35,22 +35,24 @@ def adjusted_ratings(reviews: DataFrame, penalty: float = PENALTY, tolerance: fl
             state = materialize(_with_response(state, by_product, by_author, penalty), "effects")
             sums = state.agg(*_step_sums(mean)).first()
             if (sums.error or 0.0) <= tolerance:
-                return state.select(
-                    "asin", "ratings", "overall_mean", (mean + F.col("effect")).alias("adjusted_rating")
-                )
-            step = sums.rr / sums.pq
-            # The next residual's norm follows from this state's sums, so a step needs a single pass.
-            carry = max(1 - (2 * step * sums.rq - step * step * sums.qq) / sums.rr, 0.0)
-            moved = {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("response"),
-            }
-            state = state.withColumns(moved).withColumn(
-                "direction", _preconditioned("residual") + carry * F.col("direction")
-            )
+                adjusted = (mean + F.col("effect")).alias("adjusted_rating")
+                return state.select("asin", "ratings", "overall_mean", adjusted)
+            state = _advanced(state, sums)
     raise RuntimeError(f"The effects did not settle in {MAX_STEPS} steps; use a larger penalty or tolerance.")
 
 
+def _advanced(state: DataFrame, sums: Row) -> DataFrame:
+    """Move the effects along ``direction`` as far as helps, and choose the next direction."""
+    step = sums.rr / sums.pq
+    # The next residual's norm follows from this state's sums, so a step needs a single pass.
+    carry = max(1 - (2 * step * sums.rq - step * step * sums.qq) / sums.rr, 0.0)
+    return (
+        state.withColumn("effect", F.col("effect") + step * F.col("direction"))
+        .withColumn("residual", F.col("residual") - step * F.col("response"))
+        .withColumn("direction", _preconditioned("residual") + carry * F.col("direction"))
+    )
+
+
 def _initial_state(pairs: DataFrame, by_author: JoinWith, mean: float, penalty: float) -> DataFrame:
     """Per product at effect 0: the residual of its equation, and that equation's diagonal and row sum."""
     n, excess = F.col("n"), F.col("stars") - mean * F.col("n")
@@ -77,7 +79,7 @@ def _with_response(state: DataFrame, by_product: JoinWith, by_author: JoinWith,
 
 
 def _step_sums(mean: float) -> list[Column]:
-    """The inner products of one step, and a proven bound on the relative error of every adjusted rating.
+    """Inner products of residual (r), direction (p) and response (q), and a bound on every rating's relative error.
 
     The matrix is diagonally dominant with no positive entry off the diagonal, so no effect is further from its exact
     value than the largest ratio of residual to row sum.

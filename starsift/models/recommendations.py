@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.catalog import PATH_SEPARATOR
 from starsift.functions.reviews import is_good
+from starsift.operators.aggregates import sum_or_zero
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import number_rows, top_k_per_group
 from starsift.scratch import materialize
@@ -58,15 +59,15 @@ def _on_both_shelves(rows: DataFrame) -> DataFrame:
 
 def _shelve(catalog: DataFrame, history: DataFrame) -> DataFrame:
     """``(asin, shelf, likes, slot)``: all shelves laid end to end, each with its most liked products first."""
-    liked = catalog.join(
-        history.groupBy("asin").agg(F.sum("likes").alias("likes")), "asin", "left"
-    ).fillna({"likes": 0})
+    likes = history.groupBy("asin").agg(F.sum("likes").alias("likes"))
+    liked = catalog.join(likes, "asin", "left").fillna({"likes": 0})
     return number_rows(_on_both_shelves(liked), ["shelf", F.desc("likes"), "asin"], "slot")
 
 
 def _slots_to_consider(history: DataFrame, slots: DataFrame, n: int, prior_reviews: float) -> DataFrame:
     """``(reviewerID, slot, boost)``, reaching far enough along each shelf to pass all that the person has reviewed."""
-    share = (F.sum("likes") + 1) / (history.agg(F.coalesce(F.sum("likes"), F.lit(0))).first()[0] + 1)
+    (all_likes,) = history.agg(sum_or_zero("likes")).first()
+    share = (F.sum("likes") + 1) / (all_likes + 1)
     shelves = slots.groupBy("shelf").agg(
         F.min("slot").alias("first"), F.max("slot").alias("last"), share.alias("share")
     )

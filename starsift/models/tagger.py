@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import array_literal
 from starsift.functions.text import guessed_tag
 from starsift.models.holdout import is_held_out_sentence
+from starsift.operators.ranking import number_rows
 from starsift.scratch import materialize
 
 # Tasks receive these functions by value, so executors need not have the package installed.
@@ -46,12 +47,11 @@ class Tagger:
         counts = materialize(sightings.groupBy("cue", "tag").count(), "cue-counts")
         is_prior = F.col("cue") == 0
         totals = dict(counts.where(is_prior).orderBy(F.desc("count"), "tag").select("tag", "count").take(MAX_TAGS))
-        by_tag = [F.sum(F.when(F.col("tag") == tag, F.col("count")).otherwise(0)) for tag in totals]
-        per_cue = counts.groupBy("cue").agg(
-            F.sum("count").alias("count"), F.array(*by_tag).cast("array<bigint>").alias("by_tag")
-        )
-        common = per_cue.where(is_prior | (F.col("count") >= MIN_CUE_COUNT)).orderBy(F.desc("count"), "cue")
-        table = common.limit(MAX_CUES).toArrow().sort_by("cue")
+        by_tag = F.array(*[F.sum(F.when(F.col("tag") == tag, F.col("count")).otherwise(0)) for tag in totals])
+        per_cue = counts.groupBy("cue").agg(F.sum("count").alias("count"), by_tag.cast("array<bigint>").alias("by_tag"))
+        # A limit this large would have every task send that many rows to a single one, so the cues are numbered.
+        common = number_rows(per_cue.where(is_prior | (F.col("count") >= MIN_CUE_COUNT)), [F.desc("count"), "cue"])
+        table = common.where(F.col("place") <= MAX_CUES).toArrow().sort_by("cue")
 
         cues = table["cue"].to_numpy()
         seen = table["by_tag"].combine_chunks().flatten().to_numpy().reshape(len(cues), len(totals))
@@ -86,9 +86,8 @@ def tag_all_sentences(sentences: DataFrame) -> DataFrame:
 
 def _in_context(sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each token with its shape, and with itself and its two neighbours in lower case."""
-    tokens = sentences.select(
-        *keep, "tokens", F.posexplode_outer("tokens").alias("pos", "token")
-    ).dropna(subset="token")
+    positioned = sentences.select(*keep, "tokens", F.posexplode_outer("tokens").alias("pos", "token"))
+    tokens = positioned.dropna(subset="token")
     offsets = {"before": -1, "word": 0, "after": 1}
     context = [F.lower(F.get("tokens", F.col("pos") + offset)).alias(name) for name, offset in offsets.items()]
     return tokens.select(*keep, "pos", "token", guessed_tag("token").alias("shape"), *context)

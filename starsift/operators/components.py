@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import lookup
+from starsift.operators.joins import gather_by_key, lookup
 from starsift.scratch import materialize
 
 # Tasks receive these functions by value, so executors need not have the package installed.
@@ -36,12 +36,11 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     """
     edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     kind = edges.schema["a"].dataType.simpleString()
+    forwards, backwards = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     levels = []
     while True:
-        both_ways = edges.select(
-            F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-        )
-        neighbourhoods = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
+        both_ways = materialize(edges.select(F.inline(F.array(forwards, backwards))), "edges")
+        neighbourhoods = gather_by_key(both_ways, "a", ["b"]).sortWithinPartitions("a", "b")
         merge = partial(_merge_locally, level=len(levels), edges_in_memory=edges_in_memory)
         memberships = neighbourhoods.mapInArrow(merge, f"node {kind}, group {kind}")
         # A node is in at most one group per chunk of edges, which keeps these sets small.
@@ -50,9 +49,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         bridges = groups.where(F.size("groups") > 1)
         if bridges.isEmpty():
             break
-        edges = bridges.select(
-            F.array_min("groups").alias("a"), F.explode("groups").alias("b")
-        ).where("a != b").distinct()
+        joined_groups = bridges.select(F.array_min("groups").alias("a"), F.explode("groups").alias("b"))
+        edges = joined_groups.where(F.col("a") != F.col("b")).distinct()
 
     resolved = levels.pop()
     for level in reversed(levels):

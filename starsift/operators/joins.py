@@ -90,6 +90,13 @@ def lookup(
     return hot.join(hot.scatter(rows, spread_by), table, how)
 
 
+def gather_by_key(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Stored ``rows`` with those of one key in one partition, except that a hot key is spread over several."""
+    if fits_broadcast(rows):
+        return rows.repartition(key)
+    return HotKeys.measure(rows, key).scatter(rows, spread_by).repartition(key, SALT).drop(SALT)
+
+
 @contextmanager
 def partitioned_once(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
     """Stored ``rows`` arranged for an iterative job that joins them on ``key`` at every step.

@@ -45,10 +45,8 @@ def track_brand_leaderboard(
 
     def add_batch(new_reviews: DataFrame, number: int) -> None:
         earlier = totals.read(before=number)
-        added = product_totals(new_reviews).join(brands, "asin").withColumnRenamed(
-            "reviews_count_product", "reviews_count_brand"
-        )
-        combined = added.select(*earlier.columns).union(earlier).groupBy("brand")
+        added = product_totals(new_reviews).withColumnRenamed("reviews_count_product", "reviews_count_brand")
+        combined = added.join(brands, "asin").select(*earlier.columns).union(earlier).groupBy("brand")
         totals.replace(combined.agg(*[F.sum(name).alias(name) for name in earlier.columns[1:]]), number)
         rated = totals.read().select(
             "brand", "reviews_count_brand", F.try_divide("rating_sum", "ratings").alias("overall_mean_brand")
