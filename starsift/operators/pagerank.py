@@ -36,24 +36,27 @@ def _settle(links: DataFrame, damping: float, max_change: float) -> DataFrame:
     """Step until no weight grew by more than a relative ``max_change`` in the step before a checkpoint."""
     weights = None
     for _ in range(MAX_CHECKPOINTS):
-        for _ in range(STEPS_PER_CHECKPOINT - 1):
+        for _ in range(STEPS_PER_CHECKPOINT):
             weights = _step(links, weights, damping)
-        previous = weights.select("node", F.col("weight").alias("previous"))
-        weights = materialize(_step(links, weights, damping).join(previous.hint("merge"), "node"), "pagerank")
+        weights = materialize(weights, "pagerank")
         if weights.where(F.col("weight") - F.col("previous") > max_change * F.col("weight")).isEmpty():
             return weights
     raise RuntimeError("PageRank did not converge; use a lower damping factor or a wider tolerance.")
 
 
 def _step(links: DataFrame, weights: DataFrame | None, damping: float) -> DataFrame:
-    """The next weights of the nodes that are linked to. Every other node has weight 1."""
-    carried = F.col("share")
+    """The next ``weight`` of the nodes that are linked to. Every other node has weight 1.
+
+    ``previous`` goes through the same sum one step behind, which gives the last change without another join.
+    """
+    weight, previous = 1 + damping * F.sum("share"), F.lit(1.0)
     if weights is not None:
+        sources = weights.select(F.col("node").alias("source"), "weight", "previous")
         # A merge join reuses the partitioning of both sides, which leaves one shuffle per step.
-        links = links.join(weights.select(F.col("node").alias("source"), "weight").hint("merge"), "source", "left")
-        carried = carried * F.coalesce("weight", F.lit(1.0))
+        links = links.join(sources.hint("merge"), "source", "left").fillna(1.0, ["weight", "previous"])
+        weight, previous = (1 + damping * F.sum(F.col("share") * F.col(name)) for name in ("weight", "previous"))
     received = links.groupBy(F.col("target").alias("node"))
-    return received.agg(F.count("*").alias("in_links"), (1 + damping * F.sum(carried)).alias("weight"))
+    return received.agg(F.count("*").alias("in_links"), weight.alias("weight"), previous.alias("previous"))
 
 
 def _error_per_change(nodes: int, damping: float) -> float:
