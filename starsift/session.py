@@ -36,6 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that share a large shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``action`` on every item at once, so that short jobs share the cluster instead of queueing."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
