@@ -10,7 +10,10 @@ import atexit
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,8 +22,10 @@ from starsift import files
 from starsift.frames import constant_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, str] = {}
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 
 
@@ -30,12 +35,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     temporary = tempfile.TemporaryDirectory(prefix="starsift-", ignore_cleanup_errors=True)
     atexit.register(temporary.cleanup)
-    context.setCheckpointDir(Path(temporary.name).as_uri())
-    return context.getCheckpointDir()
+    return Path(temporary.name).as_uri()
 
 
 def new_path(spark: SparkSession, label: str) -> str:
@@ -51,7 +55,34 @@ def materialize(df: DataFrame, label: str = "table", read_as: StructType | None
     """Compute ``df`` once and return it as a scan of the written result, under its own schema or ``read_as``."""
     path = new_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(read_as or df.schema).parquet(path)
+    table = df.sparkSession.read.schema(read_as or df.schema).parquet(path)
+    with _lock:
+        _own_tables[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        with _lock:
+            path = _own_tables.pop(table, None)
+        if path is not None:
+            system, location = files.resolve(table.sparkSession, path)
+            system.delete(location, True)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, rather than at some later garbage collection.
+
+    That suits a series of large steps whose results are materialised: it needs the disk of one, not of all.
+    """
+    usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
 
 
 def materialize_split(df: DataFrame, column: str, parts: int, label: str = "table") -> list[DataFrame]:
