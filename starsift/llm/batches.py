@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,12 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starsift.llm.arrays import blocks, offsets_of
 
 SLICE_BYTES = 2 << 20
+ROWS_PER_STEP = 500
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -41,6 +44,19 @@ def sliced_udf(spark: SparkSession, work: Callable[[pa.Array], pa.Array], return
     return F.arrow_udf(apply, returns)
 
 
+def map_rows(table: DataFrame, work: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``work`` makes of each row, for work on aggregated rows that array operations cannot do."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_PER_STEP):
+                made = [result for row in batch.slice(start, ROWS_PER_STEP).to_pylist() for result in work(row)]
+                yield pa.RecordBatch.from_struct_array(pa.array(made, row_type))
+
+    return table.mapInArrow(apply, schema)
+
+
 class _ByValue:
     """Broadcasts are pickled by reference to their code. This sends the code along."""
 

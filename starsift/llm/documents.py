@@ -6,6 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField
+
+from starsift.functions.columns import quoted
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 KEY = ["id", "digest"]
@@ -38,6 +41,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def without_ranges(items: Column, firsts: Column, lasts: Column) -> Column:
+    """The array ``items`` without the disjoint, ascending ranges that have these first and last indices."""
+
+    def between(bound: Column) -> Column:
+        after, before = F.array_prepend(lasts, -1), F.array_append(firsts, F.size(bound))
+        return F.flatten(F.zip_with(after, before, lambda last, first: F.slice(bound, last + 2, first - last - 1)))
+
+    return let(items, between)
+
+
 def derive(table: DataFrame, value: Column, columns: ResultColumns) -> DataFrame:
     """``table`` with the ``columns`` that follow from one costly ``value``."""
     name = spare_name(table, "value")
@@ -50,3 +63,25 @@ def attach(table: DataFrame, results: DataFrame, columns: ResultColumns, key: li
     same_key = [own == F.col(name)[field] for field, own in zip(KEY, key or key_columns())]
     joined = table.join(results.select(F.struct("*").alias(name)), same_key, "left")
     return joined.withColumns(columns(F.col(name))).drop(name)
+
+
+def keep_only(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each of the documents whose key is among ``keys``."""
+    names = [spare_name(docs, name) for name in KEY]
+    distinct = docs.withColumns(dict(zip(names, key_columns()))).dropDuplicates(names)
+    return distinct.join(keys.select(*KEY).toDF(*names), names, "left_semi").drop(*names)
+
+
+def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that drops rows or edits texts, and return exactly the columns of ``docs``.
+
+    None of them is replaced by a result of the same name. An integer ``n_chars`` follows the text that it describes.
+    """
+    result = operator(docs.select("doc_id", "text", F.struct(*map(quoted, docs.drop("text").columns)).alias("others")))
+
+    def restored(field: StructField) -> Column:
+        if field.name == "n_chars" and isinstance(field.dataType, (IntegerType, LongType)):
+            return F.length("text").cast(field.dataType)
+        return F.col("text") if field.name == "text" else F.col("others")[field.name]
+
+    return result.select(*(restored(field).alias(field.name) for field in docs.schema))

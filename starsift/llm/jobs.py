@@ -8,16 +8,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.llm import byte_bpe
+from starsift.llm import byte_bpe, embedding_dedup, language_id, packing, pitman_yor, simhash
 from starsift.llm.line_dedup import remove_repeated_runs
 from starsift.llm.quality import apply_quality_rules
 from starsift.llm.sharding import shard_documents
+from starsift.llm.substring_dedup import Settings, remove_repeated_passages
 from starsift.sources.database import Source, as_database
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, source: Source, name: str = "documents") -> DataFrame:
@@ -31,6 +33,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` folds that models do not learn from. Null ids are."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(True))
+
+
 def quality_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether it passes the default rules."""
     too_short_or_repetitive = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
@@ -67,3 +74,48 @@ def balanced_shards(spark: SparkSession, source: Source, shards: int = 40) -> Da
         *("shard", "slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_sequences(
+    spark: SparkSession, source: Source, capacity: int = packing.CAPACITY, tokenizers: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    pieces = packing.cut_pieces(read_table(spark, source), vocabulary_file(WORD_VOCABULARY, tokenizers), capacity)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(digests, capacity)
+
+
+def substring_dedup(spark: SparkSession, source: Source, min_words: int = Settings().min_words) -> DataFrame:
+    """Every document without the long passages that an earlier one holds too, and which passages those were."""
+    return remove_repeated_passages(read_table(spark, source), Settings(min_words))
+
+
+def simhash_groups(spark: SparkSession, source: Source, max_distance: int = simhash.MAX_DISTANCE) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near duplicates."""
+    grouped = simhash.near_duplicates(read_table(spark, source), max_distance=max_distance)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return grouped.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
+
+
+def embedding_groups(spark: SparkSession, source: Source, threshold: float = embedding_dedup.THRESHOLD) -> DataFrame:
+    """Each vector's number of near duplicates by cosine, and its group."""
+    grouped = embedding_dedup.near_duplicates(read_table(spark, source, "embeddings"), threshold)
+    return grouped.select("vec_id", "n_links", "component_id", F.equal_null("vec_id", "component_id").alias("kept"))
+
+
+def language_predictions(spark: SparkSession, source: Source) -> DataFrame:
+    """Learn the languages from four fifths of the documents, and predict that of every document."""
+    docs = read_table(spark, source).withColumn("held_out", is_held_out(5))
+    model = language_id.fit(docs.where(~F.col("held_out")))
+    return language_id.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def perplexity_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Fit a Pitman-Yor language model to nine tenths of the documents, and score every document."""
+    docs = read_table(spark, source).withColumn("held_out", is_held_out(10))
+    model = pitman_yor.fit(docs.where(~F.col("held_out")))
+    return pitman_yor.score(docs, model).select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(model.fixed.tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "perplexity"),
+    )

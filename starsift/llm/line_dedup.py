@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.documents import KEY, WHITE_SPACE, attach, key_columns, let, whole_text
+from starsift.llm.documents import KEY, WHITE_SPACE, attach, key_columns, whole_text, without_ranges
 from starsift.llm.occurrences import PLACE, match_earliest
 from starsift.scratch import materialize
 
@@ -98,16 +98,11 @@ def _merge(windows: Column, width: int) -> Column:
 
 
 def _delete(found: Column) -> dict[str, Column]:
-    def between_runs(lines: Column) -> Column:
-        after = F.array_prepend(found["runs"]["last_line"], -1)
-        before = F.array_append(found["runs"]["first_line"], F.size(lines))
-        stretches = F.zip_with(after, before, lambda last, first: F.slice(lines, last + 2, first - last - 1))
-        return F.array_join(F.flatten(stretches), "\n")
-
     runs = F.coalesce(found["runs"], F.array().cast(RUNS))
     removed = F.aggregate(runs, F.lit(0), lambda total, run: total + run["last_line"] - run["first_line"] + 1)
+    remaining = without_ranges(F.split(whole_text(), "\n"), runs["first_line"], runs["last_line"])
     return {
-        "text": F.when(found.isNull(), F.col("text")).otherwise(let(F.split(whole_text(), "\n"), between_runs)),
+        "text": F.when(found.isNull(), F.col("text")).otherwise(F.array_join(remaining, "\n")),
         "removed_runs": runs,
         "n_removed_lines": removed.cast("long"),
     }

@@ -13,13 +13,13 @@ PLACE = [*KEY, "position"]
 
 
 def match_earliest(occurrences: DataFrame, sample: DataFrame | None = None) -> DataFrame:
-    """The rows of ``(hash, id, digest, position, ...)`` whose hash occurs earlier, with that place as ``source``.
+    """The rows of ``(hash, id, digest, position, ...)`` whose hash occurs earlier, with the first as ``source``.
 
     A hash that occurs ``n`` times gives ``n - 1`` matches, not all pairs, and the rows are shuffled once. A hash
     that is too frequent for one task is cut into pieces, whose earliest places are then compared. Such hashes are
     looked for in ``sample`` if there is one, which affects the balance of the tasks and never the result.
     """
-    place = F.struct(*PLACE)
+    place = F.struct(*PLACE, *occurrences.drop("hash", *PLACE).columns)
     # Both broadcasts have a row for each hot hash, of which there are at most a few per shuffle partition.
     hot = HotKeys.measure(occurrences if sample is None else sample, "hash").pieces.toDF("hash", "pieces")
     piece = F.pmod(F.hash(*PLACE), F.col("pieces"))
