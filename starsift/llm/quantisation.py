@@ -50,8 +50,11 @@ def fit_quantiser(sample: np.ndarray, population: int, threshold: float, recall:
     A rotation gives a bit per principal component, so several are learned, from different starts. Keys are about as
     long as it takes to tell the population apart. The number of tables is measured: it is the least that retrieves
     ``recall`` of trial pairs whose cosine is exactly ``threshold``. If too many would be needed, keys get shorter.
+    The trials use a quarter of the sample that the rotations never saw, since those favour the vectors that they did.
     """
     random = np.random.default_rng(seed)
+    shuffled = random.permutation(sample)
+    unseen, sample = shuffled[: max(len(sample) // 4, 1)], shuffled[len(sample) // 4 :]
     mean = sample.mean(axis=0)
     centred = sample - mean
     components = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -MAX_COMPONENTS:]
@@ -59,7 +62,7 @@ def fit_quantiser(sample: np.ndarray, population: int, threshold: float, recall:
     rotations = range(-(-longest * MAX_TABLES // components.shape[1]))
     projection = np.hstack([components @ learn_rotation(centred @ components, random) for _ in rotations])
 
-    first, second = _trial_pairs(sample, threshold, random)
+    first, second = _trial_pairs(unseen, threshold, random)
     differing = ((first - mean) @ projection > 0) != ((second - mean) @ projection > 0)
     distances = differing[:, :SKETCH_BITS].sum(axis=1)
     for key_bits in range(longest, 0, -1):
