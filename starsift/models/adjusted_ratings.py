@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import JoinWith, repeated_lookup
-from starsift.scratch import materialize
+from starsift.scratch import discard, materialize
 
 PENALTY = 10.0
 TOLERANCE = 5e-4
@@ -30,9 +30,12 @@ def adjusted_ratings(reviews: DataFrame, penalty: float = PENALTY, tolerance: fl
         repeated_lookup(pairs, "asin", ["reviewerID"]) as by_product,
         repeated_lookup(pairs, "reviewerID", ["asin"]) as by_author,
     ):
-        state = _initial_state(pairs, by_author, mean, penalty)
+        stored = materialize(_initial_state(pairs, by_author, mean, penalty), "effects")
+        state = stored.withColumns({"effect": F.lit(0.0), "direction": _preconditioned("residual")})
         for _ in range(MAX_STEPS):
             state = materialize(_with_response(state, by_product, by_author, penalty), "effects")
+            discard(stored)
+            stored = state
             sums = state.agg(*_step_sums(mean)).first()
             if (sums.error or 0.0) <= tolerance:
                 adjusted = (mean + F.col("effect")).alias("adjusted_rating")
@@ -58,14 +61,13 @@ def _initial_state(pairs: DataFrame, by_author: JoinWith, mean: float, penalty:
     n, excess = F.col("n"), F.col("stars") - mean * F.col("n")
     authors = pairs.groupBy("reviewerID").agg((F.sum(n) + penalty).alias("mass"), F.sum(excess).alias("author_excess"))
     influence = n / F.col("mass")
-    state = by_author(authors).groupBy("asin").agg(
+    return by_author(authors).groupBy("asin").agg(
         F.sum(n).alias("ratings"),
         (F.sum("stars") / F.sum(n)).alias("overall_mean"),
         F.sum(excess - influence * F.col("author_excess")).alias("residual"),
         (penalty + F.sum(n - influence * n)).alias("diagonal"),
         (penalty + F.sum(influence * penalty)).alias("row_sum"),
     )
-    return materialize(state, "effects").withColumns({"effect": F.lit(0.0), "direction": _preconditioned("residual")})
 
 
 def _with_response(state: DataFrame, by_product: JoinWith, by_author: JoinWith, penalty: float) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,12 +71,20 @@ def fit_kmeans(
         arranged.unpersist()
 
 
+def fit_until_settled(kmeans: KMeans, vectors: DataFrame) -> KMeansModel:
+    """Iterate until no centre moves. A fit that is still moving after ``MAX_ITERATIONS`` is an error."""
+    model = kmeans.setTol(SETTLED_MOVE).setMaxIter(MAX_ITERATIONS).fit(vectors)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"K-means did not settle in {MAX_ITERATIONS} iterations; try another seed.")
+    return model
+
+
 def _full_clusterings(arranged: DataFrame, columns: Sequence[str], k: int, seed: int) -> Iterator[Clustering]:
     """Fits from one seed after another. A start that finds too few useful centres makes the next search longer."""
     vectors, failures = arranged.select(array_to_vector(F.col("point")).alias("features")), 0
     while failures < MAX_FAILED_STARTS:
-        kmeans = KMeans(k=k, seed=seed, initSteps=2 + failures * k, tol=SETTLED_MOVE, maxIter=MAX_ITERATIONS)
-        centers = [tuple(center.tolist()) for center in kmeans.fit(vectors).clusterCenters()]
+        model = fit_until_settled(KMeans(k=k, seed=seed, initSteps=2 + failures * k), vectors)
+        centers = [tuple(center.tolist()) for center in model.clusterCenters()]
         clustering = _measured(arranged, columns, centers)
         if len(centers) == k and all(clustering.sizes):
             yield clustering

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import gather_by_key, lookup
-from starsift.scratch import materialize
+from starsift.scratch import discard, materialize
 
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,20 +45,25 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         memberships = neighbourhoods.mapInArrow(merge, f"node {kind}, group {kind}")
         # A node is in at most one group per chunk of edges, which keeps these sets small.
         groups = materialize(memberships.groupBy("node").agg(F.collect_set("group").alias("groups")), "components")
-        levels.append(groups.select("node", F.array_min("groups").alias("component")))
+        discard(both_ways)
+        levels.append(groups)
         bridges = groups.where(F.size("groups") > 1)
         if bridges.isEmpty():
             break
         joined_groups = bridges.select(F.array_min("groups").alias("a"), F.explode("groups").alias("b"))
         edges = joined_groups.where(F.col("a") != F.col("b")).distinct()
 
-    resolved = levels.pop()
+    named = F.array_min("groups").alias("component")
+    stored = levels.pop()
+    resolved = stored.select("node", named)
     for level in reversed(levels):
         merged_into = resolved.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        renamed = lookup(level, merged_into, "component", ["node"], "left")
+        renamed = lookup(level.select("node", named), merged_into, "component", ["node"], "left")
         resolved = materialize(
             renamed.select("node", F.coalesce("merged", "component").alias("component")), "components"
         )
+        discard(stored, level)
+        stored = resolved
     return resolved
 
 

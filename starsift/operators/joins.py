@@ -6,10 +6,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from starsift.functions.columns import quoted
 from starsift.scratch import materialize
+from starsift.session import shuffle_width
 
 JoinWith = Callable[[DataFrame], DataFrame]
 
@@ -18,11 +21,42 @@ SALT = "_salt"
 # Hot keys are cut into pieces of at most a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
+# Stored, a distinct key takes a byte at the very least. Decoded, its row takes about this many per key or number.
+DECODED_KEY_BYTES, DECODED_FIELD_BYTES = 32, 8
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size statistic for ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+def looks_small(df: DataFrame, expansion: int = 1) -> bool:
+    """Whether Spark's size statistic, mostly compressed bytes, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * expansion <= _broadcast_limit(df)
+
+
+def fits_broadcast(df: DataFrame, key: str | None = None) -> bool:
+    """Whether the decoded rows of ``df`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Text can compress without limit, so a table that looks small is measured. That is skipped only if it has nothing
+    but numbers beside its unique ``key``, and would fit however well they compress.
+    """
+    if not looks_small(df):
+        return False
+    sizes = {field.name: _variable_bytes(F.col(quoted(field.name)), field.dataType) for field in df.schema}
+    sizes = {name: size for name, size in sizes.items() if size is not None}
+    row_bytes = DECODED_FIELD_BYTES * len(df.columns)
+    if key and sizes.keys() <= {key} and looks_small(df, row_bytes + DECODED_KEY_BYTES * len(sizes)):
+        return True
+    (decoded,) = df.agg(F.sum(sum(sizes.values(), F.lit(row_bytes)))).first()
+    return (decoded or 0) <= _broadcast_limit(df)
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _variable_bytes(value: Column, kind: DataType) -> Column | None:
+    """About what a value takes beyond its field, or None for a type of fixed width. Nested values count as text."""
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        text = value.cast("string")
+        return F.coalesce(F.octet_length(text) + DECODED_FIELD_BYTES * F.regexp_count(text, F.lit(",")), F.lit(0))
+    return F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, (StringType, BinaryType)) else None
 
 
 @dataclass(frozen=True)
@@ -39,9 +73,7 @@ class HotKeys:
         A key is hot if it has more than one of ``slots`` equal shares of all rows. Fewer than ``slots`` keys can,
         however large the data is, which is why they may be broadcast.
         """
-        spark, counts = counts.sparkSession, counts.toDF("_hot_key", "_rows")
-        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        slots = PIECES_PER_PARTITION * partitions
+        slots, counts = PIECES_PER_PARTITION * shuffle_width(counts.sparkSession), counts.toDF("_hot_key", "_rows")
         share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
         pieces = counts.select("_hot_key", F.ceil(share * slots).cast("int").alias("_pieces"))
         return cls(key, materialize(pieces.where(F.col("_pieces") > 1), "hot-keys"))
@@ -61,9 +93,10 @@ class HotKeys:
         salt = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
         return self._with_pieces(table).select(*table.columns, salt.alias(SALT))
 
-    def join(self, scattered: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the output of :meth:`scatter` to a table with one row per key."""
-        return scattered.join(self.replicate(table), [self.key, SALT], how).drop(SALT)
+    def join(self, scattered: DataFrame, table: DataFrame, how: str = "inner", merge: bool = False) -> DataFrame:
+        """Join the output of :meth:`scatter` to a table with one row per key. ``merge`` rules out a broadcast."""
+        copies = self.replicate(table)
+        return scattered.join(copies.hint("merge") if merge else copies, [self.key, SALT], how).drop(SALT)
 
     def _with_pieces(self, df: DataFrame) -> DataFrame:
         return df.join(F.broadcast(self.pieces), F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
@@ -84,15 +117,15 @@ def lookup(
     does not apply when the table comes straight from an aggregate. Hot keys are found by counting ``rows``,
     unless ``counts`` offers the rows per key more cheaply.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, key):
         return rows.join(F.broadcast(table), key, how)
     hot = HotKeys.measure(rows, key) if counts is None else HotKeys.from_counts(counts, key)
-    return hot.join(hot.scatter(rows, spread_by), table, how)
+    return hot.join(hot.scatter(rows, spread_by), table, how, merge=looks_small(table))
 
 
 def gather_by_key(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Stored ``rows`` with those of one key in one partition, except that a hot key is spread over several."""
-    if fits_broadcast(rows):
+    if looks_small(rows):
         return rows.repartition(key)
     return HotKeys.measure(rows, key).scatter(rows, spread_by).repartition(key, SALT).drop(SALT)
 
@@ -104,7 +137,7 @@ def partitioned_once(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
     Large rows are partitioned, sorted and cached, so that a step shuffles only the other side. A cached partition
     that is lost is rebuilt from the stored rows. Small rows are cheaper to read afresh.
     """
-    if fits_broadcast(rows):
+    if looks_small(rows):
         yield rows
         return
     arranged = rows.repartition(*key).sortWithinPartitions(*key).persist()
@@ -117,7 +150,7 @@ def partitioned_once(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
 @contextmanager
 def repeated_lookup(rows: DataFrame, key: str, spread_by: Sequence[str]) -> Iterator[JoinWith]:
     """:func:`lookup` for iterative jobs: a function that joins the same stored ``rows`` to one table after another."""
-    if fits_broadcast(rows):
+    if looks_small(rows):
         yield lambda table: rows.join(table, key)
         return
     hot = HotKeys.measure(rows, key)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import partitioned_once
-from starsift.scratch import materialize
+from starsift.scratch import discard, materialize
 
 STEPS_PER_CHECKPOINT = 6
 MAX_CHECKPOINTS = 200
@@ -36,9 +36,12 @@ def _settle(links: DataFrame, damping: float, max_change: float) -> DataFrame:
     """Step until no weight grew by more than a relative ``max_change`` in the step before a checkpoint."""
     weights = None
     for _ in range(MAX_CHECKPOINTS):
+        superseded = weights
         for _ in range(STEPS_PER_CHECKPOINT):
             weights = _step(links, weights, damping)
         weights = materialize(weights, "pagerank")
+        if superseded is not None:
+            discard(superseded)
         if weights.where(F.col("weight") - F.col("previous") > max_change * F.col("weight")).isEmpty():
             return weights
     raise RuntimeError("PageRank did not converge; use a lower damping factor or a wider tolerance.")

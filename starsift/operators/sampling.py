@@ -1,12 +1,14 @@
 """Random choices that come out the same on every run and every cluster."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import top_k
+from starsift.scratch import discard, materialize
+
+ROWS_PER_PARTITION = 100_000
 
 _DIGEST_VALUES = 16**64
 
@@ -14,10 +16,10 @@ _DIGEST_VALUES = 16**64
 def repeatable_layout(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
     """The ``rows`` of ``df`` in partitions and an order that follow from their unique ``key`` and number alone.
 
-    Seeded algorithms draw per partition, so this makes them repeatable. The number of partitions grows with the
-    square root of the rows: one for a hundred, about thirty for a million, about a thousand for a billion.
+    Seeded algorithms draw per partition, so this makes them repeatable. A partition has about
+    ``ROWS_PER_PARTITION`` rows at most.
     """
-    return df.repartition(1 + math.isqrt(rows) // 32, *key).sortWithinPartitions(*key)
+    return df.repartition(1 + rows // ROWS_PER_PARTITION, *key).sortWithinPartitions(*key)
 
 
 def digest_sample(df: DataFrame, key: str, n: int, population: int) -> DataFrame:
@@ -25,11 +27,14 @@ def digest_sample(df: DataFrame, key: str, n: int, population: int) -> DataFrame
 
     The choice is uniform and ignores row order, and a larger sample contains every smaller one. ``population`` is
     the number of rows of ``df``. It tells how far into the digest range the sample reaches, so rows beyond that are
-    dropped at the scan. The cut leaves ``2n + 1000`` rows on average; the odds that it leaves fewer than ``n`` are
-    below 1e-200.
+    dropped at the scan. The cut leaves ``2n + 1000`` rows on average; if it leaves fewer than ``n``, it is widened.
     """
-    reach = _DIGEST_VALUES * (2 * n + 1000) // max(population, 1)
-    candidates = df.withColumn("_digest", F.sha2(key, 256))
-    if reach < _DIGEST_VALUES:
-        candidates = candidates.where(F.col("_digest") <= f"{reach:064x}")
-    return top_k(candidates, ["_digest", key], n).drop("_digest")
+    reach = max(_DIGEST_VALUES * (2 * n + 1000) // max(population, 1), 1)
+    digested = df.withColumn("_digest", F.sha2(key, 256))
+    while reach < _DIGEST_VALUES:
+        sample = materialize(top_k(digested.where(F.col("_digest") <= f"{reach:064x}"), ["_digest", key], n), "sample")
+        if sample.count() == n:
+            return sample.orderBy("place").drop("_digest")
+        discard(sample)
+        reach *= 64
+    return top_k(digested, ["_digest", key], n).drop("_digest")

@@ -10,9 +10,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from starsift import files, scratch
+from starsift.operators import clustering
 from starsift.operators.cleaning import fill_with_mean, latest_per_key
 from starsift.operators.correlation import correlation_matrix, pair_correlations
 from starsift.operators.joins import SALT, HotKeys, fits_broadcast, lookup
+from starsift.operators.pagerank import pagerank
 from starsift.operators.ranking import GROUP_LIMIT_SETTING, number_rows, running_count, top_k_per_group
 from starsift.operators.ranks import MeanRanks, approximate_ranks
 from starsift.operators.sampling import digest_sample
@@ -184,3 +187,38 @@ def test_a_stop_list_too_long_to_inline_gives_the_same_tokens(spark, unruly_shop
 
 def test_the_built_in_stop_list_is_english(spark):
     assert {"the", "and"} <= StopWords.english().inline
+
+
+def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark):
+    table = materialize(spark.range(300).select("id", F.repeat(F.lit("wide"), 25_000).alias("text")))
+    joined = lookup(spark.range(900).selectExpr("id % 300 AS id", "id AS row"), table, "id", ["row"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert fits_broadcast(table.select("id")) and not fits_broadcast(table.select("id", F.array("text").alias("texts")))
+    assert "SortMergeJoin" in plan and SALT in plan and joined.count() == 900
+
+
+def test_a_digest_sample_is_complete_even_if_the_population_was_overstated(spark):
+    keys = spark.range(400).select(F.col("id").cast("string").alias("key"))
+    assert rows(digest_sample(keys, "key", 50, population=10**7)) == rows(digest_sample(keys, "key", 50, 400))
+
+
+def test_kmeans_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clustering.fit_kmeans(spark.range(200).withColumn("x", F.sqrt("id")), "id", ["x"], [4], seed=1)
+
+
+def test_pagerank_frees_the_steps_that_it_has_left_behind(spark):
+    folder = scratch.new_path(spark, "probe").rpartition("/")[0]
+    before = set(files.list_names(spark, folder))
+    ring = spark.range(4).select(F.col("id").alias("source"), ((F.col("id") + 1) % 4).alias("target"))
+    scores = pagerank(ring.select(F.col("source").alias("node")), ring.withColumn("share", F.lit(1.0)), damping=0.6)
+    assert [row.score for row in scores.collect()] == pytest.approx([0.25] * 4)
+    assert len(set(files.list_names(spark, folder)) - before) == 1
+
+
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    foreign = spark.read.parquet(str(tmp_path / "own"))
+    scratch.discard(foreign)
+    assert foreign.count() == 3
