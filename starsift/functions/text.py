@@ -16,6 +16,7 @@ WHITE_SPACE = r"(?U)[\s\x1c-\x1f]+"
 SENTENCE_END = r"(?U)(?<=[.!?])\s+|\n"
 ENTITY = r"&#?\w+;"
 WORD_OR_MARK = r"(?U)\w[\w'-]*|[.,:;!?]"
+MARKS = tuple(".,:;!?")
 
 _PRINTABLE_ASCII = r"\A[ -~]*+\z"
 
@@ -60,16 +61,21 @@ def words_and_marks(sentence: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.regexp_replace(sentence, ENTITY, " "), F.lit(WORD_OR_MARK), 0)
 
 
+def sentences_of_words(*fields: ColumnOrName) -> Column:
+    """Exactly the tokens of :func:`words`, but in sentences, and with the ``MARKS`` that followed them put back."""
+
+    def word_and_mark(piece: Column) -> Column:
+        return F.array(strip_punctuation(piece), F.regexp_extract(piece, f"[{''.join(MARKS)}]$", 0))
+
+    split = F.split(strip_markup(F.concat_ws("\n", *fields)), SENTENCE_END)
+    return F.transform(split, lambda text: F.array_remove(F.flatten(F.transform(tokenize(text), word_and_mark)), ""))
+
+
 def remove_stopwords(tokens: str, stop_words: Iterable[str]) -> Column:
     """The elements of the named array column that are not stop words, in order and with repeats."""
     return F.expr(f"filter({quoted(tokens)}, token -> NOT {one_of('token', stop_words)})")
 
 
-def keep_words(tokens: str, vocabulary: Iterable[str]) -> Column:
-    """The elements of the named array column that are in the vocabulary, in order and with repeats."""
-    return F.expr(f"filter({quoted(tokens)}, token -> {one_of('token', vocabulary)})")
-
-
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A to Z in lower case and every other letter unchanged."""
     text = as_column(text)

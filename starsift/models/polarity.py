@@ -8,10 +8,10 @@ from starsift.analysis.keywords import REVIEW_TEXT
 from starsift.functions.reviews import is_bad, is_good
 from starsift.functions.text import concat_text, words
 from starsift.models.holdout import is_held_out
-from starsift.models.terms import FIT_SETTINGS, linear_score, pair_buckets, store_examples, term_buckets
+from starsift.models.terms import fit_to_convergence, linear_score, pair_buckets, store_examples, term_buckets
 
-PENALTY = 0.003
-ITERATIONS = 20
+# The penalty is on standardised weights, which conditions the problem so well that a few dozen passes solve it.
+PENALTY = 0.1
 
 
 def score_polarity(reviews: DataFrame) -> DataFrame:
@@ -25,6 +25,8 @@ def score_polarity(reviews: DataFrame) -> DataFrame:
     )
     examples = store_examples(hashed, "polarity-examples")
     training = examples.where(F.isnotnull("label") & ~F.col("held_out"))
-    regression = LogisticRegression(family="binomial", regParam=PENALTY, maxIter=ITERATIONS, **FIT_SETTINGS)
-    log_odds = F.lit(0.0) if training.isEmpty() else linear_score(examples, regression.fit(training))
+    log_odds = F.lit(0.0)
+    if not training.isEmpty():
+        model = fit_to_convergence(LogisticRegression(family="binomial", regParam=PENALTY), training, "_id")
+        log_odds = linear_score(examples, model)
     return examples.select("_id", "label", "held_out", (1 / (1 + F.exp(-log_odds))).alias("good_probability"))

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import known
 from starsift.functions.text import words
 from starsift.models.holdout import is_held_out
-from starsift.models.terms import FIT_SETTINGS, linear_score, store_examples, term_buckets
+from starsift.models.terms import fit_to_convergence, linear_score, store_examples, term_buckets
 
 PENALTY = 0.003
-ITERATIONS = 30
 
 
 def impute_prices(products: DataFrame) -> DataFrame:
@@ -38,8 +37,9 @@ def impute_prices(products: DataFrame) -> DataFrame:
     if lowest == highest:
         estimate = F.lit(lowest or 0.0)
     else:
-        regression = LinearRegression(regParam=PENALTY, maxIter=ITERATIONS, **FIT_SETTINGS)
-        score = linear_score(examples, regression.fit(examples.dropna(subset="label")))
+        # Standardising would let a word that one product has explain all of its price.
+        regression = LinearRegression(regParam=PENALTY, standardization=False)
+        score = linear_score(examples, fit_to_convergence(regression, examples.dropna(subset="label"), "asin"))
         estimate = F.least(F.greatest(score, F.lit(lowest)), F.lit(highest))
     predicted = examples.select("asin", "price", "held_out", F.round(F.expm1(estimate), 2).alias("predicted_price"))
     return predicted.withColumn("filled_price", F.coalesce("price", "predicted_price"))

@@ -1,80 +1,79 @@
 """A part-of-speech tagger that reads a word's spelling and its neighbours.
 
-It is naive Bayes over the most common such cues. Training is one counting pass, so it always gives the same model,
-and tagging needs no shuffle.
+It is naive Bayes over all such cues. Training is one counting pass, so it always gives the same model: a table that
+grows with the corpus. Tagging broadcasts that table if it is small enough, and otherwise joins it.
 """
 
+from __future__ import annotations
+
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import array_literal
+from starsift import files
 from starsift.functions.text import guessed_tag
 from starsift.models.holdout import is_held_out_sentence
-from starsift.operators.ranking import number_rows
+from starsift.operators.joins import fits_broadcast, lookup
 from starsift.scratch import materialize
 
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Together these bound the model at 64 MB. The Penn Treebank has 45 tags.
-MAX_TAGS = 64
-MAX_CUES = 1 << 18
-
-MIN_CUE_COUNT = 3
+# A cue adds this to its counts for every different tag that it was seen with: the vaguer it is, the less it rules out.
 SMOOTHING = 0.01
 
+# Every token has this cue, so its counts are those of the tags themselves.
+ANY_TOKEN = 0
+
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained tagger: for each cue hash, in ascending order, the log-likelihood of that cue under each tag."""
+    """A trained tagger: a stored table of how often each ``cue`` was seen with each ``tag``."""
 
-    tags: list[str]
-    cues: np.ndarray
-    weights: np.ndarray
+    counts: DataFrame
 
     @classmethod
-    def train(cls, sentences: DataFrame) -> "Tagger":
+    def train(cls, sentences: DataFrame) -> Tagger:
         """Learn from the sentences whose ``pos_tags`` are as long as their ``tokens``."""
         labelled = _in_context(sentences.where(F.array_size("tokens") == F.array_size("pos_tags")), ["pos_tags"])
-        sightings = labelled.select(F.get("pos_tags", "pos").alias("tag"), F.explode(_cues()).alias("cue")).dropna()
-        counts = materialize(sightings.groupBy("cue", "tag").count(), "cue-counts")
-        is_prior = F.col("cue") == 0
-        totals = dict(counts.where(is_prior).orderBy(F.desc("count"), "tag").select("tag", "count").take(MAX_TAGS))
-        by_tag = F.array(*[F.sum(F.when(F.col("tag") == tag, F.col("count")).otherwise(0)) for tag in totals])
-        per_cue = counts.groupBy("cue").agg(F.sum("count").alias("count"), by_tag.cast("array<bigint>").alias("by_tag"))
-        # A limit this large would have every task send that many rows to a single one, so the cues are numbered.
-        common = number_rows(per_cue.where(is_prior | (F.col("count") >= MIN_CUE_COUNT)), [F.desc("count"), "cue"])
-        table = common.where(F.col("place") <= MAX_CUES).toArrow().sort_by("cue")
-
-        cues = table["cue"].to_numpy()
-        seen = table["by_tag"].combine_chunks().flatten().to_numpy().reshape(len(cues), len(totals))
-        # Every token has cue 0, whose row is therefore left as the tags' own frequencies.
-        weights = np.log(seen + SMOOTHING) - np.outer(cues != 0, np.log(list(totals.values())))
-        return cls(list(totals), cues, weights.astype(np.float32))
+        cues = F.array_append(_cues(), F.lit(ANY_TOKEN).cast("bigint"))
+        sightings = labelled.select(F.get("pos_tags", "pos").alias("tag"), F.explode(cues).alias("cue")).dropna()
+        return cls(materialize(sightings.groupBy("cue", "tag").count(), "cue-counts"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Tagger | None:
+        """The tagger that was saved at ``path``, if one was."""
+        return cls(spark.read.parquet(path)) if files.is_complete(spark, path) else None
+
+    def save(self, path: str) -> Tagger:
+        """Write the tagger to ``path`` and return it as read from there."""
+        spark = self.counts.sparkSession
+        self.counts.write.parquet(files.claim(spark, path), mode="overwrite")
+        files.mark_complete(spark, path)
+        return Tagger.load(spark, path)
 
     def tag(self, sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One ``(*keep, pos, token, pos_tag)`` row per non-null element of the ``tokens`` of each sentence.
 
         A tagger that had nothing to learn from guesses from the first character.
         """
-        tag = guessed_tag("token")
-        if self.tags:
-            model = sentences.sparkSession.sparkContext.broadcast((self.cues, self.weights))
-
-            @F.arrow_udf("int")
-            def likeliest(cues: pa.Array) -> pa.Array:
-                return _likeliest_tags(cues, *model.value)
-
-            # It is deterministic, but saying otherwise stops a filter on the tag from running it a second time.
-            tag = F.get(array_literal(self.tags, "string"), likeliest.asNondeterministic()(_cues()))
-        return _in_context(sentences, keep).select(*keep, "pos", "token", tag.alias("pos_tag"))
+        tokens = _in_context(sentences, keep).select(*keep, "pos", "token", _cues().alias("cues"))
+        totals = self.counts.where(F.col("cue") == ANY_TOKEN).toArrow().sort_by("tag")
+        evidence = self.counts.groupBy("cue").agg(F.collect_list(F.struct("tag", "count")).alias("seen"))
+        if not totals.num_rows:
+            tagged = tokens.withColumn("pos_tag", guessed_tag("token"))
+        elif fits_broadcast(self.counts):
+            tagged = _tag_in_place(tokens, evidence, totals)
+        else:
+            tagged = _tag_by_join(tokens, evidence, totals)
+        return tagged.select(*keep, "pos", "token", "pos_tag")
 
 
 def tag_all_sentences(sentences: DataFrame) -> DataFrame:
@@ -96,6 +95,7 @@ def _in_context(sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
 def _cues() -> Column:
     endings = [F.substring("word", -length, length) for length in (1, 2, 3)]
     cues = [
+        ("token",),
         ("word",),
         ("shape", F.isnull("before")),
         *(("shape", ending) for ending in endings),
@@ -105,13 +105,51 @@ def _cues() -> Column:
         ("before", "word"),
         ("word", "after"),
     ]
-    return F.array(F.lit(0).cast("bigint"), *[F.xxhash64(F.lit(kind), *parts) for kind, parts in enumerate(cues)])
+    return F.array(*[F.xxhash64(F.lit(kind), *parts) for kind, parts in enumerate(cues)])
+
+
+def _tag_in_place(tokens: DataFrame, evidence: DataFrame, totals: pa.Table) -> DataFrame:
+    table = evidence.toArrow().sort_by("cue")
+    model = tokens.sparkSession.sparkContext.broadcast((table["cue"].to_numpy(), table["seen"].combine_chunks()))
+
+    @F.arrow_udf("string")
+    def likeliest(cues: pa.Array) -> pa.Array:
+        (known, seen), hashes = model.value, cues.flatten().to_numpy()
+        rows = np.searchsorted(known, hashes) % len(known)
+        found = known[rows] == hashes
+        return _likeliest_tags(len(cues), _owners(cues)[found], seen.take(rows[found]), totals)
+
+    # It is deterministic, but saying otherwise stops a filter on the tag from running it a second time.
+    return tokens.withColumn("pos_tag", likeliest.asNondeterministic()("cues"))
+
+
+def _tag_by_join(tokens: DataFrame, evidence: DataFrame, totals: pa.Table) -> DataFrame:
+    numbered = materialize(tokens.withColumn("_row", F.monotonically_increasing_id()), "tokens")
+    found = lookup(numbered.select("_row", F.explode("cues").alias("cue")), evidence, "cue", ["_row"])
+    gathered = numbered.join(found.groupBy("_row").agg(F.collect_list("seen").alias("seen")), "_row", "left")
+
+    @F.arrow_udf("string")
+    def likeliest(seen: pa.Array) -> pa.Array:
+        return _likeliest_tags(len(seen), _owners(seen), seen.flatten(), totals)
+
+    return gathered.withColumn("pos_tag", likeliest.asNondeterministic()("seen"))
+
+
+def _likeliest_tags(tokens: int, token_of_cue: np.ndarray, seen: pa.Array, totals: pa.Table) -> pa.Array:
+    """The best tag for each token, from the tags ``seen`` with its known cues. An unknown cue counts for no tag."""
+
+    def points(odds: np.ndarray) -> np.ndarray:
+        # Whole numbers add up to the same in any order.
+        return np.rint(1024 * np.log(odds))
+
+    names, uses, entries = totals["tag"].combine_chunks(), totals["count"].to_numpy(), seen.flatten()
+    scores = np.outer(1 - np.bincount(token_of_cue, minlength=tokens), points(uses))
+    cue = _owners(seen)
+    cells = token_of_cue[cue] * len(names) + pc.index_in(entries.field("tag"), names).to_numpy()
+    smoothing = SMOOTHING * seen.value_lengths().to_numpy()[cue]
+    gains = np.bincount(cells, points(1 + entries.field("count").to_numpy() / smoothing), scores.size)
+    return names.take((scores + gains.reshape(scores.shape)).argmax(axis=1))
 
 
-def _likeliest_tags(cues: pa.Array, known_cues: np.ndarray, weights: np.ndarray) -> pa.Array:
-    """The best tag for each list of cues. A cue that the model does not know counts for no tag."""
-    scores = np.zeros((len(cues), weights.shape[1]), np.float32)
-    for hashes in cues.flatten().to_numpy().reshape(len(cues), -1).T:
-        rows = np.searchsorted(known_cues, hashes) % len(known_cues)
-        scores += weights[rows] * (known_cues[rows] == hashes)[:, None]
-    return pa.array(scores.argmax(axis=1), pa.int32())
+def _owners(lists: pa.Array) -> np.ndarray:
+    return np.arange(len(lists)).repeat(lists.value_lengths().fill_null(0).to_numpy())

@@ -2,26 +2,30 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starsift.functions.columns import ColumnOrName
+from starsift.operators.sampling import repeatable_layout
 from starsift.scratch import materialize
 
 HASH_BUCKETS = 1 << 17
 WEIGHT_DECIMALS = 4
 
-# Terms are all ones, so they need no standardising. Three levels of merging keep gradients from piling up in one place.
-FIT_SETTINGS = {"standardization": False, "aggregationDepth": 3}
+# A fit ends when its objective improves by less than this share. Needing more iterations than allowed is an error.
+TOLERANCE = 1e-7
+MAX_ITERATIONS = 5_000
 
+LinearModel = LinearRegressionModel | LogisticRegressionModel
 
-def term_buckets(terms: ColumnOrName, field: str) -> Column:
-    """The hash bucket of each term. The same term gets another bucket in another ``field``."""
-    return F.coalesce(F.transform(terms, lambda term: _bucket(F.lit(field), term)), F.array())
+
+def term_buckets(terms: ColumnOrName, field: str, width: int = HASH_BUCKETS) -> Column:
+    """The hash bucket of each term, out of a power of two. The same term gets another bucket in another ``field``."""
+    return F.coalesce(F.transform(terms, lambda term: _bucket(F.lit(field), term, width=width)), F.array())
 
 
 def pair_buckets(buckets: ColumnOrName) -> Column:
@@ -30,7 +34,7 @@ def pair_buckets(buckets: ColumnOrName) -> Column:
     return F.transform(following, lambda bucket, index: _bucket(F.get(buckets, index), bucket))
 
 
-def store_examples(df: DataFrame, label: str) -> DataFrame:
+def store_examples(df: DataFrame, label: str, width: int = HASH_BUCKETS) -> DataFrame:
     """Store rows with their ``buckets`` array turned into ``features``, a sparse vector of ones.
 
     The vectors are written in MLlib's storage layout and read back as vectors. That keeps hashing in column
@@ -38,7 +42,7 @@ def store_examples(df: DataFrame, label: str) -> DataFrame:
     """
     sparse = F.struct(
         F.lit(0).cast("byte").alias("type"),
-        F.lit(HASH_BUCKETS).alias("size"),
+        F.lit(width).alias("size"),
         F.col("buckets").alias("indices"),
         F.array_repeat(F.lit(1.0), F.array_size("buckets")).alias("values"),
     )
@@ -48,7 +52,17 @@ def store_examples(df: DataFrame, label: str) -> DataFrame:
     return materialize(laid_out, label, StructType([*others, StructField("features", VectorUDT())]))
 
 
-def linear_score(examples: DataFrame, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+def fit_to_convergence(regression: LinearRegression | LogisticRegression, training: DataFrame, key: str) -> LinearModel:
+    """Fit stored examples, laid out by their unique ``key`` so that the input's partitioning plays no part."""
+    # Three levels of merging keep gradients from piling up in one place.
+    regression = regression.setTol(TOLERANCE).setMaxIter(MAX_ITERATIONS).setAggregationDepth(3)
+    model = regression.fit(repeatable_layout(training, [key], training.count()))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The regression did not converge in {MAX_ITERATIONS} iterations; use a larger penalty.")
+    return model
+
+
+def linear_score(examples: DataFrame, model: LinearModel) -> Column:
     """The model's intercept plus the weights of an example's buckets.
 
     The last digits of a weight depend on the order in which tasks finished. Dropping them makes reruns agree exactly.
@@ -64,5 +78,5 @@ def linear_score(examples: DataFrame, model: LinearRegressionModel | LogisticReg
     return total_weight(F.unwrap_udt(examples["features"])["indices"]) + round(model.intercept, WEIGHT_DECIMALS)
 
 
-def _bucket(*parts: Column) -> Column:
-    return F.hash(*parts).bitwiseAND(HASH_BUCKETS - 1)
+def _bucket(*parts: Column, width: int = HASH_BUCKETS) -> Column:
+    return F.hash(*parts).bitwiseAND(width - 1)

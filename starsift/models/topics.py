@@ -1,38 +1,38 @@
-"""Recurring themes in complaints, found by latent Dirichlet allocation.
+"""Recurring themes in complaints, found by clustering their sentences.
 
-A complaint often lists several faults, but each of its sentences is about one, so the model reads sentences. It sees
-only words that lean towards bad reviews; otherwise the themes would be kinds of product and not kinds of trouble.
+A complaint often lists several faults, but each of its sentences is about one, so every sentence gets one theme, by
+spherical k-means over its hashed words. Only words that lean towards bad reviews count; otherwise the themes would be
+kinds of product and not kinds of trouble. The vocabulary stays a table, so it may be of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.analysis.complaints import catalog_complaints
 from starsift.analysis.keywords import REVIEW_TEXT, polarity_term_contrast
-from starsift.frames import constant_table
-from starsift.functions.columns import array_literal
-from starsift.functions.text import keep_words, sentences, words
+from starsift.functions.text import sentences, words
+from starsift.models.terms import store_examples, term_buckets
+from starsift.operators.clustering import fit_until_settled
+from starsift.operators.joins import lookup
+from starsift.operators.ranking import top_k_per_group
 from starsift.operators.sampling import repeatable_layout
+from starsift.operators.terms import count_terms
 from starsift.operators.tokens import StopWords
 from starsift.scratch import materialize
+from starsift.session import run_concurrently
 
-TOPICS = 8
+TOPICS = 12
 TERMS_PER_TOPIC = 6
 SEED = 10
+STARTS = 4
 
-VOCABULARY_SIZE = 5_000
 MIN_BAD_LIFT = 1.5
+WORD_BUCKETS = 1 << 14
 
-# Training goes through a large collection once in this many mini-batches, and through a small one several times.
-BATCHES = 20
-MIN_BATCH_SIZE = 1_500
-
-SCHEMA = "topic int, terms string, asin string, complaints bigint, product_share double"
+NO_THEME = {"topic": -1, "terms": "no theme"}
 
 
 def complaint_topics(
@@ -40,45 +40,56 @@ def complaint_topics(
 ) -> DataFrame:
     """One row per theme and catalogue product that it affects.
 
-    ``terms`` are the theme's most telling words, ``complaints`` counts the product's complaints that raise it, and
-    ``product_share`` is their part of all the product's complaints. One complaint may raise several themes.
+    ``terms`` are the theme's most telling words, and ``example`` a sentence that has most of them. ``complaints``
+    counts the product's complaints that raise the theme, and ``product_share`` is their part of all its complaints.
+    One complaint may raise several themes. Those without any telling word are counted under topic -1, ``no theme``,
+    so every complaint is in some row.
     """
     reviews = reviews.withColumns({name: F.lower(name) for name in REVIEW_TEXT})
-    leaning = polarity_term_contrast(reviews, stop_words).where(F.col("bad_lift") >= MIN_BAD_LIFT)
-    vocabulary = [row.token for row in leaning.orderBy(F.desc("bad_reviews"), "token").take(VOCABULARY_SIZE)]
-
+    leaning = polarity_term_contrast(reviews, stop_words).where(F.col("bad_lift") >= MIN_BAD_LIFT).select("token")
     split = catalog_complaints(reviews, meta).select(
         "_id", "asin", F.posexplode_outer(sentences(*REVIEW_TEXT)).alias("pos", "text")
     )
-    worded = split.select("_id", "asin", "pos", words("text").alias("tokens"))
-    parts = materialize(worded.withColumn("tokens", keep_words("tokens", vocabulary)), "complaint-sentences")
-    usable = parts.where(F.array_size("tokens") > 0)
-    total = usable.count()
-    if not total:
-        return constant_table(reviews.sparkSession, [], SCHEMA)
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True).transform(usable)
-    model = _fit(vectors, total, topics, seed)
-    described = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    labels = array_literal([" ".join(vocabulary[index] for index in row.termIndices) for row in described], "string")
-
-    mixtures = model.transform(vectors).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-    strongest = (F.array_position("mixture", F.array_max("mixture")) - 1).cast("int")
-    raised = mixtures.groupBy(strongest.alias("topic"), "asin").agg(F.count_distinct("_id").alias("complaints"))
-    per_product = parts.groupBy("asin").agg(F.count_distinct("_id").alias("all_complaints"))
-    share = F.col("complaints") / F.col("all_complaints")
-    return raised.join(per_product, "asin").select(
-        "topic", F.get(labels, "topic").alias("terms"), "asin", "complaints", share.alias("product_share")
-    )
-
-
-def _fit(vectors: DataFrame, total: int, topics: int, seed: int) -> LDAModel:
-    lda = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=BATCHES,
-        subsamplingRate=min(max(1 / BATCHES, MIN_BATCH_SIZE / total), 1.0),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    )
-    return lda.fit(repeatable_layout(vectors, ["_id", "pos"], total))
+    leaning, split = run_concurrently(reviews.sparkSession, materialize, [leaning, split])
+    telling = lookup(split.withColumn("token", F.explode(words("text"))), leaning, "token", ["_id", "pos"])
+    worded = telling.groupBy(*split.columns).agg(F.collect_set("token").alias("tokens"))
+    themed = materialize(_with_topic(worded, topics, seed), "themes")
+
+    mentions = split.select("_id", "asin").unionByName(themed.select("_id", "asin", "topic"), allowMissingColumns=True)
+    complaints = mentions.groupBy("_id", "asin").agg(F.collect_set("topic").alias("topics"))
+    raised = complaints.select("asin", F.explode_outer("topics").alias("topic")).groupBy("topic", "asin")
+    per_product = complaints.groupBy("asin").agg(F.count("*").alias("all_complaints"))
+    shares = raised.agg(F.count("*").alias("complaints")).join(per_product, "asin")
+    shares = shares.withColumn("product_share", F.col("complaints") / F.col("all_complaints"))
+    labelled = shares.join(F.broadcast(_labels(themed)), "topic", "left").fillna(NO_THEME)
+    return labelled.select("topic", "terms", "example", "asin", "complaints", "product_share")
+
+
+def _with_topic(worded: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Add each sentence's ``topic`` under the tightest of several fits, in every step of which all take part."""
+    hashed = worded.withColumn("buckets", term_buckets("tokens", "word", WORD_BUCKETS))
+    vectors = store_examples(hashed, "complaint-sentences", WORD_BUCKETS)
+    if topics == 1 or not (total := vectors.count()):
+        return vectors.drop("features").withColumn("topic", F.lit(0))
+    arranged = repeatable_layout(vectors, ["_id", "pos"], total).select("features").persist()
+
+    def fit(start: int) -> KMeansModel:
+        kmeans = KMeans(k=topics, seed=seed + start, distanceMeasure="cosine", initSteps=5, predictionCol="topic")
+        return fit_until_settled(kmeans, arranged)
+
+    try:
+        fits = run_concurrently(worded.sparkSession, fit, range(STARTS))
+    finally:
+        arranged.unpersist()
+    return min(fits, key=lambda model: round(model.summary.trainingCost / total, 9)).transform(vectors).drop("features")
+
+
+def _labels(themed: DataFrame) -> DataFrame:
+    """``(topic, terms, example)``, one row per topic. A word tells most if it is frequent here and rare elsewhere."""
+    counts = count_terms(themed.select("topic", F.explode("tokens").alias("token")), ["topic"])
+    weight = F.col("occurrences") ** 2 / F.sum("occurrences").over(Window.partitionBy("token"))
+    best = top_k_per_group(counts.withColumn("weight", weight), ["topic"], [F.desc("weight"), "token"], TERMS_PER_TOPIC)
+    terms = best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias("best"))
+    most_typical = F.struct(-F.size(F.array_intersect("tokens", "best")), F.length("text"), "text")
+    by_topic = themed.join(F.broadcast(terms), "topic").groupBy("topic", F.array_join("best", " ").alias("terms"))
+    return by_topic.agg(F.min_by("text", most_typical).alias("example"))
