@@ -13,7 +13,7 @@ from starsift.functions.reviews import content_digest
 from starsift.operators.ranking import top_k
 from starsift.scratch import materialize
 from starsift.sources.keyed_table import KeyedTable
-from starsift.streaming.runner import CATCH_UP, LiveResult, Pace, start
+from starsift.streaming.runner import CATCH_UP, LiveResult, Pace, add_to_totals, start
 
 TOTALS_SCHEMA = "brand string, reviews_count_brand bigint, ratings bigint, rating_sum double"
 LEADERBOARD_SCHEMA = "place int, brand string, reviews_count_brand bigint, overall_mean_brand double"
@@ -44,10 +44,8 @@ def track_brand_leaderboard(
     leaderboard = KeyedTable(spark, files.child(output, "leaderboard"), ["place"], LEADERBOARD_SCHEMA)
 
     def add_batch(new_reviews: DataFrame, number: int) -> None:
-        earlier = totals.read(before=number)
         added = product_totals(new_reviews).withColumnRenamed("reviews_count_product", "reviews_count_brand")
-        combined = added.join(brands, "asin").select(*earlier.columns).union(earlier).groupBy("brand")
-        totals.replace(combined.agg(*[F.sum(name).alias(name) for name in earlier.columns[1:]]), number)
+        add_to_totals(totals, added.join(brands, "asin").drop("asin", "overall_mean_product"), number)
         rated = totals.read().select(
             "brand", "reviews_count_brand", F.try_divide("rating_sum", "ratings").alias("overall_mean_brand")
         )

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift import files, schemas
+from starsift.scratch import discard, materialize
 from starsift.sources.database import Source, as_database
+from starsift.sources.keyed_table import KeyedTable
 
 CHECKPOINTS = "checkpoints"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -97,6 +99,17 @@ def start(
         return writer.option("checkpointLocation", files.child(output, CHECKPOINTS, name)).start()
 
 
+def add_to_totals(totals: KeyedTable, changes: DataFrame, number: int) -> None:
+    """Add batch ``number``'s ``changes`` to a table of sums. Only the keys that change are shuffled and written."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*totals.key).agg(*[F.sum(name).alias(name) for name in rows.drop(*totals.key).columns])
+
+    added = materialize(summed(changes), "changes")
+    totals.upsert(summed(added.unionByName(totals.read(before=number, keys=added))), number)
+    discard(added)
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to differ only for that moment."""

@@ -15,6 +15,7 @@ from starsift.plans import streams
 from starsift.plans.loading_sql import LATEST_REVIEW_LINES
 from starsift.plans.shared_sql import DATED, DAY, RATE, TABLES
 from starsift.streaming import conversion
+from starsift.streaming.helpfulness import newest_versions
 from starsift.streaming.ratings import track_product_ratings
 from starsift.streaming.runner import Pace, stream_collection
 from tests import samples
@@ -117,6 +118,28 @@ def test_helpfulness_counts_only_the_newest_version_of_each_review(spark, run_wi
     assert sorted(row.value for row in quarantined.collect()) == sorted(samples.BROKEN_REVIEW_LINES)
 
 
+def test_a_review_that_moves_to_another_author_leaves_the_first(spark, tmp_path):
+    def line(line_id, review, author, votes):
+        return {"line_id": line_id, "line": json.dumps({"_id": review, "reviewerID": author, "helpful": votes})}
+
+    deliveries = [
+        [line(1, "a", "ann", [1, 3]), line(2, "b", "bob", [1, 1]), {"line_id": 3, "line": "?"}],
+        [line(9, "a", "bob", [2, 4]), {"line_id": 4, "line": "?"}, {"line_id": 5, "line": "?"}],
+        [line(6, "a", "ann", [7, 7]), line(7, "c", "cat", None)],
+    ]
+    for number, records in enumerate(deliveries):
+        deliver(tmp_path, "review_lines", number, records)
+    result = streams.stream_reviewer_helpfulness(spark, tmp_path, str(tmp_path / "output"), PACE)
+    assert_same_rows(rows(result), [("bob", 2, 75.0, 3), ("cat", 1, None, 0)])
+    assert spark.read.text(str(tmp_path / "output" / "quarantine")).count() == 3
+
+
+def test_review_versions_are_tracked_without_python_and_with_one_parse(spark, unruly_shop, capsys):
+    newest_versions(spark.read.parquet(f"{unruly_shop}/review_lines.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("from_json") == 1 and not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+
+
 def test_dump_files_are_converted_exactly_once(spark, tmp_path, monkeypatch):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
