@@ -24,11 +24,11 @@ PHRASE_WORDS = 5
 
 
 def most_reviewed_asin(reviews: DataFrame, meta: DataFrame) -> str | None:
-    """The catalogue product with the most reviews, if any has one.
+    """The catalogue product with the most reviews, the smallest key among equals; None for an empty catalogue.
 
     It is fetched as a value so that filters on it reach the scans as a constant and can skip whole files.
     """
-    counts = reviews.groupBy("asin").count().join(meta.select("asin").distinct(), "asin", "left_semi")
+    counts = meta.select("asin").dropna().distinct().join(reviews.groupBy("asin").count(), "asin", "left")
     best = counts.orderBy(F.desc("count"), "asin").first()
     return best.asin if best else None
 

@@ -35,6 +35,14 @@ def sheets(reports: DataFrame, min_rank: float | None = None, max_rank: float |
     return shown.select("sheet", place.alias("place"), "entity", "measure_1", "measure_2", "records")
 
 
+def beside_previous(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """The ``current`` sheets, with the place and measures that each entity had on the ``previous`` ones, if any."""
+    shown = ("place", "measure_1", "measure_2")
+    before = previous.select([F.col(name).alias(f"previous_{name}") for name in ("sheet", "entity", *shown)])
+    same_bar = [F.col(name).eqNullSafe(F.col(f"previous_{name}")) for name in ("sheet", "entity")]
+    return current.join(before, same_bar, "left").drop("records", "previous_sheet", "previous_entity")
+
+
 def brand_rank_range(catalog: DataFrame, low: float | None = None, high: float | None = None) -> DataFrame:
     """The range filter applied to all brands of a cleaned catalogue, not only to the published ones."""
     brands = (

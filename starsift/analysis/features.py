@@ -14,6 +14,7 @@ from starsift.functions.numbers import known
 from starsift.functions.reviews import helpful_pos, helpful_rate
 from starsift.operators.aggregates import sum_or_zero, weighted_mean
 from starsift.operators.correlation import correlation_matrix, pearson
+from starsift.operators.distributions import Ranges, stack_values
 from starsift.operators.joins import lookup
 from starsift.operators.ranks import MeanRanks
 from starsift.operators.sampling import digest_sample
@@ -63,22 +64,39 @@ class FeatureTable:
     products: DataFrame
 
     @classmethod
-    def build(cls, reviews: DataFrame, catalog: DataFrame) -> FeatureTable:
-        """From raw reviews and a cleaned catalogue with brand codes. Product totals include incomplete reviews."""
+    def build(cls, reviews: DataFrame, catalog: DataFrame, with_ranges: bool = False) -> FeatureTable:
+        """From raw reviews and a cleaned catalogue with brand codes. Product totals include incomplete reviews.
+
+        ``with_ranges`` also keeps the extremes of each product's complete reviews, which :meth:`ranges` needs.
+        """
         own = review_features(reviews)
         is_complete = reduce(and_, map(F.isnotnull, REVIEW_FEATURES))
+        extremes = {
+            f"{end.__name__}_{name}": end(F.when(is_complete, F.col(name)))
+            for name in (REVIEW_FEATURES if with_ranges else ())
+            for end in (F.min, F.max)
+        }
         totals = own.groupBy("asin").agg(
             F.count("*").alias("reviews_count_product"),
             F.avg("overall").alias("overall_mean_product"),
             F.count_if(is_complete).alias("complete_reviews"),
+            *[extreme.alias(name) for name, extreme in extremes.items()],
         )
-        products = catalog.join(totals, "asin").select("asin", *PRODUCT_FEATURES, "complete_reviews")
-        return cls(own.where(is_complete), materialize(products, "product-features").dropna())
+        products = catalog.join(totals, "asin").select("asin", *PRODUCT_FEATURES, "complete_reviews", *extremes)
+        stored = materialize(products, "product-features")
+        return cls(own.where(is_complete), stored.where(F.col("complete_reviews") > 0).dropna())
 
     def rows(self) -> DataFrame:
         """``_id`` and the nine features."""
-        counts = self.products.select("asin", "complete_reviews")
-        return lookup(self.reviews, self.products, "asin", ["_id"], counts=counts).select("_id", *FEATURES)
+        products, counts = self.products.select("asin", *PRODUCT_FEATURES), self.products["asin", "complete_reviews"]
+        return lookup(self.reviews, products, "asin", ["_id"], counts=counts).select("_id", *FEATURES)
+
+    def ranges(self) -> Ranges:
+        """The least and greatest value of each feature, found without reading the reviews again."""
+        sources = {name: (f"min_{name}", f"max_{name}") for name in REVIEW_FEATURES}
+        sources |= {name: (name, name) for name in PRODUCT_FEATURES}
+        ends = [F.array(F.min(low), F.max(high)).cast("array<double>") for low, high in sources.values()]
+        return dict(zip(sources, map(tuple, self.products.agg(*ends).first())))
 
     def stored_values(self) -> DataFrame:
         """The nine features as a stored table, for statistics that take more than one pass."""
@@ -92,9 +110,13 @@ class FeatureTable:
     def ranked(self) -> FeatureTable:
         """Every feature replaced by its exact mean rank among all rows.
 
-        The features with many distinct values, whose ranks may need a shuffle to attach, are the product's.
+        The product's features are counted once per product, weighted by its reviews. They are also the ones with
+        many distinct values, whose ranks may need a shuffle to attach.
         """
-        ranks = MeanRanks.fit(self.rows(), FEATURES)
+        own = stack_values(self.rows(), REVIEW_FEATURES).withColumn("weight", F.lit(1))
+        shared = stack_values(self.products, PRODUCT_FEATURES, ["complete_reviews"])
+        shared = shared.withColumn("column", F.col("column") + len(REVIEW_FEATURES))
+        ranks = MeanRanks.from_values(own.union(shared), FEATURES)
         products = materialize(ranks.apply(self.products, PRODUCT_FEATURES, ["asin"]), "product-ranks")
         return FeatureTable(ranks.apply(self.reviews, REVIEW_FEATURES, ["_id"]), products)
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.analysis.prepare import has_brand
-from starsift.analysis.segments import segment_members
+from starsift.analysis.segments import products_in_set, segment_members
+from starsift.analysis.totals import product_totals
 from starsift.functions.reviews import is_bad, is_good
-from starsift.functions.text import sentences, words_and_marks
+from starsift.functions.text import MARKS, ascii_lower, sentences, sentences_of_words, words_and_marks
 from starsift.operators.terms import collocations, count_terms, term_weights, top_terms
 from starsift.operators.tokens import (
     ADJECTIVES,
@@ -32,6 +33,9 @@ LISTING_TEXT = ("title", "description")
 FILLER_WORDS = ("No", "Brand", "Description")
 
 CLOUD_SIZE = 100
+PRODUCT_SCOPE = "product"
+
+SentenceTagger = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def tokenized_reviews(reviews: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -113,9 +117,7 @@ def product_feature_terms(
     return terms.select("asin", "place", "token", "occurrences", weighted.alias("weighted_occurrences"))
 
 
-def feature_terms_in_context(
-    products: DataFrame, stop_words: StopWords, tag: Callable[[DataFrame, Sequence[str]], DataFrame], n: int = 10
-) -> DataFrame:
+def feature_terms_in_context(products: DataFrame, stop_words: StopWords, tag: SentenceTagger, n: int = 10) -> DataFrame:
     """Each product's ``n`` most frequent common nouns and adjectives, as a sentence tagger ``tag`` sees them.
 
     Unlike a lexicon it tells the noun "grips" from the verb. It needs whole sentences, so stop words go afterwards.
@@ -126,6 +128,55 @@ def feature_terms_in_context(
     return top_terms(count_terms(kept, ["asin"]), n, ["asin"])
 
 
+def keywords_in_context(
+    scopes: DataFrame, meta: DataFrame, stop_words: StopWords, tag: SentenceTagger, n: int = CLOUD_SIZE
+) -> DataFrame:
+    """Every token in the listings of each of the ``(scope, asin)`` sets, which come from a top-n list.
+
+    ``kept`` counts the uses that a sentence tagger sees as nouns, or in the scope ``product`` as common nouns and
+    adjectives. The ``n`` tokens of a scope with the most such uses have a ``place``.
+    """
+    listings = scopes.join(products_in_set(meta, scopes), "asin")
+    tagged = tag(listings.select("scope", F.explode(sentences_of_words(*LISTING_TEXT)).alias("tokens")), ["scope"])
+    is_feature, is_noun = F.col("pos_tag").isin(*COMMON_NOUNS, *ADJECTIVES), F.col("pos_tag").isin(*NOUNS)
+    kept = F.count_if(F.when(F.col("scope") == PRODUCT_SCOPE, is_feature).otherwise(is_noun))
+    terms = stop_words.plus(FILLER_WORDS + MARKS).remove_from(tagged).groupBy("scope", "token")
+    counts = terms.agg(F.count("*").alias("occurrences"), kept.alias("kept"))
+
+    rank = F.row_number().over(Window.partitionBy("scope").orderBy(F.desc("kept"), "token"))
+    members = scopes.groupBy("scope").agg(F.sort_array(F.collect_list("asin")).alias("members"))
+    return members.join(counts.withColumn("place", F.when((F.col("kept") > 0) & (rank <= n), rank)), "scope")
+
+
+def advertised_feature_ratings(
+    reviews: DataFrame, catalog: DataFrame, stop_words: StopWords, lexicon: DataFrame
+) -> DataFrame:
+    """Per product and feature in its listing: how the rated reviews that mention it compare with the others.
+
+    Features are the listing's common nouns and adjectives, matched with A to Z in lower case. Mentions are added up
+    per product and word before they meet the features, so a much-reviewed product is no larger than its vocabulary.
+    """
+    listed = tag_tokens(distinct_token_rows(tokenized_listings(catalog, stop_words), ["asin"]), lexicon)
+    features = filter_by_tag(listed, COMMON_NOUNS + ADJECTIVES).select("asin", ascii_lower("token").alias("feature"))
+
+    rated = reviews.dropna(subset=["asin", "overall"])
+    folded = F.array_distinct(F.transform("tokens", lambda token: ascii_lower(token)))
+    words_used = tokenized_reviews(rated, stop_words).select("asin", "overall", F.explode(folded).alias("feature"))
+    mentioned = words_used.groupBy("asin", "feature").agg(
+        F.count("*").alias("mentions"),
+        F.count_if(is_good()).alias("good_mentions"),
+        F.count_if(is_bad()).alias("bad_mentions"),
+        F.sum("overall").alias("stars"),
+    )
+    # Spark's size estimate does not see the listings being unfolded into tokens, so a broadcast is ruled out.
+    advertised = mentioned.join(features.distinct().hint("merge"), ["asin", "feature"])
+    return advertised.join(product_totals(rated), "asin").select(
+        *mentioned.drop("stars").columns,
+        (F.col("stars") / F.col("mentions")).alias("mention_mean"),
+        F.try_divide(F.col("rating_sum") - F.col("stars"), F.col("ratings") - F.col("mentions")).alias("other_mean"),
+    )
+
+
 def polarity_term_contrast(reviews: DataFrame, stop_words: StopWords, min_reviews: int = 10) -> DataFrame:
     """How many good and bad reviews use each token, and its smoothed ``bad_lift``: above 1, it leans to bad ones."""
     decided = reviews.where(is_good() | is_bad()).select("_id", is_good().alias("is_good"), *REVIEW_TEXT)

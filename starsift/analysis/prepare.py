@@ -11,7 +11,7 @@ from starsift import schemas
 from starsift.functions.catalog import MAIN_CATEGORY, category_rank
 from starsift.functions.numbers import known, round_2dp
 from starsift.functions.reviews import helpful_pos, helpful_rate
-from starsift.operators.cleaning import fill_defaults, fill_with_mean, latest_per_key, struct_to_map
+from starsift.operators.cleaning import fill_defaults, fill_with_mean, latest_per_key, mean_totals, struct_to_map
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import number_rows
 from starsift.scratch import materialize
@@ -20,6 +20,7 @@ from starsift.scratch import materialize
 TEXT_DEFAULTS = {"title": "No Title", "brand": "No Brand", "description": "No Description"}
 
 CATALOG_COLUMNS = ("asin", "title", "brand", "description", "price", "sales_rank")
+NUMBER_COLUMNS = ("price", "sales_rank")
 
 
 class Profile(str, Enum):
@@ -63,11 +64,16 @@ def current_products(meta: DataFrame, category: str = MAIN_CATEGORY) -> DataFram
     return latest_per_key(attach_sales_rank(meta, category).fillna("", "_id"), ["asin"], "_id")
 
 
-def clean_products(products: DataFrame, profile: Profile = Profile.IMPUTED) -> DataFrame:
-    """Apply the profile to whichever of price, rank and text ``products`` has. Means are over all its rows."""
+def clean_products(
+    products: DataFrame, profile: Profile = Profile.IMPUTED, totals: DataFrame | None = None
+) -> DataFrame:
+    """Apply the profile to whichever of price, rank and text ``products`` has.
+
+    Means are over all its rows, or over those that the stored ``totals`` were added up from.
+    """
     if profile == Profile.COMPLETE_CASE:
         return products.withColumn("price", known("price")) if "price" in products.columns else products
-    filled = fill_with_mean(products, [name for name in ("price", "sales_rank") if name in products.columns])
+    filled = fill_with_mean(products, [name for name in NUMBER_COLUMNS if name in products.columns], totals)
     return fill_defaults(filled, {name: text for name, text in TEXT_DEFAULTS.items() if name in products.columns})
 
 
@@ -76,30 +82,41 @@ def clean_catalog(meta: DataFrame, profile: Profile = Profile.IMPUTED, category:
     return clean_products(current_products(meta, category).select(*CATALOG_COLUMNS), profile)
 
 
-def brand_codes(catalog: DataFrame) -> DataFrame:
-    """``(brand, products, brand_cat)``: brands numbered from 1 in the order of their smallest ``asin``."""
-    brands = catalog.groupBy("brand").agg(F.min("asin").alias("first_asin"), F.count("*").alias("products"))
+def brand_codes(catalog: DataFrame, *measures: Column) -> DataFrame:
+    """``(brand, products, *measures, brand_cat)``: brands numbered from 1 in the order of their smallest ``asin``."""
+    brands = catalog.groupBy("brand").agg(F.min("asin").alias("first_asin"), F.count("*").alias("products"), *measures)
     return number_rows(brands, ["first_asin"], "brand_cat").drop("first_asin")
 
 
-def encode_brand(catalog: DataFrame) -> DataFrame:
-    """Add each product's ``brand_cat``. The catalogue is read twice, and ``No Brand`` is usually a hot key."""
-    codes = brand_codes(catalog)
-    coded = lookup(catalog, codes.drop("products"), "brand", ["asin"], counts=codes.select("brand", "products"))
-    return coded.select(*catalog.columns, "brand_cat")
-
-
 def prepare_catalog(meta: DataFrame, category: str = MAIN_CATEGORY) -> DataFrame:
-    """The fully cleaned catalogue with brand codes."""
-    return encode_brand(clean_catalog(meta, category=category))
+    """The fully cleaned catalogue with brand codes. ``No Brand`` is usually a hot key.
+
+    One narrow pass gives both the codes and the means, and a second brings the products to them.
+    """
+    products = fill_defaults(current_products(meta, category).select(*CATALOG_COLUMNS), TEXT_DEFAULTS)
+    brands = brand_codes(products, *mean_totals(products, NUMBER_COLUMNS))
+    filled = fill_with_mean(products, NUMBER_COLUMNS, brands)
+    coded = lookup(filled, brands["brand", "brand_cat"], "brand", ["asin"], counts=brands["brand", "products"])
+    return coded.select(*CATALOG_COLUMNS, "brand_cat")
 
 
 def numeric_catalog(meta: DataFrame, profile: Profile = Profile.IMPUTED, category: str = MAIN_CATEGORY) -> DataFrame:
     """Cleaned ``(asin, brand, price, sales_rank)`` on top of a stored table, for jobs that read it several times."""
-    products = current_products(meta, category).select("asin", "brand", "price", "sales_rank")
+    products = current_products(meta, category).select("asin", "brand", *NUMBER_COLUMNS)
     return clean_products(materialize(products, "products"), profile)
 
 
+def clean_selection(meta: DataFrame, chosen: DataFrame, category: str = MAIN_CATEGORY) -> DataFrame:
+    """The cleaned rows of a few ``chosen`` products, with the columns of that table, which has one row per ``asin``.
+
+    Their rows are picked out at the scan, so no other product's text is shuffled. The means take a numeric pass.
+    """
+    everything = current_products(meta, category)
+    totals = materialize(everything.agg(*mean_totals(everything, NUMBER_COLUMNS)), "catalog-totals")
+    picked = current_products(meta.join(chosen, "asin"), category)
+    return clean_products(picked.select(*CATALOG_COLUMNS, *chosen.drop("asin").columns), totals=totals)
+
+
 def reviews_with_products(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each review of a known product with that product's columns."""
     joined = lookup(reviews, catalog, "asin", ["_id"])

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.analysis.prepare import CATALOG_COLUMNS, clean_products
-from starsift.functions.catalog import category_rank
+from starsift.analysis.prepare import CATALOG_COLUMNS, NUMBER_COLUMNS
+from starsift.functions.catalog import MAIN_CATEGORY, category_rank
 from starsift.functions.numbers import known
 from starsift.functions.reviews import all_votes, content_digest, helpful_pos
 from starsift.operators.aggregates import sum_or_zero
@@ -15,22 +15,25 @@ VALID_RATINGS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 
 def catalog_null_profile(products: DataFrame) -> DataFrame:
-    """Nulls in each catalogue column before and after cleaning, counted side by side in one aggregate."""
-    stored = products.select(*CATALOG_COLUMNS, *[F.isnull(name).alias(f"{name}_was_null") for name in CATALOG_COLUMNS])
+    """Nulls in each catalogue column before and after cleaning, counted side by side in one aggregate.
+
+    Cleaning leaves no null in text, and leaves a number null only if no product has one to take the mean of.
+    """
+    unfillable = {name: F.when(F.count(known(name)) == 0, F.count("*")).otherwise(0) for name in NUMBER_COLUMNS}
     counts = [
-        F.struct(F.lit(stage).alias("stage"), F.lit(name).alias("column_name"), F.count_if(is_null).alias("null_count"))
+        F.struct(F.lit(stage).alias("stage"), F.lit(name).alias("column_name"), nulls.cast("long").alias("null_count"))
         for name in CATALOG_COLUMNS
-        for stage, is_null in (("before", F.col(f"{name}_was_null")), ("after", F.isnull(name)))
+        for stage, nulls in (("before", F.count_if(F.isnull(name))), ("after", unfillable.get(name, F.lit(0))))
     ]
-    profile = clean_products(stored).agg(F.array(*counts).alias("counts"), F.count("*").alias("products"))
+    profile = products.agg(F.array(*counts).alias("counts"), F.count("*").alias("products"))
     return profile.select(F.inline("counts"), "products")
 
 
-def audit_collections(reviews: DataFrame, meta: DataFrame) -> DataFrame:
+def audit_collections(reviews: DataFrame, meta: DataFrame, category: str = MAIN_CATEGORY) -> DataFrame:
     """``(check_name, failing, checked)`` for the keys, links, ratings and votes that the analysis takes on trust."""
     results = [
         checks.unpivot("checked", None, "check_name", "failing").select("check_name", "failing", "checked")
-        for checks in (_audit_reviews(reviews, meta), _audit_catalog(meta))
+        for checks in (_audit_reviews(reviews, meta), _audit_catalog(meta, category))
     ]
     return results[0].union(results[1])
 
@@ -61,8 +64,9 @@ def _audit_reviews(reviews: DataFrame, meta: DataFrame) -> DataFrame:
     )
 
 
-def _audit_catalog(meta: DataFrame) -> DataFrame:
-    flagged = meta.select("asin", known("price").isNull().alias("unpriced"), category_rank().isNull().alias("unranked"))
+def _audit_catalog(meta: DataFrame, category: str) -> DataFrame:
+    unranked = category_rank(category=category).isNull()
+    flagged = meta.select("asin", known("price").isNull().alias("unpriced"), unranked.alias("unranked"))
     return flagged.agg(
         F.count("*").alias("checked"),
         F.count_if(F.isnull("asin")).alias("product_null_asin"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.analysis.prepare import has_brand, reviews_with_products
 from starsift.functions.catalog import category_nodes
-from starsift.functions.dates import month_start
+from starsift.functions.dates import month_start, utc_day
 from starsift.functions.numbers import comparable, known
 from starsift.functions.reviews import helpful_pos, helpful_rate
 from starsift.operators.aggregates import mean_known, sum_or_zero
@@ -129,3 +129,26 @@ def monthly_trend(reviews: DataFrame) -> DataFrame:
     so_far = F.sum("review_count").over(Window.orderBy("month_start")).alias("reviews_so_far")
     dated = months.dropna(subset="month_start")
     return dated.select("month_start", "review_count", so_far, "overall_mean", "helpful_rate_mean")
+
+
+def rating_drops(reviews: DataFrame, days: int = 30) -> DataFrame:
+    """Per product, the period of ``days`` UTC days in which it lost most stars against its mean, if it lost any.
+
+    A period begins on a day with a review, and the earliest wins a tie. Reviews are added up per day first, so the
+    calendar bounds what one task sees of a product.
+    """
+    if days < 1:
+        raise ValueError(f"A period has at least one day, got {days}.")
+    dated = reviews.select("asin", F.unix_date(utc_day("unixReviewTime")).alias("day"), "overall").dropna()
+    daily = dated.groupBy("asin", "day").agg(F.count("*").alias("reviews"), F.sum("overall").alias("stars"))
+    lifetime = Window.partitionBy("asin")
+    period = lifetime.orderBy("day").rangeBetween(0, days - 1)
+    periods = daily.select(
+        "asin",
+        (F.sum("stars").over(lifetime) / F.sum("reviews").over(lifetime)).alias("overall_mean"),
+        F.date_from_unix_date("day").alias("period_start"),
+        F.sum("reviews").over(period).alias("period_reviews"),
+        (F.sum("stars").over(period) / F.sum("reviews").over(period)).alias("period_mean"),
+    ).withColumn("shortfall", (F.col("overall_mean") - F.col("period_mean")) * F.col("period_reviews"))
+    worst_first = [comparable("shortfall").desc(), "period_start"]
+    return top_k_per_group(periods.where(comparable("shortfall") > 0), ["asin"], worst_first, 1).drop("place")

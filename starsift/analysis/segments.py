@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.analysis.prepare import clean_products, current_products
+from starsift.analysis.prepare import clean_products, clean_selection, current_products, numeric_catalog
 from starsift.analysis.totals import polarity_totals
 from starsift.frames import constant_table
-from starsift.functions.catalog import rank_decay
+from starsift.functions.catalog import MAIN_CATEGORY, rank_decay
 from starsift.functions.numbers import comparable
 from starsift.operators.clustering import fit_kmeans, minmax_scale
 from starsift.operators.joins import fits_broadcast
@@ -30,15 +30,17 @@ COORDINATES = tuple(SCALED_NAMES.values())
 SWEEP_SCHEMA = "k int, products bigint, centers array<array<double>>, cost double"
 
 
-def reviewed_catalog(reviews: DataFrame, catalog: DataFrame, n: int | None = TOP_PRODUCTS) -> DataFrame:
-    """Catalogue rows with their review counts: the ``n`` most reviewed, or with ``None`` the whole catalogue.
+def reviewed_catalog(
+    reviews: DataFrame, meta: DataFrame, n: int | None = TOP_PRODUCTS, category: str = MAIN_CATEGORY
+) -> DataFrame:
+    """Cleaned products with their review counts: the ``n`` most reviewed, or with ``None`` all, without their text.
 
     The limit comes before the match with the catalogue, so much-reviewed unknown products leave fewer than ``n``.
     """
     counts = polarity_totals(reviews).select("asin", "reviews_count_product", "good_reviews", "bad_reviews")
     if n is None:
-        return catalog.join(counts, "asin", "left").fillna(0, counts.columns[1:])
-    return catalog.join(counts.orderBy(F.desc("reviews_count_product"), "asin").limit(n), "asin")
+        return numeric_catalog(meta, category=category).join(counts, "asin", "left").fillna(0, counts.columns[1:])
+    return clean_selection(meta, counts.orderBy(F.desc("reviews_count_product"), "asin").limit(n), category)
 
 
 def with_revenue(products: DataFrame) -> DataFrame:
@@ -46,9 +48,11 @@ def with_revenue(products: DataFrame) -> DataFrame:
     return products.withColumn("revenue", rank_decay("price", "sales_rank", products.agg(F.avg("sales_rank")).scalar()))
 
 
-def scored_products(reviews: DataFrame, catalog: DataFrame, n: int | None = TOP_PRODUCTS) -> DataFrame:
+def scored_products(
+    reviews: DataFrame, meta: DataFrame, n: int | None = TOP_PRODUCTS, category: str = MAIN_CATEGORY
+) -> DataFrame:
     """The products of :func:`reviewed_catalog` with their revenue score."""
-    selected = reviewed_catalog(reviews, catalog.select("asin", "price", "sales_rank"), n)
+    selected = reviewed_catalog(reviews, meta, n, category).drop("title", "brand", "description")
     return with_revenue(materialize(selected, "selected-products"))
 
 
@@ -119,7 +123,7 @@ def products_in_set(meta: DataFrame, keys: DataFrame | Sequence[str]) -> DataFra
     if not isinstance(keys, DataFrame):
         return _listings(meta.where(F.col("asin").isin(list(keys))))
     keys = keys.select("asin").distinct()
-    if fits_broadcast(keys):
+    if fits_broadcast(keys, "asin"):
         # Picking the rows out at the scan keeps the text of all other products out of the shuffle.
         return _listings(meta.join(F.broadcast(keys), "asin", "left_semi"))
     return _listings(meta).join(keys, "asin", "left_semi")

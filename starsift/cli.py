@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import scratch
+from starsift.functions.catalog import MAIN_CATEGORY
 from starsift.plans import (
     cleaning,
     full_analysis,
@@ -34,23 +36,25 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions that take a session."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(job).parameters
     }
 
 
-def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Namespace:
     """Read the command line."""
     parser = argparse.ArgumentParser(prog="starsift", description="Product-review analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         _add_parameters(command, job)
         command.add_argument("--save", metavar="FOLDER", help=f"write the result to FOLDER/{name}.parquet")
         command.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print (default: 100)")
@@ -60,8 +64,7 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job, save its result if asked to, and print the first rows."""
-    job = jobs()[arguments.job]
-    result = job(spark, **_parameter_values(job, arguments))
+    result = arguments.function(spark, **_parameter_values(arguments.function, arguments))
     if arguments.save:
         result = save_table(result, arguments.save, arguments.job)
     if arguments.show:
@@ -69,9 +72,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job in a session of its own, and free its scratch tables afterwards."""
-    arguments = parse(argv)
+    arguments = parse(argv, modules)
     with build_session(arguments.master) as spark:
         try:
             run(spark, arguments)
@@ -90,6 +93,7 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
             command.add_argument("--format", default="parquet", help="parquet (default), json, orc, mongodb, ...")
             command.add_argument("--database", help="name of a database within the source")
             command.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="reader option")
+            command.add_argument("--category", default=MAIN_CATEGORY, help="sales-rank category (default: %(default)s)")
         elif parameter.annotation is Pace:
             _add_parameters(command, Pace)
         elif parameter.default is parameter.empty:
@@ -115,7 +119,7 @@ def _parameter_values(target: Callable, arguments: argparse.Namespace) -> dict[s
     def value(parameter: inspect.Parameter) -> object:
         if parameter.name == "source":
             options = dict(option.split("=", 1) for option in arguments.option)
-            return Database(arguments.source, arguments.database, arguments.format, options)
+            return Database(arguments.source, arguments.database, arguments.format, options, arguments.category)
         if parameter.annotation is Pace:
             return Pace(**_parameter_values(Pace, arguments))
         return getattr(arguments, parameter.name)

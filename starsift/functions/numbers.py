@@ -22,7 +22,8 @@ def format_2dp(value: ColumnOrName) -> Column:
     """Text with exactly two decimals, rounded half to even from the exact binary value: 2.675 gives ``2.67``."""
     value = as_column(value)
     # The formatter knows only the digits that identify a double, which from 2^45 on may stop short of the cents.
-    in_two_parts = F.concat(value.try_cast("bigint").cast("string"), _formatted(F.abs(value) % 1, "#.00"))
+    upper, lower = (part.try_cast("bigint").cast("decimal(20,0)") for part in (value / 2.0**32, value % 2.0**32))
+    in_two_parts = F.concat((upper * 2**32 + lower).cast("string"), _formatted(F.abs(value) % 1, "#.00"))
     return F.coalesce(F.when(F.abs(value) >= 2.0**45, in_two_parts), _formatted(value, "0.00"))
 
 

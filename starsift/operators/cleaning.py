@@ -44,23 +44,31 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     return blank_to_null(df, defaults).withColumns(filled)
 
 
-def fill_with_mean(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def fill_with_mean(df: DataFrame, columns: Iterable[str], totals: DataFrame | None = None) -> DataFrame:
     """Give null or NaN numbers the mean of their column; a column with no known value stays null.
 
     Integer columns take the mean truncated towards zero. Each mean is a scalar subquery, so nothing runs until the
-    result is used, and nothing at all for a column that is dropped later.
+    result is used, and nothing at all for a column that is dropped later. With ``totals``, a stored table of
+    :func:`mean_totals` per group or overall, the means come from there and ``df`` is not read for them.
     """
     filled = {}
     for name in columns:
-        if isinstance(df.schema[name].dataType, IntegralType):
-            value, mean = F.col(name), _truncated_mean(name)
-        else:
-            value, mean = known(name), F.avg(known(name))
-        filled[name] = F.coalesce(value, df.agg(mean).scalar())
+        total, count = F.sum(f"{name}_sum"), F.nullif(F.sum(f"{name}_count"), F.lit(0))
+        mean = F.call_function("div", total, count) if _is_whole(df, name) else total / count
+        source = df.agg(*mean_totals(df, [name])) if totals is None else totals
+        filled[name] = F.coalesce(F.col(name) if _is_whole(df, name) else known(name), source.agg(mean).scalar())
     return df.withColumns(filled)
 
 
-def _truncated_mean(column: str) -> Column:
-    # A decimal sum is exact; a floating one could land just below a whole mean and be cut to the integer before it.
-    total = F.sum(F.col(column).cast("decimal(28,0)"))
-    return F.call_function("div", total, F.nullif(F.count(column), F.lit(0)))
+def mean_totals(df: DataFrame, columns: Iterable[str]) -> list[Column]:
+    """Aggregates for the sum and the count of each column's known values."""
+    totals = []
+    for name in columns:
+        # A decimal sum is exact; a floating one could land just below a whole mean and be cut to the integer before.
+        value = F.col(name).cast("decimal(28,0)") if _is_whole(df, name) else known(name)
+        totals += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_count")]
+    return totals
+
+
+def _is_whole(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, IntegralType)

@@ -1,11 +1,11 @@
 """Histograms, joint densities and quantiles of numeric columns without missing values.
 
-The binned counts read their input twice, first for its extremes, so give them a stored table.
+The binned counts take each column's least and greatest value as given, and so read their input once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, zip_longest
 
@@ -19,11 +19,13 @@ from starsift.functions.columns import array_literal
 SKETCH_SIZE = 16_384
 SKETCH_SHARDS = 512
 
+Ranges = Mapping[str, tuple[float | None, float | None]]
 
-def stack_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One ``(column, value)`` row per cell, ``column`` being the position in ``columns``."""
+
+def stack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One ``(column, value, *keep)`` row per cell, ``column`` being the position in ``columns``."""
     values = F.array(*[F.col(name).cast("double") for name in columns])
-    return df.select(F.posexplode(values).alias("column", "value"))
+    return df.select(F.posexplode(values).alias("column", "value"), *keep)
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,8 @@ class _Extremes:
     highs: Column
 
     @classmethod
-    def measure(cls, df: DataFrame, columns: Sequence[str]) -> _Extremes:
-        ends = df.agg(*[F.array(*[end(name).cast("double") for name in columns]) for end in (F.min, F.max)]).first()
-        return cls(array_literal(ends[0], "double"), array_literal(ends[1], "double"))
+    def of(cls, ranges: Ranges, columns: Sequence[str]) -> _Extremes:
+        return cls(*(array_literal([ranges[name][end] for name in columns], "double") for end in (0, 1)))
 
     def low(self, column: Column | int) -> Column:
         return F.get(self.lows, column)
@@ -50,9 +51,10 @@ class _Extremes:
         return F.least(steps + 1, F.lit(bins)).cast("int")
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+def histograms(df: DataFrame, ranges: Ranges, bins: int = 10) -> DataFrame:
     """Rows per column and non-empty bin, for ``bins`` equal bins from the column's least to its greatest value."""
-    extremes, column = _Extremes.measure(df, columns), F.col("column")
+    columns = list(ranges)
+    extremes, column = _Extremes.of(ranges, columns), F.col("column")
     binned = stack_values(df, columns).groupBy("column", extremes.bin_of(F.col("value"), column, bins).alias("bin"))
     return binned.agg(F.count("*").alias("observations")).select(
         F.get(array_literal(columns, "string"), column).alias("feature"),
@@ -63,14 +65,14 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
     )
 
 
-def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+def pair_density(df: DataFrame, ranges: Ranges, bins: int = 10) -> DataFrame:
     """Rows per pair of columns and non-empty cell, in the bins of :func:`histograms`.
 
     Rows that fall in the same bin in every column are counted together first, so the pairs are unfolded from the
     occupied cells of the grid and not from the rows.
     """
-    columns = sorted(columns)
-    extremes = _Extremes.measure(df, columns)
+    columns = sorted(ranges)
+    extremes = _Extremes.of(ranges, columns)
     grid = df.groupBy(*[extremes.bin_of(F.col(name), index, bins).alias(name) for index, name in enumerate(columns)])
     cells = grid.agg(F.count("*").alias("_rows")).select(F.array(*columns).alias("_cell"), "_rows")
     pairs = [

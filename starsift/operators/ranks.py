@@ -26,11 +26,16 @@ class MeanRanks:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> MeanRanks:
-        """Rank columns without missing values, all in one pass.
+        """Rank columns without missing values, all in one pass."""
+        return cls.from_values(stack_values(df, columns).withColumn("weight", F.lit(1)), columns)
+
+    @classmethod
+    def from_values(cls, values: DataFrame, columns: Sequence[str]) -> MeanRanks:
+        """Rank ``(column, value, weight)`` rows, each standing for ``weight`` rows of the column at that position.
 
         Only distinct values are sorted, so a value held by half the rows costs as much as any other.
         """
-        counts = stack_values(df, columns).groupBy("column", "value").agg(F.count("*").alias("_rows"))
+        counts = values.groupBy("column", "value").agg(F.sum("weight").alias("_rows"))
         counted = running_count(counts, ["column", "value"], "_rows", "_through")
         # The running count goes on from one column to the next, and every column has the same number of rows.
         rows = counted.where(F.col("column") == 0).agg(F.sum("_rows")).scalar()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.analysis import prepare, quality, trials
-from starsift.functions.catalog import MAIN_CATEGORY
+from starsift.plans.inputs import Inputs
 from starsift.scratch import new_path
 from starsift.sources.database import Source, read_collection, save_table
 
@@ -15,19 +15,20 @@ def prepare_reviews(spark: SparkSession, source: Source) -> DataFrame:
     return prepare.prepare_reviews(read_collection(spark, source, "reviews"))
 
 
-def prepare_catalog(spark: SparkSession, source: Source, category: str = MAIN_CATEGORY) -> DataFrame:
+def prepare_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """One row per product with its sales rank, missing prices, ranks and text filled, and a brand code."""
-    return prepare.prepare_catalog(read_collection(spark, source, "meta"), category)
+    return Inputs(spark, source).coded_catalog()
 
 
 def catalog_null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The nulls in each catalogue column before and after cleaning."""
-    return quality.catalog_null_profile(prepare.current_products(read_collection(spark, source, "meta")))
+    return quality.catalog_null_profile(Inputs(spark, source).products())
 
 
 def collection_quality_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows fail each of ten checks on keys, links, ratings and votes."""
-    return quality.audit_collections(read_collection(spark, source, "reviews"), read_collection(spark, source, "meta"))
+    inputs = Inputs(spark, source)
+    return quality.audit_collections(inputs.reviews(), inputs.meta(), inputs.category)
 
 
 def reviews_with_products(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def reviews_with_products(spark: SparkSession, source: Source, output: str | Non
     reviews = read_collection(spark, source, "reviews").select(
         "_id", "asin", "reviewerID", "overall", "summary", "reviewText"
     )
-    catalog = prepare.clean_catalog(read_collection(spark, source, "meta")).drop("description")
+    catalog = Inputs(spark, source).catalog().drop("description")
     return save_table(
         prepare.reviews_with_products(reviews, catalog), output or new_path(spark, "wide"), "reviews_with_products"
     )

@@ -37,7 +37,7 @@ def full_analysis_run(
     needs a new folder.
     """
     folder, database = output or new_path(spark, "analysis"), as_database(source)
-    _reserve(spark, folder, database.format, database.location, database.name, asin)
+    _reserve(spark, folder, database.format, database.location, database.name, database.category, asin)
     stages = _stages(spark, Inputs(spark, source), folder, asin)
     tables = run_concurrently(spark, lambda table: table(), stages.values())
     counts = (
@@ -54,7 +54,8 @@ def _stages(spark: SparkSession, inputs: Inputs, folder: str, asin: str | None)
     def catalog() -> DataFrame:
         return saved["prepare_catalog"]()
 
-    features = _once(lambda: FeatureTable.build(reviews, catalog()))
+    features = _once(lambda: FeatureTable.build(reviews, catalog(), with_ranges=True))
+    ranges = _once(lambda: features().ranges())
     values = _once(lambda: features().stored_values())
     product = _once(lambda: inputs.chosen_product(asin))
     stop_words = _once(inputs.stop_words)
@@ -65,7 +66,8 @@ def _stages(spark: SparkSession, inputs: Inputs, folder: str, asin: str | None)
         return reports.stack_reports(published)
 
     def top_segments() -> DataFrame:
-        return segments.assign_segments(segments.scaled_features(segments.scored_products(reviews, catalog())))
+        scored = inputs.scored_products(segments.TOP_PRODUCTS)
+        return segments.assign_segments(segments.scaled_features(scored))
 
     def segment_keywords() -> DataFrame:
         clusters = saved["top_product_segments"]()
@@ -80,11 +82,11 @@ def _stages(spark: SparkSession, inputs: Inputs, folder: str, asin: str | None)
 
     computations = {
         "prepare_reviews": lambda: prepare.prepare_reviews(reviews),
-        "prepare_catalog": lambda: prepare.prepare_catalog(meta),
-        "catalog_null_profile": lambda: quality.catalog_null_profile(prepare.current_products(meta)),
+        "prepare_catalog": inputs.coded_catalog,
+        "catalog_null_profile": lambda: quality.catalog_null_profile(inputs.products()),
         "ranking_reports_export": exported_reports,
-        "feature_histograms": lambda: histograms(values(), FEATURES),
-        "feature_pair_density": lambda: pair_density(values(), FEATURES),
+        "feature_histograms": lambda: histograms(values(), ranges()),
+        "feature_pair_density": lambda: pair_density(values(), ranges()),
         "pair_correlations": lambda: pair_correlations(values(), KEY_PAIRS),
         "pearson_matrix": lambda: correlation_matrix(values(), FEATURES),
         "spearman_matrix": lambda: spearman_matrix(features()),

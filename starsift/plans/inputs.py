@@ -14,7 +14,7 @@ from starsift.analysis.prepare import Profile
 from starsift.frames import constant_table
 from starsift.operators.tokens import StopWords
 from starsift.schemas import TAG_LEXICON
-from starsift.sources.database import Source, has_collection, read_collection
+from starsift.sources.database import Source, as_database, has_collection, read_collection
 
 _log = logging.getLogger(__name__)
 
@@ -24,6 +24,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, source: Source, profile: Profile = Profile.IMPUTED) -> None:
         self._spark, self._source, self._profile = spark, source, profile
+        self.category = as_database(source).category
         self._meta = cache(lambda: read_collection(spark, source, "meta"))
 
     def reviews(self, spread: bool = False) -> DataFrame:
@@ -50,11 +51,19 @@ class Inputs:
 
     def products(self) -> DataFrame:
         """The newest catalogue row of each product."""
-        return prepare.current_products(self.meta())
+        return prepare.current_products(self.meta(), self.category)
 
     def catalog(self) -> DataFrame:
         """The products, cleaned by the profile."""
-        return prepare.clean_catalog(self.meta(), self._profile)
+        return prepare.clean_catalog(self.meta(), self._profile, self.category)
+
+    def coded_catalog(self) -> DataFrame:
+        """The products with everything filled in, and with brand codes."""
+        return prepare.prepare_catalog(self.meta(), self.category)
+
+    def numeric_catalog(self) -> DataFrame:
+        """The brand, price and rank of :meth:`catalog`, for reading several times."""
+        return prepare.numeric_catalog(self.meta(), self._profile, self.category)
 
     def product_brands(self) -> DataFrame:
         """The brand of each product that has one."""
@@ -72,13 +81,13 @@ class Inputs:
         """Catalogue and review totals per brand."""
         return totals.brand_totals(self.product_totals(), self.catalog(), self._profile)
 
-    def features(self) -> FeatureTable:
+    def features(self, with_ranges: bool = False) -> FeatureTable:
         """The nine numeric features per review."""
-        return FeatureTable.build(self.reviews(), prepare.encode_brand(prepare.numeric_catalog(self.meta())))
+        return FeatureTable.build(self.reviews(), self.coded_catalog(), with_ranges)
 
     def scored_products(self, n: int | None) -> DataFrame:
         """The ``n`` most reviewed products, or all, with review counts and a revenue score."""
-        return segments.scored_products(self.reviews(), prepare.numeric_catalog(self.meta()), n)
+        return segments.scored_products(self.reviews(), self.meta(), n, self.category)
 
     def chosen_product(self, asin: str | None) -> str | None:
         """The product asked for, or else the most reviewed one."""

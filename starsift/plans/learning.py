@@ -1,11 +1,18 @@
 """Jobs that train a model and apply it to the whole collection."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starsift.analysis.keywords import feature_terms_in_context
+from starsift.analysis.keywords import CLOUD_SIZE, PRODUCT_SCOPE, feature_terms_in_context, keywords_in_context
+from starsift.frames import constant_table
 from starsift.models import adjusted_ratings, helpfulness, polarity, prices, recommendations, tagger, topics
 from starsift.models.holdout import is_held_out
 from starsift.plans.inputs import Inputs
+from starsift.plans.segmentation import top_product_segments
+from starsift.scratch import new_path
+from starsift.session import run_concurrently
 from starsift.sources.database import Source, read_collection
 
 
@@ -21,12 +28,38 @@ def context_tagger(spark: SparkSession, source: Source) -> DataFrame:
     return tagger.tag_all_sentences(read_collection(spark, source, "tagged_sentences", spread=True))
 
 
-def context_feature_terms(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
-    """Every product's advertised features, with word classes from the learned tagger instead of the lexicon."""
-    inputs, trained = Inputs(spark, source), tagger.Tagger.train(
-        read_collection(spark, source, "tagged_sentences", spread=True)
+def context_feature_terms(spark: SparkSession, source: Source, n: int = 10, model: str | None = None) -> DataFrame:
+    """Every product's advertised features, with word classes from the learned tagger instead of the lexicon.
+
+    The tagger saved at ``model`` is used; if there is none yet, it is trained and saved there.
+    """
+    inputs = Inputs(spark, source)
+    return feature_terms_in_context(inputs.products(), inputs.stop_words(), _saved_tagger(spark, source, model).tag, n)
+
+
+def context_segment_keywords(
+    spark: SparkSession,
+    source: Source,
+    asin: str | None = None,
+    cluster: int | None = None,
+    n: int = CLOUD_SIZE,
+    model: str | None = None,
+) -> DataFrame:
+    """The keywords of each segment of the most-reviewed products, or of one, and of a product, tagged in context.
+
+    The tagger saved at ``model`` is used; if there is none yet, it is trained and saved there.
+    """
+    inputs = Inputs(spark, source)
+    steps = (
+        lambda: _saved_tagger(spark, source, model),
+        lambda: top_product_segments(spark, source),
+        lambda: inputs.chosen_product(asin),
     )
-    return feature_terms_in_context(inputs.products(), inputs.stop_words(), trained.tag, n)
+    trained, segments, product = run_concurrently(spark, lambda step: step(), steps)
+    chosen = segments if cluster is None else segments.where(F.col("cluster") == cluster)
+    scopes = constant_table(spark, [(PRODUCT_SCOPE, product)], "scope string, asin string")
+    scopes = scopes.union(chosen.select(F.col("cluster").cast("string"), "asin"))
+    return keywords_in_context(scopes, inputs.meta(), inputs.stop_words(), trained.tag, n)
 
 
 def review_polarity_model(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,3 +88,10 @@ def complaint_topics(spark: SparkSession, source: Source, k: int = topics.TOPICS
     """Discover recurring themes in helpful negative reviews, and which products each affects."""
     inputs = Inputs(spark, source)
     return topics.complaint_topics(inputs.reviews(spread=True), inputs.meta(), inputs.stop_words(), k)
+
+
+def _saved_tagger(spark: SparkSession, source: Source, model: str | None) -> tagger.Tagger:
+    path = model or new_path(spark, "tagger")
+    if saved := tagger.Tagger.load(spark, path):
+        return saved
+    return tagger.Tagger.train(read_collection(spark, source, "tagged_sentences", spread=True)).save(path)

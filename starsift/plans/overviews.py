@@ -59,3 +59,8 @@ def category_rating_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def monthly_review_trend(spark: SparkSession, source: Source) -> DataFrame:
     """How review volume, ratings and helpfulness change month by month."""
     return scorecards.monthly_trend(Inputs(spark, source).reviews())
+
+
+def product_rating_drops(spark: SparkSession, source: Source, days: int = 30) -> DataFrame:
+    """When each product's ratings fell furthest below its usual one, as after a faulty batch."""
+    return scorecards.rating_drops(Inputs(spark, source).reviews(), days)

@@ -73,3 +73,13 @@ MONTHLY_REVIEW_TREND = f"""{TABLES}
 SELECT month_start, count(*) AS review_count, (sum(count(*)) OVER (ORDER BY month_start))::BIGINT AS reviews_so_far,
        avg(rating) AS overall_mean, avg(helpful_rate) AS helpful_rate_mean
 FROM (SELECT *, date_trunc('month', {DAY})::DATE AS month_start FROM rated WHERE {DATED}) GROUP BY month_start"""
+
+PRODUCT_RATING_DROPS = f"""{TABLES}, dated AS (
+    SELECT asin, {DAY} AS day, rating, avg(rating) OVER (PARTITION BY asin) AS usual
+    FROM rated WHERE asin IS NOT NULL AND rating IS NOT NULL AND {DATED}
+)
+SELECT asin, any_value(usual) AS overall_mean, period_start, count(*) AS period_reviews, avg(rating) AS period_mean,
+       sum(usual - rating) AS shortfall
+FROM (SELECT DISTINCT asin, day AS period_start FROM dated) JOIN dated USING (asin)
+WHERE day - period_start BETWEEN 0 AND 29 GROUP BY asin, period_start HAVING round(shortfall, 6) > 0
+QUALIFY row_number() OVER (PARTITION BY asin ORDER BY round(shortfall, 6) DESC, period_start) = 1"""

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.analysis import dashboard, reports
-from starsift.analysis.prepare import Profile
+from starsift import files
+from starsift.analysis import dashboard, ingest, reports
+from starsift.analysis.prepare import Profile, clean_products
 from starsift.analysis.reports import LONG_LIST, SHORT_LIST
 from starsift.analysis.totals import brand_ranks
+from starsift.plans import loading
 from starsift.plans.inputs import Inputs
 from starsift.scratch import new_path
+from starsift.session import run_concurrently
 from starsift.sources.database import Source
 
 COMPLETE_CASE = Profile.COMPLETE_CASE
@@ -145,7 +148,55 @@ def dashboard_sheets(
     """Refresh the ten CSV reports, read them back with declared types, and compute the dashboard's sheets."""
     folder = output or new_path(spark, "reports")
     ranking_reports_export(spark, source, folder)
-    return dashboard.sheets(dashboard.read_reports(spark, folder), min_rank, max_rank)
+    return exported_dashboard(spark, folder, min_rank=min_rank, max_rank=max_rank)
+
+
+def exported_dashboard(
+    spark: SparkSession,
+    export: str,
+    previous: str | None = None,
+    min_rank: float | None = None,
+    max_rank: float | None = None,
+) -> DataFrame:
+    """The dashboard's sheets from a folder of exported reports alone, optionally beside a ``previous`` export."""
+
+    def sheets(folder: str) -> DataFrame:
+        return dashboard.sheets(dashboard.read_reports(spark, folder), min_rank, max_rank)
+
+    return sheets(export) if previous is None else dashboard.beside_previous(sheets(export), sheets(previous))
+
+
+def dashboard_refresh_run(
+    spark: SparkSession,
+    source: Source,
+    store: str | None = None,
+    export: str | None = None,
+    previous: str | None = None,
+    review_files: str | None = None,
+    dump_files: str | None = None,
+    min_rank: float | None = None,
+    max_rank: float | None = None,
+) -> DataFrame:
+    """Merge new reviews and products, export the ten reports anew, and show each sheet beside the previous export.
+
+    The merged collections are kept in ``store``. What is new are ``review_files`` and ``dump_files``, or else the
+    database's ``review_lines`` and ``meta_lines``. The export in ``previous`` is only read; if that folder lacks a
+    report, the collections as they were are exported there first.
+    """
+    store, export, previous = (folder or new_path(spark, "refresh") for folder in (store, export, previous))
+    if files.child(export) == files.child(previous):
+        raise ValueError("The new export needs a folder of its own, so that the previous one is kept.")
+    steps = [
+        lambda: loading.review_lines_upsert(spark, source, store, review_files),
+        lambda: loading.catalog_dump_upsert(spark, source, store, dump_files),
+    ]
+    if not all(files.exists(spark, reports.report_path(previous, name)) for name in reports.LAYOUTS):
+        steps.append(lambda: ranking_reports_export(spark, source, previous))
+    run_concurrently(spark, lambda step: step(), steps)
+
+    catalog = clean_products(ingest.catalog_table(spark, store).read())
+    reports.export_reports(reports.all_reports(ingest.reviews_table(spark, store).read(), catalog), export)
+    return exported_dashboard(spark, export, previous, min_rank, max_rank)
 
 
 def brand_rank_range(

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.analysis import segments
-from starsift.analysis.prepare import numeric_catalog
 from starsift.analysis.segments import SEED, SEGMENTS, TOP_PRODUCTS
 from starsift.plans.inputs import Inputs
 from starsift.sources.database import Source
@@ -34,7 +33,7 @@ def top_product_segments(
 
 def catalog_revenue_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every product scored by rank-decayed price, and ranked by that score."""
-    return segments.revenue_ranking(numeric_catalog(Inputs(spark, source).meta()))
+    return segments.revenue_ranking(Inputs(spark, source).numeric_catalog())
 
 
 def catalog_segments(

@@ -46,8 +46,8 @@ WITH RECURSIVE rated AS (
            count(*) FILTER (rating > 3) AS good_reviews, count(*) FILTER (rating < 3) AS bad_reviews
     FROM rated GROUP BY asin
 ), chosen AS (
-    SELECT asin, reviews_count_product FROM per_product SEMI JOIN meta USING (asin)
-    ORDER BY reviews_count_product DESC, asin LIMIT 1
+    SELECT asin, coalesce(reviews_count_product, 0) AS reviews_count_product
+    FROM products LEFT JOIN per_product USING (asin) ORDER BY 2 DESC, asin LIMIT 1
 ), features AS (
     SELECT _id, {", ".join(FEATURE_NAMES)}
     FROM rated JOIN filled USING (asin) JOIN codes USING (brand) JOIN per_product USING (asin)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.analysis import features
 from starsift.analysis.features import FEATURES, KEY_PAIRS
 from starsift.operators import correlation, distributions
+from starsift.operators.correlation import Pair
 from starsift.operators.ranks import approximate_ranks
 from starsift.plans.inputs import Inputs
 from starsift.sources.database import Source
@@ -19,9 +22,16 @@ def review_feature_table(spark: SparkSession, source: Source) -> DataFrame:
     return Inputs(spark, source).features().rows()
 
 
-def pair_correlations(spark: SparkSession, source: Source) -> DataFrame:
-    """Pearson coefficients for the eight feature pairs of most interest."""
-    return correlation.pair_correlations(review_feature_table(spark, source), KEY_PAIRS)
+def pair_correlations(spark: SparkSession, source: Source, pairs: str | Sequence[Pair] = KEY_PAIRS) -> DataFrame:
+    """Pearson coefficients for pairs of features, by default the eight of most interest.
+
+    As text, pairs are written like ``price:overall,sales_rank:overall``.
+    """
+    if isinstance(pairs, str):
+        pairs = [tuple(name.strip() for name in pair.split(":")) for pair in pairs.split(",")]
+    if not pairs or any(len(pair) != 2 or not set(pair) <= set(FEATURES) for pair in pairs):
+        raise ValueError(f"Name one or more pairs of the features {', '.join(FEATURES)}.")
+    return correlation.pair_correlations(review_feature_table(spark, source), pairs)
 
 
 def pearson_matrix(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,12 +52,14 @@ def approx_spearman_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, source: Source, bins: int = 10) -> DataFrame:
     """The distribution of each feature: the diagonal of a pair plot."""
-    return distributions.histograms(Inputs(spark, source).features().stored_values(), FEATURES, bins)
+    table = Inputs(spark, source).features(with_ranges=True)
+    return distributions.histograms(table.rows(), table.ranges(), bins)
 
 
 def feature_pair_density(spark: SparkSession, source: Source, bins: int = 10) -> DataFrame:
     """The joint distribution of every feature pair as binned counts: a pair plot over all reviews."""
-    return distributions.pair_density(Inputs(spark, source).features().stored_values(), FEATURES, bins)
+    table = Inputs(spark, source).features(with_ranges=True)
+    return distributions.pair_density(table.rows(), table.ranges(), bins)
 
 
 def approx_feature_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starsift.analysis import prepare
 from starsift.analysis.prepare import CATALOG_COLUMNS, TEXT_DEFAULTS, Profile
 from starsift.functions import catalog, numbers, reviews
-from starsift.functions.catalog import MAIN_CATEGORY
 from starsift.operators import cleaning
 from starsift.plans.inputs import Inputs
 from starsift.sources.database import Source
@@ -31,14 +30,15 @@ def fill_defaults(spark: SparkSession, source: Source) -> DataFrame:
     return cleaning.fill_defaults(Inputs(spark, source).meta().select("_id", *TEXT_DEFAULTS), TEXT_DEFAULTS)
 
 
-def category_rank(spark: SparkSession, source: Source, category: str = MAIN_CATEGORY) -> DataFrame:
-    """The rank that every catalogue row holds in one category."""
-    return Inputs(spark, source).meta().select("_id", catalog.category_rank(category=category).alias("sales_rank"))
+def category_rank(spark: SparkSession, source: Source) -> DataFrame:
+    """The rank that every catalogue row holds in the shop's category."""
+    inputs = Inputs(spark, source)
+    return inputs.meta().select("_id", catalog.category_rank(category=inputs.category).alias("sales_rank"))
 
 
-def attach_sales_rank(spark: SparkSession, source: Source, category: str = MAIN_CATEGORY) -> DataFrame:
+def attach_sales_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Every product with its sales rank, before anything is filled."""
-    return prepare.current_products(Inputs(spark, source).meta(), category).select(*CATALOG_COLUMNS)
+    return Inputs(spark, source).products().select(*CATALOG_COLUMNS)
 
 
 def impute_price(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,7 +69,7 @@ def encode_brand(spark: SparkSession, source: Source) -> DataFrame:
 def prepare_meta(spark: SparkSession, source: Source, profile: Profile = Profile.COMPLETE_CASE) -> DataFrame:
     """The catalogue as the reports of a profile see it."""
     inputs = Inputs(spark, source, profile)
-    return prepare.encode_brand(inputs.catalog()) if profile == Profile.IMPUTED else inputs.catalog()
+    return inputs.coded_catalog() if profile == Profile.IMPUTED else inputs.catalog()
 
 
 def filter_by_polarity(

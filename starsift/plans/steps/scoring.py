@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.analysis import segments
 from starsift.analysis.features import FEATURES
-from starsift.analysis.prepare import CATALOG_COLUMNS, numeric_catalog
+from starsift.analysis.prepare import CATALOG_COLUMNS
 from starsift.analysis.segments import COORDINATES, SEGMENTS, TOP_PRODUCTS
 from starsift.functions.reviews import is_complaint
 from starsift.plans.inputs import Inputs
@@ -27,7 +27,7 @@ def assemble_features(spark: SparkSession, source: Source) -> DataFrame:
 def most_reviewed_catalog(spark: SparkSession, source: Source, n: int = TOP_PRODUCTS) -> DataFrame:
     """The cleaned catalogue rows of the most-reviewed products."""
     inputs = Inputs(spark, source)
-    return segments.reviewed_catalog(inputs.reviews(), inputs.catalog(), n).select(
+    return segments.reviewed_catalog(inputs.reviews(), inputs.meta(), n, inputs.category).select(
         *CATALOG_COLUMNS, "reviews_count_product"
     )
 
@@ -40,7 +40,7 @@ def products_in_set(spark: SparkSession, source: Source) -> DataFrame:
 
 def rank_decay(spark: SparkSession, source: Source) -> DataFrame:
     """Every product's price and rank beside the revenue score that they give."""
-    return segments.with_revenue(numeric_catalog(Inputs(spark, source).meta()).drop("brand"))
+    return segments.with_revenue(Inputs(spark, source).numeric_catalog().drop("brand"))
 
 
 def revenue_score(spark: SparkSession, source: Source, n: int | None = None) -> DataFrame:

@@ -15,16 +15,17 @@ from starsift.sources.database import Source
 from starsift.sources.literal_lines import parse_literal_lines
 
 
-def read_collection(spark: SparkSession, source: Source, name: str = "reviews") -> DataFrame:
-    """A stored collection under its declared schema."""
-    return database.read_collection(spark, source, name)
+def read_collection(spark: SparkSession, source: Source, name: str = "reviews", schema: str | None = None) -> DataFrame:
+    """A stored collection under its declared schema, another ``schema``, or with ``inferred`` its own."""
+    return database.read_collection(spark, source, name, schema=schema)
 
 
 def ingest_literal_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The main product fields of every dump line; a rejected line is kept in ``error``."""
     fields = meta_fields("asin", "title", "brand", "description", "price", "salesRank")
     parsed = parse_literal_lines(database.read_collection(spark, source, "meta_lines", spread=True), fields)
-    return parsed.withColumn("salesRank", category_rank()).withColumnRenamed("salesRank", "sales_rank")
+    rank = category_rank(category=database.as_database(source).category)
+    return parsed.withColumn("salesRank", rank).withColumnRenamed("salesRank", "sales_rank")
 
 
 def write_json_lines(

@@ -64,6 +64,14 @@ def product_feature_terms(
     )
 
 
+def advertised_feature_ratings(spark: SparkSession, source: Source) -> DataFrame:
+    """Which advertised features of every product its reviewers mention, and how they rate it against the rest."""
+    inputs = Inputs(spark, source)
+    return keywords.advertised_feature_ratings(
+        inputs.reviews(spread=True), inputs.catalog(), inputs.stop_words(), inputs.lexicon()
+    )
+
+
 def polarity_term_contrast(spark: SparkSession, source: Source, min_reviews: int = 10) -> DataFrame:
     """The words that set bad reviews apart from good ones."""
     inputs = Inputs(spark, source)

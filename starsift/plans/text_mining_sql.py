@@ -42,6 +42,15 @@ PRODUCT_FEATURE_TERMS = TABLES + ranked(
     100,
 )
 
+ADVERTISED_FEATURE_RATINGS = f"""{TABLES}
+SELECT asin, folded AS feature, count(said) AS mentions, count(said) FILTER (rating > 3) AS good_mentions,
+       count(said) FILTER (rating < 3) AS bad_mentions, avg(rating) FILTER (said) AS mention_mean,
+       avg(rating) FILTER (said IS NULL) AS other_mean
+FROM (SELECT DISTINCT asin, {_FOLDED} FROM {LISTING_TOKEN_ROWS} WHERE pos_tag IN ('NN', 'NNS', 'JJ', 'JJR', 'JJS'))
+JOIN (SELECT _id, asin, rating FROM rated WHERE rating IS NOT NULL) USING (asin)
+LEFT JOIN (SELECT DISTINCT _id, {_FOLDED}, true AS said FROM {REVIEW_TOKEN_ROWS}) USING (_id, folded)
+GROUP BY asin, folded HAVING mentions > 0"""
+
 POLARITY_TERM_CONTRAST = f"""{TABLES}
 SELECT *, ((bad_reviews + 1) / (SELECT count(*) + 2 FROM rated WHERE rating < 3))
           / ((good_reviews + 1) / (SELECT count(*) + 2 FROM rated WHERE rating > 3)) AS bad_lift

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from starsift import files, schemas
+from starsift.functions.catalog import MAIN_CATEGORY
+from starsift.functions.columns import quoted
 from starsift.operators.cleaning import struct_to_map
 
 DOCUMENT_STORE = "mongodb"
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
+INFERRED = "inferred"
 
 
 @dataclass(frozen=True)
@@ -24,12 +27,15 @@ class Database:
     In a file format, collection ``c`` is the file or folder ``location[/name]/c.format``. With the format
     ``mongodb``, ``location`` is the connection URI and ``name`` the database, and the MongoDB connector must be on
     the class path. The location and options may hold credentials, so they are left out of ``repr``.
+
+    ``category`` is the one under which this shop's catalogue stores the sales rank that the jobs should use.
     """
 
     location: str = field(repr=False)
     name: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    category: str = MAIN_CATEGORY
 
     def address(self, collection: str) -> dict[str, str]:
         """The reader or writer options that select one collection."""
@@ -48,14 +54,23 @@ def as_database(source: Source) -> Database:
     return source if isinstance(source, Database) else Database(os.fspath(source))
 
 
-def read_collection(spark: SparkSession, source: Source, name: str, spread: bool = False) -> DataFrame:
+def read_collection(
+    spark: SparkSession, source: Source, name: str, spread: bool = False, schema: StructType | str | None = None
+) -> DataFrame:
     """A collection with its declared schema. Fields declared as maps may be stored as structs.
 
+    ``schema`` declares another, or is ``"inferred"`` for whatever the source finds in the collection. A collection
+    that the library does not know is read that way too.
+
     ``spread`` is for work that is heavy per row: a scan with fewer splits than the cluster has cores is dealt out
     over all of them. It never shuffles a large collection.
     """
-    database, declared = as_database(source), schemas.COLLECTIONS[name]
+    database, schema = as_database(source), schema or schemas.COLLECTIONS.get(name, INFERRED)
     reader = spark.read.format(database.format).options(**database.address(name))
+    if isinstance(schema, str):
+        declared = reader.load().schema if schema == INFERRED else StructType.fromDDL(schema)
+    else:
+        declared = schema
     maps = {entry.name: entry.dataType for entry in declared if isinstance(entry.dataType, MapType)}
     structs = {}
     if maps and database.format in SELF_DESCRIBING_FORMATS:
@@ -68,7 +83,7 @@ def read_collection(spark: SparkSession, source: Source, name: str, spread: bool
         collection = struct_to_map(collection, column, maps[column])
     cores = spark.sparkContext.defaultParallelism
     if spread and collection.rdd.getNumPartitions() < cores:
-        return collection.repartition(cores, F.col(declared.names[0]))
+        return collection.repartition(cores, F.col(quoted(declared.names[0])))
     return collection
 
 

@@ -23,10 +23,22 @@ def test_options_take_the_types_of_the_parameters():
     assert (bounds.low, bounds.high) == (2.5, None)
     assert cli.parse(["product_feature_terms", "shop", "--asin", "0012"]).asin == "0012"
     assert cli.parse(["product_recommendations", "shop", "--hold-out", "false"]).hold_out is False
+    assert cli.parse(["best_selling_brands", "shop", "--category", "Toys"]).category == "Toys"
     assert cli.parse(["prepare_meta", "shop", "--profile", "imputed"]).profile is Profile.IMPUTED
     assert cli.parse(["stream_product_ratings", "shop", "out", "--state-partitions", "64"]).state_partitions == 64
 
 
+def test_a_collection_is_read_under_another_or_its_inferred_schema(spark, tmp_path):
+    (tmp_path / "reviews.json").write_text('{"asin": "A", "mood": {"stars": 4}}')
+
+    def read(*options):
+        return cli.run(spark, cli.parse(["read_collection", str(tmp_path), "--format", "json", *options]))
+
+    assert "mood" not in read().columns
+    assert rows(read("--schema", "inferred")) == [("A", (4,))]
+    assert rows(read("--schema", "mood map<string, double>")) == [({"stars": 4.0},)]
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.parse(["--help"])

@@ -16,7 +16,7 @@ from starsift.plans.steps.preparation import prepare_meta
 from starsift.plans.steps.transfers import ingest_literal_lines
 from starsift.sources.database import read_collection
 from starsift.sources.literal_lines import literal_to_json
-from starsift.sources.schema_inference import infer_fields
+from starsift.sources.schema_inference import decode_object, infer_fields
 from tests.comparison import assert_same_rows, rows
 from tests.samples import as_lines, collection, write_database
 
@@ -174,6 +174,65 @@ def test_inferred_types_merge_across_documents(spark):
     )
 
 
+@pytest.mark.parametrize(("step", "partitions"), [(1, 1), (-1, 1), (1, 4)])
+def test_paths_that_are_spelled_alike_do_not_depend_on_line_order(spark, step, partitions):
+    lines = ['{"a.b":1}', '{"a":{"b":2}}', '{"a":5}', '{"c.d":1,"c":{"d":2.5}}']
+    lines += ['{"e.f":{"g":1}}', '{"e":{"f":2}}', '{"e":5}']
+    inferred = infer_fields(collection(spark, "review_lines", as_lines(lines[::step])).repartition(partitions))
+    expected = [("a", "string", 2), ("a.b", "bigint", 1), ("c", "struct", 1), ("c.d", "double", 1)]
+    assert_same_rows(rows(inferred), [*expected, ("e", "string", 2), ("e.f", "struct", 1), ("e.f.g", "bigint", 1)])
+
+
+def test_documents_are_stored_under_their_inferred_schema_with_every_field(spark, tmp_path):
+    accepted = [
+        '{"n": 1, "N": true, "paid": 1, "any": {"k": [1]}, "photos": [null, {"url": " a\\n"}], "line_id": "own"}',
+        '{"n": 2, "n": 3, "paid": 2.5, "any": "text", "photos": [], "": 4, "a.b`c": {}, "grid": [[], [7]], "no": null}',
+        "{}",
+    ]
+    rejected = ['{"n": 9223372036854775808}', '{"paid": 1e999}', '{"n": NaN}', "[1]", ""]
+    lines = [{"line_id": number, "line": line} for number, line in enumerate(accepted + rejected)]
+    values = loading.load_inferred_collection(
+        spark, write_database(tmp_path, meta_lines=lines), "meta_lines", str(tmp_path / "out")
+    )
+    assert_same_rows(
+        rows(values),
+        [
+            (0, "n", "bigint", None, 1, None, None, None),
+            (0, "N", "boolean", None, None, None, True, None),
+            (0, "paid", "double", None, None, 1.0, None, None),
+            (0, "any", "string", None, None, None, None, '{"k": [1]}'),
+            (0, "photos[1].url", "string", " a\n", None, None, None, None),
+            (0, "line_id", "string", "own", None, None, None, None),
+            (1, "n", "bigint", None, 3, None, None, None),
+            (1, "paid", "double", None, None, 2.5, None, None),
+            (1, "any", "string", None, None, None, None, "text"),
+            (1, "", "bigint", None, 4, None, None, None),
+            (1, "grid[1][0]", "bigint", None, 7, None, None, None),
+        ],
+    )
+    table = spark.read.parquet(str(tmp_path / "out" / "meta_lines_documents.parquet"))
+    assert table.count() == 3 and dict(table.dtypes)["photos"] == "array<struct<url:string>>"
+    assert sorted(rows(spark.read.text(str(tmp_path / "out" / "quarantine")))) == sorted(zip(rejected))
+
+
+def test_every_value_of_the_sample_lines_is_stored(spark, small_shop):
+    def scalars(value, path):
+        if isinstance(value, dict):
+            return [found for name, item in value.items() for found in scalars(item, f"{path}.{name}".lstrip("."))]
+        if isinstance(value, list):
+            return [found for at, item in enumerate(value) for found in scalars(item, f"{path}[{at}]")]
+        return [] if value is None else [(path, value)]
+
+    lines = rows(read_collection(spark, small_shop, "review_lines"), "line_id", "line")
+    expected = {(number, path): value for number, line in lines for path, value in scalars(decode_object(line), "")}
+    stored = {}
+    for number, path, _, *typed, mixed in rows(loading.load_inferred_collection(spark, small_shop)):
+        (value,) = (value for value in (*typed, mixed) if value is not None)
+        is_json = mixed is not None and not isinstance(expected.get((number, path)), str)
+        stored.update({(number, at): item for at, item in scalars(json.loads(value) if is_json else value, path)})
+    assert stored == expected
+
+
 def dump_products(spark, database):
     """Each dump line in order of arrival with its product fields, or with ``None`` if it is no dictionary."""
 

@@ -8,18 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.analysis.prepare import current_products
-from starsift.models import recommendations
+from starsift.models import recommendations, terms
 from starsift.models.helpfulness import predict_helpfulness
 from starsift.models.holdout import is_held_out, is_held_out_sentence
 from starsift.models.polarity import score_polarity
 from starsift.models.prices import impute_prices
-from starsift.models.tagger import tag_all_sentences
+from starsift.models.tagger import Tagger, tag_all_sentences
 from starsift.models.topics import complaint_topics
 from starsift.operators.tokens import StopWords
-from starsift.plans import learning
+from starsift.plans import learning, segmentation, text_mining
 from starsift.sources.database import read_collection
 from tests.comparison import assert_same_rows, connect, rows
 from tests.samples import collection, write_database
+from tests.settings import AS_IF_LARGE, session_settings
 
 
 def test_adjusted_ratings_solve_the_ridge_regression(spark, unruly_shop, as_if_large):
@@ -62,6 +63,41 @@ def test_tagger_uses_context_and_learns_only_from_sound_training_sentences(spark
     assert "XX" not in tags.values()
 
 
+def test_tagger_learns_any_number_of_tags_whether_its_model_is_broadcast_or_joined(spark):
+    drawn = np.random.default_rng(1).integers(80, size=(1_500, 8))
+    records = [
+        {"sentence_id": number, "tokens": [f"w{n}ing" for n in row], "pos_tags": [f"T{n}" for n in row]}
+        for number, row in enumerate(drawn)
+    ]
+    sentences = collection(spark, "tagged_sentences", [*records, {"sentence_id": 5_000, "tokens": ["Unheard", "of"]}])
+    tagged = rows(tag_all_sentences(sentences))
+    with session_settings(spark, AS_IF_LARGE):
+        assert_same_rows(rows(tag_all_sentences(sentences)), tagged)
+    assert all(tag == f"T{token[1:-3]}" for number, _, token, _, tag in tagged if number < 5_000)
+
+
+def test_keywords_in_context_count_the_tokens_of_the_lexicon_jobs_and_reuse_the_saved_tagger(
+    spark, small_shop, tmp_path, monkeypatch
+):
+    found = learning.context_segment_keywords(spark, small_shop, model=str(tmp_path / "tagger")).collect()
+    members = {row.scope: row.members for row in found}
+    segments = rows(segmentation.top_product_segments(spark, small_shop), "cluster", "asin")
+    (product,) = members["product"]
+    assert {(scope, asin) for scope in members for asin in members[scope]} == {
+        ("product", product), *((str(cluster), asin) for cluster, asin in segments)
+    }
+    listed = rows(text_mining.tagged_product_tokens(spark, small_shop), "asin", "token")
+    uses = Counter((scope, token) for asin, token in listed for scope in members if asin in members[scope])
+    assert {(row.scope, row.token): row.occurrences for row in found} == uses
+    for scope in members:
+        own = sorted((row for row in found if row.scope == scope), key=lambda row: (-row.kept, row.token))
+        assert [row.place for row in own] == [n if row.kept and n <= 100 else None for n, row in enumerate(own, 1)]
+
+    monkeypatch.delattr(Tagger, "train")
+    again = learning.context_segment_keywords(spark, small_shop, product, cluster=1, model=str(tmp_path / "tagger"))
+    assert_same_rows(rows(again), [row for row in found if row.scope in ("1", "product")])
+
+
 def test_feature_terms_in_context_count_a_word_only_where_it_is_a_noun(spark, tmp_path):
     examples = [
         ("the firm grips .", "DT JJ NNS ."), ("it grips well .", "PRP VBZ RB ."), ("the other rope .", "DT JJ NN .")
@@ -81,6 +117,8 @@ def test_feature_terms_in_context_count_a_word_only_where_it_is_a_noun(spark, tm
         stop_words=[{"word": "other"}],
     )
     assert_same_rows(rows(learning.context_feature_terms(spark, shop)), [("A", 1, "grips", 2), ("A", 2, "firm", 1)])
+    in_context = rows(learning.context_segment_keywords(spark, shop), "token", "occurrences", "kept")
+    assert {("grips", 3, 2), ("firm", 1, 1), ("It", 1, 0)} <= set(in_context)
 
 
 def test_polarity_separates_held_out_reviews(spark, small_shop):
@@ -135,6 +173,27 @@ def test_predictions_ignore_held_out_answers_and_row_layout(
     assert first == second
 
 
+@pytest.mark.parametrize(
+    ("job", "prediction", "closeness"),
+    [
+        (learning.review_polarity_model, "good_probability", {"abs": 1e-3}),
+        (learning.price_imputation_model, "predicted_price", {"abs": 0.011, "rel": 5e-3}),
+    ],
+    ids=["polarity", "prices"],
+)
+def test_regressions_converge_or_fail(spark, small_shop, monkeypatch, job, prediction, closeness):
+    def predictions():
+        scored = job(spark, small_shop)
+        return dict(rows(scored, scored.columns[0], prediction))
+
+    usual = predictions()
+    monkeypatch.setattr(terms, "TOLERANCE", terms.TOLERANCE / 1_000)
+    assert predictions() == pytest.approx(usual, **closeness)
+    monkeypatch.setattr(terms, "MAX_ITERATIONS", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        predictions()
+
+
 def test_recommendations_equal_scoring_every_product_for_everyone(spark, unruly_shop, as_if_large):
     def department(paths):
         return None if not paths or paths[0] is None else " > ".join(name for name in paths[0][:2] if name is not None)
@@ -211,3 +270,26 @@ def test_topics_recover_planted_themes(spark):
     assert sorted(first) == sorted(second)
     assert main.keys() == themes.keys() and len({row.topic for row in main.values()}) == 3
     assert all(set(row.terms.split()) <= set(themes[asin]) for asin, row in main.items())
+
+
+def test_topics_see_through_filler_words_that_all_complaints_share(spark):
+    # The reviews are made up: half of every complaint is abuse, and the other half names its product's fault.
+    chance, abuse = np.random.default_rng(5), ["awful", "junk", "never", "refund", "useless", "worst"]
+    themes = {asin: [f"{asin}{n}" for n in range(6)] for asin in ("leak", "rust", "crack", "smell")}
+    texts = [(asin, [*chance.choice(themes[asin], 3, False), *chance.choice(abuse, 3)]) for asin in [*themes] * 100]
+    records = [{"asin": asin, "overall": 1.0, "helpful": [1, 1], "summary": " ".join(text)} for asin, text in texts]
+    reviews = collection(spark, "reviews", records + [{"overall": 5.0, "summary": "fine"}] * 400)
+    meta = collection(spark, "meta", [{"asin": asin} for asin in themes])
+    found = complaint_topics(reviews, meta, StopWords(frozenset()), topics=4).collect()
+    assert {row.asin: sorted(row.terms.split()) for row in found if row.product_share > 0.95} == themes
+
+
+def test_topics_lose_no_product_however_large_the_vocabulary(spark):
+    # The reviews are made up: each of 600 products has ten fault words of its own.
+    faults = {f"P{n}": " ".join(f"fault{n}x{word}" for word in range(10)) for n in range(600)} | {"quiet": "fine"}
+    records = [{"asin": asin, "overall": 1.0, "helpful": [1, 1], "summary": text} for asin, text in faults.items()]
+    reviews = collection(spark, "reviews", records * 10 + [{"overall": 5.0, "summary": "fine"}] * 3_000)
+    meta = collection(spark, "meta", [{"asin": asin} for asin in faults])
+    found = complaint_topics(reviews, meta, StopWords(frozenset())).collect()
+    assert sorted((row.asin, row.complaints) for row in found) == sorted((asin, 10) for asin in faults)
+    assert [(row.asin, row.terms) for row in found if row.topic < 0] == [("quiet", "no theme")]

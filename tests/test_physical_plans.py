@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from starsift.plans import overviews, rankings, statistics, text_mining
-from starsift.plans.steps import preparation
+from starsift.plans import cleaning, overviews, rankings, statistics, text_mining
+from starsift.plans.steps import preparation, scoring
 
 REPORTS = [
     *(rankings.most_reviewed_products, rankings.most_active_reviewers, rankings.most_reviewed_brands),
@@ -78,3 +78,19 @@ def test_reviews_meet_a_large_catalog_in_a_salted_join(plan_of):
 
 def test_a_complete_ranking_never_gathers_its_rows(plan_of):
     assert "SinglePartition" not in plan_of(rankings.product_rating_ranking)
+
+
+def test_the_catalog_is_scanned_once_beyond_what_brand_codes_need(plan_of):
+    assert plan_of(cleaning.catalog_null_profile).count("meta.parquet") == 1
+    assert plan_of(cleaning.prepare_catalog).count("meta.parquet") == 1
+
+
+def test_top_products_are_picked_before_the_catalog_is_deduplicated(plan_of):
+    # Operators are described from the scans upwards.
+    described = plan_of(scoring.most_reviewed_catalog).split("\n\n", 1)[1]
+    assert described.count("meta.parquet") == 1 and described.index("Join") < described.index("max_by(title")
+
+
+@pytest.mark.parametrize("job", [statistics.feature_histograms, statistics.feature_pair_density])
+def test_features_are_binned_straight_from_the_reviews(plan_of, job):
+    assert plan_of(job).count("reviews.parquet") == 1

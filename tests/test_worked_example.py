@@ -1,13 +1,15 @@
 """A made-up shop of five products and seven reviews, with results that can be checked by hand."""
 
 import math
+from datetime import date
 
 import pytest
 
+from starsift import Database
 from starsift.functions.catalog import MAIN_CATEGORY
-from starsift.plans import cleaning, rankings, segmentation, text_mining
+from starsift.plans import cleaning, overviews, rankings, segmentation, statistics, text_mining
 from tests.comparison import assert_same_rows, rows
-from tests.samples import write_database
+from tests.samples import as_lines, write_database
 
 PRODUCT_FIELDS = ("asin", "title", "brand", "price", "salesRank", "description")
 PRODUCTS = [
@@ -52,6 +54,8 @@ def shop(tmp_path_factory):
         meta=[dict(zip(PRODUCT_FIELDS, product)) for product in PRODUCTS],
         reviews=[dict(zip(REVIEW_FIELDS, review)) for review in REVIEWS],
         stop_words=[{"word": word} for word in ("the", "not", "doesn't")],
+        review_lines=as_lines(['{"_id": "new", "asin": "X4", "reviewerID": "U2", "overall": 1}', "{"]),
+        meta_lines=as_lines(["{'asin': 'X1', 'brand': 'B &amp; C', 'price': 70.0}", "open('x')"]),
     )
 
 
@@ -104,3 +108,91 @@ def test_export_writes_one_file_per_report(spark, shop, tmp_path):
     assert {file.name for file in tmp_path.glob("*.csv")} == {f"df_{n}.csv" for n in range(1, 11)}
     expected = "brand,overall_mean_brand,reviews_count_brand\nB &amp; C,5.0,1\nAcme,3.25,4\n"
     assert (tmp_path / "df_6.csv").read_text() == expected
+
+
+def test_a_refresh_shows_the_merged_collections_beside_the_previous_export(spark, shop, tmp_path):
+    store, new, old = (str(tmp_path / name) for name in ("store", "new", "old"))
+    first = rows(rankings.dashboard_refresh_run(spark, shop, store, new, old))
+    by_sheet = {name: sorted(row[1:] for row in first if row[0] == name) for name in ("df_3", "df_4")}
+    assert by_sheet["df_3"] == [(1, "B &amp; C", 5.0, None, 2, 1.0, None), (2, "Acme", 1.0, None, 1, 4.0, None)]
+    # Three reviews at the new price of 70, and two at the new mean price of 45.
+    assert by_sheet["df_4"] == [(1, "B &amp; C", 60.0, None, 1, 25.0, None), (2, "Acme", 40.0, None, 2, 17.5, None)]
+    assert_same_rows(rows(rankings.dashboard_refresh_run(spark, shop, store, new, old)), first)
+
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.csv")}
+    assert_same_rows(rows(rankings.exported_dashboard(spark, new, old)), first)
+    assert len(written) == 20 and all(path.stat().st_mtime_ns == time for path, time in written.items())
+
+
+def test_another_sales_rank_category_reaches_the_jobs(spark, shop):
+    toys = Database(shop, category="Toys")
+    assert rows(rankings.best_selling_products_cc(spark, toys)) == [(1, "X3", 9)]
+    assert set(rows(segmentation.top_product_revenue(spark, toys), "sales_rank")) == {(9,)}
+
+
+def test_correlations_and_histograms_of_a_toy_shop(spark, tmp_path):
+    toys = [("A", 1.0, 1.0), ("B", 2.0, 5.0), ("C", 3.0, 3.0)]
+    meta = [{"asin": asin, "price": price, "salesRank": {"Toys": 1}} for asin, price, _ in toys]
+    reviews = [{"asin": asin, "overall": stars, "helpful": [0, 0], "unixReviewTime": 0} for asin, _, stars in toys]
+    dated = Database(write_database(tmp_path, meta=meta, reviews=reviews), category="Toys")
+    assert_same_rows(rows(statistics.pair_correlations(spark, dated, "price:overall")), [("price", "overall", 0.5, 3)])
+    assert_same_rows(
+        rows(statistics.feature_histograms(spark, dated, bins=2).where("feature IN ('overall', 'sales_rank')")),
+        [("overall", 1, 1.0, 3.0, 1), ("overall", 2, 3.0, 5.0, 2), ("sales_rank", 2, 1.0, 1.0, 3)],
+    )
+    with pytest.raises(ValueError, match="pairs of the features"):
+        statistics.pair_correlations(spark, dated, [("price", "colour")])
+
+
+def test_scorecards(spark, shop):
+    assert_same_rows(
+        rows(overviews.brand_scorecard(spark, shop)),
+        [("Acme", 2, 2.5, 4, 3.25, 17.5, "X1"), ("B &amp; C", 1, 3.0, 1, 5.0, 25.0, "X4")],
+    )
+    assert_same_rows(
+        rows(overviews.product_scorecard(spark, shop), "asin", "reviewers", "review_count", "overall_mean"),
+        [("0123", 0, 0, None), ("X1", 3, 3, 3.0), ("X2", 1, 1, 4.0), ("X3", 1, 1, 2.0), ("X4", 1, 1, 5.0)],
+    )
+    assert_same_rows(
+        rows(overviews.reviewer_scorecard(spark, shop)),
+        [
+            *(("U1", 2, 2, 1, 4.5, 25.0, 1), ("U2", 1, 1, 1, 1.0, 3.125, 1)),
+            *(("U3", 2, 2, 1, 2.5, 0.0, 0), ("U4", 2, 2, 1, 4.5, 100.0, 5)),
+        ],
+    )
+
+
+def test_the_brand_explains_its_share_of_the_squared_deviations(spark, shop):
+    # Ratings 5, 1, 3, 4 and 5 deviate from 3.6 by 11.2 in squares; the brand means 3.25 and 5 account for 2.45.
+    assert_same_rows(rows(statistics.brand_rating_effect(spark, shop)), [(5, 2, 3.6, 2.45 / 11.2)])
+
+
+def test_the_audit_finds_the_unknown_product_and_the_missing_numbers(spark, shop):
+    assert_same_rows(
+        rows(cleaning.collection_quality_audit(spark, shop).where("failing > 0")),
+        [("review_unknown_product", 1, 7), ("product_missing_price", 2, 5), ("product_missing_rank", 2, 5)],
+    )
+
+
+def test_products_to_improve_weigh_revenue_by_a_cautious_share_of_bad_reviews(spark, shop):
+    # The 95% Wilson intervals of 1 in 1 and 1 in 2 begin at 0.2065 and 0.0945, and the mean rank is 3.4.
+    at_risk = rows(segmentation.products_to_improve(spark, shop), "asin", "revenue_at_risk")
+    assert dict(at_risk) == pytest.approx({"X3": 25 * math.exp(-2 / 3.4) * 0.2065, "X1": 10 * 0.0945}, rel=1e-3)
+
+
+def test_collocations_score_the_log_likelihood_ratio(spark, tmp_path):
+    reviews = [{"summary": text} for text in ("tent pole", "tent pole", "tent pole", "dry bag")]
+    score = 2 * (3 * math.log(4 / 3) + math.log(4))
+    found = text_mining.review_collocations(spark, write_database(tmp_path, reviews=reviews))
+    assert_same_rows(rows(found), [(1, "dry bag", 1, score), (2, "tent pole", 3, score)])
+
+
+def test_the_one_advertised_feature_that_a_review_mentions(spark, shop):
+    assert rows(text_mining.advertised_feature_ratings(spark, shop)) == [("X1", "blade", 1, 0, 1, 1.0, 4.0)]
+
+
+def test_a_rating_drop_spans_thirty_days(spark, tmp_path):
+    history = [("A", 0, 5.0), ("A", 40, 2.0), ("A", 69, 1.0), ("A", 70, 3.0), ("A", 200, 4.0), ("B", 1, 2.0)]
+    reviews = [{"asin": asin, "unixReviewTime": day * 86_400, "overall": stars} for asin, day, stars in history]
+    drops = overviews.product_rating_drops(spark, write_database(tmp_path, reviews=reviews))
+    assert rows(drops) == [("A", 3.0, date(1970, 2, 10), 2, 1.5, 3.0)]
