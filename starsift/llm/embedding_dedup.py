@@ -64,7 +64,9 @@ def near_duplicates(
     sample = likely.orderBy(draw).limit(sample_size).toArrow()["embedding"].combine_chunks()
     quantiser = fit_quantiser(np.unique(_unit_matrix(sample, width), axis=0), population, threshold, recall)
 
-    distinct = usable.groupBy("content").agg(F.first("embedding").alias("embedding"), F.count_distinct("id").alias("copies"))
+    distinct = usable.groupBy("content").agg(
+        F.first("embedding").alias("embedding"), F.count_distinct("id").alias("copies")
+    )
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
     coded = f"{numbered.schema.toDDL()}, buckets array<long>, sketch array<long>"
     index = materialize(numbered.mapInArrow(partial(_encode, quantiser=quantiser), coded), "vector-index")
@@ -73,7 +75,8 @@ def near_duplicates(
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     nodes = index.join(degrees, "node", "left").select("content", "node", n_links.alias("n_links"))
-    members = lookup(usable.select(*KEY, "content").distinct(), nodes, "content", KEY, counts=index["content", "copies"])
+    rows = usable.select(*KEY, "content").distinct()
+    members = lookup(rows, nodes, "content", KEY, counts=index["content", "copies"])
     groups = label_groups(materialize(members.drop("content"), "vectors"), found.select("node", "root").distinct())
     return attach(embeddings, groups, lambda row: {name: F.coalesce(row[name], alone[name]) for name in alone}, key)
 

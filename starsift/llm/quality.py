@@ -143,8 +143,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def words_covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, more: total + more)
+        steps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(REPEAT_WINDOW)))
 
     ordered = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window))
     return let(let(ordered, repeated_starts), words_covered)

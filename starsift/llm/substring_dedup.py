@@ -32,7 +32,7 @@ HOT_SEED_SAMPLE = 64
 
 PASSAGES = "array<struct<first_word: int, last_word: int, source_doc_id: long, identity: double>>"
 SEEDS = "hash long, id long, digest long, position int, reach int"
-EXCERPTS = "id long, digest long, chain int, document struct<id: long, digest: long>, start int, stop int, anchors binary"
+EXCERPTS = "id long, digest long, chain int, document struct<id:long,digest:long>, start int, stop int, anchors binary"
 FINDINGS = "id long, digest long, start int, stop int, source_id long, identity double, codes binary"
 
 
@@ -142,7 +142,7 @@ def _with_words(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
     start, stop = F.col("start") * CODE.itemsize, F.col("stop") * CODE.itemsize
     excerpt = F.struct("document", "start", F.substring("codes", start + 1, stop - start).alias("codes"), "anchors")
     is_own = F.col("anchors").isNotNull()
-    sides = fetched.select(*KEY, "chain", F.when(is_own, excerpt).alias("own"), F.when(~is_own, excerpt).alias("source"))
+    sides = fetched.withColumns({"own": F.when(is_own, excerpt), "source": F.when(~is_own, excerpt)})
     return sides.groupBy(*KEY, "chain").agg(*(F.first(side, True).alias(side) for side in ("own", "source")))
 
 
