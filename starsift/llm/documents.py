@@ -75,13 +75,15 @@ def keep_only(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that drops rows or edits texts, and return exactly the columns of ``docs``.
 
-    None of them is replaced by a result of the same name. An integer ``n_chars`` follows the text that it describes.
+    None of them is replaced by a result of the same name. An integer ``n_chars`` is updated where the text was cut.
     """
-    result = operator(docs.select("doc_id", "text", F.struct(*map(quoted, docs.drop("text").columns)).alias("others")))
+    others = F.struct(*map(quoted, docs.drop("text").columns))
+    result = operator(docs.select("doc_id", "text", F.octet_length("text").alias("before"), others.alias("others")))
 
     def restored(field: StructField) -> Column:
+        given = F.col("text") if field.name == "text" else F.col("others")[field.name]
         if field.name == "n_chars" and isinstance(field.dataType, (IntegerType, LongType)):
-            return F.length("text").cast(field.dataType)
-        return F.col("text") if field.name == "text" else F.col("others")[field.name]
+            return F.when(F.octet_length("text") != F.col("before"), F.length("text")).otherwise(given)
+        return given
 
     return result.select(*(restored(field).alias(field.name) for field in docs.schema))
