@@ -58,10 +58,13 @@ def derive(table: DataFrame, value: Column, columns: ResultColumns) -> DataFrame
 
 
 def attach(table: DataFrame, results: DataFrame, columns: ResultColumns, key: list[Column] | None = None) -> DataFrame:
-    """``table`` with ``columns`` made from the one row of ``results`` that has its key, or from null if none has."""
+    """``table`` with ``columns`` made from the one row of ``results`` that has its key, or from null if none has.
+
+    Results grow with the corpus and compress well, so their stored size is no reason to broadcast them.
+    """
     name = spare_name(table, "result")
     same_key = [own == F.col(name)[field] for field, own in zip(KEY, key or key_columns())]
-    joined = table.join(results.select(F.struct("*").alias(name)), same_key, "left")
+    joined = table.join(results.select(F.struct("*").alias(name)).hint("merge"), same_key, "left")
     return joined.withColumns(columns(F.col(name))).drop(name)
 
 
@@ -69,7 +72,7 @@ def keep_only(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row for each of the documents whose key is among ``keys``."""
     names = [spare_name(docs, name) for name in KEY]
     distinct = docs.withColumns(dict(zip(names, key_columns()))).dropDuplicates(names)
-    return distinct.join(keys.select(*KEY).toDF(*names), names, "left_semi").drop(*names)
+    return distinct.join(keys.select(*KEY).toDF(*names).hint("merge"), names, "left_semi").drop(*names)
 
 
 def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
