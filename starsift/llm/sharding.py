@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift import files
 from starsift.functions.columns import array_literal
 from starsift.llm.documents import spare_name
 from starsift.scratch import materialize
@@ -85,9 +84,8 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001) -> D
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`shard_documents` as one Parquet folder per shard, each file in slot order."""
-    in_order = sharded.sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").mode("overwrite").parquet(files.claim(sharded.sparkSession, path))
+    """Write the result of :func:`shard_documents` to a new ``path``: a folder per shard, each file in slot order."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _refine(keyed: DataFrame, shards: int, tolerance: float) -> list[KeyRange]:
