@@ -53,9 +53,11 @@ class Tagger:
         return cls(spark.read.parquet(path)) if files.is_complete(spark, path) else None
 
     def save(self, path: str) -> Tagger:
-        """Write the tagger to ``path`` and return it as read from there."""
+        """Write the tagger to ``path``, which must be new or empty, and return it as read from there."""
         spark = self.counts.sparkSession
-        self.counts.write.parquet(files.claim(spark, path), mode="overwrite")
+        if files.list_names(spark, path):
+            raise FileExistsError(f"{path} is not empty; choose another folder for the tagger.")
+        self.counts.write.parquet(path, mode="append")
         files.mark_complete(spark, path)
         return Tagger.load(spark, path)
 
