@@ -62,10 +62,12 @@ def attach(table: DataFrame, results: DataFrame, columns: ResultColumns, key: li
 
     Results grow with the corpus and compress well, so their stored size is no reason to broadcast them.
     """
-    name = spare_name(table, "result")
-    same_key = [own == F.col(name)[field] for field, own in zip(KEY, key or key_columns())]
-    joined = table.join(results.select(F.struct("*").alias(name)).hint("merge"), same_key, "left")
-    return joined.withColumns(columns(F.col(name))).drop(name)
+    own, found = spare_name(table, "key"), spare_name(table, "result")
+    # With the key computed before the join, a text is shuffled only if the caller goes on to use it.
+    keyed = table.withColumn(own, F.struct(*(key or key_columns())))
+    same_key = [F.col(own)[field] == F.col(found)[field] for field in KEY]
+    joined = keyed.join(results.select(F.struct("*").alias(found)).hint("merge"), same_key, "left")
+    return joined.withColumns(columns(F.col(found))).drop(own, found)
 
 
 def keep_only(docs: DataFrame, keys: DataFrame) -> DataFrame:

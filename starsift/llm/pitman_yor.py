@@ -11,7 +11,6 @@ draw is seeded by its sweep and its cell or bucket, so a repeated task draws the
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -19,10 +18,12 @@ from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.frames import constant_table
 from starsift.llm import seating
 from starsift.llm.arrays import mix, run_starts
 from starsift.llm.bigram_grid import (
@@ -51,7 +52,12 @@ TEXT_BYTES_PER_CELL = 32 << 20
 BASE_SMOOTHING = 0.1
 
 REQUEST = "request"
-PARTIAL_SCORES = "id long, digest long, copies long, n_tokens long, n_known long, base_score double, score double"
+SCORES = "id long, digest long, copies long, n_tokens long, n_known long, base_score double, score double"
+SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
+SUMS_PER_STEP = 500_000
+
+# Log probabilities travel as whole multiples of this.
+LOG_UNIT = -(2.0**-32)
 
 
 class Hyperparameters(NamedTuple):
@@ -112,15 +118,14 @@ def fit(
 
         totals, sweep = counts.vocabulary.limit(0), None
         for number in range(1 + burn_in + samples if fixed.tokens else 0):
-            seated = per_key(counts.cells.union(to_cells(totals, fixed.side)), partial(_seat_cell, fixed, sweep))
+            seated = per_key(counts.cells.union(_totals_by_cell(totals, fixed)), partial(_seat_cell, fixed, sweep))
             if number > burn_in:
                 seated = materialize(seated, "seating")
-                model.tables.append(seated.where(F.col("name") == "tables"))
+                model.tables.append(materialize(seated.where(F.col("name") == "tables"), "pair-tables"))
             sums = seated.where(F.col("name") != "tables")
             superseded, totals = totals, materialize(per_key(sums, partial(_seat_parent, fixed, sweep)), "table-totals")
-            sweep = _draw_sweep(fixed, number, dict(totals.select("key", "figures").collect()))
-            if not model.sweeps:
-                discard(superseded)
+            sweep = _draw_sweep(fixed, number, dict(totals.select("key", "figures").dropna().collect()))
+            discard(seated, *([] if model.sweeps else [superseded]))
             if number > burn_in:
                 model.totals.append(totals)
                 model.sweeps.append(sweep)
@@ -140,21 +145,21 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     stored = [counts.cells, to_cells(counts.vocabulary, fixed.side)]
     for sample, (tables, totals) in enumerate(zip(model.tables, model.totals)):
         numbered = F.concat("name", F.lit(f" {sample}"))
-        stored += [parts.withColumn("name", numbered) for parts in (tables, to_cells(totals, fixed.side))]
+        stored += [parts.withColumn("name", numbered) for parts in (tables, _totals_by_cell(totals, fixed))]
 
     # A cell that would get far more than its share of the tokens, as with a very common pair, is copied.
-    load = F.col("figures")[0] / max(fixed.tokens, 1) * _text_bytes(docs) / (2 * model.bytes_per_cell)
+    cell_loads = _text_bytes(docs) / model.bytes_per_cell
+    load = F.col("figures")[0] / max(fixed.tokens, 1) * cell_loads / 2
     copies = dict(counts.cells.select("key", F.ceil(load).alias("copies")).where("copies > 1").collect())
-    copies_of_cell = F.from_json(F.lit(json.dumps(copies)), "map<string, int>")[F.col("key").cast("string")]
-    copied = reduce(DataFrame.union, stored).withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), F.coalesce(copies_of_cell, F.lit(1)) - 1))
-    )
-    copied = copied.withColumn("key", F.col("key") + F.col("copy").cast("long") * fixed.side**2).drop("copy")
+    crowded = F.broadcast(constant_table(docs.sparkSession, copies.items(), "key long, copies long"))
+    last_copy = F.col("key") + F.coalesce(F.col("copies") - 1, F.lit(0)) * fixed.side**2
+    keys = F.explode(F.sequence("key", last_copy, F.lit(fixed.side**2)))
+    copied = reduce(DataFrame.union, stored).join(crowded, "key", "left").withColumn("key", keys).drop("copies")
 
     requests = _texts(docs).mapInArrow(partial(_request, side=fixed.side, copies=copies), PARTS)
     gathered = copied.union(requests).repartition("key").sortWithinPartitions("key", F.col("name") == REQUEST)
-    partial_scores = gathered.mapInArrow(partial(_answer, fixed=fixed, sweeps=model.sweeps), PARTIAL_SCORES)
-    sums = partial_scores.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in partial_scores.drop(*KEY).columns))
+    answer = partial(_answer, fixed=fixed, sweeps=model.sweeps, homes=1 + int(cell_loads))
+    sums = gathered.mapInArrow(answer, PARTS).groupBy("key").applyInArrow(_add_up, SCORES)
 
     def per_row(found: Column) -> dict[str, Column]:
         # Rows equal in id and text were added together. They have one end token each, which tells their number.
@@ -175,6 +180,11 @@ def _text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
 
 
+def _totals_by_cell(totals: DataFrame, fixed: Hyperparameters) -> DataFrame:
+    """A cell needs the restaurants of its row's words, and the parent's dishes of its column's."""
+    return to_cells(totals, fixed.side).where(F.col("name").isin("row restaurants", "column dishes"))
+
+
 def _seat_cell(fixed: Hyperparameters, last: Sweep | None, cell: int, parts: Iterator[Part]) -> Iterator[Part]:
     """Sample the tables of a cell's pairs, and send their sums to the buckets of its row and its column."""
     held = {part.name: part.data for part in parts}
@@ -187,8 +197,8 @@ def _seat_cell(fixed: Hyperparameters, last: Sweep | None, cell: int, parts: Ite
     if last is None:
         tables[shared] = seating.initial_tables(customers[shared], fixed.discount)
     else:
-        openness = _draw_openness(fixed, last, row, held["row totals"])
-        parent = _draw_parent(fixed, last, column, held["column totals"])
+        openness = _draw_openness(fixed, last, row, held["row restaurants"])
+        parent = _draw_parent(fixed, last, column, held["column dishes"])
         weights = openness[context[shared]] * parent[word[shared]]
         random = _random(fixed, last.number, "cell", cell)
         tables[shared] = seating.draw_tables(customers[shared], weights, fixed.discount, random)
@@ -202,20 +212,20 @@ def _seat_cell(fixed: Hyperparameters, last: Sweep | None, cell: int, parts: Ite
 
 
 def _draw_openness(fixed: Hyperparameters, last: Sweep, bucket: int, totals: bytes) -> np.ndarray:
-    customers, tables, _, _ = unpack(totals)
+    customers, tables = unpack(totals)
     strengths = last.strengths[seating.size_class(customers)]
     return seating.draw_openness(tables, strengths, fixed.discount, _random(fixed, last.number, "row", bucket))
 
 
 def _draw_parent(fixed: Hyperparameters, last: Sweep, bucket: int, totals: bytes) -> np.ndarray:
     """A bucket's part of one Dirichlet draw of the parent's word probabilities; its uniform part is taken as is."""
-    _, _, customers, tables = unpack(totals)
+    customers, tables = unpack(totals)
     masses = _random(fixed, last.number, "column", bucket).dirichlet(customers - fixed.parent_discount * tables)
     return last.bucket_shares[bucket] * masses + last.uniform_probability
 
 
 def _seat_parent(fixed: Hyperparameters, last: Sweep | None, bucket: int, parts: Iterator[Part]) -> Iterator[Part]:
-    """A bucket's ``totals``: per word the customers and tables of its restaurant, and of its dish in the parent."""
+    """A bucket's totals: per word the customers and tables of its restaurant, and of its dish in the parent."""
     sums = {}
     for part in parts:
         sums[part.name] = sums.get(part.name, 0) + np.stack(unpack(part.data))
@@ -227,7 +237,8 @@ def _seat_parent(fixed: Hyperparameters, last: Sweep | None, bucket: int, parts:
         parent_tables = seating.draw_tables(parent_customers, weights, fixed.parent_discount, random)
     evidence = seating.strength_evidence(customers, tables, fixed.discount)
     figures = np.concatenate([[parent_customers.sum(), parent_tables.sum()], evidence.ravel()])
-    yield Part(bucket, "totals", pack(customers, tables, parent_customers, parent_tables), figures.tolist())
+    yield Part(bucket, "restaurants", pack(customers, tables), figures.tolist())
+    yield Part(bucket, "dishes", pack(parent_customers, parent_tables))
 
 
 def _draw_sweep(fixed: Hyperparameters, number: int, reports: dict[int, list[float]]) -> Sweep:
@@ -262,22 +273,52 @@ def _request(batches: Iterator[pa.RecordBatch], side: int, copies: dict[int, int
             yield as_batch(Part(cell + int(copy_of_text[texts[0]]) * side**2, REQUEST, data))
 
 
-def _answer(batches: Iterator[pa.RecordBatch], fixed: Hyperparameters, sweeps: list[Sweep]) -> Iterator[pa.RecordBatch]:
-    """Load each cell's part of the model, then stream its requests. Each gives a row of sums per document."""
-    for _, parts in groupby(parts_in(batches), lambda part: part.key):
-        stored, cell = {}, None
-        for part in parts:
-            if part.name != REQUEST:
-                stored[part.name] = part.data
-                continue
-            cell = cell or _CellModel(stored, fixed, sweeps)
-            contexts, context, words, word, starts, *keys = unpack(part.data)
-            counts, probabilities = cell.predict(contexts, context, words, word)
-            base = (counts + BASE_SMOOTHING) / (fixed.tokens + BASE_SMOOTHING * (fixed.words + 1))
-            flags = (words == BOUNDARY)[word], np.ones_like(word), counts > 0
-            terms = [*(flag.astype(np.int64) for flag in flags), np.log10(base), np.log10(probabilities)]
-            columns = [key.view(np.int64) for key in keys] + [np.add.reduceat(term, starts) for term in terms]
-            yield pa.record_batch(columns, [*KEY, "copies", "n_tokens", "n_known", "base_score", "score"])
+def _answer(
+    batches: Iterator[pa.RecordBatch], fixed: Hyperparameters, sweeps: list[Sweep], homes: int
+) -> Iterator[pa.RecordBatch]:
+    """Send each cell's sums per document to that document's home. They number one per token at the very most."""
+    cells = (parts for _, parts in groupby(parts_in(batches), lambda part: part.key))
+    for sums in _in_steps(found for parts in cells for found in _cell_sums(parts, fixed, sweeps)):
+        home = (mix(sums[0] ^ sums[1]) % np.uint64(homes)).astype(np.int64)
+        order = np.lexsort((sums[0], home))
+        for members in np.split(order, run_starts(home[order])[1:]):
+            yield as_batch(Part(int(home[members[0]]), "sums", pack(*sums[:, members])))
+
+
+def _cell_sums(parts: Iterator[Part], fixed: Hyperparameters, sweeps: list[Sweep]) -> Iterator[np.ndarray]:
+    """Load a cell's part of the model, then stream its requests. Each gives a column of key and sums per document."""
+    stored, cell = {}, None
+    for part in parts:
+        if part.name != REQUEST:
+            stored[part.name] = part.data
+            continue
+        cell = cell or _CellModel(stored, fixed, sweeps)
+        contexts, context, words, word, starts, *keys = unpack(part.data)
+        counts, probabilities = cell.predict(contexts, context, words, word)
+        base = (counts + BASE_SMOOTHING) / (fixed.tokens + BASE_SMOOTHING * (fixed.words + 1))
+        terms = (words == BOUNDARY)[word], np.ones(len(word)), counts > 0, *np.log10([base, probabilities]) / LOG_UNIT
+        sums = np.add.reduceat(np.array(terms), starts, axis=1)
+        yield np.vstack([*keys, np.rint(np.maximum(sums, 0)).astype(np.uint64)])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a home, from the sums of all cells."""
+    totals = pd.DataFrame()
+    for sums in _in_steps(np.array(unpack(part.data)) for part in parts_in(batches)):
+        arrived = pd.DataFrame(dict(zip([*KEY, *SUMS], [*sums[:-2].view(np.int64), *sums[-2:] * LOG_UNIT])))
+        totals = pd.concat([totals, arrived]).groupby(KEY, as_index=False, sort=False).sum()
+    yield pa.RecordBatch.from_pandas(totals, preserve_index=False)
+
+
+def _in_steps(sums: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    held, columns = [], 0
+    for more in sums:
+        held.append(more)
+        if (columns := columns + more.shape[1]) >= SUMS_PER_STEP:
+            yield np.hstack(held)
+            held, columns = [], 0
+    if held:
+        yield np.hstack(held)
 
 
 class _CellModel:
@@ -297,7 +338,7 @@ class _CellModel:
         self.word_counts, self.pair_counts = padded(word_counts), padded(pair_counts)
         self.seatings = []
         for sample in range(len(sweeps)):
-            own, parent = arrays(f"row totals {sample}", 4)[:2], arrays(f"column totals {sample}", 2)
+            own, parent = arrays(f"row restaurants {sample}", 2), arrays(f"column dishes {sample}", 2)
             self.seatings.append([padded(counts) for counts in (*arrays(f"tables {sample}", 1), *own, *parent)])
 
     def predict(self, contexts: np.ndarray, context: np.ndarray, words: np.ndarray, word: np.ndarray) -> tuple:
