@@ -10,8 +10,7 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from starsift import files
 from starsift.frames import constant_table
+from starsift.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -71,18 +71,12 @@ def discard(*tables: DataFrame) -> None:
             system.delete(location, True)
 
 
-@contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files when it ends, rather than at some later garbage collection.
 
     That suits a series of large steps whose results are materialised: it needs the disk of one, not of all.
     """
-    usual = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
+    return session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def materialize_split(df: DataFrame, column: str, parts: int, label: str = "table") -> list[DataFrame]:

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from starsift import build_session
+from starsift.session import session_settings
 from tests import samples
-from tests.settings import AS_IF_LARGE, session_settings
+from tests.settings import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

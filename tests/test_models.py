@@ -17,10 +17,11 @@ from starsift.models.tagger import Tagger, tag_all_sentences
 from starsift.models.topics import complaint_topics
 from starsift.operators.tokens import StopWords
 from starsift.plans import learning, segmentation, text_mining
+from starsift.session import session_settings
 from starsift.sources.database import read_collection
 from tests.comparison import assert_same_rows, connect, rows
 from tests.samples import collection, write_database
-from tests.settings import AS_IF_LARGE, session_settings
+from tests.settings import AS_IF_LARGE
 
 
 def test_adjusted_ratings_solve_the_ridge_regression(spark, unruly_shop, as_if_large):

@@ -22,9 +22,9 @@ from starsift.operators.sampling import digest_sample
 from starsift.operators.terms import frequent_terms
 from starsift.operators.tokens import StopWords, phrase_rows, with_tokens
 from starsift.scratch import materialize
+from starsift.session import session_settings
 from starsift.sources.database import read_collection
 from tests.comparison import assert_same_rows, rows
-from tests.settings import session_settings
 
 
 @pytest.fixture
