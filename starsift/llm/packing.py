@@ -6,10 +6,12 @@ the ids. Ids travel as binary strings of little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,6 +27,10 @@ ID_TYPE = np.dtype("<u4")
 PIECES_PER_LOT = 200_000
 WORDS_PER_CALL = 2_000
 
+# Latin letters, and the sentence marks that may follow them.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x180))))
+MARKS = ".,;:!?"
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str | Path, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenise each text, append ``end_id``, and cut what exceeds ``capacity`` into pieces of that length and a rest.
@@ -101,25 +107,38 @@ class TextEncoder:
     """Turns an Arrow array of texts into packed ids.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, so each distinct word is
-    tokenised once. Any other tokenizer gets the whole texts.
+    tokenised once. If it also ignores capitals and parts marks from letters, ``Tent,`` reuses the ids of ``tent``. A
+    probe tells which holds. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer, self.words = tokenizer, WordCache()
-        probe = " One two,\t3\n\n(four)  's "
-        self.drops_white_space = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
+        self.tokenizer, self.words = tokenizer, WordCache(600_000)
+        probe = " One twö,\t3\n\n(four)  's FIVE... six; Séven: eight!? "
+        words, whole = pa.array(probe.split()), self._encode_text(probe)
+        self.drops_white_space = b"".join(self._look_up(words).to_pylist()) == whole
+        self.shares_stems = b"".join(self._look_up_by_stem(words).to_pylist()) == whole
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self.drops_white_space:
-            return pa.array([np.array(self._ids(text), ID_TYPE).tobytes() for text in texts.to_pylist()], pa.binary())
-        words = split_words(texts)
-        packed = self.words.resolve(as_bytes(words.distinct).tolist(), self._encode_words)
-        return join_runs(pa.array(packed, pa.binary()).take(words.indices), words.offsets)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+            return pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
+        words, look_up = split_words(texts), self._look_up_by_stem if self.shares_stems else self._look_up
+        return join_runs(look_up(words.distinct).take(words.indices), words.offsets)
+
+    def _look_up_by_stem(self, words: pa.Array) -> pa.Array:
+        endings = pc.utf8_ltrim(words, LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(endings, MARKS), "")
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, MARKS)), words)
+        return pc.binary_join_element_wise(self._look_up(stems), self._look_up(pc.if_else(is_plain, endings, "")), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        words = words.dictionary_encode()
+        packed = self.words.resolve(as_bytes(words.dictionary).tolist(), self._encode_words)
+        return pa.array(packed, pa.binary()).take(words.indices)
+
+    def _encode_text(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         packed = []
