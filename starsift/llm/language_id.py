@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.frames import constant_table
 from starsift.functions.columns import array_literal
 from starsift.llm import gru
 from starsift.llm.arrays import expand_ranges, run_starts
@@ -53,21 +54,27 @@ def fit(
         whole_text().cast("binary").alias("bytes"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    count = labelled.select("lang").distinct().count()
-    if not count:
+    population = dict(labelled.groupBy("lang").count().limit(sample_size + 1).collect())
+    if not population:
         return LanguageModel([], None)
-    if count > sample_size:
-        raise ValueError(f"A sample of {sample_size} documents cannot cover {count} languages.")
-
-    start = F.pmod("draw", F.greatest(F.octet_length("bytes") - EXCERPT_BYTES + 1, F.lit(1))).cast("int")
-    excerpts = labelled.withColumn("bytes", F.substring("bytes", start + 1, EXCERPT_BYTES))
-    sample = top_k_per_group(excerpts, ["lang"], ["draw"], sample_size // count).toArrow()
+    if len(population) > sample_size:
+        raise ValueError(f"There are more languages than a sample of {sample_size} documents can cover.")
+
+    # Each language is thinned at the scan to a few times its quota, so the shuffle does not grow with the corpus.
+    quota = sample_size // len(population)
+    strides = [(lang, max(1, count // (2 * quota + 100))) for lang, count in population.items()]
+    strided = labelled.join(F.broadcast(constant_table(docs.sparkSession, strides, "lang string, stride long")), "lang")
+    start = F.pmod(F.hash("draw"), F.greatest(F.octet_length("bytes") - EXCERPT_BYTES + 1, F.lit(1)))
+    excerpts = strided.where(F.pmod("draw", "stride") == 0).select(
+        "lang", "draw", F.substring("bytes", start + 1, EXCERPT_BYTES).alias("bytes")
+    )
+    sample = top_k_per_group(excerpts.distinct(), ["lang"], ["draw"], quota).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
     labels = sample["lang"].combine_chunks().dictionary_encode()
 
     random = np.random.default_rng(seed)
     batches = _training_batches(sample["bytes"].combine_chunks(), labels.indices.to_numpy(), random)
-    network = gru.train(gru.Network.initial(hidden, count, random), batches, steps)
+    network = gru.train(gru.Network.initial(hidden, len(labels.dictionary), random), batches, steps)
     return LanguageModel(labels.dictionary.to_pylist(), network)
 
 
@@ -129,7 +136,7 @@ def _training_batches(
 
 
 def _label_positions(texts: pa.Array, model: LanguageModel) -> Iterator[tuple[np.ndarray, ...]]:
-    """For some windows at a time, in order: their texts' indices, their probabilities, and which positions are bytes."""
+    """For some windows at a time, in order: their texts, their probabilities, and which positions are bytes."""
     content, offsets = binary_content(texts)
     owners, number = expand_ranges(np.zeros(len(texts), np.int64), -(-np.diff(offsets) // WINDOW))
     for first in range(0, len(owners), WINDOWS_PER_PASS):
