@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import run_starts
+from starsift.llm.arrays import offsets_of, run_starts
 from starsift.llm.batches import hash_strings, slices, word_hashes
 from starsift.llm.documents import KEY
 from starsift.scratch import discard, materialize
@@ -130,18 +130,20 @@ def to_cells(bucket_parts: DataFrame, side: int) -> DataFrame:
 
 def cell_tokens(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[tuple]:
     """For blocks of texts and each cell: the cell, its tokens' contexts, words and texts, and the texts' keys."""
-    tokens, lengths, keys = [], [], []
+    tokens, buckets, lengths, keys = bytearray(), [], [], []
     texts = (batch[rows] for batch in batches for rows in slices(batch["text"]))
     for part in chain(texts, [None]):
         if part is not None:
             words, offsets = word_hashes(part["text"])
-            tokens.append(np.insert(words, offsets[1:], BOUNDARY))
+            ended = np.insert(words, offsets[1:], BOUNDARY)
+            tokens += ended.data
+            buckets.append((ended // ((2**64 - 1) // side) % side).astype(np.min_scalar_type(side * side)))
             lengths.append(np.diff(offsets) + 1)
             keys.append(np.stack([part[name].to_numpy() for name in KEY], axis=1))
-        if tokens and (part is None or sum(map(len, tokens)) >= TOKENS_PER_BLOCK):
-            block = [np.concatenate(pieces) for pieces in (tokens, lengths, keys)]
-            tokens, lengths, keys = [], [], []
+        if tokens and (part is None or sum(map(len, buckets)) >= TOKENS_PER_BLOCK):
+            block = np.frombuffer(tokens, np.uint64), *map(np.concatenate, (buckets, lengths, keys))
             yield from _split_block(*block, side)
+            block, tokens, buckets, lengths, keys = None, bytearray(), [], [], []
 
 
 def factorise(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,14 +186,16 @@ def count_pairs(texts: DataFrame, side: int) -> Counts:
     return Counts(side, vocabulary, cells, _summed_figures(vocabulary), _summed_figures(cells))
 
 
-def _split_block(tokens: np.ndarray, lengths: np.ndarray, keys: np.ndarray, side: int) -> Iterator[tuple]:
+def _split_block(
+    tokens: np.ndarray, buckets: np.ndarray, lengths: np.ndarray, keys: np.ndarray, side: int
+) -> Iterator[tuple]:
     # Each text ends in the boundary, so the token before any other, taken round the block, is its context.
-    buckets = (tokens // np.uint64((2**64 - 1) // side) % np.uint64(side)).astype(np.min_scalar_type(side * side))
-    cells = np.roll(buckets, 1) * side + buckets
-    order, owners = np.argsort(cells, kind="stable"), np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+    cells, ends = np.roll(buckets, 1) * side + buckets, offsets_of(lengths)[1:]
+    order = np.argsort(cells, kind="stable")
     for start, stop in pairwise([*run_starts(cells[order]), len(order)]):
         members = order[start:stop]
-        yield int(cells[members[0]]), tokens[members - 1], tokens[members], owners[members], keys
+        owners = np.searchsorted(ends, members, "right")
+        yield int(cells[members[0]]), tokens[members - 1], tokens[members], owners, keys
 
 
 def _merge_stream(parts: Iterator[Part]) -> Pairs:

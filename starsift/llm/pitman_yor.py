@@ -43,6 +43,7 @@ from starsift.llm.bigram_grid import (
 )
 from starsift.llm.documents import KEY, attach, key_columns, whole_text
 from starsift.scratch import discard, materialize, prompt_shuffle_cleanup
+from starsift.session import session_settings
 
 BURN_IN = 4
 SAMPLES = 3
@@ -51,10 +52,13 @@ TEXT_BYTES_PER_CELL = 32 << 20
 # The additive smoothing of the unigram model that scores are compared with.
 BASE_SMOOTHING = 0.1
 
+# A part may take megabytes, so batches of the usual size would be most of a task's memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 REQUEST = "request"
 SCORES = "id long, digest long, copies long, n_tokens long, n_known long, base_score double, score double"
 SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
-SUMS_PER_STEP = 500_000
+SUMS_PER_STEP = 200_000
 
 # Log probabilities travel as whole multiples of this.
 LOG_UNIT = -(2.0**-32)
@@ -110,7 +114,7 @@ def fit(
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("At least one seating must be kept, and the burn-in cannot be negative.")
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with prompt_shuffle_cleanup(docs.sparkSession), session_settings(docs.sparkSession, SMALL_BATCHES):
         counts = count_pairs(_texts(docs), 1 + math.isqrt(_text_bytes(docs) // bytes_per_cell))
         discounts = (seating.estimate_discount(*figures[2:]) for figures in (counts.pair_figures, counts.word_figures))
         fixed = Hyperparameters(counts.side, *counts.word_figures[:2], *discounts, seed)
@@ -160,6 +164,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     gathered = copied.union(requests).repartition("key").sortWithinPartitions("key", F.col("name") == REQUEST)
     answer = partial(_answer, fixed=fixed, sweeps=model.sweeps, homes=1 + int(cell_loads))
     sums = gathered.mapInArrow(answer, PARTS).groupBy("key").applyInArrow(_add_up, SCORES)
+    with prompt_shuffle_cleanup(docs.sparkSession), session_settings(docs.sparkSession, SMALL_BATCHES):
+        sums = materialize(sums, "scores")
 
     def per_row(found: Column) -> dict[str, Column]:
         # Rows equal in id and text were added together. They have one end token each, which tells their number.
