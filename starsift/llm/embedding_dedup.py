@@ -3,6 +3,9 @@
 The Hamming tables are shuffled with sketches only. Just the entries that have a candidate then fetch their vector.
 Pairs exist only inside tasks, which report a count and one spanning link per entry. A bucket that is too large for
 one task is cut into slices, and every two slices meet in a tile of their own, so no candidate is dropped.
+
+Vectors within half the threshold's angle of one centre all link to each other, by the triangle inequality. Where the
+sample shows a dense cloud, its members are counted as such a clique, and compared only with vectors outside it.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import blocks, expand_ranges, run_starts, unite
@@ -31,6 +34,10 @@ NUMBERS_PER_STEP = 1 << 18
 
 TILE = ["bucket", "low", "high"]
 
+# A cloud becomes a clique if this many of the sampled vectors lie in it.
+MIN_SAMPLED_CLIQUE = 6
+NO_CLIQUE = -1
+
 
 def near_duplicates(
     embeddings: DataFrame,
@@ -62,15 +69,18 @@ def near_duplicates(
     draw = F.xxhash64(*KEY)
     likely = usable.where(F.pmod(draw, F.lit(max(1, population // (2 * sample_size + 100)))) == 0)
     sample = likely.orderBy(draw).limit(sample_size).toArrow()["embedding"].combine_chunks()
-    quantiser = fit_quantiser(np.unique(_unit_matrix(sample, width), axis=0), population, threshold, recall)
+    sample = np.unique(_unit_matrix(sample, width), axis=0)
+    quantiser = fit_quantiser(sample, population, threshold, recall)
+    half_angle_cosine = np.sqrt((1 + threshold) / 2) + 1e-12
+    encode = partial(_encode, quantiser=quantiser, centres=_cloud_centres(sample, threshold), within=half_angle_cosine)
 
     distinct = usable.groupBy("content").agg(
         F.first("embedding").alias("embedding"), F.count_distinct("id").alias("copies")
     )
     numbered = distinct.withColumn("node", F.monotonically_increasing_id())
-    coded = f"{numbered.schema.toDDL()}, buckets array<long>, sketch array<long>"
-    index = materialize(numbered.mapInArrow(partial(_encode, quantiser=quantiser), coded), "vector-index")
-    found = materialize(_search(index, quantiser, threshold, slice_size), "vector-links")
+    coded = f"{numbered.schema.toDDL()}, buckets array<long>, sketch array<long>, clique long"
+    index = materialize(numbered.mapInArrow(encode, coded), "vector-index")
+    found = materialize(_search(index, quantiser, threshold, slice_size).union(_clique_links(index)), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -86,25 +96,59 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _cloud_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean directions of the dense clouds in the sample, after a row of zeros that stands for none."""
+    centres, remaining = [np.zeros(sample.shape[1])], np.ones(len(sample), bool)
+    for start in range(0, len(sample), SLICE_SIZE):
+        for neighbours in sample[start : start + SLICE_SIZE] @ sample.T >= threshold:
+            if np.count_nonzero(cloud := neighbours & remaining) >= MIN_SAMPLED_CLIQUE:
+                centres.append(sample[cloud].mean(axis=0))
+                remaining &= ~cloud
+    return unit_rows(np.array(centres))
+
+
+def _clique_links(index: DataFrame) -> DataFrame:
+    """``(node, links, root)`` within the cliques."""
+    members = index.where(F.col("clique") != NO_CLIQUE).select("node", "copies", "clique")
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    others = (F.col("size") - F.col("copies")).alias("links")
+    return lookup(members, cliques, "clique", ["node"]).select("node", others, "root")
+
+
 def _search(index: DataFrame, quantiser: Quantiser, threshold: float, slice_size: int) -> DataFrame:
     """``(node, links, root)`` per tile: how many vectors link to the node there, and a node that it is connected to."""
-    entries = index.select("node", "sketch", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).cast("int").alias("slices"))
-    crowded = materialize(sizes.where(F.col("slices") > 1), "crowded-buckets")
-    sliced = lookup(entries, crowded, "bucket", ["node"], "left").fillna({"slices": 1})
-    tiled = sliced.select(
-        *("node", "sketch", "bucket"),
-        F.pmod(F.hash("node"), F.col("slices")).alias("slice"),
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other"),
-    ).withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-
+    tiled = _tiled(index.select("node", "sketch", "clique", F.explode("buckets").alias("bucket")), slice_size)
     retrieve = partial(_retrieve, radius=quantiser.sketch_radius)
-    candidates = _per_tile(tiled.drop("other"), retrieve, "node long, bucket long, low int, high int, slice int")
+    candidates = _per_tile(tiled, retrieve, "node long, bucket long, low int, high int, slice int")
     fetched = candidates.join(index.drop("content").hint("merge"), "node")
     rerank = partial(_rerank, radius=quantiser.sketch_radius, threshold=threshold)
     return _per_tile(fetched, rerank, "node long, links long, root long")
 
 
+def _tiled(entries: DataFrame, slice_size: int) -> DataFrame:
+    """Each entry with its ``slice`` of its bucket, once for every tile ``(low, high)`` that the slice is in.
+
+    In a crowded bucket each clique has slices of its own, which need not meet each other.
+    """
+    bucket, slices = Window.partitionBy("bucket"), F.ceil(F.col("count") / slice_size)
+    end, total = F.sum(slices).over(bucket.orderBy("clique")), F.sum(slices).over(bucket)
+    layout = {"first": end - slices, "own": slices, "total": total}
+    counted = entries.groupBy("bucket", "clique").count().withColumn("size", F.sum("count").over(bucket))
+    part = F.struct("bucket", "clique").alias("part")
+    crowded = counted.where(F.col("size") > slice_size).select(part, *(layout[name].alias(name) for name in layout))
+
+    placed = lookup(entries.select("*", part), materialize(crowded, "crowded-buckets"), "part", ["node"], "left")
+    skipped = F.when(F.col("clique") != NO_CLIQUE, F.col("own"))
+    placed = placed.withColumn("skipped", skipped).fillna({"first": 0, "own": 1, "total": 1, "skipped": 0})
+    partners = F.col("total") - F.col("skipped")
+    placed = placed.withColumn("step", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+    own = (F.col("first") + F.pmod(F.hash("node"), F.col("own"))).cast("int")
+    other = ((F.col("first") + F.col("skipped") + F.col("step")) % F.col("total")).cast("int")
+    return placed.select(
+        *entries.columns, own.alias("slice"), F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    )
+
+
 def _per_tile(entries: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to batches of whole tiles. Most tiles have a row or two, too few to call Python for each."""
 
@@ -121,14 +165,19 @@ def _per_tile(entries: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatc
     return entries.repartition(*TILE).sortWithinPartitions(*TILE, "slice").mapInArrow(apply, schema)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterator[pa.RecordBatch]:
+def _encode(
+    batches: Iterator[pa.RecordBatch], quantiser: Quantiser, centres: np.ndarray, within: float
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch[rows] for rows in slices(batch["embedding"], NUMBERS_PER_STEP)):
-            codes = quantiser.codes(_unit_matrix(part["embedding"], len(quantiser.mean)))
+            vectors = _unit_matrix(part["embedding"], len(quantiser.mean))
+            codes, inside = quantiser.codes(vectors), vectors @ centres.T >= within
             for name, matrix in (("buckets", quantiser.buckets(codes)), ("sketch", quantiser.sketches(codes))):
                 offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
                 part = part.append_column(name, pa.ListArray.from_arrays(offsets, matrix.ravel()))
-            yield part
+            # Vectors of different lengths never link, so the length is part of a clique's number.
+            clique = inside.argmax(axis=1) + len(centres) * part["embedding"].value_lengths().to_numpy()
+            yield part.append_column("clique", pa.array(np.where(inside.any(axis=1), clique, NO_CLIQUE)))
 
 
 def _retrieve(tiles: pa.RecordBatch, radius: int) -> pa.RecordBatch:
@@ -164,11 +213,13 @@ def _candidate_pairs(tiles: pa.RecordBatch, radius: int, step: int) -> Iterator[
     one_slice = tiles["low"].to_numpy() == tiles["high"].to_numpy()
     first_partner = np.where(one_slice, np.arange(1, len(tiles) + 1), _run_ends(tiles, [*TILE, "slice"]))
     partners = _run_ends(tiles, TILE) - first_partner
-    sketch = _matrix(tiles["sketch"]).view(np.uint64).T.copy()
+    sketch, clique = _matrix(tiles["sketch"]).view(np.uint64).T.copy(), tiles["clique"].to_numpy()
     for start, stop in blocks(partners, step):
         left, right = expand_ranges(first_partner[start:stop], partners[start:stop])
-        close = sum(np.bitwise_count(word[start + left] ^ word[right]) for word in sketch) <= radius
-        yield start + left[close], right[close]
+        left += start
+        wanted = sum(np.bitwise_count(word[left] ^ word[right]) for word in sketch) <= radius
+        wanted &= (clique[left] == NO_CLIQUE) | (clique[left] != clique[right])
+        yield left[wanted], right[wanted]
 
 
 def _run_ends(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:

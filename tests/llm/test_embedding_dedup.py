@@ -73,6 +73,25 @@ def test_crowded_buckets_and_copies_count_every_link_once(spark, as_if_large):
     assert_same_rows(rows(result, "vec_id", "n_links", "component_id", "kept"), expected)
 
 
+@pytest.mark.parametrize("sample_size", [5, 4_000], ids=["without cliques", "with cliques"])
+def test_clouds_that_overlap_and_have_a_halo(spark, sample_size):
+    chance = np.random.default_rng(3)
+    lone = unit_rows(chance.normal(size=(600, 32)))
+    centres = np.vstack([lone[:1], turned(lone[:1], 0.955, chance)]).repeat(100, axis=0)
+    vectors = np.vstack([lone, turned(centres, 0.995, chance), turned(centres[::4], 0.97, chance)])
+    result = near_duplicates(embeddings(spark, enumerate(vectors.tolist())), sample_size=sample_size, slice_size=16)
+    found, true = np.array(rows(result.orderBy("vec_id"), "n_links")).ravel(), true_links(vectors).sum(axis=1)
+    assert (found <= true).all() and found[-50:].sum() >= 0.9 * true[-50:].sum() and found.sum() >= 0.95 * true.sum()
+
+
+def test_a_cloud_with_a_third_of_all_vectors_needs_no_comparisons(spark):
+    chance = np.random.default_rng(4)
+    lone = unit_rows(chance.normal(size=(60_000, 24)))
+    vectors = np.vstack([turned(lone[:1].repeat(30_000, axis=0), 0.995, chance), lone[1:]])
+    result = near_duplicates(embeddings(spark, enumerate(vectors.tolist()))).where("vec_id < 30000")
+    assert rows(result.groupBy("n_links", "component_id").count()) == [(29_999, 0, 30_000)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     records = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [1e300, 1e300]), (None, [1e-300, 1e-300])]
