@@ -19,8 +19,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.arrays import offsets_of
 from starsift.llm.batches import WordCache, as_bytes, binary_array, binary_content, join_runs, sliced_udf
-from starsift.llm.documents import whole_text
+from starsift.llm.documents import derive, whole_text
 from starsift.llm.perfect_hash import MinimalPerfectHash
 
 # The pre-token pattern of the public 50k byte-level vocabularies: contractions, letters, digits, symbols, space.
@@ -45,18 +46,35 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for; null if the list is null or has a null or unknown id."""
-    by_rank = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_rank) + 1
-    tokens = pa.array([by_rank.get(rank) for rank in range(unknown + 1)], pa.binary())
-
-    def spell(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        spelled = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        offsets = lists.offsets.to_numpy()
-        return join_runs(spelled, offsets - offsets[0])
-
-    ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array(F.lit(unknown)))
-    return encoded.withColumn("decoded", sliced_udf(encoded.sparkSession, spell, "binary")(ids))
+    decoder = sliced_udf(encoded.sparkSession, Decoder(ranks), "binary")
+    return encoded.withColumn("decoded", decoder(F.col("token_ids").cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    encoder, decoder = Encoder(ranks, pattern), Decoder(ranks)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["token_ids", "decoded"])
+
+    both = sliced_udf(docs.sparkSession, there_and_back, "struct<token_ids: array<int>, decoded: binary>")
+    return derive(docs, both(whole_text()), lambda made: {name: made[name] for name in ("token_ids", "decoded")})
+
+
+class Decoder:
+    """Turns an Arrow array of lists of token ids into bytes."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.unknown = max(by_rank) + 1
+        self.tokens = pa.array([by_rank.get(rank) for rank in range(self.unknown + 1)], pa.binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self.unknown).to_numpy()
+        spelled = self.tokens.take(np.where((ids < 0) | (ids > self.unknown), self.unknown, ids))
+        joined = join_runs(spelled, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+        return pc.if_else(lists.is_valid(), joined, None)
 
 
 class Encoder:

@@ -52,7 +52,7 @@ def quality_rules(spark: SparkSession, source: Source) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, source: Source, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and of the bytes that they decode to."""
     ranks = byte_bpe.read_ranks(vocabulary_file(BYTE_VOCABULARY, tokenizers))
-    return byte_bpe.decode(byte_bpe.encode(read_table(spark, source), ranks), ranks).select(
+    return byte_bpe.round_trip(read_table(spark, source), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
