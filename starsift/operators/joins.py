@@ -20,6 +20,7 @@ SALT = "_salt"
 
 # Hot keys are cut into pieces of at most a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
+MIN_GATHERED_ROWS = 64
 
 # Stored, a distinct key takes a byte at the very least. Decoded, its row takes about this many per key or number.
 DECODED_KEY_BYTES, DECODED_FIELD_BYTES = 32, 8
@@ -43,7 +44,7 @@ def fits_broadcast(df: DataFrame, key: str | None = None) -> bool:
     row_bytes = DECODED_FIELD_BYTES * len(df.columns)
     if key and sizes.keys() <= {key} and looks_small(df, row_bytes + DECODED_KEY_BYTES * len(sizes)):
         return True
-    (decoded,) = df.agg(F.sum(sum(sizes.values(), F.lit(row_bytes)))).first()
+    ((decoded,),) = df.coalesce(1).agg(F.sum(sum(sizes.values(), F.lit(row_bytes)))).collect()
     return (decoded or 0) <= _broadcast_limit(df)
 
 
@@ -67,15 +68,16 @@ class HotKeys:
     pieces: DataFrame
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, key: str) -> HotKeys:
+    def from_counts(cls, counts: DataFrame, key: str, min_piece: int = 1) -> HotKeys:
         """Find the hot keys in a two-column table of each key and its number of rows.
 
         A key is hot if it has more than one of ``slots`` equal shares of all rows. Fewer than ``slots`` keys can,
-        however large the data is, which is why they may be broadcast.
+        however large the data is, which is why they may be broadcast. No key is cut finer than ``min_piece`` rows.
         """
         slots, counts = PIECES_PER_PARTITION * shuffle_width(counts.sparkSession), counts.toDF("_hot_key", "_rows")
         share = F.try_divide("_rows", counts.agg(F.sum("_rows")).scalar())
-        pieces = counts.select("_hot_key", F.ceil(share * slots).cast("int").alias("_pieces"))
+        cuts = F.ceil(F.least(share * slots, F.col("_rows") / min_piece))
+        pieces = counts.select("_hot_key", cuts.cast("int").alias("_pieces"))
         return cls(key, materialize(pieces.where(F.col("_pieces") > 1), "hot-keys"))
 
     @classmethod
@@ -125,9 +127,8 @@ def lookup(
 
 def gather_by_key(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Stored ``rows`` with those of one key in one partition, except that a hot key is spread over several."""
-    if looks_small(rows):
-        return rows.repartition(key)
-    return HotKeys.measure(rows, key).scatter(rows, spread_by).repartition(key, SALT).drop(SALT)
+    hot = HotKeys.from_counts(rows.groupBy(key).count(), key, MIN_GATHERED_ROWS)
+    return hot.scatter(rows, spread_by).repartition(key, SALT).drop(SALT)
 
 
 @contextmanager
