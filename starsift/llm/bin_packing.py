@@ -95,9 +95,15 @@ def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
 
 
 def _substitute(bins: np.ndarray, firsts: np.ndarray, configurations: np.ndarray, uses: np.ndarray) -> None:
-    """Open the bins of each configuration, and hand every place in them to the next item of that size's group."""
+    """Open the bins of each configuration, and hand the places in them to the next items of those sizes' groups.
+
+    The smallest of several places is left to best fit, which matches items to the rooms that actually remain. That
+    wins back most of what rounding wastes: a few tokens in every bin, too few for any item.
+    """
     unplaced, opened = firsts.copy(), 0
-    for configuration, count in zip(configurations, uses):
+    for configuration, count in zip(configurations.copy(), uses):
+        if configuration.sum() > 1:
+            configuration[np.flatnonzero(configuration)[-1]] -= 1
         for size in np.flatnonzero(configuration):
             places = np.arange(opened, opened + count).repeat(configuration[size])
             bins[unplaced[size] : unplaced[size] + len(places)] = places

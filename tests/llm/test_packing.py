@@ -65,9 +65,9 @@ def test_grouping_finds_triples_that_best_fit_alone_misses():
     assert pack_lengths(np.repeat([40, 30], [300, 600]), 100).max() + 1 == 300
 
 
-def test_a_wide_mix_of_lengths_comes_within_a_fifth_of_a_percent_of_the_bound():
+def test_a_wide_mix_of_lengths_comes_within_a_twentieth_of_a_percent_of_the_bound():
     lengths = np.random.default_rng(1).lognormal(6.3, 0.9, 30_000).astype(int) % 2048 + 1
-    assert pack_lengths(lengths, 2048).max() + 1 <= 1.002 * lengths.sum() / 2048
+    assert pack_lengths(lengths, 2048).max() + 1 <= 1.0005 * lengths.sum() / 2048
 
 
 @settings(deadline=None, derandomize=True)
