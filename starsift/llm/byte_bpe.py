@@ -27,6 +27,17 @@ from starsift.llm.perfect_hash import MinimalPerfectHash
 # The pre-token pattern of the public 50k byte-level vocabularies: contractions, letters, digits, symbols, space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16. Texts are split as if they were still unassigned, as ``tiktoken`` does.
+NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd-\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee\U00011b0a\U00011db0-\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    "\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U0003fc3f]"
+)
+UNASSIGNED = "\uffff"
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The tokens and ranks of a ``.tiktoken`` file. Only the submitting machine needs the file."""
@@ -92,14 +103,18 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         pieces, offsets = [], [0]
-        for text in texts.to_pylist():
-            pieces += self.pattern.findall(text)
+        for text, has_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, NEWER_CHARACTERS).to_pylist()):
+            pieces += self._split_as_unassigned(text) if has_newer else self.pattern.findall(text)
             offsets.append(len(pieces))
         pieces = pa.array(pieces, pa.string()).cast(pa.binary()).dictionary_encode()
         packed = self._packed_ids(pieces.dictionary).take(pieces.indices)
         content, ends = binary_content(packed)
         return pa.ListArray.from_arrays(ends[offsets] // 4, content.view("<i4"))
 
+    def _split_as_unassigned(self, text: str) -> list[str]:
+        matches = self.pattern.finditer(regex.sub(NEWER_CHARACTERS, UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """The ids of each distinct pre-token, as little-endian 32-bit integers."""
         strings = as_bytes(pieces)

@@ -43,6 +43,19 @@ def test_any_text_gets_the_ids_of_the_library(encoder, library_ids, texts):
     assert encoder(pa.array(texts, pa.string())).to_pylist() == [library_ids(text) for text in texts]
 
 
+def test_every_code_point_is_split_as_by_the_library():
+    # In this made-up vocabulary, ``a``, ``1`` and ``!`` merge with any byte, so the ids show where a pre-token ends.
+    single = [bytes([byte]) for byte in range(256)]
+    tokens = single + [first + byte for first in (b"a", b"1", b"!") for byte in single]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # The planes above the fourth hold no letter, digit or space.
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = [first + first.join(characters[at : at + 64]) for first in "a1!" for at in range(0, len(characters), 64)]
+    found = byte_bpe.Encoder(ranks)(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != library.encode_ordinary(text)] == []
+
+
 def test_a_full_cache_changes_nothing(ranks, library_ids):
     forgetful = byte_bpe.Encoder(ranks)
     forgetful.merged.capacity = 10
