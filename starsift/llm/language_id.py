@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.frames import constant_table
@@ -21,9 +21,11 @@ from starsift.llm import gru
 from starsift.llm.arrays import expand_ranges, run_starts
 from starsift.llm.batches import binary_content, sliced_udf
 from starsift.llm.documents import derive, whole_text
+from starsift.llm.model_files import read_fields, write_model
 from starsift.operators.ranking import top_k_per_group
 
 UNDETERMINED = "und"
+MODEL_KIND = "language ID"
 
 WINDOW = 128
 HIDDEN = 12
@@ -108,6 +110,18 @@ def label_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("lang_spans", spans(_readable_text(model)))
 
 
+def save(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new folder, so that a later application can :func:`load` it and label unlabelled texts."""
+    write_model(spark, path, MODEL_KIND, model._asdict())
+
+
+def load(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that :func:`save` wrote, with exactly its weights."""
+    fields = read_fields(spark, path, MODEL_KIND)
+    weights = [np.array(part, np.float32) for part in fields["network"] or ()]
+    return LanguageModel(fields["languages"], gru.Network(*weights) if weights else None)
+
+
 def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 

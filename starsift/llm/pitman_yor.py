@@ -20,9 +20,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift import files
 from starsift.frames import constant_table
 from starsift.llm import seating
 from starsift.llm.arrays import mix, run_starts
@@ -42,9 +43,12 @@ from starsift.llm.bigram_grid import (
     unpack,
 )
 from starsift.llm.documents import KEY, attach, key_columns, whole_text
+from starsift.llm.model_files import read_fields, write_model
 from starsift.scratch import discard, materialize, prompt_shuffle_cleanup
 from starsift.session import session_settings
 
+MODEL_KIND = "Pitman-Yor"
+
 BURN_IN = 4
 SAMPLES = 3
 TEXT_BYTES_PER_CELL = 32 << 20
@@ -178,6 +182,37 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return attach(docs, sums, per_row)
 
 
+def save(spark: SparkSession, model: Model, path: str) -> None:
+    """Write a model to a new folder. Until then it lies in scratch tables, which last only for this application."""
+    counts = model.counts
+    fields = {
+        "fixed": model.fixed._asdict(),
+        "sweeps": [sweep._asdict() for sweep in model.sweeps],
+        "figures": [counts.word_figures, counts.pair_figures],
+        "bytes_per_cell": model.bytes_per_cell,
+    }
+    stored = {"vocabulary": counts.vocabulary, "cells": counts.cells}
+    for sweep, tables, totals in zip(model.sweeps, model.tables, model.totals):
+        stored |= {f"tables_{sweep.number}": tables, f"totals_{sweep.number}": totals}
+    write_model(spark, path, MODEL_KIND, fields, **stored)
+
+
+def load(spark: SparkSession, path: str) -> Model:
+    """The model that :func:`save` wrote. Its counts and seatings stay in the folder, and are read when it scores."""
+    fields = read_fields(spark, path, MODEL_KIND)
+
+    def parts(name: str) -> DataFrame:
+        return spark.read.schema(PARTS).parquet(files.child(path, name))
+
+    def restored(sweep: dict) -> Sweep:
+        return Sweep(**{name: np.array(value) if isinstance(value, list) else value for name, value in sweep.items()})
+
+    fixed, sweeps = Hyperparameters(**fields["fixed"]), list(map(restored, fields["sweeps"]))
+    counts = Counts(fixed.side, parts("vocabulary"), parts("cells"), *fields["figures"])
+    tables, totals = ([parts(f"{name}_{sweep.number}") for sweep in sweeps] for name in ("tables", "totals"))
+    return Model(fixed, counts, tables, totals, sweeps, fields["bytes_per_cell"])
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), whole_text().alias("text"))
 

@@ -87,6 +87,14 @@ def test_the_model_does_not_depend_on_the_layout(spark, model):
     assert all(np.array_equal(first, second) for first, second in zip(model.network, again.network))
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    docs = documents(spark, [(1, speech("rising", 600) + speech("falling", 601, 20)), (2, None)]).orderBy("doc_id")
+    for name, saved in {"trained": model, "ignorant": language_id.LanguageModel([], None)}.items():
+        language_id.save(spark, saved, str(tmp_path / name))
+        loaded = language_id.load(spark, str(tmp_path / name))
+        assert language_id.identify(docs, loaded).collect() == language_id.identify(docs, saved).collect()
+
+
 def test_empty_tables(spark, model):
     ignorant = language_id.fit(constant_table(spark, [], LABELLED))
     assert rows(language_id.identify(documents(spark, [(1, "abc")]), ignorant), "lang_pred", "score") == [("und", 0.0)]

@@ -125,6 +125,16 @@ def test_odd_rows_are_scored_alike_whatever_the_layout_of_the_training_table(spa
     assert [row.score for row in first] == pytest.approx([row.score for row in second], rel=1e-12)
 
 
+def test_a_saved_model_scores_the_same_from_its_own_folder(spark, model, tmp_path):
+    pitman_yor.save(spark, model, str(tmp_path / "model"))
+    loaded = pitman_yor.load(spark, str(tmp_path / "model"))
+    stored = [loaded.counts.vocabulary, loaded.counts.cells, *loaded.tables, *loaded.totals]
+    assert all(str(tmp_path) in file for parts in stored for file in parts.inputFiles())
+    docs = documents(spark, enumerate([walk(2_000), "w3 unknown w4", None]))
+    before, after = (dict(rows(pitman_yor.score(docs, fitted), "doc_id", "score")) for fitted in (model, loaded))
+    assert after == pytest.approx(before, rel=1e-12)
+
+
 def test_empty_tables(spark, model):
     scored = pitman_yor.score(documents(spark, [(1, "two words")]), pitman_yor.fit(documents(spark, [])))
     assert rows(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0.0, 0.0)]
