@@ -16,9 +16,10 @@ from starsift.operators.aggregates import sum_or_zero, weighted_mean
 from starsift.operators.correlation import correlation_matrix, pearson
 from starsift.operators.distributions import Ranges, stack_values
 from starsift.operators.joins import lookup
-from starsift.operators.ranks import MeanRanks
+from starsift.operators.ranks import MeanRanks, weighted_ranks
 from starsift.operators.sampling import digest_sample
 from starsift.scratch import materialize
+from starsift.session import run_concurrently
 
 REVIEW_FEATURES = ("overall", "unixReviewTime", "helpful_rate", "helpful_pos")
 PRODUCT_FEATURES = ("price", "sales_rank", "brand_cat", "reviews_count_product", "overall_mean_product")
@@ -110,15 +111,14 @@ class FeatureTable:
     def ranked(self) -> FeatureTable:
         """Every feature replaced by its exact mean rank among all rows.
 
-        The product's features are counted once per product, weighted by its reviews. They are also the ones with
-        many distinct values, whose ranks may need a shuffle to attach.
+        The two halves are ranked side by side. The product's features are counted once per product, weighted by its
+        reviews. The review's own have few distinct values, so their ranks usually reach the reviews without a shuffle.
         """
-        own = stack_values(self.rows(), REVIEW_FEATURES).withColumn("weight", F.lit(1))
-        shared = stack_values(self.products, PRODUCT_FEATURES, ["complete_reviews"])
-        shared = shared.withColumn("column", F.col("column") + len(REVIEW_FEATURES))
-        ranks = MeanRanks.from_values(own.union(shared), FEATURES)
-        products = materialize(ranks.apply(self.products, PRODUCT_FEATURES, ["asin"]), "product-ranks")
-        return FeatureTable(ranks.apply(self.reviews, REVIEW_FEATURES, ["_id"]), products)
+        halves = (
+            lambda: MeanRanks.fit(self.rows(), REVIEW_FEATURES).apply(self.reviews, REVIEW_FEATURES, ["_id"]),
+            lambda: materialize(weighted_ranks(self.products, PRODUCT_FEATURES, "asin", "complete_reviews"), "ranks"),
+        )
+        return FeatureTable(*run_concurrently(self.reviews.sparkSession, lambda rank: rank(), halves))
 
 
 def spearman_matrix(features: FeatureTable) -> DataFrame:

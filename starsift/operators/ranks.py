@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.distributions import sketch_quantiles, stack_values
@@ -27,21 +27,8 @@ class MeanRanks:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> MeanRanks:
         """Rank columns without missing values, all in one pass."""
-        return cls.from_values(stack_values(df, columns).withColumn("weight", F.lit(1)), columns)
-
-    @classmethod
-    def from_values(cls, values: DataFrame, columns: Sequence[str]) -> MeanRanks:
-        """Rank ``(column, value, weight)`` rows, each standing for ``weight`` rows of the column at that position.
-
-        Only distinct values are sorted, so a value held by half the rows costs as much as any other.
-        """
-        counts = values.groupBy("column", "value").agg(F.sum("weight").alias("_rows"))
-        counted = running_count(counts, ["column", "value"], "_rows", "_through")
-        # The running count goes on from one column to the next, and every column has the same number of rows.
-        rows = counted.where(F.col("column") == 0).agg(F.sum("_rows")).scalar()
-        rank = F.col("_through") - F.col("column") * rows - (F.col("_rows") - 1) / 2
-        ranked = counted.select("column", F.col("value").alias("_value"), rank.alias("_rank"))
-        return cls(dict(zip(columns, materialize_split(ranked, "column", len(columns), "ranks"))))
+        ranks = _mean_ranks(stack_values(df, columns), F.lit(1)).withColumnRenamed("value", "_value")
+        return cls(dict(zip(columns, materialize_split(ranks, "column", len(columns), "ranks"))))
 
     def apply(self, df: DataFrame, columns: Sequence[str], row_key: Sequence[str]) -> DataFrame:
         """Replace ``columns`` by their ranks, dropping rows with a value that was not ranked.
@@ -57,6 +44,29 @@ class MeanRanks:
         return ranked
 
 
+def weighted_ranks(df: DataFrame, columns: Sequence[str], key: str, weight: str) -> DataFrame:
+    """``(key, weight, *columns)`` with mean ranks, for stored rows with a unique key that each count ``weight`` times.
+
+    All columns meet their ranks in one join. That suits columns with too many distinct values to broadcast, for which
+    :class:`MeanRanks` would shuffle the rows once per column.
+    """
+    values, cell = stack_values(df, columns, [key, weight]), F.struct("column", "value").alias("_cell")
+    ranks = _mean_ranks(values, F.col(weight)).select(cell, "_rank")
+    matched = lookup(values.select(key, weight, "column", cell), ranks, "_cell", [key])
+    picked = (F.when(F.col("column") == position, F.col("_rank")) for position in range(len(columns)))
+    return matched.groupBy(key, weight).agg(*[F.max(rank).alias(name) for rank, name in zip(picked, columns)])
+
+
+def _mean_ranks(values: DataFrame, weight: Column) -> DataFrame:
+    """``(column, value, _rank)`` for stacked values. Only distinct ones are sorted, however frequent one of them is."""
+    counts = values.groupBy("column", "value").agg(F.sum(weight).alias("_rows"))
+    counted = running_count(counts, ["column", "value"], "_rows", "_through")
+    # The running count goes on from one column to the next, and every column has the same number of rows.
+    rows = counted.where(F.col("column") == 0).agg(F.sum("_rows")).scalar()
+    rank = F.col("_through") - F.col("column") * rows - (F.col("_rows") - 1) / 2
+    return counted.select("column", "value", rank.alias("_rank"))
+
+
 def approximate_ranks(df: DataFrame, columns: Sequence[str], steps: int = QUANTILE_STEPS) -> DataFrame:
     """Columns without missing values as ranks from 0 to 1, accurate to about ``1 / steps``, with no sort or join.
 

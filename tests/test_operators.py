@@ -17,7 +17,7 @@ from starsift.operators.correlation import correlation_matrix, pair_correlations
 from starsift.operators.joins import SALT, HotKeys, fits_broadcast, lookup
 from starsift.operators.pagerank import pagerank
 from starsift.operators.ranking import GROUP_LIMIT_SETTING, number_rows, running_count, top_k_per_group
-from starsift.operators.ranks import MeanRanks, approximate_ranks
+from starsift.operators.ranks import MeanRanks, approximate_ranks, weighted_ranks
 from starsift.operators.sampling import digest_sample
 from starsift.operators.terms import frequent_terms
 from starsift.operators.tokens import StopWords, phrase_rows, with_tokens
@@ -137,6 +137,13 @@ def test_mean_ranks_equal_pandas(spark, measurements, as_if_large):
     np.testing.assert_array_equal(ranked.toPandas().sort_values("index")[columns], measurements.rank())
 
 
+def test_weighted_ranks_equal_those_of_repeated_rows(spark, measurements, as_if_large):
+    columns, weighted = list(measurements), measurements.assign(copies=1 + measurements.index % 3)
+    ranked = weighted_ranks(spark.createDataFrame(weighted.reset_index()), columns, "index", "copies")
+    expected = measurements.loc[measurements.index.repeat(weighted.copies)].rank().groupby(level=0).first()
+    np.testing.assert_array_equal(ranked.toPandas().sort_values("index")[columns], expected)
+
+
 def test_approximate_ranks_give_spearman_to_two_decimals(spark, measurements):
     columns = list(measurements)
     matrix = correlation_matrix(approximate_ranks(spark.createDataFrame(measurements), columns), columns)
