@@ -20,7 +20,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier. A document that loses all its lines stays, with an empty text."""
+    """Delete every line that came earlier. A document that loses all its lines stays, with an empty text."""
     return keeping_columns(docs, line_dedup.remove_repeated_runs)
 
 

@@ -60,7 +60,7 @@ def byte_bpe_round_trip(spark: SparkSession, source: Source, tokenizers: str | N
     )
 
 
-def line_dedup(spark: SparkSession, source: Source, min_run: int = 2) -> DataFrame:
+def line_dedup(spark: SparkSession, source: Source, min_run: int = 1) -> DataFrame:
     """Every document without the runs of lines that came earlier in the corpus, and which lines those were."""
     return remove_repeated_runs(read_table(spark, source), min_run)
 

@@ -19,12 +19,13 @@ from starsift.scratch import materialize
 RUNS = "array<struct<first_line: int, last_line: int>>"
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = 2) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_run: int = 1) -> DataFrame:
     """Delete from ``text`` every run of at least ``min_run`` lines that also begins at an earlier place.
 
     Earlier means in an earlier document or higher up in the same one, so the first occurrence of any line stays. Lines
     are compared without the white space around them. Blank lines neither count nor interrupt a run, and go with a run
     that they lie inside. Adds ``removed_runs``, as first and last line numbers from 0, and ``n_removed_lines``.
+    By default one line is a run, so boilerplate goes even where it stands alone among a document's own lines.
 
     Every row is returned: a null text stays null, and one that loses all its lines becomes empty. Rows equal in id
     and text get the same result. The work per text is in proportion to its length.
@@ -34,12 +35,7 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 2) -> DataFrame:
     hashed = materialize(docs.select(*key_columns(), _hashed_lines().alias("lines")), "line-hashes")
     hashed = hashed.where(F.size("lines") >= min_run)
 
-    matches = match_earliest(hashed.select(*KEY, F.inline(_fingerprints(F.col("lines"), min_run))))
-    both_ends = matches.select(F.inline(F.array(F.struct(*PLACE), "source")))
-    shared = both_ends.groupBy(*KEY).agg(F.collect_set("position").alias("positions"))
-
-    extensions = _extensions(F.col("lines"), F.col("positions"), min_run)
-    repeats = match_earliest(materialize(hashed.join(shared, KEY).select(*KEY, F.inline(extensions)), "line-windows"))
+    repeats = match_earliest(_candidate_windows(hashed, min_run))
     windows = F.sort_array(F.collect_set(F.struct("position", "first_line", "last_line")))
     runs = repeats.groupBy(*KEY).agg(windows.alias("windows"))
     runs = materialize(runs.select(*KEY, _merge(F.col("windows"), min_run).alias("runs")), "line-runs")
@@ -56,6 +52,18 @@ def _hashed_lines() -> Column:
     return F.filter(lines, lambda line: line["hash"] != F.xxhash64(F.lit("")))
 
 
+def _candidate_windows(hashed: DataFrame, width: int) -> DataFrame:
+    """The windows that may repeat. One of a single line is its own fingerprint, so it need not be matched twice."""
+    lines = F.col("lines")
+    if width == 1:
+        return hashed.select(*KEY, F.inline(_extensions(lines, F.sequence(F.lit(0), F.size(lines) - 1), width)))
+    matches = match_earliest(hashed.select(*KEY, F.inline(_fingerprints(lines, width))))
+    both_ends = matches.select(F.inline(F.array(F.struct(*PLACE), "source")))
+    shared = both_ends.groupBy(*KEY).agg(F.collect_set("position").alias("positions"))
+    extensions = _extensions(lines, F.col("positions"), width)
+    return materialize(hashed.join(shared, KEY).select(*KEY, F.inline(extensions)), "line-windows")
+
+
 def _window_hashes(lines: Column, start: Column, width: int) -> Column:
     return F.slice(lines, start + 1, width)["hash"]
 

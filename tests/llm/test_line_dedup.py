@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+import corpus_pipeline
+from starsift.llm import jobs
 from starsift.llm.line_dedup import remove_repeated_runs
 from tests.comparison import assert_same_rows, rows
 from tests.llm.corpora import cluttered, collect_with_clutter, documents, odd_rows
@@ -30,12 +32,22 @@ def test_a_worked_example(spark):
     result = remove_repeated_runs(documents(spark, enumerate(texts))).orderBy("doc_id")
     assert rows(result, "text", "removed_runs", "n_removed_lines") == [
         ("a\nb\nc\nd", [], 0),
-        ("x\ny\na", [(1, 4)], 4),
+        ("x\ny", [(1, 4), (6, 6)], 5),
         ("", [(0, 1)], 2),
         ("p\nq\nr", [(3, 4)], 2),
     ]
 
 
+def test_a_lone_boilerplate_line_goes_in_the_job_and_in_the_pipeline(spark, tmp_path):
+    # The notice is made up for the test.
+    notice = "All rights reserved."
+    texts = [f"a\n{notice}\nb", f"c\n{notice}\nd", notice, "e\nf\ne"]
+    docs = documents(spark, enumerate(texts))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for result in jobs.line_dedup(spark, str(tmp_path)), corpus_pipeline.remove_repeated_lines(spark, docs, ""):
+        assert [row.text for row in result.orderBy("doc_id").collect()] == [texts[0], "c\nd", "", "e\nf"]
+
+
 @pytest.mark.parametrize("min_run", [1, 2, 4])
 def test_no_run_is_missed_among_lines_that_are_everywhere(spark, as_if_large, min_run):
     chance = random.Random(min_run)
