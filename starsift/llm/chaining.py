@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -10,6 +10,9 @@ from typing import NamedTuple
 GAP_COST = 1 / 160
 MAX_GAP = 100
 
+# So many seeds in a row make one anchor. A longer match takes several, which keeps its weight in a chain.
+SEEDS_PER_ANCHOR = 8
+
 # Between two anchors, more edits than this part a passage in two.
 MAX_GAP_EDITS = 16
 
@@ -21,7 +24,7 @@ DROP_OFF = 16
 class Anchor(NamedTuple):
     """A seed at ``position`` in a text and at ``source`` in an earlier one.
 
-    In periodic text the seed recurs for ``reach`` and ``source_reach`` more words.
+    In periodic text, and where anchors were fused, the seeds go on for ``reach`` and ``source_reach`` more words.
     """
 
     position: int
@@ -59,6 +62,18 @@ class PrefixMaxima:
         return best
 
 
+def fuse(matches: Iterable[Sequence[int]]) -> list[Anchor]:
+    """Anchors for matches in order of position. Those that follow each other word by word in both texts are joined."""
+    fused, expected = [], None
+    for position, source, reach, source_reach in matches:
+        if (position, source, reach, source_reach) == expected and fused[-1][2] + 1 < SEEDS_PER_ANCHOR:
+            fused[-1][2] = fused[-1][3] = position - fused[-1][0]
+        else:
+            fused.append([position, source, reach, source_reach])
+        expected = None if reach or source_reach else (position + 1, source + 1, 0, 0)
+    return [Anchor(*anchor) for anchor in fused]
+
+
 def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int]]:
     """For anchors in order of position: the score of the best chain that ends in each, and its predecessor or -1.
 
@@ -90,22 +105,34 @@ def chains(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
             yield chain[::-1]
 
 
-def align(words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor]) -> Iterator[Alignment]:
-    """Align the gaps between a chain's anchors by edit distance, and extend each stretch that holds at both ends."""
-    first, edits = chain[0], 0
-    for last, following in pairwise([*chain, None]):
-        more = following and edit_distance(
-            words[last.position : following.position], source[last.source : following.source], MAX_GAP_EDITS
-        )
-        if more is not None:
-            edits += more
-            continue
+def align(
+    words: Sequence[int], source: Sequence[int], chain: Sequence[Anchor], min_words: int, min_identity: float
+) -> Iterator[Alignment]:
+    """The passages along a chain: its gaps are aligned by edit distance, and each stretch is extended at both ends.
+
+    A stretch with too many edits is parted at its worst gap, so that loosely similar text hides no passage beside it.
+    """
+    gaps = [
+        edit_distance(words[last.position : following.position], source[last.source : following.source], MAX_GAP_EDITS)
+        for last, following in pairwise(chain)
+    ]
+    breaks = [at for at, edits in enumerate(gaps) if edits is None]
+    stretches = [(before + 1, high) for before, high in pairwise([-1, *breaks, len(gaps)])]
+    while stretches:
+        low, high = stretches.pop()
+        first, last = chain[low], chain[high]
         back, source_back, edits_back = extend(words[: first.position][::-1], source[: first.source][::-1])
         on, source_on, edits_on = extend(words[last.position :], source[last.source :])
         start, stop = first.position - back, last.position + on
-        longer = max(stop - start, last.source + source_on - first.source + source_back, 1)
-        yield Alignment(start, stop, 1 - (edits + edits_back + edits_on) / longer)
-        first, edits = following, 0
+        if stop - start < min_words:
+            continue
+        longer = max(stop - start, last.source + source_on - first.source + source_back)
+        identity = 1 - (sum(gaps[low:high]) + edits_back + edits_on) / longer
+        if identity >= min_identity:
+            yield Alignment(start, stop, identity)
+        elif low < high:
+            _, _, worst = max((gaps[at], -abs(2 * at - low - high), at) for at in range(low, high))
+            stretches += [(low, worst), (worst + 1, high)]
 
 
 def edit_distance(left: Sequence[int], right: Sequence[int], limit: int) -> int | None:

@@ -1,6 +1,6 @@
 """Removing passages that an earlier document holds too, word for word or nearly, by seeding, chaining and aligning.
 
-1. Seeds are the word k-mers with the least hash in their window, so equal passages have equal seeds.
+1. Seeds are the word k-mers with the least hash in their window, by default all runs of four words.
 2. Each seed is joined to its earliest occurrence. That gives anchors, and never all pairs of a common passage.
 3. The anchors between two documents are chained in order, with gap costs.
 4. Each chain fetches the words around it from both documents, as two-byte codes, and is aligned.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import expand_ranges, mix, run_starts
 from starsift.llm.batches import binary_array, map_rows, sliced_udf, slices, word_hashes
-from starsift.llm.chaining import MAX_GAP, Anchor, align, chains
+from starsift.llm.chaining import MAX_GAP, Anchor, align, chains, fuse
 from starsift.llm.documents import KEY, NULL_ID, attach, key_columns, whole_text, without_ranges
 from starsift.llm.occurrences import match_earliest
 from starsift.operators.joins import lookup
@@ -41,20 +41,24 @@ class Settings(NamedTuple):
 
     A passage has at least ``min_words`` words, and at least ``min_identity`` of them need no edit. Of every ``window``
     consecutive runs of ``seed_words`` words, one is a seed.
+
+    By default every passage shares a seed with its source: ten edits part the other 40 of 50 words into eleven runs at
+    most, so one has four words or more. Longer or sparser seeds are cheaper, but miss evenly edited passages.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 16
+    seed_words: int = 4
+    window: int = 1
 
 
 def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Cut from ``text`` the passages that an earlier document holds too; the earliest copy stays.
 
     Words are compared with A to Z in lower case, whatever white space parts them. No run of ``min_words`` words is
-    left whole in two documents. A passage with edits is found if it keeps a seed intact. Repeats within a document
-    stay. Adds ``n_removed_words`` and ``removed_passages``, each with its first and last word from 0, the
+    left whole in two documents. A passage with edits is aligned with the first holder of each of its seeds, and
+    measured without the edited fringe at its ends. Repeats within a document stay.
+    Adds ``n_removed_words`` and ``removed_passages``, each with its first and last word from 0, the
     ``source_doc_id`` that it repeats, and its ``identity`` with that source.
 
     Every row is returned: a null text stays null, and one that loses all its words becomes empty. Rows equal in id
@@ -119,7 +123,7 @@ def _chain(anchors: DataFrame, settings: Settings) -> DataFrame:
 
     def excerpts(pair: dict) -> Iterator[tuple]:
         own = pair["id"], pair["digest"]
-        for chain in chains(sorted(Anchor(*anchor) for anchor in pair["anchors"])):
+        for chain in chains(fuse(sorted(pair["anchors"]))):
             table = np.array(chain, np.int32)
             starts = np.maximum(table[0, :2] - margin, 0).tolist()
             stops = ((table[:, :2] + table[:, 2:]).max(axis=0) + margin).tolist()
@@ -157,11 +161,10 @@ def _examine(chain: dict, settings: Settings) -> Iterator[tuple]:
     anchors = [Anchor(*row) for row in np.frombuffer(own["anchors"], np.int32).reshape(-1, 4).tolist()]
     if own["document"] != source["document"]:
         words = [np.frombuffer(side["codes"], CODE).tolist() for side in sides]
-        for start, stop, identity in align(*words, anchors):
-            if stop - start >= settings.min_words and identity >= settings.min_identity:
-                span = own["start"] + start, own["start"] + stop
-                yield *own["document"].values(), *span, source["document"]["id"], identity, None
-                anchors = [anchor for anchor in anchors if not start <= anchor.position < stop - anchor.reach]
+        for start, stop, identity in align(*words, anchors, settings.min_words, settings.min_identity):
+            span = own["start"] + start, own["start"] + stop
+            yield *own["document"].values(), *span, source["document"]["id"], identity, None
+            anchors = [anchor for anchor in anchors if not start <= anchor.position < stop - anchor.reach]
 
     seeds = [(a.position, a.reach) for a in anchors], [(a.source, a.source_reach) for a in anchors]
     for side, loose in zip(sides, seeds):

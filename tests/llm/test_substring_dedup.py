@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starsift.llm import jobs
-from starsift.llm.chaining import GAP_COST, Anchor, chain_scores, chains, edit_distance, extend
+from starsift.llm.chaining import GAP_COST, Anchor, align, chain_scores, chains, edit_distance, extend, fuse
 from starsift.llm.substring_dedup import Settings, remove_repeated_passages
 from tests.comparison import assert_same_rows, rows
 from tests.llm.corpora import cluttered, collect_with_clutter, documents, odd_rows, plain_words, words
@@ -84,6 +84,29 @@ def test_exact_and_edited_passages_go_and_everything_else_stays(spark):
     assert result[2].removed_passages == [(31, 180, 0, pytest.approx(1 - 7 / 150))]
 
 
+def test_passages_with_up_to_a_fifth_of_their_words_edited_go(spark):
+    # The typing errors are made up for the test.
+    chance = random.Random(6)
+    cases = [(size, range(4, size - 4, step)) for size in (50, 60, 75, 100) for step in (5, 6, 8, 10)]
+    for size in (50, 60, 75, 100):
+        cases += [(size, chance.sample(range(12, size - 12), size // 10)) for _ in range(5)]
+    cases += [(100, chance.sample(range(1, 99), edits)) for edits in (10, 15, 20) for _ in range(10)]
+    texts = []
+    for number, (size, typos) in enumerate(cases):
+        passage = [f"w{number}-{at}" for at in range(size)]
+        texts += [" ".join(passage), " ".join("typo" if at in typos else word for at, word in enumerate(passage))]
+    result = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in result[::2]] == texts[::2]
+    assert [row.doc_id for row in result[1::2] if row.n_removed_words < 50] == []
+
+
+def test_loosely_similar_text_hides_no_passage_beside_it():
+    source = list(range(160))
+    copy = [word if (word != 30 if word < 60 else word % 20 >= 16) else -1 for word in source]
+    (chain,) = chains(fuse((at, at, 0, 0) for at in range(157) if copy[at : at + 4] == source[at : at + 4]))
+    assert list(align(copy, source, chain, 50, 0.8)) == [(0, 60, pytest.approx(59 / 60))]
+
+
 def test_a_passage_is_found_though_all_its_seeds_first_occur_elsewhere(spark):
     passage = words(4, 70)
     texts = [" ".join(part) for part in (passage[:45], passage[25:], passage, passage)]
