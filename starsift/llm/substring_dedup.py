@@ -5,7 +5,7 @@
 3. The anchors between two documents are chained in order, with gap costs.
 4. Each chain fetches the words around it from both documents, as two-byte codes, and is aligned.
 5. An anchor that ends up in no passage may have a better partner than the earliest. Around such anchors, every run
-   of ``min_words`` words is matched exactly.
+   of ``min_words`` words is matched exactly. They are also joined among themselves, and chained and aligned anew.
 """
 
 from __future__ import annotations
@@ -56,10 +56,10 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -
     """Cut from ``text`` the passages that an earlier document holds too; the earliest copy stays.
 
     Words are compared with A to Z in lower case, whatever white space parts them. No run of ``min_words`` words is
-    left whole in two documents. A passage with edits is aligned with the first holder of each of its seeds, and
-    measured without the edited fringe at its ends. Repeats within a document stay.
-    Adds ``n_removed_words`` and ``removed_passages``, each with its first and last word from 0, the
-    ``source_doc_id`` that it repeats, and its ``identity`` with that source.
+    left whole in two documents. A passage with edits is measured without the edited fringe at its ends. It is aligned
+    with the first occurrence of each of its seeds, then with the next that lies in no passage, so it stays if both are
+    mere fragments for all its seeds. Repeats within a document stay. Adds ``n_removed_words`` and ``removed_passages``,
+    each with its first and last word from 0, the ``source_doc_id`` that it repeats, and its ``identity`` with it.
 
     Every row is returned: a null text stays null, and one that loses all its words becomes empty. Rows equal in id
     and text get the same result. Texts of any length are searched whole.
@@ -71,11 +71,12 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -
     seed = partial(_seeds, settings=settings)
     with prompt_shuffle_cleanup(docs.sparkSession):
         anchors = match_earliest(texts.mapInArrow(seed, SEEDS), sample.mapInArrow(seed, SEEDS))
-        chained = _with_words(_chain(anchors, settings), texts)
-        findings = materialize(map_rows(chained, partial(_examine, settings=settings), FINDINGS), "alignments")
+        findings = _findings(anchors, texts, settings)
         aligned = findings.where(F.col("codes").isNull()).drop("codes")
         exact = _exact_repeats(findings.where(F.col("codes").isNotNull()), settings.min_words)
-        passages = materialize(_disjoint(aligned.unionByName(exact)), "passages")
+        rematched = match_earliest(_unplaced(anchors, aligned))
+        realigned = _findings(rematched, texts, settings).where(F.col("codes").isNull()).drop("codes")
+        passages = materialize(_disjoint(aligned.unionByName(exact).unionByName(realigned)), "passages")
     return attach(docs, passages, _cut)
 
 
@@ -117,6 +118,20 @@ def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & lower_half).view(np.int64)
 
 
+def _findings(anchors: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Chain and align the anchors. Passages have null ``codes``; the other rows surround the anchors left over."""
+    chained = _with_words(_chain(anchors, settings), texts)
+    return materialize(map_rows(chained, partial(_examine, settings=settings), FINDINGS), "alignments")
+
+
+def _unplaced(anchors: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The seeds of the anchors that lie in no aligned passage."""
+    spans = aligned.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    placed = F.exists("spans", lambda span: F.col("position").between(span["start"], span["stop"] - 1))
+    seeds = anchors.drop("source").join(spans.hint("merge"), KEY, "left")
+    return materialize(seeds.where(F.col("spans").isNull() | ~placed).drop("spans"), "unplaced-seeds")
+
+
 def _chain(anchors: DataFrame, settings: Settings) -> DataFrame:
     """Two rows per chain, which name the excerpts that it needs. That of the later document carries the anchors."""
     margin = max(MAX_GAP, settings.min_words)

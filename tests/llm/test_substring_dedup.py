@@ -114,6 +114,16 @@ def test_a_passage_is_found_though_all_its_seeds_first_occur_elsewhere(spark):
     assert [row.text for row in result.collect()] == [*texts[:3], ""]
 
 
+def test_an_edited_passage_is_found_though_all_its_seeds_first_occur_elsewhere(spark):
+    # The typing error is made up for the test.
+    passage = words(4, 70)
+    edited = [*passage[:35], "typo", *passage[36:]]
+    texts = [" ".join(part) for part in (passage[:45], passage[25:], passage, edited)]
+    result = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [*texts[:3], ""]
+    assert result[3].removed_passages == [(0, 69, 2, pytest.approx(69 / 70))]
+
+
 def test_no_run_survives_twice_in_a_patchwork_of_common_and_periodic_text(spark, as_if_large):
     chance = random.Random(5)
     stock = [words(seed, 40) for seed in range(3)] + [["la"] * 40, ["tick", "tock"] * 20]
