@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 # A chain earns 1 per anchor and pays this for every word that it skips in either text.
 GAP_COST = 1 / 160
 MAX_GAP = 100
@@ -20,6 +22,10 @@ MAX_GAP_EDITS = 16
 EDIT_COST = 4
 DROP_OFF = 16
 
+# An extension that has not crossed a flank of these words with so many edits has dropped off.
+FLANK_EDITS = 7
+FLANK_WORDS = EDIT_COST * FLANK_EDITS - DROP_OFF + 1
+
 
 class Anchor(NamedTuple):
     """A seed at ``position`` in a text and at ``source`` in an earlier one.
@@ -64,14 +70,18 @@ class PrefixMaxima:
 
 def fuse(matches: Iterable[Sequence[int]]) -> list[Anchor]:
     """Anchors for matches in order of position. Those that follow each other word by word in both texts are joined."""
-    fused, expected = [], None
-    for position, source, reach, source_reach in matches:
-        if (position, source, reach, source_reach) == expected and fused[-1][2] + 1 < SEEDS_PER_ANCHOR:
-            fused[-1][2] = fused[-1][3] = position - fused[-1][0]
-        else:
-            fused.append([position, source, reach, source_reach])
-        expected = None if reach or source_reach else (position + 1, source + 1, 0, 0)
-    return [Anchor(*anchor) for anchor in fused]
+    return [Anchor(*row) for row in fuse_rows(np.array(list(matches), np.int64).reshape(-1, 4)).tolist()]
+
+
+def fuse_rows(matches: np.ndarray) -> np.ndarray:
+    """:func:`fuse` for a table. Columns after those of an anchor name the two texts, and must be equal to be joined."""
+    plain, steps, rows = ~matches[:, 2:4].any(axis=1), np.diff(matches, axis=0), np.arange(len(matches))
+    follows = np.zeros(len(matches), bool)
+    follows[1:] = plain[1:] & (steps[:, 0] == 1) & (steps[:, 1] == 1) & ~steps[:, 2:].any(axis=1)
+    firsts = np.flatnonzero((rows - np.maximum.accumulate(np.where(follows, 0, rows))) % SEEDS_PER_ANCHOR == 0)
+    fused = matches.take(firsts, axis=0)
+    fused[:, 2:4] += np.diff(firsts, append=len(matches))[:, None] - 1
+    return fused
 
 
 def chain_scores(anchors: Sequence[Anchor]) -> tuple[list[float], list[int]]:
@@ -158,6 +168,21 @@ def extend(left: Sequence[int], right: Sequence[int]) -> tuple[int, int, int]:
     return best
 
 
+def may_cross(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For rows of two flanks each, whether :func:`extend` can get to their end. False is certain.
+
+    To cross a flank, all its words but ``FLANK_EDITS`` must match in order. Coarser codes for the words, or anything
+    in place of those beyond the end of a text, can only add matches.
+    """
+    common = np.zeros((FLANK_WORDS + 1, len(left)), np.uint8)
+    others = np.ascontiguousarray(right.T)
+    for word in np.ascontiguousarray(left.T):
+        common[1:] = np.maximum(common[1:], common[:-1] + (others == word))
+        for column in range(FLANK_WORDS):
+            np.maximum(common[column], common[column + 1], out=common[column + 1])
+    return common[-1] >= FLANK_WORDS - FLANK_EDITS
+
+
 def _wavefronts(left: Sequence[int], right: Sequence[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits, how far into ``left`` each diagonal gets (Ukkonen, 1985)."""
     front, left_size, right_size = {0: 0}, len(left), len(right)
