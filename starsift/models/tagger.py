@@ -1,7 +1,8 @@
 """A part-of-speech tagger that reads a word's spelling and its neighbours.
 
 It is naive Bayes over all such cues. Training is one counting pass, so it always gives the same model: a table that
-grows with the corpus. Tagging broadcasts that table if it is small enough, and otherwise joins it.
+grows with the corpus. Tagging broadcasts that table if it is small enough. Otherwise it broadcasts the commonest cues,
+which make up most uses, and joins the rest.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from starsift import files
 from starsift.functions.text import guessed_tag
 from starsift.models.holdout import is_held_out_sentence
 from starsift.operators.joins import fits_broadcast, lookup
-from starsift.scratch import materialize
+from starsift.scratch import discard, materialize
 
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,6 +33,9 @@ SMOOTHING = 0.01
 # Every token has this cue, so its counts are those of the tags themselves.
 ANY_TOKEN = 0
 
+# Of a larger model, at most so many counts are broadcast. Each takes some 25 bytes.
+MAX_BROADCAST_COUNTS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -66,15 +70,15 @@ class Tagger:
 
         A tagger that had nothing to learn from guesses from the first character.
         """
-        tokens = _in_context(sentences, keep).select(*keep, "pos", "token", _cues().alias("cues"))
         totals = self.counts.where(F.col("cue") == ANY_TOKEN).toArrow().sort_by("tag")
-        evidence = self.counts.groupBy("cue").agg(F.collect_list(F.struct("tag", "count")).alias("seen"))
+        seen = F.collect_list(F.struct("tag", "count")).alias("seen")
+        evidence = self.counts.groupBy("cue").agg(seen, F.sum("count").alias("uses"))
         if not totals.num_rows:
-            tagged = tokens.withColumn("pos_tag", guessed_tag("token"))
+            tagged = _in_context(sentences, keep).withColumn("pos_tag", guessed_tag("token"))
         elif fits_broadcast(self.counts):
-            tagged = _tag_in_place(tokens, evidence, totals)
+            tagged = _tag_in_place(sentences, keep, evidence, totals)
         else:
-            tagged = _tag_by_join(tokens, evidence, totals)
+            tagged = _tag_by_join(sentences, keep, evidence, totals)
         return tagged.select(*keep, "pos", "token", "pos_tag")
 
 
@@ -110,31 +114,83 @@ def _cues() -> Column:
     return F.array(*[F.xxhash64(F.lit(kind), *parts) for kind, parts in enumerate(cues)])
 
 
-def _tag_in_place(tokens: DataFrame, evidence: DataFrame, totals: pa.Table) -> DataFrame:
-    table = evidence.toArrow().sort_by("cue")
-    model = tokens.sparkSession.sparkContext.broadcast((table["cue"].to_numpy(), table["seen"].combine_chunks()))
+def _tag_in_place(sentences: DataFrame, keep: Sequence[str], evidence: DataFrame, totals: pa.Table) -> DataFrame:
+    model = _broadcast(evidence)
 
     @F.arrow_udf("string")
     def likeliest(cues: pa.Array) -> pa.Array:
-        (known, seen), hashes = model.value, cues.flatten().to_numpy()
-        rows = np.searchsorted(known, hashes) % len(known)
-        found = known[rows] == hashes
-        return _likeliest_tags(len(cues), _owners(cues)[found], seen.take(rows[found]), totals)
+        return _likeliest_tags(len(cues), *_seen_with(cues, *model.value), totals)
 
     # It is deterministic, but saying otherwise stops a filter on the tag from running it a second time.
-    return tokens.withColumn("pos_tag", likeliest.asNondeterministic()("cues"))
+    return _in_context(sentences, keep).withColumn("pos_tag", likeliest.asNondeterministic()(_cues()))
+
 
+def _tag_by_join(sentences: DataFrame, keep: Sequence[str], evidence: DataFrame, totals: pa.Table) -> DataFrame:
+    """Look common cues up in place. Only the uses of the others are shuffled, and sentences travel whole."""
+    evidence = materialize(evidence, "evidence")
+    is_common = F.col("uses") > _most_uses_of_rare_cues(evidence)
+    model = _broadcast(evidence.where(is_common))
 
-def _tag_by_join(tokens: DataFrame, evidence: DataFrame, totals: pa.Table) -> DataFrame:
-    numbered = materialize(tokens.withColumn("_row", F.monotonically_increasing_id()), "tokens")
-    found = lookup(numbered.select("_row", F.explode("cues").alias("cue")), evidence, "cue", ["_row"])
-    gathered = numbered.join(found.groupBy("_row").agg(F.collect_list("seen").alias("seen")), "_row", "left")
+    @F.arrow_udf("array<long>")
+    def uncommon(cues: pa.Array) -> pa.Array:
+        _, found = _search(cues, model.value[0])
+        offsets = np.searchsorted(_owners(cues)[~found], np.arange(len(cues) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), cues.flatten().filter(~found))
 
     @F.arrow_udf("string")
-    def likeliest(seen: pa.Array) -> pa.Array:
-        return _likeliest_tags(len(seen), _owners(seen), seen.flatten(), totals)
+    def likeliest(cues: pa.Array, rare: pa.Array) -> pa.Array:
+        owners, seen = _seen_with(cues, *model.value)
+        all_seen = pa.concat_arrays([seen.cast(rare.type.value_type), rare.flatten()])
+        return _likeliest_tags(len(cues), np.append(owners, _owners(rare)), all_seen, totals)
+
+    numbered = sentences.select(*keep, "tokens", F.monotonically_increasing_id().alias("_row"))
+    numbered = materialize(numbered, "sentences")
+    asked = _in_context(numbered, ["_row"]).select("_row", "pos", F.explode(uncommon(_cues())).alias("cue"))
+    asked = materialize(asked, "rare-cues")
+    answers = materialize(_by_position(lookup(asked, evidence.where(~is_common), "cue", ["_row", "pos"])), "answers")
+    discard(asked, evidence)
+    tokens = _in_context(numbered.join(answers.hint("merge"), "_row", "left"), [*keep, "_rare"])
+    return tokens.withColumn("pos_tag", likeliest.asNondeterministic()(_cues(), F.get("_rare", "pos")))
+
+
+def _most_uses_of_rare_cues(evidence: DataFrame) -> int:
+    """The least number for which the cues with more uses have ``MAX_BROADCAST_COUNTS`` counts at most."""
+    # Numbers that add up to n take fewer than the square root of 2n different values.
+    histogram, room = evidence.groupBy("uses").agg(F.sum(F.array_size("seen"))).collect(), MAX_BROADCAST_COUNTS
+    for uses, counts in sorted(histogram, reverse=True):
+        if (room := room - counts) < 0:
+            return uses
+    return 0
+
+
+def _by_position(found: DataFrame) -> DataFrame:
+    """One row per sentence, whose array ``_rare`` holds what was ``seen`` with a token's cues at the token's index."""
+    tokens = found.repartition("_row").groupBy("_row", "pos").agg(F.collect_list("seen").alias("seen"))
+    listed = tokens.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("pos", "seen"))).alias("found"))
+
+    def padded(token: Column, index: Column) -> Column:
+        skipped = token["pos"] - F.coalesce(F.get("found", index - 1)["pos"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None), skipped), F.array(token["seen"]))
+
+    return listed.select("_row", F.flatten(F.transform("found", padded)).alias("_rare"))
+
+
+def _broadcast(evidence: DataFrame) -> Broadcast:
+    table = evidence.select("cue", "seen").toArrow().sort_by("cue")
+    return evidence.sparkSession.sparkContext.broadcast((table["cue"].to_numpy(), table["seen"].combine_chunks()))
+
+
+def _search(cues: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the tokens' cues, its row among the sorted ``known`` ones, and whether it is there."""
+    hashes = cues.flatten().to_numpy()
+    rows = np.searchsorted(known, hashes)
+    return rows, known.take(rows, mode="clip") == hashes if len(known) else np.zeros(len(rows), bool)
+
 
-    return gathered.withColumn("pos_tag", likeliest.asNondeterministic()("seen"))
+def _seen_with(cues: pa.Array, known: np.ndarray, seen: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """For each of the tokens' cues that is ``known``, its token and the tags ``seen`` with it."""
+    rows, found = _search(cues, known)
+    return _owners(cues)[found], seen.take(rows[found])
 
 
 def _likeliest_tags(tokens: int, token_of_cue: np.ndarray, seen: pa.Array, totals: pa.Table) -> pa.Array:
