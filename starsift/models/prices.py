@@ -1,13 +1,12 @@
 """Estimating prices from listings: ridge regression of the log price on hashed words, brand and categories."""
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import known
 from starsift.functions.text import words
 from starsift.models.holdout import is_held_out
-from starsift.models.terms import fit_to_convergence, linear_score, store_examples, term_buckets
+from starsift.models.terms import fit_ridge, linear_score, store_examples, term_buckets
 
 PENALTY = 0.003
 
@@ -38,8 +37,7 @@ def impute_prices(products: DataFrame) -> DataFrame:
         estimate = F.lit(lowest or 0.0)
     else:
         # Standardising would let a word that one product has explain all of its price.
-        regression = LinearRegression(regParam=PENALTY, standardization=False)
-        score = linear_score(examples, fit_to_convergence(regression, examples.dropna(subset="label"), "asin"))
+        score = linear_score(examples, fit_ridge(examples.dropna(subset="label"), "asin", PENALTY))
         estimate = F.least(F.greatest(score, F.lit(lowest)), F.lit(highest))
     predicted = examples.select("asin", "price", "held_out", F.round(F.expm1(estimate), 2).alias("predicted_price"))
     return predicted.withColumn("filled_price", F.coalesce("price", "predicted_price"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starsift.functions.columns import ColumnOrName
-from starsift.operators.sampling import repeatable_layout
-from starsift.scratch import materialize
+from starsift.operators.sampling import ROWS_PER_PARTITION, repeatable_layout
+from starsift.scratch import discard, materialize
 
 HASH_BUCKETS = 1 << 17
 WEIGHT_DECIMALS = 4
@@ -20,6 +20,9 @@ WEIGHT_DECIMALS = 4
 TOLERANCE = 1e-7
 MAX_ITERATIONS = 5_000
 
+# A penalty row's one feature is so large that the row's label and the intercept count for nothing beside it.
+PENALTY_FEATURE = 1e6
+
 LinearModel = LinearRegressionModel | LogisticRegressionModel
 
 
@@ -34,8 +37,8 @@ def pair_buckets(buckets: ColumnOrName) -> Column:
     return F.transform(following, lambda bucket, index: _bucket(F.get(buckets, index), bucket))
 
 
-def store_examples(df: DataFrame, label: str, width: int = HASH_BUCKETS) -> DataFrame:
-    """Store rows with their ``buckets`` array turned into ``features``, a sparse vector of ones.
+def store_examples(df: DataFrame, label: str, width: int = HASH_BUCKETS, value: float = 1.0) -> DataFrame:
+    """Store rows with their ``buckets`` array turned into ``features``, a sparse vector with ``value`` in each.
 
     The vectors are written in MLlib's storage layout and read back as vectors. That keeps hashing in column
     expressions, which is several times faster than passing every term through ``HashingTF``.
@@ -44,7 +47,7 @@ def store_examples(df: DataFrame, label: str, width: int = HASH_BUCKETS) -> Data
         F.lit(0).cast("byte").alias("type"),
         F.lit(width).alias("size"),
         F.col("buckets").alias("indices"),
-        F.array_repeat(F.lit(1.0), F.array_size("buckets")).alias("values"),
+        F.array_repeat(F.lit(value), F.array_size("buckets")).alias("values"),
     )
     others = df.drop("buckets").schema
     ordered = df.withColumn("buckets", F.sort_array(F.array_distinct("buckets")))
@@ -62,6 +65,30 @@ def fit_to_convergence(regression: LinearRegression | LogisticRegression, traini
     return model
 
 
+def fit_ridge(training: DataFrame, key: str, penalty: float) -> LinearRegressionModel:
+    """Least squares on stored examples with a text ``key`` and varying labels, with one penalty for every weight.
+
+    MLlib solves for standardised weights. On those, the penalty of a rare term grows with the number of examples, and
+    so do the iterations, each of which shuffles a gradient per partition. Examples that fill several partitions
+    therefore get the same penalty as one more row per bucket, which MLlib standardises along with them.
+    """
+    rows, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev("label")).first()
+    if rows < ROWS_PER_PARTITION:
+        return fit_to_convergence(LinearRegression(regParam=penalty, standardization=False), training, key)
+    # MLlib takes the mean of the errors, and divides its own penalty by the spread of the labels.
+    buckets = training.sparkSession.range(HASH_BUCKETS).select(
+        F.format_string("penalty %d", "id").alias(key),
+        F.lit(mean).alias("label"),
+        F.lit(rows * penalty / spread / PENALTY_FEATURE**2).alias("weight"),
+        F.array(F.col("id").cast("int")).alias("buckets"),
+    )
+    penalties = store_examples(buckets, "penalties", value=PENALTY_FEATURE)
+    weighted = training.select(key, "label", F.lit(1.0).alias("weight"), "features").unionByName(penalties)
+    model = fit_to_convergence(LinearRegression(weightCol="weight"), weighted, key)
+    discard(penalties)
+    return model
+
+
 def linear_score(examples: DataFrame, model: LinearModel) -> Column:
     """The model's intercept plus the weights of an example's buckets.
 
