@@ -9,7 +9,7 @@ from starsift.analysis.keywords import REVIEW_TEXT, tokenized_listings, tokenize
 from starsift.analysis.prepare import current_products
 from starsift.functions.reviews import helpful_pos, is_complaint
 from starsift.functions.text import ascii_lower
-from starsift.operators.joins import lookup
+from starsift.operators.joins import HotKeys, lookup
 from starsift.operators.terms import count_terms, frequent_terms, top_terms
 from starsift.operators.tokens import (
     COMMON_NOUNS,
@@ -17,11 +17,18 @@ from starsift.operators.tokens import (
     distinct_token_rows,
     filter_by_tag,
     phrase_rows,
+    phrase_stretches,
     tag_tokens,
 )
+from starsift.scratch import discard, materialize
+from starsift.session import shuffle_width
 
 PHRASE_WORDS = 5
 
+# One review in so many shows how to share phrases out among tasks. That affects their balance, and never a count.
+BALANCE_SAMPLE = 64
+STRETCHES_PER_TASK = 500_000
+
 
 def most_reviewed_asin(reviews: DataFrame, meta: DataFrame) -> str | None:
     """The catalogue product with the most reviews, the smallest key among equals; None for an empty catalogue.
@@ -70,10 +77,32 @@ def frequent_complaint_phrases(
 def recurring_phrases(
     reviews: DataFrame, stop_words: StopWords, words: int = PHRASE_WORDS, min_occurrences: int = 2
 ) -> DataFrame:
-    """The phrases that recur anywhere in the reviews, with the number of different ``products`` they are said of."""
-    phrases = phrase_rows(tokenized_reviews(reviews, stop_words), ["asin"], words).groupBy("phrase")
+    """The phrases that recur anywhere in the reviews, with the number of different ``products`` they are said of.
+
+    Phrases are shuffled once, as stretches, and counted where they arrive. A core that is too frequent for one task is
+    cut into pieces by product, so that both counts of its phrases add up over the pieces.
+    """
+    sample = reviews.where(F.pmod(F.xxhash64("_id"), F.lit(BALANCE_SAMPLE)) == 0)
+    stretches, sampled = (
+        phrase_stretches(tokenized_reviews(rows, stop_words), ["asin"], words) for rows in (reviews, sample)
+    )
+    cores = materialize(sampled.groupBy("core").count(), "phrase-cores")
+    expected = BALANCE_SAMPLE * (cores.agg(F.sum("count")).first()[0] or 0)
+    hot = HotKeys.from_counts(cores, "core").pieces.toDF("core", "pieces")
+    discard(cores)
+
+    piece = F.pmod(F.hash("asin"), F.col("pieces")).alias("piece")
+    spread = stretches.join(F.broadcast(hot), "core", "left").select(*stretches.columns, piece)
+    tasks = max(shuffle_width(reviews.sparkSession), expected // STRETCHES_PER_TASK)
+    arrived = spread.repartition(tasks, "core", "piece").withColumn("tokens", F.split("stretch", " "))
+    phrases = phrase_rows(arrived, ["core", "piece", "asin"], words).groupBy("core", "piece", "phrase")
     counted = phrases.agg(F.count("*").alias("occurrences"), F.count_distinct("asin").alias("products"))
-    return counted.where(F.col("occurrences") >= min_occurrences)
+
+    recurs, is_partial = F.col("occurrences") >= min_occurrences, F.col("piece").isNotNull()
+    counted = materialize(counted.where(recurs | is_partial).drop("core"), "phrase-counts")
+    sums = [F.sum(name).alias(name) for name in ("occurrences", "products")]
+    added = counted.where(is_partial).groupBy("phrase").agg(*sums).where(recurs)
+    return counted.where(~is_partial).drop("piece").unionByName(added)
 
 
 def missing_feature_terms(

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import text
@@ -101,6 +101,35 @@ def phrase_rows(tokenized: DataFrame, keep: Sequence[str], n: int) -> DataFrame:
     return starts.select(*keep, "pos", phrase.alias("phrase"))
 
 
+def phrase_stretches(tokenized: DataFrame, keep: Sequence[str], n: int) -> DataFrame:
+    """``(*keep, core, stretch)`` rows that hold each run of ``n`` tokens once, in far fewer bytes than the runs take.
+
+    A phrase's ``core`` is the least hash among its shorter runs, so equal phrases have equal cores. Neighbouring
+    phrases that owe theirs to the same run share a ``stretch``, their tokens joined by spaces.
+    """
+    if n < 1:
+        raise ValueError(f"A phrase needs at least one word, got {n}.")
+    width = n // 2 + 1
+    slack, size = n - width, F.array_size("tokens")
+    starts = F.when(size >= n, F.sequence(F.lit(0), size - width))
+    hashes = F.transform(starts, lambda at: F.hash(*[F.get("tokens", at + offset) for offset in range(width)]))
+    hashed = tokenized.select(*keep, "tokens", hashes.alias("hashes"))
+    runs = hashed.select("*", F.posexplode_outer("hashes").alias("pos", "core"))
+
+    def beaten(direction: int) -> Column:
+        """How many runs in a row on one side lose to this one. Of equal hashes, the first wins."""
+        count = F.lit(slack)
+        for step in range(slack, 0, -1):
+            other = F.get("hashes", F.col("pos") + direction * step)
+            loses = other > F.col("core") if direction < 0 else other >= F.col("core")
+            count = F.when(loses, count).otherwise(step - 1)
+        return count
+
+    length = beaten(-1) + width + beaten(1)
+    stretch = F.concat_ws(" ", F.slice("tokens", F.col("pos") - beaten(-1) + 1, length))
+    return runs.where(length >= n).dropna(subset="pos").select(*keep, "core", stretch.alias("stretch"))
+
+
 def tag_tokens(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``pos_tag`` from a ``(token, pos_tag)`` lexicon, guessing it for unlisted tokens.
 
