@@ -5,6 +5,7 @@
 3. The anchors between two documents are chained in order, with gap costs.
 4. Each chain fetches the words around it from both documents, as two-byte codes, and is aligned. Most chains are a
    lone anchor that is there by chance. Those fetch nothing if a few words on either side prove that they lead nowhere.
+   Periodic text has a chain for each period. Those share their excerpts, and their passages leave the task as one.
 5. An anchor that ends up in no passage may have a better partner than the earliest. Around such anchors, every run
    of ``min_words`` words is matched exactly. They are also joined among themselves, and chained and aligned anew.
 
@@ -13,9 +14,9 @@ Seeds and anchors are shuffled in parcels and in several passes, and each stored
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import expand_ranges, mix, offsets_of, run_starts
 from starsift.llm.batches import binary_array, binary_content, map_rows, sliced_udf, slices, word_hashes
-from starsift.llm.chaining import FLANK_WORDS, MAX_GAP, Anchor, align, chains, fuse_rows, may_cross
+from starsift.llm.chaining import FLANK_WORDS, MAX_GAP, Alignment, Anchor, align, chains, fuse_rows, may_cross
 from starsift.llm.documents import KEY, NULL_ID, attach, whole_text, without_ranges
 from starsift.llm.parcels import PARCELS, count_rows, deliver, pack, unpack
 from starsift.llm.word_links import (
@@ -58,8 +59,14 @@ SEEDS_PER_PROBE = 3
 FLANK_COLUMNS = -(-2 * FLANK_WORDS // 8)
 
 PASSAGES = "array<struct<first_word: int, last_word: int, source_doc_id: long, identity: double>>"
-CHAINS = "chain long, anchors binary, held struct<doc:long,start:int,codes:binary>, doc long, start int, stop int"
-SPANS = "doc long, start int, stop int, source_doc long, identity double"
+EXCERPT = "struct<doc: long, start: int, codes: binary>"
+CHAINS = f"chain long, anchors binary, sizes binary, held {EXCERPT}, doc long, start int, stop int"
+
+# A span covers overlapping alignments with one source. It has the length and identity of the ``longest``.
+SPANS = "doc long, start int, stop int, source_doc long, longest int, identity double"
+
+# An alignment, and the positions of its chain's anchors that lie in it.
+Placed = tuple[Alignment, list[int]]
 
 
 class Settings(NamedTuple):
@@ -221,7 +228,7 @@ def _alignments(links: DataFrame, words: DataFrame, capacity: Capacity, settings
 
 
 def _chain(parcels: pa.Table, coded: pa.Table, settings: Settings) -> pa.Table:
-    """A block's chains: a row for each of several anchors, and a probe to the source's block for each other."""
+    """A block's chains: rows for those of several anchors, and a probe to the source's block for each other."""
     anchors = fuse_rows(read_links(parcels))
     anchors = anchors[anchors[:, DOC] != anchors[:, SOURCE_DOC]]
     # A position has one anchor at most, so no pair of documents has more anchors than the later one has words.
@@ -255,18 +262,34 @@ def _screen(parcels: pa.Table, coded: pa.Table, settings: Settings) -> pa.Table:
     return _chain_rows(anchors, np.ones(len(anchors), np.int64), block, SOURCE, settings)
 
 
+def _margin(settings: Settings) -> int:
+    """How many words before and after its anchors a chain is aligned with."""
+    return max(MAX_GAP, settings.min_words)
+
+
 def _chain_rows(anchors: np.ndarray, sizes: np.ndarray, block: Block, side: int, settings: Settings) -> pa.Table:
-    """A row per chain of ``sizes`` anchors. It holds the excerpt of the ``side`` in this block, and names the other."""
-    margin, offsets = max(MAX_GAP, settings.min_words), offsets_of(sizes)
+    """Rows for chains of ``sizes`` anchors. Each holds the excerpt of the ``side`` in this block, and names the other.
+
+    A document's chains that begin at the same word of a source share a row, as long as their excerpts overlap.
+    """
+    margin, heads = _margin(settings), offsets_of(sizes)[:-1]
+    beginnings = anchors[heads][:, [POSITION, SOURCE, SOURCE_DOC, DOC]]
+    order = np.lexsort(beginnings.T)
+    steps = np.diff(beginnings[order], axis=0, prepend=-1)
+    bounds = np.append(np.flatnonzero((steps[:, 0] >= 2 * margin) | steps[:, 1:].any(axis=1)), len(sizes))
+    anchors, sizes = anchors[expand_ranges(heads[order], sizes[order])[1]], sizes[order]
+
+    offsets = offsets_of(sizes)[bounds]
     firsts, table = anchors[offsets[:-1]], anchors[:, :DOC].astype(np.int32)
     starts = np.maximum(table[offsets[:-1], :2] - margin, 0)
     stops = np.maximum.reduceat(table[:, :2] + table[:, 2:], offsets[:-1]) + margin
-    table[:, :2] -= np.repeat(starts, sizes, axis=0)
+    table[:, :2] -= np.repeat(starts, np.diff(offsets), axis=0)
     ranges = {"doc": firsts[:, DOC:], "start": starts, "stop": stops}
     return pa.table(
         {
             "chain": firsts[:, DOC] + firsts[:, POSITION],
             "anchors": binary_array(table.ravel(), offsets * table.shape[1]),
+            "sizes": binary_array(sizes.astype(np.int32), bounds),
             "held": block.excerpts(*(both[:, side] for both in ranges.values())),
             **{name: both[:, 1 - side] for name, both in ranges.items()},
         }
@@ -274,11 +297,11 @@ def _chain_rows(anchors: np.ndarray, sizes: np.ndarray, block: Block, side: int,
 
 
 def _with_words(chained: DataFrame, words: DataFrame) -> DataFrame:
-    """Each chain's anchors, with the excerpt that it ``held`` and the one that it ``fetched``."""
+    """Each row's chains, with the excerpt that it ``held`` and the one that it ``fetched``."""
     start, stop = F.col("start") * CODE.itemsize, F.col("stop") * CODE.itemsize
     excerpt = F.struct("doc", "start", F.substring("codes", start + 1, stop - start).alias("codes"))
     fetched = lookup(chained, words.select("doc", "codes"), "doc", ["chain"])
-    return fetched.select("anchors", "held", excerpt.alias("fetched"))
+    return fetched.select("anchors", "sizes", "held", excerpt.alias("fetched"))
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
@@ -286,15 +309,45 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return binary_array(hashes.astype(CODE), offsets)
 
 
-def _examine(chain: dict, settings: Settings) -> Iterator[tuple]:
-    """The passages along a chain, each with its block and with the places of the chain's anchors that lie in it."""
-    sides = own, source = sorted((chain["held"], chain["fetched"]), key=lambda side: -side["doc"])
-    anchors = [Anchor(*row) for row in np.frombuffer(chain["anchors"], np.int32).reshape(-1, 4).tolist()]
-    words = [np.frombuffer(side["codes"], CODE).tolist() for side in sides]
+def _examine(row: dict, settings: Settings) -> Iterator[tuple]:
+    """The spans along a row's chains, each with its block and with the places of the anchors that were put in it."""
+    sides = own, source = sorted((row["held"], row["fetched"]), key=lambda side: -side["doc"])
+    anchors = iter(np.frombuffer(row["anchors"], np.int32).reshape(-1, 4).tolist())
+    chained = (list(islice(anchors, size)) for size in np.frombuffer(row["sizes"], np.int32).tolist())
+    words = [np.frombuffer(side["codes"], CODE) for side in sides]
     doc, skipped = own["doc"], own["start"]
-    for start, stop, identity in align(*words, anchors, settings.min_words, settings.min_identity):
-        placed = doc + skipped + np.array([a.position for a in anchors if start <= a.position < stop - a.reach], "<i8")
-        yield doc, skipped + start, skipped + stop, source["doc"], identity, block_of(doc), placed.tobytes()
+    for overlapping in _overlapping(_align_each(chained, *words, settings)):
+        alignments, positions = zip(*overlapping)
+        start, stop = skipped + alignments[0].start, skipped + max(found.stop for found in alignments)
+        low, high, identity = min(alignments, key=lambda found: (found.start - found.stop, found.identity))
+        placed = doc + skipped + np.array([at for inside in positions for at in inside], "<i8")
+        yield doc, start, stop, source["doc"], high - low, identity, block_of(doc), placed.tobytes()
+
+
+def _align_each(chained: Iterable[list], words: np.ndarray, source: np.ndarray, settings: Settings) -> Iterator[Placed]:
+    """Align each chain within its margins. Chains that are alike in anchors and words are aligned once."""
+    margin, known = _margin(settings), {}
+    for chain in chained:
+        start, source_start = max(chain[0][0] - margin, 0), max(chain[0][1] - margin, 0)
+        anchors = [Anchor(at - start, source_at - source_start, *reaches) for at, source_at, *reaches in chain]
+        own = words[start : start + max(a.position + a.reach for a in anchors) + margin]
+        other = source[source_start : source_start + max(a.source + a.source_reach for a in anchors) + margin]
+        if (key := (own.tobytes(), other.tobytes(), *anchors)) not in known:
+            known[key] = list(align(own.tolist(), other.tolist(), anchors, settings.min_words, settings.min_identity))
+        for low, high, identity in known[key]:
+            positions = [start + a.position for a in anchors if low <= a.position < high - a.reach]
+            yield Alignment(start + low, start + high, identity), positions
+
+
+def _overlapping(alignments: Iterable[Placed]) -> list[list[Placed]]:
+    """The alignments in order, parted wherever none reaches into the next."""
+    groups, covered = [], 0
+    for found, positions in sorted(alignments):
+        if found.start >= covered:
+            groups.append([])
+        groups[-1].append((found, positions))
+        covered = max(covered, found.stop)
+    return groups
 
 
 def _unplaced(parcels: pa.Table, spans: pa.Table) -> tuple[np.ndarray, ...]:
@@ -340,9 +393,9 @@ def _exact_repeats(loose: DataFrame, words: DataFrame, capacity: Capacity, setti
     def spans(parcels: pa.Table) -> pa.Table:
         links = read_links(parcels)
         links = links[links[:, DOC] != links[:, SOURCE_DOC]]
-        starts = links[:, POSITION].astype(np.int32)
-        columns = links[:, DOC], starts, starts + settings.min_words, links[:, SOURCE_DOC], np.ones(len(links))
-        return pa.table(list(columns), names=["doc", "start", "stop", "source_doc", "identity"])
+        starts, lengths = links[:, POSITION].astype(np.int32), np.full(len(links), settings.min_words, np.int32)
+        columns = links[:, DOC], starts, starts + lengths, links[:, SOURCE_DOC], lengths, np.ones(len(links))
+        return pa.table(list(columns), names=["doc", "start", "stop", "source_doc", "longest", "identity"])
 
     linked = link_earliest(runs, count_rows(loose), capacity)
     repeats = materialize(_union(linked).groupBy("address").applyInArrow(spans, SPANS), "exact-repeats")
@@ -356,7 +409,7 @@ def _disjoint(spans: DataFrame) -> DataFrame:
     covered = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("opens", F.when(F.col("start") >= F.coalesce(covered, F.lit(0)), F.col("start")))
     merged = marked.withColumn("first_word", F.max("opens").over(in_order)).groupBy(*KEY, "first_word")
-    longest = F.min(F.struct(F.col("start") - F.col("stop"), "source_id", "identity"))
+    longest = F.min(F.struct(-F.col("longest"), "source_id", "identity"))
     passages = merged.agg((F.max("stop") - 1).alias("last_word"), longest.alias("longest"))
     source = F.nullif(F.col("longest.source_id"), F.lit(NULL_ID))
     passage = F.struct("first_word", "last_word", source, "longest.identity")

@@ -1,12 +1,14 @@
 """What keeps the removal of passages small on disk, and that none of it changes a result."""
 
 import random
+from collections import Counter
 from contextlib import nullcontext
 
 import numpy as np
 
 from starsift.llm import parcels, substring_dedup, word_links
 from starsift.llm.chaining import FLANK_WORDS, extend, may_cross
+from starsift.scratch import materialize
 from tests.llm.corpora import documents
 from tests.shuffles import shuffle_bytes
 
@@ -43,3 +45,21 @@ def test_seeds_and_chance_matches_take_little_disk_and_passages_are_found_across
     assert [row.text for row in result] == [*joined[:400], "", "", ""]
     assert [row.removed_passages[0].source_doc_id for row in result[400:]] == [0, 300, 300]
     assert max(sizes.values()) < 1.5 * sum(map(len, joined))
+
+
+def test_periodic_text_takes_a_few_rows_a_document_however_many_periods_it_has(spark, monkeypatch):
+    # The texts are made up for the test: between words of their own, 1,200 that repeat a pair or a line.
+    periods = [["tick", "tock"], [f"w{n}" for n in range(12)]]
+    bodies = [" ".join(period * (1_200 // len(period))) for period in periods] * 10
+    texts, stored = [f"<{n} {body} {n}>" for n, body in enumerate(bodies)], Counter()
+
+    def counting(table, label):
+        table = materialize(table, label)
+        stored[label] += table.count()
+        return table
+
+    monkeypatch.setattr(substring_dedup, "materialize", counting)
+    result = sorted(substring_dedup.remove_repeated_passages(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in result] == [*texts[:2], *(f"<{n} {n}>" for n in range(2, 20))]
+    assert [row.removed_passages for row in result[2:]] == [[(1, 1_200, n % 2, 1.0)] for n in range(2, 20)]
+    assert max(stored[label] for label in ("chains", "lone-anchors", "alignments")) <= 2 * len(texts)
