@@ -2,7 +2,7 @@
 
 It is naive Bayes over all such cues. Training is one counting pass, so it always gives the same model: a table that
 grows with the corpus. Tagging broadcasts that table if it is small enough. Otherwise it broadcasts the commonest cues,
-which make up most uses, and joins the rest.
+which make up most uses, and only the tokens that have one of the others are joined to the rest.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starsift import files
 from starsift.functions.text import guessed_tag
 from starsift.models.holdout import is_held_out_sentence
-from starsift.operators.joins import fits_broadcast, lookup
+from starsift.operators.joins import HotKeys, fits_broadcast
 from starsift.scratch import discard, materialize
 
 # Tasks receive these functions by value, so executors need not have the package installed.
@@ -36,6 +36,12 @@ ANY_TOKEN = 0
 # Of a larger model, at most so many counts are broadcast. Each takes some 25 bytes.
 MAX_BROADCAST_COUNTS = 1_000_000
 
+# Each of its other cues sets one of so many bits, 8 MB in all. The fuller they get, the more tokens are joined in vain.
+SIEVE_BITS = 1 << 26
+
+# The size of one of Spark's bitmaps.
+BITMAP_BITS = 1 << 15
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -68,7 +74,7 @@ class Tagger:
     def tag(self, sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One ``(*keep, pos, token, pos_tag)`` row per non-null element of the ``tokens`` of each sentence.
 
-        A tagger that had nothing to learn from guesses from the first character.
+        A tagger that had nothing to learn from guesses from the first character. A large one reads ``sentences`` twice.
         """
         totals = self.counts.where(F.col("cue") == ANY_TOKEN).toArrow().sort_by("tag")
         seen = F.collect_list(F.struct("tag", "count")).alias("seen")
@@ -126,16 +132,24 @@ def _tag_in_place(sentences: DataFrame, keep: Sequence[str], evidence: DataFrame
 
 
 def _tag_by_join(sentences: DataFrame, keep: Sequence[str], evidence: DataFrame, totals: pa.Table) -> DataFrame:
-    """Look common cues up in place. Only the uses of the others are shuffled, and sentences travel whole."""
+    """Tag in place the tokens whose cues are all common or unknown. Only the others are stored and shuffled."""
     evidence = materialize(evidence, "evidence")
-    is_common = F.col("uses") > _most_uses_of_rare_cues(evidence)
-    model = _broadcast(evidence.where(is_common))
+    rare_uses = _most_uses_of_rare_cues(evidence)
+    if not rare_uses:
+        tagged = _tag_in_place(sentences, keep, evidence, totals)
+        discard(evidence)
+        return tagged
+    is_rare = F.col("uses") <= rare_uses
+    model, sieve = _broadcast(evidence.where(~is_rare)), _sieve(evidence.where(is_rare))
+
+    @F.arrow_udf("array<int>")
+    def doubtful(cues: pa.Array) -> pa.Array:
+        return _maybe_rare(cues, model.value[0], sieve.value)
 
-    @F.arrow_udf("array<long>")
-    def uncommon(cues: pa.Array) -> pa.Array:
-        _, found = _search(cues, model.value[0])
-        offsets = np.searchsorted(_owners(cues)[~found], np.arange(len(cues) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), cues.flatten().filter(~found))
+    @F.arrow_udf("string")
+    def likeliest_or_null(cues: pa.Array) -> pa.Array:
+        waits = _maybe_rare(cues, model.value[0], sieve.value).value_lengths().to_numpy() > 0
+        return pc.if_else(waits, None, _likeliest_tags(len(cues), *_seen_with(cues, *model.value), totals))
 
     @F.arrow_udf("string")
     def likeliest(cues: pa.Array, rare: pa.Array) -> pa.Array:
@@ -143,14 +157,17 @@ def _tag_by_join(sentences: DataFrame, keep: Sequence[str], evidence: DataFrame,
         all_seen = pa.concat_arrays([seen.cast(rare.type.value_type), rare.flatten()])
         return _likeliest_tags(len(cues), np.append(owners, _owners(rare)), all_seen, totals)
 
-    numbered = sentences.select(*keep, "tokens", F.monotonically_increasing_id().alias("_row"))
-    numbered = materialize(numbered, "sentences")
-    asked = _in_context(numbered, ["_row"]).select("_row", "pos", F.explode(uncommon(_cues())).alias("cue"))
-    asked = materialize(asked, "rare-cues")
-    answers = materialize(_by_position(lookup(asked, evidence.where(~is_common), "cue", ["_row", "pos"])), "answers")
-    discard(asked, evidence)
-    tokens = _in_context(numbered.join(answers.hint("merge"), "_row", "left"), [*keep, "_rare"])
-    return tokens.withColumn("pos_tag", likeliest.asNondeterministic()(_cues(), F.get("_rare", "pos")))
+    tokens = _in_context(sentences, keep)
+    settled = tokens.withColumn("pos_tag", likeliest_or_null.asNondeterministic()(_cues())).dropna(subset="pos_tag")
+    waiting = tokens.withColumn("_asked", doubtful.asNondeterministic()(_cues())).where(F.array_size("_asked") > 0)
+    waiting = materialize(waiting.withColumn("_row", F.monotonically_increasing_id()), "rare-tokens")
+    asked = waiting.withColumn("_kind", F.explode("_asked")).select("_row", F.get(_cues(), "_kind").alias("cue"))
+    hot = HotKeys.measure(asked, "cue")
+    # Both sides grow with the input, so a small stored size is no reason to broadcast either.
+    found = hot.join(hot.scatter(asked, ["_row"]), evidence.where(is_rare), merge=True)
+    answers = found.groupBy("_row").agg(F.collect_list("seen").alias("_rare"))
+    answered = waiting.join(answers.hint("merge"), "_row", "left")
+    return settled.union(answered.select(*tokens.columns, likeliest.asNondeterministic()(_cues(), "_rare")))
 
 
 def _most_uses_of_rare_cues(evidence: DataFrame) -> int:
@@ -163,16 +180,25 @@ def _most_uses_of_rare_cues(evidence: DataFrame) -> int:
     return 0
 
 
-def _by_position(found: DataFrame) -> DataFrame:
-    """One row per sentence, whose array ``_rare`` holds what was ``seen`` with a token's cues at the token's index."""
-    tokens = found.repartition("_row").groupBy("_row", "pos").agg(F.collect_list("seen").alias("seen"))
-    listed = tokens.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("pos", "seen"))).alias("found"))
+def _sieve(evidence: DataFrame) -> Broadcast:
+    """``SIEVE_BITS`` bits, of which each of these cues sets one. A cue whose bit is clear is not among them."""
+    slot = F.pmod("cue", F.lit(SIEVE_BITS))
+    parts = evidence.groupBy(F.floor(slot / BITMAP_BITS)).agg(F.bitmap_construct_agg(slot % BITMAP_BITS))
+    sieve = np.zeros((SIEVE_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for number, bitmap in parts.collect():
+        sieve[number] = np.frombuffer(bitmap, np.uint8)
+    return evidence.sparkSession.sparkContext.broadcast(sieve.ravel())
 
-    def padded(token: Column, index: Column) -> Column:
-        skipped = token["pos"] - F.coalesce(F.get("found", index - 1)["pos"] + 1, F.lit(0))
-        return F.concat(F.array_repeat(F.lit(None), skipped), F.array(token["seen"]))
 
-    return listed.select("_row", F.flatten(F.transform("found", padded)).alias("_rare"))
+def _maybe_rare(cues: pa.Array, common: np.ndarray, sieve: np.ndarray) -> pa.Array:
+    """For each token, the indices of its cues that have their bit set in the ``sieve`` and are not ``common``."""
+    hashes = cues.flatten().to_numpy()
+    slots = hashes & (SIEVE_BITS - 1)
+    marked = np.flatnonzero((sieve[slots >> 3] >> (slots & 7)) & 1)
+    _, is_common = _search(hashes[marked], common)
+    owners, kinds = np.divmod(marked[~is_common], len(hashes) // max(len(cues), 1))
+    offsets = np.searchsorted(owners, np.arange(len(cues) + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), kinds.astype(np.int32))
 
 
 def _broadcast(evidence: DataFrame) -> Broadcast:
@@ -180,16 +206,15 @@ def _broadcast(evidence: DataFrame) -> Broadcast:
     return evidence.sparkSession.sparkContext.broadcast((table["cue"].to_numpy(), table["seen"].combine_chunks()))
 
 
-def _search(cues: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the tokens' cues, its row among the sorted ``known`` ones, and whether it is there."""
-    hashes = cues.flatten().to_numpy()
+def _search(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each cue, its row among the sorted ``known`` ones, and whether it is there."""
     rows = np.searchsorted(known, hashes)
     return rows, known.take(rows, mode="clip") == hashes if len(known) else np.zeros(len(rows), bool)
 
 
 def _seen_with(cues: pa.Array, known: np.ndarray, seen: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """For each of the tokens' cues that is ``known``, its token and the tags ``seen`` with it."""
-    rows, found = _search(cues, known)
+    rows, found = _search(cues.flatten().to_numpy(), known)
     return _owners(cues)[found], seen.take(rows[found])
 
 

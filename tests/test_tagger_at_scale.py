@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.models import tagger
 from starsift.session import session_settings
@@ -28,3 +29,34 @@ def test_tags_are_the_same_however_much_of_the_model_is_joined(spark, monkeypatc
         found = rows(tagged)
     assert sum(sizes.values()) < bytes_per_token * len(found)
     assert_same_rows(found, rows(tagger.tag_all_sentences(sentences)))
+
+
+def drawn_sentences(spark):
+    # The sentences are made up for the test: many of three common words, and some with a word and tags of their own.
+    chance = np.random.default_rng(5)
+    records = [{"tokens": [f"w{n}" for n in row], "pos_tags": ["T"] * 8} for row in chance.integers(3, size=(300, 8))]
+    records += [{"tokens": ["w0", f"r{n}"], "pos_tags": [f"T{n % 7}", f"T{n % 11}"]} for n in range(200)]
+    return collection(spark, "tagged_sentences", [{"sentence_id": n, **record} for n, record in enumerate(records)])
+
+
+@pytest.mark.parametrize("broadcast_counts", [400, tagger.MAX_BROADCAST_COUNTS])
+def test_sentences_of_common_and_unknown_words_are_not_shuffled(spark, monkeypatch, broadcast_counts):
+    examples = drawn_sentences(spark)
+    plain = F.array(F.lit("w0"), F.lit("w1"), F.concat(F.lit("New"), "id", F.lit("x")), F.lit("w2"))
+    sentences = examples.select("sentence_id", "tokens").union(spark.range(1_000, 21_000).select("id", plain))
+    trained = tagger.Tagger.train(examples)
+    monkeypatch.setattr(tagger, "MAX_BROADCAST_COUNTS", broadcast_counts)
+    with session_settings(spark, AS_IF_LARGE), shuffle_bytes(spark) as sizes:
+        tagged = trained.tag(sentences, ["sentence_id"])
+        found = rows(tagged)
+    assert sum(sizes.values()) < 3 * len(found)
+    assert sorted(found) == sorted(rows(trained.tag(sentences, ["sentence_id"])))
+
+
+def test_tags_are_the_same_when_the_sieve_rules_no_cue_out(spark, monkeypatch):
+    sentences, full = drawn_sentences(spark), np.full(tagger.SIEVE_BITS // 8, 255, np.uint8)
+    monkeypatch.setattr(tagger, "MAX_BROADCAST_COUNTS", 400)
+    monkeypatch.setattr(tagger, "_sieve", lambda _: spark.sparkContext.broadcast(full))
+    with session_settings(spark, AS_IF_LARGE):
+        found = rows(tagger.tag_all_sentences(sentences))
+    assert_same_rows(found, rows(tagger.tag_all_sentences(sentences)))
