advertised_feature_ratings: match features before counting

Symptom: Tasks held a counter for every word used of every product, so their memory grew with the reviews' vocabulary and spilled to disk once it ran short.
Evidence: On 0.07 GB the word aggregate shuffled 9,848,069 rows (229 MB, 201 MB in one task) and the join that followed held 187 MB in one task, to keep 215,022 rows.
Fix: Join each review once to its product's feature set, with much-reviewed products spread over tasks, and unfold and count only the words that match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1468 -> 730 s, shuffle 2.89 -> 1.06 GB, spill 1.93 -> 0.00 GB, read 0.53 -> 0.59 GB, longest task 90 -> 27 s, peak JVM execution memory of a task 910 -> 224 MB; at 6 GB of input CPU 6969 -> 2749 s, shuffle 17.43 -> 6.80 GB, spill 12.28 -> 0.00 GB, read 3.15 -> 3.53 GB, longest task 141 -> 40 s, peak JVM execution memory of a task 1326 -> 222 MB; with hot keys, at 1 GB of input CPU 1253 -> 712 s, shuffle 2.52 -> 1.05 GB, spill 1.63 -> 0.00 GB, read 0.52 -> 0.58 GB, longest task 78 -> 28 s, peak JVM execution memory of a task 885 -> 224 MB.

@@ -12,6 +12,7 @@ from starsift.analysis.segments import products_in_set, segment_members
 from starsift.analysis.totals import product_totals
 from starsift.functions.reviews import is_bad, is_good
 from starsift.functions.text import MARKS, ascii_lower, sentences, sentences_of_words, words_and_marks
+from starsift.operators.joins import HotKeys
 from starsift.operators.terms import collocations, count_terms, term_weights, top_terms
 from starsift.operators.tokens import (
     ADJECTIVES,
@@ -25,6 +26,7 @@ from starsift.operators.tokens import (
     unnumbered_token_rows,
     with_tokens,
 )
+from starsift.scratch import materialize
 
 REVIEW_TEXT = ("summary", "reviewText")
 LISTING_TEXT = ("title", "description")
@@ -153,24 +155,32 @@ def advertised_feature_ratings(
 ) -> DataFrame:
     """Per product and feature in its listing: how the rated reviews that mention it compare with the others.
 
-    Features are the listing's common nouns and adjectives, matched with A to Z in lower case. Mentions are added up
-    per product and word before they meet the features, so a much-reviewed product is no larger than its vocabulary.
+    Features are the listing's common nouns and adjectives, matched with A to Z in lower case. Each review meets its
+    product's features as one row, so only the words that are features are unfolded and added up. The reviews of a
+    much-reviewed product are spread over several tasks.
     """
     listed = tag_tokens(distinct_token_rows(tokenized_listings(catalog, stop_words), ["asin"]), lexicon)
-    features = filter_by_tag(listed, COMMON_NOUNS + ADJECTIVES).select("asin", ascii_lower("token").alias("feature"))
+    advertised = filter_by_tag(listed, COMMON_NOUNS + ADJECTIVES)
+    features = advertised.groupBy("asin").agg(F.collect_set(ascii_lower("token")).alias("features"))
 
     rated = reviews.dropna(subset=["asin", "overall"])
-    folded = F.array_distinct(F.transform("tokens", lambda token: ascii_lower(token)))
-    words_used = tokenized_reviews(rated, stop_words).select("asin", "overall", F.explode(folded).alias("feature"))
-    mentioned = words_used.groupBy("asin", "feature").agg(
+    totals = materialize(product_totals(rated).select("asin", "ratings", "rating_sum"), "product-totals")
+    hot = HotKeys.from_counts(totals.select("asin", "ratings"), "asin")
+
+    # Tokens hold no spaces, and take far less room in the join as one text than as an array.
+    words = F.concat_ws(" ", F.array_distinct("tokens")).alias("words")
+    worded = tokenized_reviews(rated, stop_words).select("_id", "asin", "overall", words)
+    # Spark's size estimate does not see the listings being unfolded into tokens, so a broadcast is ruled out.
+    paired = hot.join(hot.scatter(worded, ["_id"]), features, merge=True)
+    features_used = F.array_intersect(F.split(ascii_lower("words"), " "), "features")
+    matches = paired.select("asin", "overall", F.explode(features_used).alias("feature"))
+    mentioned = matches.groupBy("asin", "feature").agg(
         F.count("*").alias("mentions"),
         F.count_if(is_good()).alias("good_mentions"),
         F.count_if(is_bad()).alias("bad_mentions"),
         F.sum("overall").alias("stars"),
     )
-    # Spark's size estimate does not see the listings being unfolded into tokens, so a broadcast is ruled out.
-    advertised = mentioned.join(features.distinct().hint("merge"), ["asin", "feature"])
-    return advertised.join(product_totals(rated), "asin").select(
+    return mentioned.join(totals, "asin").select(
         *mentioned.drop("stars").columns,
         (F.col("stars") / F.col("mentions")).alias("mention_mean"),
         F.try_divide(F.col("rating_sum") - F.col("stars"), F.col("ratings") - F.col("mentions")).alias("other_mean"),
