@@ -94,12 +94,14 @@ def recurring_phrases(
     piece = F.pmod(F.hash("asin"), F.col("pieces")).alias("piece")
     spread = stretches.join(F.broadcast(hot), "core", "left").select(*stretches.columns, piece)
     tasks = max(shuffle_width(reviews.sparkSession), expected // STRETCHES_PER_TASK)
-    arrived = spread.repartition(tasks, "core", "piece").withColumn("tokens", F.split("stretch", " "))
-    phrases = phrase_rows(arrived, ["core", "piece", "asin"], words).groupBy("core", "piece", "phrase")
+    # The core stays behind: a hash does not compress, while the task's number is the same in a whole shuffle block.
+    routed = spread.select(F.pmod(F.hash("core", "piece"), F.lit(tasks)).alias("task"), "piece", "asin", "stretch")
+    arrived = routed.repartitionById(tasks, "task").withColumn("tokens", F.split("stretch", " "))
+    phrases = phrase_rows(arrived, ["task", "piece", "asin"], words).groupBy("task", "piece", "phrase")
     counted = phrases.agg(F.count("*").alias("occurrences"), F.count_distinct("asin").alias("products"))
 
     recurs, is_partial = F.col("occurrences") >= min_occurrences, F.col("piece").isNotNull()
-    counted = materialize(counted.where(recurs | is_partial).drop("core"), "phrase-counts")
+    counted = materialize(counted.where(recurs | is_partial).drop("task"), "phrase-counts")
     sums = [F.sum(name).alias(name) for name in ("occurrences", "products")]
     added = counted.where(is_partial).groupBy("phrase").agg(*sums).where(recurs)
     return counted.where(~is_partial).drop("piece").unionByName(added)

@@ -1,6 +1,7 @@
 """Counting recurring phrases from stretches, against counting them one by one."""
 
 import random
+import string
 from collections import defaultdict
 
 import pytest
@@ -36,3 +37,25 @@ def test_phrases_are_not_shuffled_one_by_one(spark):
         counted = recurring_phrases(reviews, StopWords(frozenset()))
         assert counted.collect() == []
     assert sum(sizes.values()) < 50 * 100 * len(texts)
+
+
+def test_stretches_travel_without_their_cores(spark):
+    # The reviews are made up for the test; each is one stretch, so short that a hash would be much of its size.
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices(string.ascii_letters, k=5)) for _ in range(20_000)]
+    reviews = collection(spark, "reviews", [{"asin": "P", "reviewText": text} for text in texts]).coalesce(1)
+    with shuffle_bytes(spark) as sizes:
+        recurring_phrases(reviews, StopWords(frozenset())).collect()
+    assert sum(sizes.values()) < 15 * len(texts)
+
+
+def test_copies_count_and_missing_products_and_texts_do_not(spark, as_if_large):
+    # The reviews are made up for the test.
+    records = [
+        *[{"_id": "copy", "asin": "P", "summary": "a b", "reviewText": "c d e"}] * 2,
+        *[{"asin": asin, "reviewText": "a b c d e f"} for asin in (None, "")],
+        {"asin": None, "summary": "x x x x x x"},
+        *[{"asin": "Q", "reviewText": text} for text in (None, "", "...", "a b c d")],
+    ]
+    counted = recurring_phrases(collection(spark, "reviews", records), StopWords(frozenset()))
+    assert_same_rows(rows(counted), [("a b c d e", 4, 2), ("b c d e f", 2, 1), ("x x x x x", 2, 0)])
