@@ -14,10 +14,16 @@ from starsift.operators.aggregates import mean_known, sum_or_zero
 from starsift.operators.cleaning import fill_with_mean
 from starsift.operators.joins import lookup
 from starsift.operators.ranking import number_rows, top_k_per_group
+from starsift.operators.terms import frequent_terms
+from starsift.scratch import materialize
+from starsift.session import shuffle_width
 
 # 2^13 retained hashes give a standard error of 1.1%, and exact counts below that many.
 REACH_SKETCH_BITS = 13
 
+# About the least share of the reviews that a frequent-items sketch can resolve.
+MIN_PROLIFIC_SHARE = 2e-5
+
 
 def product_scorecard(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per product of a cleaned catalogue, with the volume, rating, votes and dates of its reviews."""
@@ -36,31 +42,56 @@ def product_scorecard(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
 def reviewer_scorecard(reviews: DataFrame, brands: DataFrame) -> DataFrame:
     """One row per author with their activity, breadth, rating habit and helpfulness. ``brands`` is ``(asin, brand)``.
 
-    A product has one brand, so both distinct counts come from rolling sums up through product and brand. Asking for
-    them in a single aggregate would make Spark shuffle three copies of every review.
+    After the join, an author's reviews are shuffled once, to one task. Counting distinct values across tasks takes
+    more shuffles, so that is done only for the authors who have too many reviews for one.
     """
-    rating, rate = known("overall"), helpful_rate()
-    parts = {
-        "reviews": F.lit(1),
-        "ratings": rating.isNotNull().cast("int"),
-        "rating_sum": rating,
-        "rates": rate.isNotNull().cast("int"),
-        "rate_sum": rate,
-        "helpful_pos": helpful_pos(),
-    }
-    signed = reviews.dropna(subset="reviewerID").withColumns(parts).select("_id", "reviewerID", "asin", *parts)
+    measures = {"rating": known("overall"), "rate": helpful_rate(), "helpful_pos": helpful_pos()}
+    signed = reviews.dropna(subset="reviewerID").withColumns(measures).select("_id", "reviewerID", "asin", *measures)
     branded = lookup(signed, brands, "asin", ["_id"], "left")
-    per_product = branded.groupBy("reviewerID", "brand", "asin").agg(*[F.sum(name).alias(name) for name in parts])
-    return per_product.groupBy("reviewerID").agg(
-        F.sum("reviews").alias("reviews_count_reviewer"),
-        F.count("asin").alias("products"),
+    prolific = F.broadcast(_prolific_authors(signed))
+    scores = _score_in_one_task(branded.join(prolific, "reviewerID", "left_anti"))
+    return scores.unionByName(_score_across_tasks(branded.join(prolific, "reviewerID", "left_semi")))
+
+
+def _prolific_authors(reviews: DataFrame) -> DataFrame:
+    """Every author with a whole task's share of the reviews, and none with under half of it: two per task at most."""
+    share = max(1 / shuffle_width(reviews.sparkSession), MIN_PROLIFIC_SHARE)
+    return materialize(frequent_terms(reviews, "reviewerID", share).select("reviewerID"), "prolific-authors")
+
+
+def _score_across_tasks(branded: DataFrame) -> DataFrame:
+    """The scorecard from an aggregate, which spreads an author's products and brands over the cluster."""
+    return branded.groupBy("reviewerID").agg(
+        F.count("*").alias("reviews_count_reviewer"),
+        F.count_distinct("asin").alias("products"),
         F.count_distinct("brand").alias("brands"),
-        F.try_divide(F.sum("rating_sum"), F.sum("ratings")).alias("overall_mean"),
-        F.try_divide(F.sum("rate_sum"), F.sum("rates")).alias("helpful_rate_mean"),
+        F.avg("rating").alias("overall_mean"),
+        F.avg("rate").alias("helpful_rate_mean"),
         sum_or_zero("helpful_pos").alias("helpful_pos_sum"),
     )
 
 
+def _score_in_one_task(branded: DataFrame) -> DataFrame:
+    """The same scorecard from one sort. A product has one brand, so it puts the repeats of both side by side.
+
+    Windows add the sorted rows up author by author, where an aggregate would hold all the task's authors at once.
+    """
+    author = Window.partitionBy("reviewerID")
+    in_order = author.orderBy("brand", "asin")
+    first_uses = {name: F.nullif(name, F.lag(name).over(in_order)) for name in ("asin", "brand")}
+    scores = branded.withColumns({**first_uses, "place": F.row_number().over(in_order)}).select(
+        "place",
+        "reviewerID",
+        F.count("*").over(author).alias("reviews_count_reviewer"),
+        F.count("asin").over(author).alias("products"),
+        F.count("brand").over(author).alias("brands"),
+        F.avg("rating").over(author).alias("overall_mean"),
+        F.avg("rate").over(author).alias("helpful_rate_mean"),
+        F.coalesce(F.sum("helpful_pos").over(author), F.lit(0)).alias("helpful_pos_sum"),
+    )
+    return scores.where(F.col("place") == 1).drop("place")
+
+
 def brand_reach(reviews: DataFrame, brands: DataFrame) -> DataFrame:
     """Per brand, the exact number of reviews and an estimate of how many different people wrote them.
 
